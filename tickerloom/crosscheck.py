@@ -1,7 +1,9 @@
 """The jobs' results stated a second time, in DuckDB's SQL, to check the Spark code against.
 
-Each ``.sql`` file lies beside the jobs and is named for the table that it computes. It reads the input tables, and
-the other files' tables by their names. The SQL is written for plainness, not for speed or scale.
+Each ``.sql`` file lies beside the jobs and is named for the table that it computes under the default settings. It
+reads the input tables, and the other files' tables by their names. A file such as ``ledger_of.sql`` is a pattern:
+``ledger_of_fee_accounts`` is that file with ``fee_accounts`` as its ``$table``. The SQL is written for plainness,
+not for speed or scale, and no job runs it.
 """
 
 import re
@@ -9,22 +11,30 @@ from functools import cache
 from pathlib import Path
 
 
-@cache
-def _definitions() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
-
-
 def has_statement(name: str) -> bool:
     """Whether there is SQL for the named table."""
-    return name in _definitions()
+    return _definition(name) is not None
 
 
 def statement(name: str) -> str:
     """One self-contained query for the named table, with the tables that it builds on as common table expressions."""
-    tables = ",\n".join(f"{table} AS (\n{_definitions()[table]})" for table in _with_dependencies(name))
+    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{_definition(table)})" for table in _with_dependencies(name))
     return f"WITH {tables}\nSELECT * FROM {name}"
 
 
-def _with_dependencies(name: str) -> list[str]:
-    used = [table for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _definitions()[name]) if has_statement(table)]
-    return list(dict.fromkeys([*(needed for table in used for needed in _with_dependencies(table)), name]))
+@cache
+def _files() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def _definition(name: str) -> str | None:
+    pattern, _, table = name.partition("_of_")
+    if table and f"{pattern}_of" in _files():
+        return _files()[f"{pattern}_of"].replace("$table", table)
+    return _files().get(name)
+
+
+@cache
+def _with_dependencies(name: str) -> tuple[str, ...]:
+    used = filter(has_statement, re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _definition(name)))
+    return tuple(dict.fromkeys([*(needed for table in used for needed in _with_dependencies(table)), name]))
