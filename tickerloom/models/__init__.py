@@ -1 +1 @@
-"""The meta-model, which judges a primary model's calls, and the scoring of that primary model."""
+"""The meta-model, which vets a primary model's calls, and the scoring of that primary model."""

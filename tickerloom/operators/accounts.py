@@ -20,7 +20,8 @@ from tickerloom.settings import SALES_DUTY, TradingRules
 
 TRADABLE = f"(open > 0 AND close > 0 AND {is_finite('open')} AND {is_finite('close')})"
 
-_EVERY_BAR = "sequence(0, size(opens) - 1)"
+# What is known at the open of bar ``i``: the signal and the close of the bar before, and the price of a fill.
+_SIGNAL, _CLOSE, _PRICE = "get(signals, i - 1)", "get(bars, i - 1).close", "bars[i].open"
 
 
 def current_signal_bars(log: DataFrame) -> DataFrame:
@@ -56,29 +57,25 @@ def ledgers(
 
     A scenario's key, a value or a tuple of values, appears in the columns called ``names``.
     """
-    accounts = _open_accounts(bars, series, names, scenarios)
-    steps = (f"WHEN {when} THEN array_append(states, {state})" for when, state in _moves("element_at(states, -1)"))
-    states = f"aggregate({_EVERY_BAR}, array({_opening()}), (states, i) -> CASE {' '.join(steps)} ELSE states END)"
-    bars_in_state = "coalesce(get(states, k + 1).since, size(opens)) - state.since"
-    state_by_bar = f"flatten(transform(states, (state, k) -> array_repeat(state, {bars_in_state})))"
-    traded = derive(derive(accounts, states=states), held=state_by_bar)
-    rows = traded.selectExpr(
-        *series, *names, "posexplode(arrays_zip(dates, opens, closes, signals, held)) AS (bar_no, bar)"
-    )
-    is_fill = "bar.held.since = bar_no AND bar.held.side IS NOT NULL"
+    accounts = derive(_open_accounts(bars, series, names, scenarios), final=_fold(keep_fills=True))
+    bars_held = "coalesce(get(final.fill_bars, k + 1), size(bars)) - i"
+    by_bar = f"flatten(transform(final.fill_bars, (i, k) -> array_repeat({_fill('final')}, {bars_held})))"
+    traded = derive(accounts, held=by_bar)
+    rows = traded.selectExpr(*series, *names, "posexplode(arrays_zip(bars, signals, held)) AS (bar_no, day)")
+    is_fill = "bar_no > 0 AND bar_no = day.held.since"
     return rows.selectExpr(
         *series,
         *names,
-        "bar.dates AS date",
+        "day.bars.date",
         "bar_no",
-        "bar.opens AS open",
-        "bar.closes AS close",
-        "bar.signals AS signal",
-        "bar.held.shares",
-        "bar.held.cash",
-        "bar.held.cash + bar.held.shares * bar.closes AS equity",
+        "day.bars.open",
+        "day.bars.close",
+        "day.signals AS signal",
+        "day.held.shares",
+        "day.held.cash",
+        "day.held.cash + day.held.shares * day.bars.close AS equity",
         *(
-            f"CASE WHEN {is_fill} THEN bar.held.{field} END AS {field}"
+            f"CASE WHEN {is_fill} THEN day.held.{field} END AS {field}"
             for field in ("side", "traded", "fee", "trade_no", "exit_reason")
         ),
     )
@@ -94,10 +91,8 @@ def break_even(
     """
 
     def pays(commission: str) -> str:
-        moves = _moves("held", commission, f"({commission} + {literal(SALES_DUTY)})")
-        step = f"CASE {' '.join(f'WHEN {when} THEN {state}' for when, state in moves)} ELSE held END"
-        final_value = "held.cash + held.shares * element_at(closes, -1)"
-        return f"aggregate({_EVERY_BAR}, {_opening()}, (held, i) -> {step}, held -> {final_value}) > starting_cash"
+        rates = commission, f"({commission} + {literal(SALES_DUTY)})"
+        return _fold(*rates, result="account.cash + account.shares * element_at(bars, -1).close > starting_cash")
 
     top, middle = literal(float(highest)), "((span.low + span.high) / 2)"
     status = f"CASE WHEN NOT ({pays('0D')}) THEN 'never' WHEN {pays(top)} THEN 'above_range' ELSE 'found' END"
@@ -110,16 +105,15 @@ def break_even(
 def _open_accounts(
     bars: DataFrame, series: Sequence[str], names: Sequence[str], scenarios: Mapping[object, TradingRules]
 ) -> DataFrame:
-    """One row per series and scenario, with its terms and its bars as arrays of one element per trading day."""
+    """One row per series and scenario, with its terms, and arrays of one bar and one signal per trading day."""
     signals = sorted({rules.signal for rules in scenarios.values()} - {None})
     bar = ", ".join(("date", "open", "close", *signals))
     packed = bars.where(TRADABLE).groupBy(*series).agg(*named(bars=f"sort_array(collect_list(struct({bar})))"))
-    variants = (
-        struct(**dict(zip(names, map(literal, key if isinstance(key, tuple) else (key,)), strict=True)), **_terms(rules))
-        for key, rules in scenarios.items()
-    )
-    arrays = ("bars.date AS dates", "bars.open AS opens", "bars.close AS closes")
-    return packed.selectExpr(*series, *arrays, f"inline(array({', '.join(variants)}))")
+    variants = []
+    for key, rules in scenarios.items():
+        values = key if isinstance(key, tuple) else (key,)
+        variants.append(struct(**dict(zip(names, map(literal, values), strict=True)), **_terms(rules)))
+    return packed.selectExpr(*series, "bars", f"inline(array({', '.join(variants)}))")
 
 
 def _terms(rules: TradingRules) -> dict[str, str]:
@@ -138,56 +132,61 @@ def _terms(rules: TradingRules) -> dict[str, str]:
     return {"signals": f"transform(bars, (bar, i) -> {signal})", **terms}
 
 
-def _state(**fields: str) -> str:
-    """An account from bar ``since`` on. It is ``blocked`` after a barrier sale, until the signal has said 0."""
-    flat = {
-        "since": "i",
-        "cash": "starting_cash",
-        "shares": "0L",
-        "trade_no": "0",
-        "blocked": "false",
-        "side": "string(NULL)",
-        "traded": "0L",
-        "fee": "0D",
-        "exit_reason": "string(NULL)",
-    }
-    return struct(**flat | fields)
-
-
-def _opening() -> str:
-    return _state(since="0")
+def _fold(
+    buy_rate: str = "buy_rate", sell_rate: str = "sell_rate", *, keep_fills: bool = False, result: str = "account"
+) -> str:
+    """SQL that takes an account through all its bars.
 
+    After a barrier sale the account is ``blocked`` until the signal has said 0. With ``keep_fills`` it also lists
+    the bar, shares and cash of its opening and of each fill. Spark copies the account at every step, which is why
+    those are three arrays of numbers and all else about a fill is worked out afterwards.
+    """
+    opening = {"since": "0", "shares": "0L", "cash": "starting_cash", "blocked": "false"}
+    logs = {"fill_bars": "since", "fill_shares": "shares", "fill_cash": "cash"} if keep_fills else {}
+
+    def after_fill(shares: str, cash: str, blocked: str) -> str:
+        state = {"since": "i", "shares": shares, "cash": cash, "blocked": blocked}
+        return struct(**state, **{log: f"concat(account.{log}, array({state[field]}))" for log, field in logs.items()})
+
+    order = f"floor(stake * account.cash / {_CLOSE})"
+    cost = f"({order} * {_PRICE} + {order} * {_PRICE} * {buy_rate})"
+    proceeds = f"(account.shares * {_PRICE} - account.shares * {_PRICE} * {sell_rate})"
+    unblocked = {field: f"account.{field}" for field in (*opening, *logs)} | {"blocked": "false"}
+    step = f"""CASE
+        WHEN account.shares > 0 THEN IF(
+            {_exit_reason("account.since")} IS NULL,
+            account,
+            {after_fill("0L", f"account.cash + {proceeds}", f"{_SIGNAL} IS DISTINCT FROM 0")}
+        )
+        WHEN account.blocked THEN IF({_SIGNAL} = 0, {struct(**unblocked)}, account)
+        WHEN {_SIGNAL} = 1 AND {order} > 0 AND {cost} <= account.cash
+            THEN {after_fill(order, f"account.cash - {cost}", "false")}
+        ELSE account
+    END"""
+    start = struct(**opening, **{log: f"array({opening[field]})" for log, field in logs.items()})
+    return f"aggregate(sequence(0, size(bars) - 1), {start}, (account, i) -> {step}, account -> {result})"
 
-def _moves(held: str, buy_rate: str = "buy_rate", sell_rate: str = "sell_rate") -> list[tuple[str, str]]:
-    """How the state ``held`` can change at the open of bar ``i``, as pairs of condition and new state."""
-    signal, close, price = "get(signals, i - 1)", "closes[i - 1]", "opens[i]"
-    cash, shares, trade_no = f"{held}.cash", f"{held}.shares", f"{held}.trade_no"
 
-    entry_price = f"opens[{held}.since]"
-    exit_reason = f"""CASE
-        WHEN stop_level * {entry_price} >= 100 * {close} THEN 'stop_loss'
-        WHEN take_level * {entry_price} <= 100 * {close} THEN 'take_profit'
-        WHEN {signal} = 0 THEN 'signal'
+def _exit_reason(entry_bar: str) -> str:
+    """Why a position bought at the open of ``entry_bar`` is sold at the open of bar ``i``; null if it is kept."""
+    return f"""CASE
+        WHEN stop_level * bars[{entry_bar}].open >= 100 * {_CLOSE} THEN 'stop_loss'
+        WHEN take_level * bars[{entry_bar}].open <= 100 * {_CLOSE} THEN 'take_profit'
+        WHEN {_SIGNAL} = 0 THEN 'signal'
     END"""
-    sale_fee = f"{shares} * {price} * {sell_rate}"
-    sold = _state(
-        cash=f"{cash} + ({shares} * {price} - {sale_fee})",
-        trade_no=trade_no,
-        blocked=f"{signal} IS DISTINCT FROM 0",
-        side="'sell'",
-        traded=shares,
-        fee=sale_fee,
-        exit_reason=exit_reason,
-    )
 
-    order = f"floor(stake * {cash} / {close})"
-    purchase_fee = f"{order} * {price} * {buy_rate}"
-    cost = f"({order} * {price} + {purchase_fee})"
-    bought = _state(
-        cash=f"{cash} - {cost}", shares=order, trade_no=f"{trade_no} + 1", side="'buy'", traded=order, fee=purchase_fee
+
+def _fill(account: str) -> str:
+    """The account's fill number ``k``, at bar ``i``. Number 0 is its opening, and then buys and sells alternate."""
+    is_buy = "k % 2 = 1"
+    traded = f"greatest({account}.fill_shares[k], get({account}.fill_shares, k - 1))"
+    return struct(
+        since="i",
+        shares=f"{account}.fill_shares[k]",
+        cash=f"{account}.fill_cash[k]",
+        side=f"IF({is_buy}, 'buy', 'sell')",
+        traded=traded,
+        fee=f"{traded} * {_PRICE} * IF({is_buy}, buy_rate, sell_rate)",
+        trade_no="int((k + 1) div 2)",
+        exit_reason=f"IF(k = 0 OR {is_buy}, NULL, {_exit_reason(f'{account}.fill_bars[k - 1]')})",
     )
-    return [
-        (f"{shares} > 0 AND {exit_reason} IS NOT NULL", sold),
-        (f"{signal} <=> 1 AND {shares} = 0 AND NOT {held}.blocked AND {order} > 0 AND {cost} <= {cash}", bought),
-        (f"{held}.blocked AND {signal} = 0", _state(cash=cash, trade_no=trade_no)),
-    ]

@@ -86,7 +86,7 @@ def filled_runs(aligned: DataFrame) -> DataFrame:
         start_date="min(date)",
         end_date="max(date)",
         sessions="count(*)",
-        kind="CASE WHEN bars_before = 0 THEN 'leading' WHEN bool_or(next_date IS NULL) THEN 'trailing' ELSE 'inner' END",
+        kind="IF(bars_before = 0, 'leading', IF(bool_or(next_date IS NULL), 'trailing', 'inner'))",
         reopen_rate=f"CASE WHEN bars_before > 0 THEN max_by({rate('next_open', 'final_price')}, date) END",
     )
     return marked.where("is_filled").groupBy("ticker", "bars_before").agg(*measures).drop("bars_before")

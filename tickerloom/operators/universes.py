@@ -1,9 +1,12 @@
 """Ticker lists ("universes") and their members."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import struct
 
+MAX_BROADCAST_TICKERS = 500_000
+
 # A list's distinct entries in file order. Only outer blanks are trimmed; tickers otherwise compare exactly.
 _ENTRIES = r"array_distinct(array_remove(transform(split(content, ','), entry -> btrim(entry, ' \t\r\n')), ''))"
 
@@ -40,6 +43,16 @@ def restrict_to(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     return rows.join(tickers, "ticker")
 
 
+def skip_other_tickers(log: DataFrame, tickers: DataFrame) -> DataFrame:
+    """A shortcut ahead of ``restrict_to``: drop other tickers' deliveries before they are shuffled at all.
+
+    This counts the tickers first, and leaves the log as it is if they are too many to broadcast.
+    """
+    if tickers.count() > MAX_BROADCAST_TICKERS:
+        return log
+    return log.join(F.broadcast(tickers), "ticker", "left_semi")
+
+
 def sample_members(members: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw up to ``size`` members of each list, numbered by ``draw_no``. The draw depends on the seed alone."""
     if size < 1:

@@ -21,10 +21,11 @@ def ingest_flows(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     """
     market, output = Market(spark, data_dir), OutputFolder(spark, output_dir)
     log = market.read(INVESTOR_FLOWS)
-    flows = restrict_to(current_flows(dated_flows(log)), market.listed).selectExpr(*TICKER_DAY, "flow_id", *FLOW_MEASURES)
+    current = restrict_to(current_flows(dated_flows(log)), market.listed)
+    flows = current.selectExpr(*TICKER_DAY, "flow_id", *FLOW_MEASURES).repartition("ticker")
     stored, _ = side_by_side(
         spark,
-        lambda: output.save("flows", flows, market.ticker_layout(INVESTOR_FLOWS)),
+        lambda: output.save_series("flows", flows, market.ticker_layout(INVESTOR_FLOWS)),
         lambda: output.save("rejected_flows", misdated_flows(log)),
     )
     return stored
@@ -33,10 +34,10 @@ def ingest_flows(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 def flow_features(
     spark: SparkSession, data_dir: str, *, study: Study = Study(), output_dir: str | None = None
 ) -> DataFrame:
-    """Write the flow measures as z-scores per ticker, gap-filled over all sessions. Tickers without flows are skipped."""
+    """Write the flow measures as gap-filled z-scores per ticker and session. Tickers without flows are skipped."""
     market = Market(spark, data_dir, study)
     features = market.flow_features
-    return OutputFolder(spark, output_dir).save("flow_features", features, market.ticker_layout(INVESTOR_FLOWS))
+    return OutputFolder(spark, output_dir).save_series("flow_features", features, market.ticker_layout(INVESTOR_FLOWS))
 
 
 def jalali_flow_dates(spark: SparkSession, data_dir: str, *, study: Study = Study()) -> DataFrame:

@@ -6,6 +6,7 @@ from tickerloom.columns import TICKER_DAY
 from tickerloom.functions.sql import derive, named
 from tickerloom.operators import labels
 from tickerloom.operators.features import with_rates
+from tickerloom.operators.series import last_sessions
 from tickerloom.plans.market import Market
 from tickerloom.settings import Study
 
@@ -31,10 +32,9 @@ def label_fourier(spark: SparkSession, data_dir: str, *, study: Study = Study())
 
 def label_distribution(spark: SparkSession, data_dir: str, *, sessions: int = 35, study: Study = Study()) -> DataFrame:
     """The class balance of each ticker's labels over its last sessions."""
-    market = Market(spark, data_dir, study)
-    window = market.sessions.last(sessions)
-    counts = market.labelled_bars.where(window.includes()).groupBy("ticker", "label").agg(*named(sessions="count(*)"))
-    return derive(counts, share=f"try_divide(sessions, {len(window)})")
+    recent = last_sessions(Market(spark, data_dir, study).labelled_bars, sessions)
+    counts = recent.groupBy("ticker", "label").agg(*named(sessions="count(*)"))
+    return derive(counts, share="sessions / sum(sessions) OVER (PARTITION BY ticker)")
 
 
 def label_method_agreement(spark: SparkSession, data_dir: str, *, study: Study = Study()) -> DataFrame:

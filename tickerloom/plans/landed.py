@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.sql import derive
+from tickerloom.operators.csv_feeds import CSV_FEEDS, as_deliveries
 from tickerloom.operators.csv_lines import BAR_FILE_COLUMNS, audit_files, parse_lines
 from tickerloom.sources.csv_folders import lay_out_files, read_files
 from tickerloom.sources.outputs import OutputFolder, new_folder
+from tickerloom.sources.partitioned import overwriting
 from tickerloom.sources.tables import LANDED_FILES
 
 STACKED_COLUMNS = ("ticker", *(column.name for column in BAR_FILE_COLUMNS))
@@ -19,9 +21,9 @@ def by_outcome(lines: DataFrame) -> DataFrame:
     return derive(lines, outcome="IF(reason IS NULL, 'accepted', 'rejected')", line="IF(reason IS NULL, NULL, line)")
 
 
-def accepted_bars(stored: DataFrame) -> DataFrame:
-    """The stacked bars in a table that was written ``by_outcome``."""
-    return stored.where("outcome = 'accepted'").select(*STACKED_COLUMNS)
+def accepted(stored: DataFrame) -> DataFrame:
+    """The accepted lines of a table that was written ``by_outcome``."""
+    return stored.where("outcome = 'accepted'")
 
 
 def stack_landed_files(
@@ -35,12 +37,38 @@ def stack_landed_files(
     if folder is None:
         folder = new_folder(spark)
         lay_out_files(LANDED_FILES.read(spark, data_dir), folder)
-    lines = by_outcome(parse_lines(read_files(spark, folder)))
     path = OutputFolder(spark, output_dir).path("stacked_lines")
-    lines.write.partitionBy("outcome").mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return accepted_bars(spark.read.schema(lines.schema).parquet(path))
+    return _save_lines(parse_lines(read_files(spark, folder)), path).select(*STACKED_COLUMNS)
+
+
+def import_csv_feed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed: str = "price_bars",
+    folder: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Turn a folder of downloaded CSV files, one per series, into the input table that the other jobs read.
+
+    ``feed`` is price_bars, investor_flows, index_bars or signal_bars. Writes ``<feed>.parquet``, so ``output_dir``
+    can serve as a data folder, and keeps damaged lines in ``<feed>_lines/outcome=rejected``. Without ``folder``,
+    the files archived in the ``landed_files`` table are imported.
+    """
+    if feed not in CSV_FEEDS:
+        raise ValueError(f"choose a feed from {list(CSV_FEEDS)}, got {feed!r}")
+    output = OutputFolder(spark, output_dir)
+    files = read_files(spark, folder) if folder else LANDED_FILES.read(spark, data_dir)
+    lines = _save_lines(parse_lines(files, CSV_FEEDS[feed].columns), output.path(f"{feed}_lines"))
+    return output.save(f"{feed}.parquet", as_deliveries(lines, CSV_FEEDS[feed]))
 
 
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each archived file: whether it is read, how many lines are accepted and rejected, and the columns it lacks."""
+    """For each archived file: whether it is read, its accepted and rejected lines, and the columns that it lacks."""
     return audit_files(LANDED_FILES.read(spark, data_dir))
+
+
+def _save_lines(lines: DataFrame, path: str) -> DataFrame:
+    marked = by_outcome(lines)
+    overwriting(marked).partitionBy("outcome").parquet(path)
+    return accepted(lines.sparkSession.read.schema(marked.schema).parquet(path))

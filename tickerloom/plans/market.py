@@ -10,7 +10,7 @@ from tickerloom.operators.calendars import Sessions, between, calendar_days
 from tickerloom.operators.labels import with_meta_label
 from tickerloom.settings import Study
 from tickerloom.sources import files
-from tickerloom.sources.partitioned import Layout
+from tickerloom.sources.layouts import Layout
 from tickerloom.sources.tables import (
     HOLIDAYS,
     INDEX_BARS,
@@ -50,7 +50,7 @@ class Market:
 
     def ticker_layout(self, *tables: InputTable) -> Layout:
         """A layout by ticker for a table that is derived from the given inputs."""
-        return Layout.by_hash(*TICKER_DAY, input_bytes=self.input_bytes(*tables))
+        return Layout.by_hash(self.spark, TICKER_DAY, self.input_bytes(*tables))
 
     # Calendar and lists
 

@@ -18,7 +18,7 @@ def save_aligned_bars(market: Market, output: OutputFolder) -> DataFrame:
     aligned, rejected = require_unique_dates(market.aligned_bars), undated(market.read(PRICE_BARS))
     stored, _ = side_by_side(
         market.spark,
-        lambda: output.save("aligned_bars", aligned, market.ticker_layout(PRICE_BARS)),
+        lambda: output.save_series("aligned_bars", aligned, market.ticker_layout(PRICE_BARS)),
         lambda: output.save("rejected_price_bars", rejected),
     )
     return stored
@@ -40,7 +40,7 @@ def stock_features(
     """Write price rates, scaled volume, smoothed close and the label of ``study.label_method``, by ticker."""
     market = Market(spark, data_dir, study)
     features = market.stock_features
-    return OutputFolder(spark, output_dir).save("stock_features", features, market.ticker_layout(PRICE_BARS))
+    return OutputFolder(spark, output_dir).save_series("stock_features", features, market.ticker_layout(PRICE_BARS))
 
 
 def export_ticker_files(
@@ -62,7 +62,9 @@ def export_ticker_files(
     return read_csv_table(spark, folder, aligned.schema)
 
 
-def ticker_history(spark: SparkSession, data_dir: str, *, ticker: str | None = None, study: Study = Study()) -> DataFrame:
+def ticker_history(
+    spark: SparkSession, data_dir: str, *, ticker: str | None = None, study: Study = Study()
+) -> DataFrame:
     """One ticker's closes, returns and labels; by default those of the ticker that most lists hold.
 
     The filter on the ticker reaches the scan of the raw bars, so no other ticker is computed.

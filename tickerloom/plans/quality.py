@@ -45,7 +45,11 @@ def feature_correlations(spark: SparkSession, data_dir: str, *, study: Study = S
 
 
 def approx_feature_quantiles(
-    spark: SparkSession, data_dir: str, *, percents: tuple[int, ...] = (1, 5, 25, 50, 75, 95, 99), study: Study = Study()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    percents: tuple[int, ...] = (1, 5, 25, 50, 75, 95, 99),
+    study: Study = Study(),
 ) -> DataFrame:
     """The distribution of each model feature by label, as approximate quantiles."""
     return profiles.quantiles_by_label(Market(spark, data_dir, study).labelled_history, FEATURES, percents)

@@ -11,7 +11,8 @@ SELECT file_name, cells, coalesce(
     fits
     AND regexp_full_match(cells[1], '(19|20)[0-9]{2}-[0-9]{1,2}-[0-9]{1,2}') AND try_cast(cells[1] AS DATE) IS NOT NULL
     AND list_bool_and([price IS NULL OR regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?') FOR price IN cells[2:6]])
-    AND (cells[7] IS NULL OR regexp_full_match(cells[7], '-?[0-9]+(\.0+)?') AND try_cast(cells[7] AS BIGINT) IS NOT NULL),
+    AND (cells[7] IS NULL
+         OR regexp_full_match(cells[7], '-?[0-9]+(\.0+)?') AND try_cast(cells[7] AS BIGINT) IS NOT NULL),
     false
 ) AS is_accepted
 FROM picked

@@ -1,7 +1,8 @@
 -- The non-empty lines of each CSV file, split into unquoted fields, which are null if the quoting is broken.
 WITH files AS (
     SELECT file_name,
-           list_filter(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'), lambda l: l != '') AS lines
+           list_filter(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'),
+                       lambda line: line != '') AS lines
     FROM landed_files
     WHERE ends_with(file_name, '.csv')
 ),

@@ -4,7 +4,9 @@ WITH filled AS (
     FROM ingest_price_bars JOIN open_days USING (date)
     WHERE is_filled
 ),
-runs AS (SELECT ticker, min(date) AS start_date, max(date) AS date, count(*) AS sessions FROM filled GROUP BY ticker, run),
+runs AS (
+    SELECT ticker, min(date) AS start_date, max(date) AS date, count(*) AS sessions FROM filled GROUP BY ticker, run
+),
 jumps AS (
     SELECT ticker, date,
            (lead(open) OVER (PARTITION BY ticker ORDER BY date) - final_price) / nullif(final_price, 0) AS jump

@@ -5,6 +5,6 @@ days AS (
     SELECT y, m, unnest(generate_series(1, CASE WHEN m <= 6 THEN 31 WHEN m <= 11 OR is_leap THEN 30 ELSE 29 END)) AS d
     FROM months
 ),
-counted AS (SELECT printf('%04d-%02d-%02d', y, m, d) AS j_date, y, m, d, row_number() OVER (ORDER BY y, m, d) AS n FROM days)
+counted AS (SELECT printf('%04d-%02d-%02d', y, m, d) AS j_date, *, row_number() OVER (ORDER BY y, m, d) AS n FROM days)
 SELECT DATE '2023-03-21' + (n - (SELECT n FROM counted WHERE j_date = '1402-01-01'))::INT AS date, j_date, y, m, d
 FROM counted

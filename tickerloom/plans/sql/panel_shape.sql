@@ -1,6 +1,7 @@
 -- The dimensions of each list's panel before balancing, and the members that lack a feed.
 WITH shapes AS (
-    SELECT universe_id, count(DISTINCT history.ticker) AS tickers, count(DISTINCT date) AS dates, count(date) AS row_count
+    SELECT universe_id,
+           count(DISTINCT history.ticker) AS tickers, count(DISTINCT date) AS dates, count(date) AS row_count
     FROM universes LEFT JOIN read_universes USING (universe_id) LEFT JOIN merge_stock_flows history USING (ticker)
     GROUP BY universe_id
 ),

@@ -1,5 +1,5 @@
 -- The primary model's scores on each list, per class and on average.
-WITH judged AS (
+WITH compared AS (
     SELECT universe_id, signal, label, unnest([0, 1]) AS class
     FROM unpivot_predictions JOIN stock_labels USING (ticker, date)
     WHERE signal IN (0, 1)
@@ -10,7 +10,7 @@ classes AS (
            count(*) FILTER (label = class AND signal = class) AS correct,
            correct / greatest(predicted, 1) AS "precision", correct / greatest(support, 1) AS recall,
            2 * correct / (predicted + support) AS f1, avg((signal = label)::INT) AS accuracy
-    FROM judged
+    FROM compared
     GROUP BY universe_id, class
     HAVING support + predicted > 0
 ),

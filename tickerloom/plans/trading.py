@@ -64,6 +64,12 @@ def equity_curve(spark: SparkSession, data_dir: str, *, rules: TradingRules = Tr
     return curve.select("ticker", "date", "close", "shares", "cash", "equity", "daily_return", "drawdown_pct")
 
 
+def trade_chart(spark: SparkSession, data_dir: str, *, rules: TradingRules = TradingRules()) -> DataFrame:
+    """What a chart of each ticker's trading shows: prices, signal, buy and sell marks, cash and account value."""
+    ledger = _ledger(spark, data_dir, rules)
+    return ledger.select("ticker", "date", "open", "close", "signal", "side", "traded", "cash", "equity")
+
+
 def drawdown_episodes(spark: SparkSession, data_dir: str, *, rules: TradingRules = TradingRules()) -> DataFrame:
     """Every stretch that an account spends below its peak, with depth, length and recovery date."""
     return performance.underwater_stretches(_ledger(spark, data_dir, rules), BY_TICKER)
@@ -139,10 +145,16 @@ def primary_strategy_report(
 
 
 def strategy_leaderboard(
-    spark: SparkSession, data_dir: str, *, places: int = 10, rules: TradingRules = TradingRules(), study: Study = Study()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    places: int = 10,
+    rules: TradingRules = TradingRules(),
+    study: Study = Study(),
 ) -> DataFrame:
     """The tickers of each list on which the primary signals beat buy-and-hold by most."""
-    return performance.best_against_benchmark(primary_strategy_report(spark, data_dir, rules=rules, study=study), places)
+    reports = primary_strategy_report(spark, data_dir, rules=rules, study=study)
+    return performance.best_against_benchmark(reports, places)
 
 
 def universe_portfolio(

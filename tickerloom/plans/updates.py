@@ -9,11 +9,12 @@ from tickerloom.functions.sql import derive, named
 from tickerloom.operators.bars import align_bars, current_bars, undated
 from tickerloom.operators.deliveries import without_nan
 from tickerloom.operators.features import price_features
-from tickerloom.operators.universes import restrict_to
+from tickerloom.operators.universes import restrict_to, skip_other_tickers
 from tickerloom.plans.market import Market
 from tickerloom.settings import Study
+from tickerloom.sources.layouts import Layout
 from tickerloom.sources.outputs import OutputFolder, side_by_side
-from tickerloom.sources.partitioned import Layout, PartitionedTable
+from tickerloom.sources.partitioned import PartitionedTable
 from tickerloom.sources.tables import PRICE_BARS
 
 _STORED = (*BAR_RECENCY, *PRICES, "volume")
@@ -28,7 +29,7 @@ def merge_bars(table: PartitionedTable, deliveries: DataFrame, *, first_load: bo
     first_delivery = f"CASE WHEN {first_load} THEN struct({', '.join(BAR_RECENCY)}) END AS first_load"
     changes = without_nan(deliveries.selectExpr(*TICKER_DAY, *_STORED, first_delivery))
     winners = named(bar=f"max(struct({', '.join(_STORED)}))", first_load="max(first_load)")
-    table.upsert(changes, lambda rows: rows.groupBy(*TICKER_DAY).agg(*winners).select(*TICKER_DAY, "bar.*", "first_load"))
+    table.upsert(changes, lambda rows: rows.groupBy(*TICKER_DAY).agg(*winners).select("*", "bar.*").drop("bar"))
 
 
 def upsert_price_bars(
@@ -45,7 +46,7 @@ def upsert_price_bars(
     """
     market, output = Market(spark, data_dir), OutputFolder(spark, output_dir)
     log = market.read(PRICE_BARS)
-    table = output.table("current_bars", Layout.by_period("ticker", input_bytes=market.input_bytes(PRICE_BARS)))
+    table = output.table("current_bars", Layout.by_period("ticker", market.input_bytes(PRICE_BARS)))
     early, late = _split_at(log.where("date IS NOT NULL"), first_load_before)
     _, _, months = side_by_side(
         spark,
@@ -56,7 +57,7 @@ def upsert_price_bars(
     for (month,) in sorted(months):
         start = f"TIMESTAMP_NTZ '{month}'"
         merge_bars(table, late.where(f"fetched_at >= {start} AND fetched_at < {start} + INTERVAL 1 MONTH"))
-    outcome = "CASE WHEN first_load IS NULL THEN 'inserted' WHEN first_load.bar_id = bar_id THEN 'kept' ELSE 'updated' END"
+    outcome = "IF(first_load IS NULL, 'inserted', IF(first_load.bar_id = bar_id, 'kept', 'updated'))"
     return table.read().selectExpr(*TICKER_DAY, "bar_id", *PRICES, "volume", f"{outcome} AS outcome")
 
 
@@ -68,7 +69,8 @@ def refresh_features(table: PartitionedTable, market: Market, arrivals: DataFram
     """
     arrived = arrivals.where(market.sessions.includes()).select("ticker").distinct()
     touched = output.save("refreshed_tickers", restrict_to(arrived, market.listed))
-    table.replace(touched, derive(_features_of(market, market.read(PRICE_BARS), touched), refreshed="true"))
+    their_bars = skip_other_tickers(market.read(PRICE_BARS), touched)
+    table.replace(touched, derive(_features_of(market, their_bars, touched), refreshed="true"))
 
 
 def refresh_stock_features(
@@ -86,7 +88,7 @@ def refresh_stock_features(
     """
     market, output = Market(spark, data_dir, study), OutputFolder(spark, output_dir)
     early, late = _split_at(market.read(PRICE_BARS), since)
-    table = output.table("maintained_features", market.ticker_layout(PRICE_BARS))
+    table = output.table("maintained_features", market.ticker_layout(PRICE_BARS), clustered=True)
     if not table.exists:
         table.write(derive(_features_of(market, early, market.listed), refreshed="false"))
     refresh_features(table, market, late, output)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tickerloom.functions.sql import derive, literal
 from tickerloom.sources import files
 from tickerloom.sources.markers import read_marker, write_marker
+from tickerloom.sources.partitioned import overwriting
 from tickerloom.sources.tables import InputTable
 
 DEFAULT_BATCHES = 3
@@ -40,7 +41,7 @@ def stream_log(spark: SparkSession, data_dir: str, log: InputTable, inbox: str,
     if not files.is_folder(spark, path):
         copy = f"{inbox}/{log.name}/{files.version_of(spark, path)}"
         if not read_marker(spark, f"{copy}/_copied.json"):
-            in_waves(rows, log.delivered_at, batches).write.mode("overwrite").partitionBy("wave").parquet(copy)
+            overwriting(in_waves(rows, log.delivered_at, batches)).partitionBy("wave").parquet(copy)
             write_marker(spark, f"{copy}/_copied.json", {"source": path})
         path, rows = f"{inbox}/{log.name}", spark.read.schema(log.schema).parquet(copy)
         reader = reader.option("recursiveFileLookup", True)

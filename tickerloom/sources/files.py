@@ -1,7 +1,23 @@
 """Small file operations on whatever file system Spark itself is set up to use."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark lists many paths in one task per core instead of starting a task for each path."""
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,0 +1,72 @@
+"""How stored tables are divided into partitions. The number of partitions follows the size of the input."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
+
+PARTITION_BYTES = 256 * 2**20
+MIN_BUCKETS = 4
+MAX_BUCKETS = 16_384
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The partitions of a table.
+
+    Attributes:
+        partition: SQL that names a row's partition. It depends on the first ``order`` column only.
+        order: The columns by which rows are sorted within a file.
+        buckets: The number of partitions, if they are hash buckets.
+    """
+
+    partition: str
+    order: Sequence[str]
+    buckets: int | None = None
+
+    @staticmethod
+    def by_hash(spark: SparkSession, order: Sequence[str], input_bytes: int = 0) -> "Layout":
+        """Hash buckets of the first column.
+
+        A folder per ticker would mean millions of tiny files. A bucket keeps each key in one known folder all the
+        same, and sorting by the key lets Parquet skip to it. Buckets use the hash of Spark's own shuffles, and their
+        number divides that of the shuffle partitions or the reverse, so a task's rows fall into few buckets.
+        """
+        wanted = min(max(input_bytes // PARTITION_BYTES, MIN_BUCKETS), MAX_BUCKETS)
+        tasks = _shuffle_partitions(spark)
+        buckets = next(number for number in count(wanted) if _nest(number, tasks))
+        return Layout(f"pmod(hash({order[0]}), {buckets})", order, buckets)
+
+    @staticmethod
+    def by_period(then: str, input_bytes: int = 0) -> "Layout":
+        """Quarters, months, weeks or days of ``date``: the larger the input, the shorter.
+
+        This suits tables fed in time order, where a batch touches every ticker but mostly recent dates.
+        """
+        for unit, partitions in (("quarter", 1), ("month", 32), ("week", 128)):
+            if input_bytes <= partitions * PARTITION_BYTES:
+                return Layout(f"trunc(date, '{unit}')", ("date", then))
+        return Layout("date", ("date", then))
+
+    def arrange(self, rows: DataFrame, clustered: bool) -> DataFrame:
+        """Add ``part`` and put the rows in order for writing, so that each partition gets few, sorted files.
+
+        Rows are ``clustered`` if their last shuffle was by the first ``order`` column, as after a window by ticker.
+        They then need no other. Saying so wrongly makes more files, but not wrong ones.
+        """
+        placed = rows.selectExpr("*", f"string({self.partition}) AS part")
+        if self.buckets and not _nest(self.buckets, _shuffle_partitions(rows.sparkSession)):
+            placed = placed.hint("rebalance", "part")
+        elif not clustered:
+            placed = placed.hint("rebalance", self.order[0])
+        return placed.sortWithinPartitions("part", *self.order)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _nest(buckets: int, tasks: int) -> bool:
+    return max(buckets, tasks) % min(buckets, tasks) == 0

@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.sources.partitioned import Layout, PartitionedTable
+from tickerloom.sources.layouts import Layout
+from tickerloom.sources.partitioned import PartitionedTable, overwriting
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,19 +42,21 @@ class OutputFolder:
         """Where the named output lies."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, layout: Layout | None = None) -> PartitionedTable:
+    def table(self, name: str, layout: Layout | None = None, *, clustered: bool = False) -> PartitionedTable:
         """Open the named table for reading or updating by partition."""
-        return PartitionedTable(self.spark, self.path(name), layout)
+        return PartitionedTable(self.spark, self.path(name), layout, clustered=clustered)
 
-    def save(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table in place of any earlier one and read it back.
 
         Later steps thus start from files on shared storage, and losing an executor never repeats earlier work.
         """
-        if layout is None:
-            rows.write.mode("overwrite").parquet(self.path(name))
-            return self.spark.read.schema(rows.schema).parquet(self.path(name))
-        table = self.table(name, layout)
+        overwriting(rows).parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def save_series(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
+        """``save`` rows that were last shuffled by series, so that one series can be read or replaced alone."""
+        table = self.table(name, layout, clustered=True)
         table.write(rows)
         return table.read()
 

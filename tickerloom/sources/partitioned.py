@@ -1,72 +1,50 @@
 """Parquet tables whose partitions can be read and replaced one at a time."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.sources import files
+from tickerloom.sources.layouts import Layout
 from tickerloom.sources.markers import read_marker, write_marker
 
-PARTITION_BYTES = 256 * 2**20
-MIN_BUCKETS = 4
-MAX_BUCKETS = 16_384
 
+def overwriting(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that replaces its whole target, whatever the session's default for partitioned targets.
 
-@dataclass(frozen=True)
-class Layout:
-    """The SQL expression that names a row's partition, and the order of rows within a file."""
-
-    partition: str
-    order: Sequence[str]
-
-    @staticmethod
-    def by_hash(key: str, *then: str, input_bytes: int = 0) -> "Layout":
-        """Hash buckets of one column, as many as the input's size calls for.
-
-        A folder per ticker would mean millions of tiny files. A bucket keeps each key in one known folder all the
-        same, and sorting by the key lets Parquet skip to it.
-        """
-        buckets = min(max(input_bytes // PARTITION_BYTES, MIN_BUCKETS), MAX_BUCKETS)
-        return Layout(f"pmod(xxhash64({key}), {buckets})", (key, *then))
-
-    @staticmethod
-    def by_period(*then: str, input_bytes: int = 0) -> "Layout":
-        """Quarters, months, weeks or days of ``date``: the larger the input, the shorter.
-
-        This suits tables fed in time order, where a batch touches every ticker but only recent dates.
-        """
-        for unit, partitions in (("quarter", 1), ("month", 32), ("week", 128)):
-            if input_bytes <= partitions * PARTITION_BYTES:
-                return Layout(f"trunc(date, '{unit}')", ("date", *then))
-        return Layout("date", ("date", *then))
+    Rates and z-scores hardly ever repeat, so no time is spent on building dictionaries of floating-point values.
+    """
+    repeating = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if "double" not in kind}
+    options = {"partitionOverwriteMode": "static", "parquet.enable.dictionary": False, **repeating}
+    return rows.write.mode("overwrite").options(**options)
 
 
 class PartitionedTable:
-    """A plain Parquet folder with one ``part=...`` subfolder per partition, for one writer at a time.
+    """A plain Parquet folder with one ``part=...`` subfolder per partition, for one job at a time.
 
     Spark replaces a partition by deleting it and then moving the new files in, so a stop in between would lose it.
-    New partitions are therefore written to ``_staged`` first, and copied into place from there. Opening the table
+    New partitions are therefore written under ``_staged`` first, and copied into place from there. Opening the table
     finishes a copy that was interrupted.
 
-    A table keeps the layout that it was written with; ``layout`` applies when it is written whole.
+    ``layout`` applies when the table is written whole; until then, a table that exists keeps the layout that it has.
+    ``clustered`` describes the rows that will be written, as in ``Layout.arrange``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
-        self.spark, self.path = spark, path
-        self._staged = f"{path}/_staged"
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None, *, clustered: bool = False):
+        self.spark, self.path, self.layout, self.schema = spark, path, layout, None
+        self._new_layout, self._clustered = layout, clustered
+        self._staged = f"{path}/_staged/rows"
         self._description = f"{path}/_table.json"
         self._pending = f"{path}/_pending.json"
-        self.layout, self.schema = layout, None
         if description := read_marker(spark, self._description):
             self.layout, self.schema = Layout(**description["layout"]), StructType.fromJson(description["schema"])
             if pending := read_marker(spark, self._pending):
                 self._publish(pending["parts"])
         elif layout is None:
             raise FileNotFoundError(f"there is no complete table at {path}")
-        self._layout_for_write = layout or self.layout
 
     @property
     def exists(self) -> bool:
@@ -75,12 +53,12 @@ class PartitionedTable:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self.layout = self._layout_for_write
-        self._writer(rows).parquet(self.path)
+        self.layout = self._new_layout or self.layout
+        self._write_to(self.path, rows)
         self.schema = rows.schema.toNullable()
         write_marker(self.spark, self._description, {"layout": asdict(self.layout), "schema": self.schema.jsonValue()})
 
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
         if parts is None:
             folders = [self.path]
@@ -88,9 +66,10 @@ class PartitionedTable:
             folders = [f"{self.path}/part={part}" for part in self._present(self.path, parts)]
         return self.spark.read.schema(self.schema).parquet(*folders).drop("part")
 
-    def lookup(self, key: str, value: object) -> DataFrame:
-        """The rows with one value of the column that the table is partitioned on. Only its partition is listed."""
-        wanted = self.spark.range(1).select(F.lit(value).cast(self.schema[key].dataType).alias(key))
+    def lookup(self, value: object) -> DataFrame:
+        """The rows with one value, such as a ticker, of the partitioning column. Only their partition is opened."""
+        key = self.layout.order[0]
+        wanted = self.spark.sql("SELECT 1").select(F.lit(value).cast(self.schema[key].dataType).alias(key))
         return self.read(self.parts_of(wanted)).where(F.col(key) == value)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
@@ -117,30 +96,26 @@ class PartitionedTable:
         parts = self.parts_of(keys)
         self.rewrite(parts, rows.unionByName(self.read(parts).join(keys, keys.columns, "left_anti")))
 
-    def rewrite(self, parts: Sequence[str], rows: DataFrame) -> None:
+    def rewrite(self, parts: Collection[str], rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from this table, the whole content of the given partitions."""
         if not self.exists:
             self.write(rows)
         elif parts:
-            self._writer(rows).parquet(f"{self._staged}/rows")
+            self._write_to(self._staged, rows)
             write_marker(self.spark, self._pending, {"parts": list(parts)})
             self._publish(parts)
 
-    def _publish(self, parts: Sequence[str]) -> None:
-        staged = f"{self._staged}/rows"
-        rows = self.spark.read.schema(StructType([*self.schema]).add("part", "string")).parquet(staged)
-        writer = rows.sortWithinPartitions("part", *self.layout.order).write.partitionBy("part").mode("overwrite")
+    def _write_to(self, folder: str, rows: DataFrame) -> None:
+        overwriting(self.layout.arrange(rows, self._clustered)).partitionBy("part").parquet(folder)
+
+    def _publish(self, parts: Collection[str]) -> None:
+        rows = self.spark.read.schema(StructType([*self.schema]).add("part", "string")).parquet(self._staged)
+        writer = overwriting(rows.sortWithinPartitions("part", *self.layout.order)).partitionBy("part")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for emptied in self._present(self.path, set(parts) - set(self._present(staged, parts))):
-            self.read(()).write.mode("overwrite").parquet(f"{self.path}/part={emptied}")
+        for emptied in self._present(self.path, set(parts) - set(self._present(self._staged, parts))):
+            overwriting(self.read(())).parquet(f"{self.path}/part={emptied}")
         write_marker(self.spark, self._pending, {})
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing splits a large partition over several tasks, and gives small ones a single file each.
-        placed = rows.selectExpr("*", f"string({self.layout.partition}) AS part").hint("rebalance", "part")
-        writer = placed.sortWithinPartitions("part", *self.layout.order).write.partitionBy("part")
-        return writer.mode("overwrite").option("partitionOverwriteMode", "static")
-
-    def _present(self, folder: str, parts: Sequence[str]) -> list[str]:
-        names = files.names_in(self.spark, folder) if parts else ()
+    def _present(self, folder: str, parts: Collection[str]) -> list[str]:
+        names = files.names_in(self.spark, folder)
         return [part for part in parts if f"part={part}" in names]

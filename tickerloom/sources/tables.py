@@ -1,6 +1,7 @@
 """The input tables and their declared schemas. Each is ``<data_dir>/<name>.parquet``, a file or a folder."""
 
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +37,7 @@ class InputTable:
         """
         path = self.path(data_dir)
         files.require(spark, path, f"the input table '{self.name}'")
-        found = dict(spark.read.parquet(path).dtypes)
+        found = _stored_types(spark, path, files.version_of(spark, path))
         faults = [
             f"{column} should be {kind} but is {found.get(column, 'absent')}"
             for column, kind in self.types.items()
@@ -55,6 +56,12 @@ class InputTable:
         return spark.read.schema(self.schema).parquet(self.locate(spark, data_dir))
 
 
+@lru_cache(maxsize=64)
+def _stored_types(spark: SparkSession, path: str, version: str) -> dict[str, str]:
+    """The column types in an input's footer. Reading it takes a Spark job, so each version is read once."""
+    return dict(spark.read.parquet(path).dtypes)
+
+
 def _readable_as(found: str | None, declared: str) -> bool:
     widenings = {("int", "bigint"), ("int", "double"), ("float", "double"), ("timestamp", "timestamp_ntz")}
     return found == declared or (found, declared) in widenings

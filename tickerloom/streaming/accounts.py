@@ -1,5 +1,7 @@
 """Paper trading on a stream of signal bars."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.windows import BY_TICKER
@@ -7,7 +9,6 @@ from tickerloom.operators.accounts import current_signal_bars, ledger
 from tickerloom.operators.performance import summarize
 from tickerloom.settings import Study, TradingRules
 from tickerloom.sources.feeds import DEFAULT_BATCHES
-from tickerloom.sources.partitioned import Layout
 from tickerloom.sources.tables import SIGNAL_BARS
 from tickerloom.streaming.runs import StreamRun
 
@@ -30,7 +31,7 @@ def stream_account_state(
     run = StreamRun("account_state", spark, data_dir, Study(), output_dir)
     stream = run.read(SIGNAL_BARS, batches)
     bars = run.output.table("signal_bars", run.market.ticker_layout(SIGNAL_BARS))
-    accounts = run.output.table("accounts", Layout(bars.layout.partition, BY_TICKER))
+    accounts = run.output.table("accounts", replace(bars.layout, order=BY_TICKER), clustered=True)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         parts = bars.upsert(batch, current_signal_bars)

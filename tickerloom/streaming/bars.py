@@ -1,5 +1,7 @@
 """Streams of price bars and investor flows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.columns import BAR_RECENCY, FLOW_RECENCY, PRICES, RATES, TICKER_DAY
@@ -14,8 +16,8 @@ from tickerloom.operators.panels import member_rows
 from tickerloom.operators.universes import restrict_to
 from tickerloom.settings import Study
 from tickerloom.sources.feeds import DEFAULT_BATCHES
+from tickerloom.sources.layouts import Layout
 from tickerloom.sources.outputs import side_by_side
-from tickerloom.sources.partitioned import Layout
 from tickerloom.sources.tables import INVESTOR_FLOWS, PRICE_BARS
 from tickerloom.streaming.runs import StreamRun
 
@@ -38,7 +40,7 @@ def stream_price_rates(
     run = StreamRun("price_rates", spark, data_dir, study, output_dir)
     market = run.market
     stream = run.read(PRICE_BARS.only(*TICKER_DAY, *BAR_RECENCY, *PRICES), batches)
-    table, listed = run.output.table("rates", market.ticker_layout(PRICE_BARS)), market.listed
+    table, listed = run.output.table("rates", market.ticker_layout(PRICE_BARS), clustered=True), market.listed
 
     def resolve(deliveries: DataFrame) -> DataFrame:
         return with_rates(derive(restrict_to(current_bars(deliveries), listed), prev_date=previous("date")))
@@ -72,7 +74,7 @@ def stream_bar_flow_join(
     flow_side = flows.selectExpr(
         "ticker", f"{parse_date('date')} AS date", "date AS date_text", f"struct({', '.join(flow_fields)}) AS flow"
     )
-    layout = Layout.by_period("ticker", input_bytes=market.input_bytes(PRICE_BARS))
+    layout = Layout.by_period("ticker", market.input_bytes(PRICE_BARS))
     table, listed, on_session = run.output.table("pairs", layout), market.listed, market.sessions.includes()
 
     def resolve(sides: DataFrame) -> DataFrame:
@@ -108,8 +110,8 @@ def stream_universe_coverage(
     market = run.market
     stream = run.read(PRICE_BARS.only(*TICKER_DAY, "fetched_at"), batches)
     size, members = market.input_bytes(PRICE_BARS), market.members
-    arrivals = run.output.table("first_arrivals", Layout.by_period("ticker", input_bytes=size))
-    coverage = run.output.table("coverage", Layout(arrivals.layout.partition, ("date", "universe_id")))
+    arrivals = run.output.table("first_arrivals", Layout.by_period("ticker", size))
+    coverage = run.output.table("coverage", replace(arrivals.layout, order=("date", "universe_id")))
 
     def earliest(deliveries: DataFrame) -> DataFrame:
         return deliveries.groupBy(*TICKER_DAY).agg(*named(fetched_at="min(fetched_at)"))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.sql import named
 from tickerloom.operators.csv_lines import parse_lines
-from tickerloom.plans.landed import accepted_bars, by_outcome
+from tickerloom.plans.landed import STACKED_COLUMNS, accepted, by_outcome
 from tickerloom.sources import files
 from tickerloom.sources.csv_folders import lay_out_files, watch_files
 from tickerloom.sources.feeds import DEFAULT_BATCHES, file_stream, in_waves
 from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import LANDED_FILES
+from tickerloom.streaming.runs import run_until_caught_up
 
 
 def append_new_files(spark: SparkSession, folder: str, output: OutputFolder) -> DataFrame:
@@ -19,13 +20,8 @@ def append_new_files(spark: SparkSession, folder: str, output: OutputFolder) ->
     """
     files.require(spark, folder, "the watched folder")
     lines, path = by_outcome(parse_lines(watch_files(file_stream(spark), folder))), output.path("stacked_lines")
-    writer = lines.writeStream.format("parquet").partitionBy("outcome").trigger(availableNow=True)
-    query = writer.option("checkpointLocation", output.path("checkpoint")).start(path)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return accepted_bars(spark.read.schema(lines.schema).parquet(path))
+    run_until_caught_up(lines.writeStream.format("parquet").partitionBy("outcome").option("path", path), output)
+    return accepted(spark.read.schema(lines.schema).parquet(path)).select(*STACKED_COLUMNS)
 
 
 def stream_landed_files(
@@ -49,4 +45,5 @@ def stream_landed_files(
             bars = append_new_files(spark, output.path("inbox"), output)
     else:
         bars = append_new_files(spark, folder, output)
-    return bars.groupBy("date").agg(*named(bars="count(*)", tickers="count(DISTINCT ticker)", priced_bars="count(close)"))
+    counts = named(bars="count(*)", tickers="count(DISTINCT ticker)", priced_bars="count(close)")
+    return bars.groupBy("date").agg(*counts)

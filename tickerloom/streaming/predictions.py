@@ -1,5 +1,7 @@
 """Streams of the primary model's predictions."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.columns import FEATURES, MEMBER, PREDICTION_RECENCY, TICKER_DAY
@@ -11,8 +13,8 @@ from tickerloom.operators.predictions import LIST_DAY, current_predictions, inva
 from tickerloom.plans.meta import MODEL_NAME, fit_meta_model
 from tickerloom.settings import Study
 from tickerloom.sources.feeds import DEFAULT_BATCHES
+from tickerloom.sources.layouts import Layout
 from tickerloom.sources.outputs import side_by_side
-from tickerloom.sources.partitioned import Layout
 from tickerloom.sources.tables import PREDICTIONS
 from tickerloom.streaming.runs import StreamRun
 
@@ -39,11 +41,12 @@ def stream_prediction_accuracy(
         lambda: run.output.save("labels", market.on_scored_days(market.labelled_bars).select(*TICKER_DAY, "label")),
     )
     by_list = run.output.table("list_scores", _by_day(run))
-    by_date = run.output.table("daily_scores", Layout(by_list.layout.partition, ("date",)))
+    by_date = run.output.table("daily_scores", replace(by_list.layout, order=("day_idx",)))
 
     def merge(batch: DataFrame) -> None:
-        judged = unpivot(current_predictions(batch, sizes, days), members, days).join(labels, list(TICKER_DAY), "left")
-        counts = classification.confusion(judged, "label", "signal", (*LIST_DAY, "date", *PREDICTION_RECENCY))
+        signals = unpivot(current_predictions(batch, sizes, days), members, days)
+        compared = signals.join(labels, list(TICKER_DAY), "left")
+        counts = classification.confusion(compared, "label", "signal", (*LIST_DAY, "date", *PREDICTION_RECENCY))
         parts = by_list.upsert(counts, _latest_per_day, within=batch)
         by_date.rewrite(parts, classification.add_up(by_list.read(parts), ("day_idx", "date")))
 
@@ -110,7 +113,7 @@ def _score_ticker_days(run: StreamRun, model_dir: str | None, forest: ForestSett
 
 
 def _by_day(run: StreamRun) -> Layout:
-    return Layout.by_hash("day_idx", "universe_id", input_bytes=run.market.input_bytes(PREDICTIONS))
+    return Layout.by_hash(run.market.spark, ("day_idx", "universe_id"), run.market.input_bytes(PREDICTIONS))
 
 
 def _latest_per_day(deliveries: DataFrame) -> DataFrame:

@@ -3,14 +3,27 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickerloom.plans.market import Market
 from tickerloom.settings import Study
+from tickerloom.sources import files
 from tickerloom.sources.feeds import stream_log
 from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import InputTable
 
 
+def run_until_caught_up(writer: DataStreamWriter, output: OutputFolder) -> StreamingQuery:
+    """Run a stream from its checkpoint in the output folder until it has taken all that has arrived."""
+    with files.batched_listing(output.spark):
+        query = writer.trigger(availableNow=True).option("checkpointLocation", output.path("checkpoint")).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+    return query
+
+
 class StreamRun:
     """One run of a streaming job. Its tables, checkpoint and quarantine lie under ``<output_dir>/<name>``."""
 
@@ -28,12 +41,7 @@ class StreamRun:
 
     def drain(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Apply every micro-batch that the checkpoint does not record as done, and wait for the last."""
-        writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
-        query = writer.option("checkpointLocation", self.output.path("checkpoint")).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        query = run_until_caught_up(stream.writeStream.foreachBatch(apply_batch), self.output)
         if not any(progress["numInputRows"] for progress in query.recentProgress):
             # Nothing new has arrived. An empty batch changes no table, but creates any that does not exist yet.
             apply_batch(self.market.spark.createDataFrame([], stream.schema), -1)
