@@ -24,6 +24,12 @@ def test_a_reversed_range_is_a_usage_error(capsys):
     assert "the range is reversed" in capsys.readouterr().err
 
 
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["read_universes", str(tmp_path)])
+    assert "the input table 'universes' is missing" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

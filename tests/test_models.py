@@ -119,7 +119,7 @@ def test_a_stored_model_is_replaced_when_the_training_rows_change(spark, toy_row
 def test_the_size_of_the_forest_is_bounded(toy_rows):
     noise = derive(toy_rows, meta_label="pmod(hash(ticker, date), 2)")
     model = MetaModel.fit(noise, ForestSettings(trees=3, leaf_budget=4))
-    assert all(1 < (tree.numNodes + 1) / 2 < 8 for tree in model.forest.trees)
+    assert all(1 < (tree.numNodes + 1) / 2 < 8 for group in model.groups for tree in group.trees)
 
 
 @pytest.mark.parametrize(

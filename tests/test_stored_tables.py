@@ -71,8 +71,9 @@ def test_a_table_keeps_its_layout_when_its_input_has_grown(spark, table):
 def test_the_number_of_partitions_follows_the_input(spark):
     sizes = (0, 100 * PARTITION_BYTES, 100 * 2**40)
     assert [Layout.by_hash(spark, ("ticker",), size).buckets for size in sizes] == [4, 104, MAX_BUCKETS]
-    periods = ["trunc(date, 'quarter')", "trunc(date, 'week')", "date"]
+    periods = [f"trunc(date, '{unit}')" for unit in ("quarter", "month", "week")]
     assert [Layout.by_period("ticker", size).partition for size in sizes] == periods
+    assert [Layout.by_period_and_hash(spark, "ticker", size).buckets for size in sizes] == [4, 4, 512]
 
 
 def test_opening_a_missing_table_fails(spark, tmp_path):
@@ -82,13 +83,23 @@ def test_opening_a_missing_table_fails(spark, tmp_path):
 
 def test_merges_can_come_in_any_order_and_twice(spark, odd_market, tmp_path):
     log = PRICE_BARS.read(spark, odd_market).where("date IS NOT NULL")
-    stored = PartitionedTable(spark, str(tmp_path / "bars"), Layout.by_period("ticker"))
+    stored = PartitionedTable(spark, str(tmp_path / "bars"), Layout.by_period_and_hash(spark, "ticker"))
     for month in (12, 8, 10, 8):
         updates.merge_bars(stored, log.where(f"month(fetched_at) = {month}"))
     expected = by_sql("upsert_price_bars", odd_market).drop_columns("outcome")
     assert_same_rows(stored.read().select(expected.column_names), expected)
 
 
+def test_a_month_of_deliveries_leaves_most_partitions_alone(spark, sample_market, tmp_path):
+    log = PRICE_BARS.read(spark, sample_market).where("date IS NOT NULL")
+    stored = PartitionedTable(spark, str(tmp_path / "bars"), Layout.by_period_and_hash(spark, "ticker"))
+    updates.merge_bars(stored, log.where("fetched_at < '2023-12-01'"))
+    before = data_files(stored)
+    updates.merge_bars(stored, log.where("fetched_at >= '2023-12-01' AND fetched_at < '2024-01-01'"))
+    kept = {file.parent for file in before & data_files(stored)}
+    assert len(kept) > len({file.parent for file in before}) / 2
+
+
 @pytest.mark.parametrize("job", [updates.upsert_price_bars, updates.refresh_stock_features])
 def test_an_update_stopped_halfway_can_be_run_again(spark, odd_market, tmp_path, job):
     with stop_while_publishing(), pytest.raises(Stopped):

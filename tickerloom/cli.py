@@ -16,6 +16,7 @@ from tickerloom import plans, streaming
 from tickerloom.session import cluster_session
 from tickerloom.sources.csv_folders import write_csv_table
 from tickerloom.sources.partitioned import overwriting
+from tickerloom.sources.tables import SchemaError
 
 Job = Callable[..., DataFrame]
 
@@ -48,7 +49,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         keywords = {option.name: _value_of(option, given) for option in _options(jobs[given.job])}
     except ValueError as error:
         parser.error(str(error))
-    result = jobs[given.job](cluster_session(f"tickerloom {given.job}"), given.data_dir, **keywords)
+    try:
+        result = jobs[given.job](cluster_session(f"tickerloom {given.job}"), given.data_dir, **keywords)
+    except (FileNotFoundError, SchemaError) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
     if given.to_parquet:
         overwriting(result).parquet(given.to_parquet)
     elif given.to_csv:
@@ -63,17 +67,20 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("data_dir", help="the folder of input tables")
         target = command.add_mutually_exclusive_group()
         target.add_argument("--to-parquet", metavar="FOLDER", help="replace this folder with the result as Parquet")
         target.add_argument("--to-csv", metavar="FOLDER", help="replace this folder with the result as CSV")
         for option in _options(job):
             if is_dataclass(option.default):
+                group = command.add_argument_group(option.name, inspect.getdoc(option.default))
                 for field in fields(option.default):
-                    _add_option(command, field.name, field.type, getattr(option.default, field.name))
+                    _add_option(group.add_argument, field.name, field.type, getattr(option.default, field.name))
             else:
-                _add_option(command, option.name, option.annotation, option.default)
+                _add_option(command.add_argument, option.name, option.annotation, option.default)
     return parser
 
 
@@ -81,14 +88,14 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+def _add_option(add_argument: Callable, name: str, kind: type, default: object) -> None:
     flag, common = "--" + name.replace("_", "-"), {"default": default, "help": "default: %(default)s"}
     if kind is bool:
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
+        add_argument(flag, action=argparse.BooleanOptionalAction, **common)
         return
     element = get_args(kind)[0] if get_origin(kind) in (tuple, UnionType) else kind
     count = "*" if get_origin(kind) is tuple else None
-    command.add_argument(flag, type=_PARSERS.get(element, element), nargs=count, **common)
+    add_argument(flag, type=_PARSERS.get(element, element), nargs=count, **common)
 
 
 def _value_of(option: inspect.Parameter, given: argparse.Namespace) -> object:

@@ -18,7 +18,7 @@ def literal(value: bool | int | float | str | date | None) -> str:
         case float():
             return f"{float(value)!r}D"
         case date():
-            return f"DATE '{value:%Y-%m-%d}'"
+            return f"DATE '{value.isoformat()}'"
         case str():
             return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     raise TypeError(f"no SQL literal for {value!r}")

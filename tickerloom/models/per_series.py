@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.columns import MEMBER
 from tickerloom.models.meta import FEATURE_ARRAY, ForestSettings
+from tickerloom.operators.skew import over_all_cores
 
 _SCHEMA = """universe_id bigint, ticker string, date date, split string, meta_label int,
     probability double, prediction int, test_accuracy double"""
@@ -30,9 +31,7 @@ def score_each_series(rows: DataFrame, settings: ForestSettings = ForestSettings
         return pa.table({name: series[name] for name in series.column_names[:-1]} | scores)
 
     inputs = rows.selectExpr(*MEMBER, "date", "split", "meta_label", f"{FEATURE_ARRAY} AS x")
-    # A forest costs far more than its few rows weigh, so Spark must not merge these tasks by their size in bytes.
-    spread = inputs.repartition(rows.sparkSession.sparkContext.defaultParallelism, *MEMBER)
-    return spread.groupBy(*MEMBER).applyInArrow(fit_and_score, _SCHEMA)
+    return over_all_cores(inputs, *MEMBER).groupBy(*MEMBER).applyInArrow(fit_and_score, _SCHEMA)
 
 
 def forest_probabilities(

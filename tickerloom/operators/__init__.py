@@ -1 +1 @@
-"""Lazy DataFrame-to-DataFrame steps. They read and write nothing, and work on all tickers at once."""
+"""DataFrame-to-DataFrame steps. They open and write no files, and work on all tickers at once."""

@@ -9,18 +9,14 @@ from pyspark.sql import DataFrame
 from tickerloom.columns import MEMBER, TICKER_DAY
 from tickerloom.functions.sql import derive, named
 from tickerloom.operators.calendars import Sessions
-
-# Over how many tasks the memberships of one ticker are spread when they look that ticker up.
-SALTS = 16
+from tickerloom.operators.skew import over_all_cores, salted_left_join
 
 
 def with_coverage(members: DataFrame, bars: DataFrame, flows: DataFrame) -> DataFrame:
     """Add ``has_bars`` and ``has_flows``: whether the member's ticker occurs in each of the two tables."""
     seen = bars.selectExpr("ticker", "true AS is_bar").unionByName(flows.selectExpr("ticker", "false AS is_bar"))
     feeds = seen.groupBy("ticker").agg(*named(has_bars="bool_or(is_bar)", has_flows="bool_or(NOT is_bar)"))
-    copies = feeds.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
-    salted = derive(members, salt=f"pmod(hash(universe_id), {SALTS})")
-    return salted.join(copies, ["ticker", "salt"], "left").drop("salt").fillna(False, ["has_bars", "has_flows"])
+    return salted_left_join(members, feeds, "ticker", "universe_id").fillna(False, ["has_bars", "has_flows"])
 
 
 def balanced_members(covered: DataFrame) -> DataFrame:
@@ -57,9 +53,8 @@ def describe_panels(list_sizes: DataFrame, covered: DataFrame, sessions: Session
 
 def member_rows(members: DataFrame, series: DataFrame, sessions: Sessions) -> DataFrame:
     """Each member's rows of a table by ticker and session, with the session's number as ``day_pos``."""
-    # Each member turns into hundreds of rows, which the size of the input would not tell Spark to spread out.
-    spread = members.repartition(members.sparkSession.sparkContext.defaultParallelism, *MEMBER)
-    return look_up(spread.selectExpr("*", f"explode({sessions.numbers()}) AS day_pos"), series, sessions)
+    cells = over_all_cores(members, *MEMBER).selectExpr("*", f"explode({sessions.numbers()}) AS day_pos")
+    return look_up(cells, series, sessions)
 
 
 def look_up(cells: DataFrame, series: DataFrame, sessions: Sessions) -> DataFrame:

@@ -6,6 +6,7 @@ from tickerloom.columns import PREDICTION_RECENCY
 from tickerloom.functions.sql import derive
 from tickerloom.operators.calendars import Sessions
 from tickerloom.operators.deliveries import latest
+from tickerloom.operators.skew import salted_left_join
 
 LIST_DAY = ("universe_id", "day_idx")
 
@@ -18,19 +19,20 @@ def _validate(rows: DataFrame, list_sizes: DataFrame, days: Sessions) -> DataFra
         WHEN signals IS NULL THEN 'missing signals'
         WHEN size(signals) != members THEN 'wrong number of signals'
     END"""
-    return derive(rows.join(list_sizes, "universe_id", "left"), reason=reason).drop("members")
+    return derive(salted_left_join(rows, list_sizes, "universe_id", "prediction_id"), reason=reason).drop("members")
 
 
 def invalid_predictions(log: DataFrame, list_sizes: DataFrame, days: Sessions) -> DataFrame:
-    """The deliveries that do not fit their list or the scored days, with a ``reason``."""
-    return _validate(log, list_sizes, days).where("reason IS NOT NULL")
+    """The deliveries that do not fit their list or the scored days, each once, with a ``reason``."""
+    return _validate(log.distinct(), list_sizes, days).where("reason IS NOT NULL")
 
 
 def current_predictions(log: DataFrame, list_sizes: DataFrame, days: Sessions) -> DataFrame:
     """The latest valid delivery of each list and day.
 
     Rows of one list, day and length are all valid or all invalid. So the log is reduced by those three first, and
-    a list that is scored again and again reaches the join with a few rows.
+    a list that is scored again and again reaches the join with a few rows. The salted join also leaves the days of
+    a very long list in several tasks, which go on to unpack them.
     """
     candidates = latest(derive(log, width="array_size(signals)"), (*LIST_DAY, "width"), PREDICTION_RECENCY)
     return _validate(candidates, list_sizes, days).where("reason IS NULL").drop("width", "reason")

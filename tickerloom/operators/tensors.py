@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from tickerloom.columns import FEATURES
+from tickerloom.columns import FEATURES, MEMBER
 from tickerloom.functions.sql import named, struct
 from tickerloom.operators.calendars import Sessions
 from tickerloom.operators.panels import look_up
+from tickerloom.operators.skew import over_all_cores
 
 
 def pack_tensors(panel: DataFrame) -> DataFrame:
@@ -36,6 +37,6 @@ def slice_labels(
     column_cell = struct(slice_kind="'ticker'", day_pos="day")
     in_column = f"axis_position = least({int(axis_position)}, members - 1)"
     column_cells = f"IF({in_column}, transform({sessions.numbers()}, day -> {column_cell}), array())"
-    cells = members.selectExpr("*", f"inline(array_append({column_cells}, {day_cell}))")
+    cells = over_all_cores(members, *MEMBER).selectExpr("*", f"inline(array_append({column_cells}, {day_cell}))")
     found = look_up(cells, labelled, sessions)
     return found.select("universe_id", "slice_kind", "day_pos", "axis_position", "date", "ticker", "label")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.columns import FLOW_MEASURES, TICKER_DAY
+from tickerloom.concurrency import side_by_side
 from tickerloom.functions.dates import parse_date, to_jalali
 from tickerloom.functions.sql import derive
 from tickerloom.operators.calendars import flag_closed_days
@@ -10,7 +11,7 @@ from tickerloom.operators.flows import current_flows, dated_flows, misdated_flow
 from tickerloom.operators.universes import restrict_to
 from tickerloom.plans.market import Market
 from tickerloom.settings import Study
-from tickerloom.sources.outputs import OutputFolder, side_by_side
+from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import HOLIDAYS, INVESTOR_FLOWS
 
 

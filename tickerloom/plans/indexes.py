@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.concurrency import side_by_side
 from tickerloom.operators import indexes
 from tickerloom.plans.market import Market
 from tickerloom.settings import Study
 from tickerloom.sources.layouts import Layout
-from tickerloom.sources.outputs import OutputFolder, side_by_side
+from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import INDEX_BARS, INVESTOR_FLOWS, PRICE_BARS
 
 _BY_INDEX = Layout("index_code", ("index_code", "date"))

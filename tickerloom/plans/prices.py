@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.concurrency import side_by_side
 from tickerloom.functions.sql import named
 from tickerloom.operators.bars import undated
 from tickerloom.operators.series import count_from_end, require_unique_dates
 from tickerloom.plans.market import Market
 from tickerloom.settings import Study
-from tickerloom.sources.csv_folders import read_csv_table, write_ticker_files
-from tickerloom.sources.outputs import OutputFolder, side_by_side
+from tickerloom.sources.csv_folders import read_ticker_files, write_ticker_files
+from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import PRICE_BARS
 
 
@@ -59,7 +60,7 @@ def export_ticker_files(
     aligned = market.aligned_bars.where(F.col("ticker").isin(*tickers)) if tickers else market.aligned_bars
     folder = OutputFolder(spark, output_dir).path("ticker_files")
     write_ticker_files(aligned, folder)
-    return read_csv_table(spark, folder, aligned.schema)
+    return read_ticker_files(spark, folder, aligned.schema)
 
 
 def ticker_history(

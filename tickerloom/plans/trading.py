@@ -6,12 +6,13 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.columns import MEMBER
+from tickerloom.concurrency import side_by_side
 from tickerloom.functions.windows import BY_TICKER
 from tickerloom.operators import accounts, labels, performance
 from tickerloom.operators.features import with_rates
 from tickerloom.plans.market import Market
 from tickerloom.settings import Study, TradingRules
-from tickerloom.sources.outputs import OutputFolder, side_by_side
+from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import SIGNAL_BARS
 
 _TRADE = ("ticker", "trade_no", "entry_date", "exit_date", "entry_price", "exit_price", "shares")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.columns import BAR_RECENCY, PRICES, STOCK_FEATURE_COLUMNS, TICKER_DAY
+from tickerloom.concurrency import side_by_side
 from tickerloom.functions.sql import derive, named
 from tickerloom.operators.bars import align_bars, current_bars, undated
 from tickerloom.operators.deliveries import without_nan
@@ -13,7 +14,7 @@ from tickerloom.operators.universes import restrict_to, skip_other_tickers
 from tickerloom.plans.market import Market
 from tickerloom.settings import Study
 from tickerloom.sources.layouts import Layout
-from tickerloom.sources.outputs import OutputFolder, side_by_side
+from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.partitioned import PartitionedTable
 from tickerloom.sources.tables import PRICE_BARS
 
@@ -21,7 +22,7 @@ _STORED = (*BAR_RECENCY, *PRICES, "volume")
 
 
 def merge_bars(table: PartitionedTable, deliveries: DataFrame, *, first_load: bool = False) -> None:
-    """Merge dated deliveries into a table of current bars, rewriting only the periods that they fall in.
+    """Merge dated deliveries into a table of current bars, rewriting only the partitions that they fall in.
 
     Stored bars keep their delivery time and id and compete with the new ones, so an older delivery never overwrites
     a newer one, and batches can be repeated or come in any order. ``first_load`` remembers that load's winner.
@@ -46,7 +47,7 @@ def upsert_price_bars(
     """
     market, output = Market(spark, data_dir), OutputFolder(spark, output_dir)
     log = market.read(PRICE_BARS)
-    table = output.table("current_bars", Layout.by_period("ticker", market.input_bytes(PRICE_BARS)))
+    table = output.table("current_bars", Layout.by_period_and_hash(spark, "ticker", market.input_bytes(PRICE_BARS)))
     early, late = _split_at(log.where("date IS NOT NULL"), first_load_before)
     _, _, months = side_by_side(
         spark,

@@ -1,10 +1,11 @@
 """What a study covers and how its accounts trade. Bad settings fail here, before any job starts."""
 
-from calendar import FRIDAY, THURSDAY
 from dataclasses import dataclass
 from datetime import date
 from enum import IntEnum
 
+THURSDAY, FRIDAY = 3, 4
+
 # What the exchange charges, as shares of a trade's value: commission on every trade, and duty on sales too.
 COMMISSION = 0.00464
 SALES_DUTY = 0.0008

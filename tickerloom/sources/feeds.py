@@ -1,7 +1,5 @@
 """Landing logs as streams."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -35,15 +33,14 @@ def stream_log(spark: SparkSession, data_dir: str, log: InputTable, inbox: str,
     A log that is a folder is watched in place, and a later run picks up the files added since. A log that is a
     single file can only be taken whole, so it is first copied to ``inbox`` in pieces, by delivery time.
     """
-    path = log.locate(spark, data_dir)
+    source = watched = present = log.locate(spark, data_dir)
     reader = file_stream(spark).schema(log.schema)
-    rows = spark.read.schema(log.schema).parquet(path)
-    if not files.is_folder(spark, path):
-        copy = f"{inbox}/{log.name}/{files.version_of(spark, path)}"
-        if not read_marker(spark, f"{copy}/_copied.json"):
-            overwriting(in_waves(rows, log.delivered_at, batches)).partitionBy("wave").parquet(copy)
-            write_marker(spark, f"{copy}/_copied.json", {"source": path})
-        path, rows = f"{inbox}/{log.name}", spark.read.schema(log.schema).parquet(copy)
+    if not files.is_folder(spark, source):
+        watched, present = f"{inbox}/{log.name}", f"{inbox}/{log.name}/{files.version_of(spark, source)}"
         reader = reader.option("recursiveFileLookup", True)
-    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path).select(*log.types)
+        if not read_marker(spark, f"{present}/_copied.json"):
+            rows = spark.read.schema(log.schema).parquet(source)
+            overwriting(in_waves(rows, log.delivered_at, batches)).partitionBy("wave").parquet(present)
+            write_marker(spark, f"{present}/_copied.json", {"source": source})
+    files_per_batch = max(1, files.file_count(spark, present) // batches)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(watched).select(*log.types)

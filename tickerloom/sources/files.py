@@ -61,6 +61,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def file_count(spark: SparkSession, folder: str) -> int:
+    """The number of files in and below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getFileCount()
+
+
+def allows_unicode_names(spark: SparkSession, path: str) -> bool:
+    """False on a local disk if Spark was started without a UTF-8 locale: Java then turns other letters into "?"."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() != "file" or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def version_of(spark: SparkSession, path: str) -> str:
     """A tag that changes when the file is replaced."""
     system, location = _locate(spark, path)

@@ -1,7 +1,7 @@
 """How stored tables are divided into partitions. The number of partitions follows the size of the input."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 PARTITION_BYTES = 256 * 2**20
 MIN_BUCKETS = 4
 MAX_BUCKETS = 16_384
+USUAL_PERIODS = 32
 
 
 @dataclass(frozen=True)
@@ -16,9 +17,9 @@ class Layout:
     """The partitions of a table.
 
     Attributes:
-        partition: SQL that names a row's partition. It depends on the first ``order`` column only.
-        order: The columns by which rows are sorted within a file.
-        buckets: The number of partitions, if they are hash buckets.
+        partition: SQL that names a row's partition.
+        order: The columns by which rows are sorted within a file. Writes are spread over tasks by the first.
+        buckets: The number of hash buckets of that first column, if there are any.
     """
 
     partition: str
@@ -40,14 +41,20 @@ class Layout:
 
     @staticmethod
     def by_period(then: str, input_bytes: int = 0) -> "Layout":
-        """Quarters, months, weeks or days of ``date``: the larger the input, the shorter.
+        """Quarters, months or weeks of ``date``: the larger the input, the shorter."""
+        unit = "quarter" if input_bytes <= PARTITION_BYTES else "month" if input_bytes <= 2**40 else "week"
+        return Layout(f"trunc(date, '{unit}')", ("date", then))
 
-        This suits tables fed in time order, where a batch touches every ticker but mostly recent dates.
+    @staticmethod
+    def by_period_and_hash(spark: SparkSession, key: str, input_bytes: int = 0) -> "Layout":
+        """Hash buckets of the key within each period, for tables that are fed from a landing log.
+
+        A batch of deliveries holds recent dates of every ticker, and old dates of the few that are polled again and
+        again. It would touch every bucket, and also every period, but it touches few of their combinations.
         """
-        for unit, partitions in (("quarter", 1), ("month", 32), ("week", 128)):
-            if input_bytes <= partitions * PARTITION_BYTES:
-                return Layout(f"trunc(date, '{unit}')", ("date", then))
-        return Layout("date", ("date", then))
+        periods = Layout.by_period(key, input_bytes)
+        hashed = Layout.by_hash(spark, (key, "date"), min(input_bytes, MAX_BUCKETS * PARTITION_BYTES) // USUAL_PERIODS)
+        return replace(hashed, partition=f"concat({periods.partition}, '_', {hashed.partition})")
 
     def arrange(self, rows: DataFrame, clustered: bool) -> DataFrame:
         """Add ``part`` and put the rows in order for writing, so that each partition gets few, sorted files.

@@ -2,10 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.sources.layouts import Layout
@@ -59,10 +56,3 @@ class OutputFolder:
         table = self.table(name, layout, clustered=True)
         table.write(rows)
         return table.read()
-
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Submit independent steps together, so that one step's idle cores work on another. Returns their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]

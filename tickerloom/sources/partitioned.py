@@ -27,7 +27,7 @@ class PartitionedTable:
 
     Spark replaces a partition by deleting it and then moving the new files in, so a stop in between would lose it.
     New partitions are therefore written under ``_staged`` first, and copied into place from there. Opening the table
-    finishes a copy that was interrupted.
+    finishes a copy that was interrupted. The staged files stay until the next update replaces them.
 
     ``layout`` applies when the table is written whole; until then, a table that exists keeps the layout that it has.
     ``clustered`` describes the rows that will be written, as in ``Layout.arrange``.
@@ -64,16 +64,16 @@ class PartitionedTable:
             folders = [self.path]
         else:
             folders = [f"{self.path}/part={part}" for part in self._present(self.path, parts)]
-        return self.spark.read.schema(self.schema).parquet(*folders).drop("part")
+        return self._scan(self.schema, *folders).drop("part")
 
     def lookup(self, value: object) -> DataFrame:
-        """The rows with one value, such as a ticker, of the partitioning column. Only their partition is opened."""
+        """The rows of one series, from a table that is partitioned by series. Only its partition is opened."""
         key = self.layout.order[0]
         wanted = self.spark.sql("SELECT 1").select(F.lit(value).cast(self.schema[key].dataType).alias(key))
         return self.read(self.parts_of(wanted)).where(F.col(key) == value)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that rows fall in: at most one per bucket or calendar day."""
+        """The partitions that rows fall in: at most one per bucket and period."""
         parts = rows.selectExpr(f"{self.layout.partition} AS part").distinct().selectExpr("string(part)")
         return sorted(part for (part,) in parts.collect())
 
@@ -91,10 +91,12 @@ class PartitionedTable:
         self.rewrite(parts, resolve(together))
         return parts
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Swap the stored rows that match ``keys`` for ``rows``, and leave all others as they are."""
-        parts = self.parts_of(keys)
-        self.rewrite(parts, rows.unionByName(self.read(parts).join(keys, keys.columns, "left_anti")))
+    def replace(self, keys: DataFrame, rows: DataFrame, parts: Collection[str] | None = None) -> None:
+        """Swap the stored rows that match the distinct ``keys`` for ``rows``. Pass the keys' ``parts`` if known."""
+        parts = self.parts_of(keys) if parts is None else parts
+        if self.exists:
+            rows = rows.unionByName(self.read(parts).join(keys, keys.columns, "left_anti"))
+        self.rewrite(parts, rows)
 
     def rewrite(self, parts: Collection[str], rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from this table, the whole content of the given partitions."""
@@ -105,11 +107,15 @@ class PartitionedTable:
             write_marker(self.spark, self._pending, {"parts": list(parts)})
             self._publish(parts)
 
+    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
+        with files.batched_listing(self.spark):
+            return self.spark.read.schema(schema).parquet(*folders)
+
     def _write_to(self, folder: str, rows: DataFrame) -> None:
         overwriting(self.layout.arrange(rows, self._clustered)).partitionBy("part").parquet(folder)
 
     def _publish(self, parts: Collection[str]) -> None:
-        rows = self.spark.read.schema(StructType([*self.schema]).add("part", "string")).parquet(self._staged)
+        rows = self._scan(StructType([*self.schema]).add("part", "string"), self._staged)
         writer = overwriting(rows.sortWithinPartitions("part", *self.layout.order)).partitionBy("part")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for emptied in self._present(self.path, set(parts) - set(self._present(self._staged, parts))):

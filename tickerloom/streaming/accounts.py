@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.functions.windows import BY_TICKER
 from tickerloom.operators.accounts import current_signal_bars, ledger
 from tickerloom.operators.performance import summarize
+from tickerloom.operators.universes import restrict_to
 from tickerloom.settings import Study, TradingRules
 from tickerloom.sources.feeds import DEFAULT_BATCHES
 from tickerloom.sources.tables import SIGNAL_BARS
@@ -25,17 +26,19 @@ def stream_account_state(
 ) -> DataFrame:
     """Keep each ticker's account, and the order that it has ``pending``, current as signal bars arrive.
 
-    A late or rewritten bar changes every trade after it. So the current bars are stored, and the accounts in the
-    partitions that a batch touches are traded again from their first bar. No order can be filled twice that way.
+    A late or rewritten bar changes every trade after it. So the current bars are stored, and the accounts
+    that a batch touches are traded again from their first bar. No order can be filled twice that way.
     """
     run = StreamRun("account_state", spark, data_dir, Study(), output_dir)
     stream = run.read(SIGNAL_BARS, batches)
     bars = run.output.table("signal_bars", run.market.ticker_layout(SIGNAL_BARS))
-    accounts = run.output.table("accounts", replace(bars.layout, order=BY_TICKER), clustered=True)
+    accounts = run.output.table("accounts", replace(bars.layout, order=BY_TICKER))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         parts = bars.upsert(batch, current_signal_bars)
-        accounts.rewrite(parts, summarize(ledger(bars.read(parts), BY_TICKER, rules), BY_TICKER).selectExpr(*_STATE))
+        touched = batch.select("ticker").distinct()
+        traded = ledger(restrict_to(bars.read(parts), touched), BY_TICKER, rules)
+        accounts.replace(touched, summarize(traded, BY_TICKER).selectExpr(*_STATE), parts)
 
     run.drain(stream, apply_batch)
     return accounts.read()

@@ -1,10 +1,9 @@
 """Streams of price bars and investor flows."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.columns import BAR_RECENCY, FLOW_RECENCY, PRICES, RATES, TICKER_DAY
+from tickerloom.concurrency import side_by_side
 from tickerloom.functions.dates import parse_date
 from tickerloom.functions.sql import derive, named
 from tickerloom.functions.windows import previous
@@ -17,7 +16,6 @@ from tickerloom.operators.universes import restrict_to
 from tickerloom.settings import Study
 from tickerloom.sources.feeds import DEFAULT_BATCHES
 from tickerloom.sources.layouts import Layout
-from tickerloom.sources.outputs import side_by_side
 from tickerloom.sources.tables import INVESTOR_FLOWS, PRICE_BARS
 from tickerloom.streaming.runs import StreamRun
 
@@ -35,7 +33,8 @@ def stream_price_rates(
 ) -> DataFrame:
     """Keep each listed ticker's current bars, and their rates against the bar before, as deliveries arrive.
 
-    A ticker's bars share one partition, so a late or corrected bar revises its successor in the same merge.
+    A ticker's bars share one partition, so a late or corrected bar revises its successor in the same merge, however
+    far away that is. The price is that a batch with bars of every ticker rewrites every partition.
     """
     run = StreamRun("price_rates", spark, data_dir, study, output_dir)
     market = run.market
@@ -74,7 +73,7 @@ def stream_bar_flow_join(
     flow_side = flows.selectExpr(
         "ticker", f"{parse_date('date')} AS date", "date AS date_text", f"struct({', '.join(flow_fields)}) AS flow"
     )
-    layout = Layout.by_period("ticker", market.input_bytes(PRICE_BARS))
+    layout = Layout.by_period_and_hash(spark, "ticker", market.input_bytes(PRICE_BARS))
     table, listed, on_session = run.output.table("pairs", layout), market.listed, market.sessions.includes()
 
     def resolve(sides: DataFrame) -> DataFrame:
@@ -104,28 +103,32 @@ def stream_universe_coverage(
 ) -> DataFrame:
     """Track how many of each list's members have a bar on each session, and when the last of them arrived.
 
-    Counts are taken from the stored first arrivals, never added to, so no ticker can be counted twice.
+    Counts are taken from the stored first arrivals, never added to, so no ticker can be counted twice. Only the
+    sessions with a new or earlier first arrival are counted again, which leaves out all that were merely corrected.
     """
     run = StreamRun("universe_coverage", spark, data_dir, study, output_dir)
     market = run.market
     stream = run.read(PRICE_BARS.only(*TICKER_DAY, "fetched_at"), batches)
     size, members = market.input_bytes(PRICE_BARS), market.members
-    arrivals = run.output.table("first_arrivals", Layout.by_period("ticker", size))
-    coverage = run.output.table("coverage", replace(arrivals.layout, order=("date", "universe_id")))
+    arrivals = run.output.table("first_arrivals", Layout.by_period_and_hash(spark, "ticker", size))
+    coverage = run.output.table("coverage", Layout.by_period("universe_id", size))
 
     def earliest(deliveries: DataFrame) -> DataFrame:
-        return deliveries.groupBy(*TICKER_DAY).agg(*named(fetched_at="min(fetched_at)"))
+        first = deliveries.groupBy(*TICKER_DAY).agg(*named(arrival="min(struct(fetched_at, batch_id))"))
+        return first.select(*TICKER_DAY, "arrival.*")
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        parts = arrivals.upsert(batch, earliest)
-        arrived = arrivals.read(parts)
-        present = member_rows(members, arrived, Sessions.of(arrived.select("date").distinct()))
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        # An arrival remembers its batch, so a batch that is repeated after a stop still finds what it changed.
+        parts = arrivals.upsert(derive(batch, batch_id=f"{batch_id}L"), earliest)
+        changed = arrivals.read(parts).where(f"batch_id = {batch_id}").select("date").distinct()
+        days = Sessions.of(changed)
+        present = member_rows(members, arrivals.read().where(days.includes()), days)
         measures = named(
             arrived="count(*)",
             is_complete="count(*) = members",
             completed_at="CASE WHEN count(*) = members THEN max(fetched_at) END",
         )
-        coverage.rewrite(parts, present.groupBy("universe_id", "date", "members").agg(*measures))
+        coverage.replace(changed, present.groupBy("universe_id", "date", "members").agg(*measures))
 
     run.drain(stream.where(market.sessions.includes()), apply_batch)
     return coverage.read()

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.columns import FEATURES, MEMBER, PREDICTION_RECENCY, TICKER_DAY
+from tickerloom.concurrency import side_by_side
 from tickerloom.models.meta import ForestSettings, MetaModel
 from tickerloom.operators import classification
 from tickerloom.operators.deliveries import latest
@@ -14,7 +15,6 @@ from tickerloom.plans.meta import MODEL_NAME, fit_meta_model
 from tickerloom.settings import Study
 from tickerloom.sources.feeds import DEFAULT_BATCHES
 from tickerloom.sources.layouts import Layout
-from tickerloom.sources.outputs import side_by_side
 from tickerloom.sources.tables import PREDICTIONS
 from tickerloom.streaming.runs import StreamRun
 
