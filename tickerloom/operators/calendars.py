@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import is_weekend, to_jalali
@@ -57,6 +57,10 @@ class Sessions:
         """The sessions in a table that has one row per ``date``."""
         return Sessions(tuple(sorted(day for (day,) in open_days.select("date").collect())))
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``date``."""
+        return spark.sql(f"SELECT {self.date_of('number')} AS date FROM explode({self.numbers()}) AS sessions(number)")
+
     def __len__(self) -> int:
         return len(self.dates)
 

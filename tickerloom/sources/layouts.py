@@ -18,13 +18,15 @@ class Layout:
 
     Attributes:
         partition: SQL that names a row's partition.
-        order: The columns by which rows are sorted within a file. Writes are spread over tasks by the first.
-        buckets: The number of hash buckets of that first column, if there are any.
+        order: The columns by which rows are sorted within a file.
+        buckets: The number of hash buckets of the first of them, if there are any.
+        spread_by: The column by which a write is spread over tasks, if not that first one.
     """
 
     partition: str
     order: Sequence[str]
     buckets: int | None = None
+    spread_by: str | None = None
 
     @staticmethod
     def by_hash(spark: SparkSession, order: Sequence[str], input_bytes: int = 0) -> "Layout":
@@ -54,7 +56,7 @@ class Layout:
         """
         periods = Layout.by_period(key, input_bytes)
         hashed = Layout.by_hash(spark, (key, "date"), min(input_bytes, MAX_BUCKETS * PARTITION_BYTES) // USUAL_PERIODS)
-        return replace(hashed, partition=f"concat({periods.partition}, '_', {hashed.partition})")
+        return replace(hashed, partition=f"concat({periods.partition}, '_', {hashed.partition})", spread_by="part")
 
     def arrange(self, rows: DataFrame, clustered: bool) -> DataFrame:
         """Add ``part`` and put the rows in order for writing, so that each partition gets few, sorted files.
@@ -66,7 +68,7 @@ class Layout:
         if self.buckets and not _nest(self.buckets, _shuffle_partitions(rows.sparkSession)):
             placed = placed.hint("rebalance", "part")
         elif not clustered:
-            placed = placed.hint("rebalance", self.order[0])
+            placed = placed.hint("rebalance", self.spread_by or self.order[0])
         return placed.sortWithinPartitions("part", *self.order)
 
 

@@ -28,6 +28,14 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tickerloom-{uuid.uuid4().hex}"
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows with their lineage cut, in the same partitions and order, safe in the shared folder."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 class OutputFolder:
     """A job's output folder, with one subfolder per table. Without a path it is a new folder in the shared one."""
 

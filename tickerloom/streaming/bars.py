@@ -120,15 +120,14 @@ def stream_universe_coverage(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # An arrival remembers its batch, so a batch that is repeated after a stop still finds what it changed.
         parts = arrivals.upsert(derive(batch, batch_id=f"{batch_id}L"), earliest)
-        changed = arrivals.read(parts).where(f"batch_id = {batch_id}").select("date").distinct()
-        days = Sessions.of(changed)
+        days = Sessions.of(arrivals.read(parts).where(f"batch_id = {batch_id}").select("date").distinct())
         present = member_rows(members, arrivals.read().where(days.includes()), days)
         measures = named(
             arrived="count(*)",
             is_complete="count(*) = members",
             completed_at="CASE WHEN count(*) = members THEN max(fetched_at) END",
         )
-        coverage.replace(changed, present.groupBy("universe_id", "date", "members").agg(*measures))
+        coverage.replace(days.to_table(spark), present.groupBy("universe_id", "date", "members").agg(*measures))
 
     run.drain(stream.where(market.sessions.includes()), apply_batch)
     return coverage.read()
