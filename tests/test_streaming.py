@@ -2,13 +2,14 @@
 
 import os
 from collections import Counter
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import markets
-from tests.compare import assert_same_rows, by_sql
+from tests.compare import assert_same_rows, by_sql, column
 from tests.stops import stop_while_publishing
 from tickerloom.streaming.accounts import stream_account_state
 from tickerloom.streaming.bars import stream_bar_flow_join, stream_price_rates, stream_universe_coverage
@@ -52,6 +53,21 @@ def test_a_run_without_new_rows_changes_neither_result_nor_quarantine(spark, odd
     assert Counter(rejected["date_text"].to_pylist()) == bad_texts + Counter({None: undated_bars})
 
 
+def test_a_late_bar_revises_its_successor_in_a_far_period_and_leaves_earlier_periods_alone(spark, tmp_path):
+    days = [date(2022, 6, 1), date(2023, 4, 1), date(2023, 12, 2), date(2022, 8, 1)]
+    common = {"ticker": "A", "close": 30.0, "fetched_at": datetime(2024, 1, 1)}
+    bars = [{"bar_id": key, "date": day, "final_price": 5.0 * key, **common} for key, day in enumerate(days, 1)]
+    tables = {"price_bars": bars, "universes": [{"universe_id": 1, "content": "A"}]}
+    market, output = markets.GrowingMarket(tmp_path / "data", tables, ["price_bars"]), tmp_path / "output"
+
+    market.deliver(slice(0, 3))
+    assert column(stream_price_rates(spark, market.path, output_dir=str(output)), "earning_rate") == [None, 5, 2]
+    before = set(output.glob("price_rates/rates/part=*/*.parquet"))
+    market.deliver(slice(3, 4))
+    assert column(stream_price_rates(spark, market.path, output_dir=str(output)), "earning_rate") == [None, 5, 0.5, 2]
+    assert sorted(file.parent.name[:12] for file in before if file.exists()) == ["part=2022-04"]
+
+
 def test_an_account_disappears_when_its_only_bar_is_rewritten_without_prices(spark, tmp_path):
     (bar,) = {bar["ticker"]: bar for bar in markets.odd_tables()["signal_bars"] if bar["ticker"] == "one bar"}.values()
     rewritten = bar | {"signal_id": bar["signal_id"] + 1, "close": None}

@@ -58,6 +58,11 @@ class Layout:
         hashed = Layout.by_hash(spark, (key, "date"), min(input_bytes, MAX_BUCKETS * PARTITION_BYTES) // USUAL_PERIODS)
         return replace(hashed, partition=f"concat({periods.partition}, '_', {hashed.partition})", spread_by="part")
 
+    @staticmethod
+    def bucket_of(part: str) -> str:
+        """The hash bucket in the name of a partition."""
+        return part.rpartition("_")[2]
+
     def arrange(self, rows: DataFrame, clustered: bool) -> DataFrame:
         """Add ``part`` and put the rows in order for writing, so that each partition gets few, sorted files.
 

@@ -63,9 +63,17 @@ class PartitionedTable:
         if parts is None:
             folders = [self.path]
         else:
-            folders = [f"{self.path}/part={part}" for part in self._present(self.path, parts)]
+            folders = [f"{self.path}/part={part}" for part in sorted(self._parts_in(self.path) & set(parts))]
         return self._scan(self.schema, *folders).drop("part")
 
+    def split_at(self, parts: Collection[str]) -> tuple[set[str], set[str]]:
+        """The partitions in the hash buckets of ``parts``: those before a bucket's first given period, and the rest."""
+        first = {Layout.bucket_of(part): part for part in sorted(parts, reverse=True)}
+        stored = self._parts_in(self.path) if self.exists else set()
+        same_buckets = {part for part in stored.union(parts) if Layout.bucket_of(part) in first}
+        earlier = {part for part in same_buckets if part < first[Layout.bucket_of(part)]}
+        return earlier, same_buckets - earlier
+
     def lookup(self, value: object) -> DataFrame:
         """The rows of one series, from a table that is partitioned by series. Only its partition is opened."""
         key = self.layout.order[0]
@@ -91,9 +99,9 @@ class PartitionedTable:
         self.rewrite(parts, resolve(together))
         return parts
 
-    def replace(self, keys: DataFrame, rows: DataFrame, parts: Collection[str] | None = None) -> None:
-        """Swap the stored rows that match the distinct ``keys`` for ``rows``. Pass the keys' ``parts`` if known."""
-        parts = self.parts_of(keys) if parts is None else parts
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Swap the stored rows that match the distinct ``keys`` for ``rows``, and leave all others as they are."""
+        parts = self.parts_of(keys)
         if self.exists:
             rows = rows.unionByName(self.read(parts).join(keys, keys.columns, "left_anti"))
         self.rewrite(parts, rows)
@@ -118,10 +126,9 @@ class PartitionedTable:
         rows = self._scan(StructType([*self.schema]).add("part", "string"), self._staged)
         writer = overwriting(rows.sortWithinPartitions("part", *self.layout.order)).partitionBy("part")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for emptied in self._present(self.path, set(parts) - set(self._present(self._staged, parts))):
+        for emptied in (set(parts) - self._parts_in(self._staged)) & self._parts_in(self.path):
             overwriting(self.read(())).parquet(f"{self.path}/part={emptied}")
         write_marker(self.spark, self._pending, {})
 
-    def _present(self, folder: str, parts: Collection[str]) -> list[str]:
-        names = files.names_in(self.spark, folder)
-        return [part for part in parts if f"part={part}" in names]
+    def _parts_in(self, folder: str) -> set[str]:
+        return {name.removeprefix("part=") for name in files.names_in(self.spark, folder) if name.startswith("part=")}

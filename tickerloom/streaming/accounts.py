@@ -1,7 +1,5 @@
 """Paper trading on a stream of signal bars."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.windows import BY_TICKER
@@ -10,6 +8,7 @@ from tickerloom.operators.performance import summarize
 from tickerloom.operators.universes import restrict_to
 from tickerloom.settings import Study, TradingRules
 from tickerloom.sources.feeds import DEFAULT_BATCHES
+from tickerloom.sources.layouts import USUAL_PERIODS, Layout
 from tickerloom.sources.tables import SIGNAL_BARS
 from tickerloom.streaming.runs import StreamRun
 
@@ -31,14 +30,15 @@ def stream_account_state(
     """
     run = StreamRun("account_state", spark, data_dir, Study(), output_dir)
     stream = run.read(SIGNAL_BARS, batches)
-    bars = run.output.table("signal_bars", run.market.ticker_layout(SIGNAL_BARS))
-    accounts = run.output.table("accounts", replace(bars.layout, order=BY_TICKER))
+    size = run.market.input_bytes(SIGNAL_BARS)
+    bars = run.output.table("signal_bars", Layout.by_period_and_hash(spark, "ticker", size))
+    accounts = run.output.table("accounts", Layout.by_hash(spark, BY_TICKER, size // USUAL_PERIODS))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        parts = bars.upsert(batch, current_signal_bars)
+        earlier, later = bars.split_at(bars.upsert(batch, current_signal_bars))
         touched = batch.select("ticker").distinct()
-        traded = ledger(restrict_to(bars.read(parts), touched), BY_TICKER, rules)
-        accounts.replace(touched, summarize(traded, BY_TICKER).selectExpr(*_STATE), parts)
+        traded = ledger(restrict_to(bars.read(earlier | later), touched), BY_TICKER, rules)
+        accounts.replace(touched, summarize(traded, BY_TICKER).selectExpr(*_STATE))
 
-    run.drain(stream, apply_batch)
+    run.drain(stream.where("date IS NOT NULL"), apply_batch)
     return accounts.read()

@@ -6,10 +6,10 @@ from tickerloom.columns import BAR_RECENCY, FLOW_RECENCY, PRICES, RATES, TICKER_
 from tickerloom.concurrency import side_by_side
 from tickerloom.functions.dates import parse_date
 from tickerloom.functions.sql import derive, named
-from tickerloom.functions.windows import previous
+from tickerloom.functions.windows import BY_TICKER, previous
 from tickerloom.operators.bars import current_bars
 from tickerloom.operators.calendars import Sessions
-from tickerloom.operators.deliveries import without_nan
+from tickerloom.operators.deliveries import latest, without_nan
 from tickerloom.operators.features import with_rates
 from tickerloom.operators.panels import member_rows
 from tickerloom.operators.universes import restrict_to
@@ -33,18 +33,25 @@ def stream_price_rates(
 ) -> DataFrame:
     """Keep each listed ticker's current bars, and their rates against the bar before, as deliveries arrive.
 
-    A ticker's bars share one partition, so a late or corrected bar revises its successor in the same merge, however
-    far away that is. The price is that a batch with bars of every ticker rewrites every partition.
+    A late or corrected bar also revises its successor, however far away that is. So each bucket of tickers is
+    rewritten from the first period that a batch touches. Of the periods before, only each ticker's last price counts.
     """
     run = StreamRun("price_rates", spark, data_dir, study, output_dir)
     market = run.market
     stream = run.read(PRICE_BARS.only(*TICKER_DAY, *BAR_RECENCY, *PRICES), batches)
-    table, listed = run.output.table("rates", market.ticker_layout(PRICE_BARS), clustered=True), market.listed
+    layout = Layout.by_period_and_hash(spark, "ticker", market.input_bytes(PRICE_BARS))
+    table, listed = run.output.table("rates", layout), market.listed
 
-    def resolve(deliveries: DataFrame) -> DataFrame:
-        return with_rates(derive(restrict_to(current_bars(deliveries), listed), prev_date=previous("date")))
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        earlier, revised = table.split_at(table.parts_of(batch))
+        if table.exists:
+            last_prices = latest(table.read(earlier).select(*TICKER_DAY, "final_price"), BY_TICKER, ("date",))
+            stored = table.read(revised).select(*batch.columns)
+            batch = batch.unionByName(stored).unionByName(last_prices, allowMissingColumns=True)
+        rated = with_rates(derive(restrict_to(current_bars(batch), listed), prev_date=previous("date")))
+        table.rewrite(revised, rated.where("bar_id IS NOT NULL"))
 
-    run.drain(stream.where(market.sessions.includes()), lambda batch, _: table.upsert(batch, resolve))
+    run.drain(stream.where(market.sessions.includes()), apply_batch)
     return table.read().select(*TICKER_DAY, "bar_id", "prev_date", "prev_price", *RATES)
 
 
