@@ -20,11 +20,11 @@ def cluster_session(app_name: str = "tickerloom") -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """Start a session on this machine alone."""
+    """Start a session on this machine alone. It needs at least 4 GB of memory."""
     local = {
         "spark.driver.memory": memory,
         # Batch jobs want throughput, and a heap that does not have to grow by way of full collections.
-        "spark.driver.defaultJavaOptions": f"-XX:+UseParallelGC -Xms{memory} -XX:MetaspaceSize=512m",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn1500m -XX:OldSize=2g -XX:MetaspaceSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }
