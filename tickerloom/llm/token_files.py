@@ -14,7 +14,7 @@ Every attempt of a task writes a file of its own, and the index names only those
 import os
 import uuid
 from collections.abc import Iterator
-from itertools import filterfalse, islice
+from itertools import batched, filterfalse, islice
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +37,9 @@ ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 600_000
 
 _PLACES = "doc_id bigint, file string, block_offset bigint, first bigint, n_tokens bigint, start bigint"
+_BLOCK_TEXT_BYTES = 2**21
+_WORDS_PER_CALL = 128
+_DIVIDER = " ~ "
 _WHITE_SPACE_PROBE = " It's  a\tprobe,\n\nof 12 white spaces . "
 
 
@@ -80,7 +83,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         name, end = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin", ID_TYPE.type(end_id).tobytes()
         written = 0
         with system.open_output_stream(f"{root}/{name}", compression=None) as stream:
-            for chunk in text_chunks(batches):
+            for chunk in text_chunks(batches, _BLOCK_TEXT_BYTES):
                 encoded, rows = encode(chunk["text"]), chunk.num_rows
                 counts = np.array([len(ids) // ID_TYPE.itemsize + 1 for ids in encoded])
                 first = offsets_of(counts)[:-1]
@@ -170,6 +173,9 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        (self.divider,) = self._ids_of([_DIVIDER])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         return self._ids_of(texts.to_pylist())
@@ -181,13 +187,19 @@ class _Encoder:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().cast(pa.binary()).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = list(filterfalse(self.known.__contains__, distinct))
-        self.known.update(zip(new, self._ids_of([word.decode() for word in new])))
+        for new in batched(filterfalse(self.known.__contains__, distinct), _WORDS_PER_CALL):
+            self.known.update(zip(new, self._ids_of_words(new)))
         ids = pa.array(list(map(self.known.__getitem__, distinct)), pa.binary()).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
+    def _ids_of_words(self, words: tuple[bytes, ...]) -> list[bytes]:
+        """A call costs more than a word, so they go in together, unless one of them looks like the divider."""
+        (together,) = self._ids_of([_DIVIDER.encode().join(words).decode()])
+        apart = together.split(self.divider)
+        if len(apart) == len(words) and not any(len(ids) % ID_TYPE.itemsize for ids in apart):
+            return apart
+        return self._ids_of([word.decode() for word in words])
+
     def _ids_of(self, texts: list[str]) -> list[bytes]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
