@@ -22,6 +22,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<int>": pa.list_(pa.int32()),
+    "array<double>": pa.list_(pa.float64()),
 }
 
 # Two of these differ only in a look-alike letter; the last two sort differently by code point and by UTF-16 unit.

@@ -2,9 +2,10 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from unittest import mock
 
-from tickerloom.sources.partitioned import PartitionedTable
+from tickerloom.sources.versioned import VersionedTable
 
 
 class Stopped(Exception):
@@ -12,13 +13,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_while_publishing() -> Iterator[None]:
-    """Stop the first update of a table once its old partitions are gone and before the new ones are in place."""
+def stop_while_publishing(after: int = 0) -> Iterator[None]:
+    """Let ``after`` updates of tables through, and stop the next when its files are written but not yet listed."""
+    publish, updates = VersionedTable._publish, count()
 
-    def lose_partitions(table: PartitionedTable, parts: list[str]) -> None:
-        for part in parts:
-            table.read(()).write.mode("overwrite").parquet(f"{table.path}/part={part}")
-        raise Stopped("stopped while publishing")
+    def publish_or_stop(*arguments: object) -> None:
+        if next(updates) >= after:
+            raise Stopped("stopped while publishing")
+        publish(*arguments)
 
-    with mock.patch.object(PartitionedTable, "_publish", lose_partitions):
+    with mock.patch.object(VersionedTable, "_publish", publish_or_stop):
         yield

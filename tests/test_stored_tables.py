@@ -1,8 +1,9 @@
-"""Partitioned tables: reading and replacing one key, merging, and surviving a stop."""
+"""Stored tables: reading one key, writing only what changes, and surviving a stop."""
 
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, by_sql
@@ -11,6 +12,7 @@ from tickerloom.plans import updates
 from tickerloom.sources.layouts import MAX_BUCKETS, PARTITION_BYTES, Layout
 from tickerloom.sources.partitioned import PartitionedTable
 from tickerloom.sources.tables import PRICE_BARS
+from tickerloom.sources.versioned import VersionedTable, newest_version
 
 
 def prices(spark, **by_ticker):
@@ -23,49 +25,73 @@ def content(table):
 
 
 def data_files(table):
-    return set(Path(table.path).glob("part=*/*.parquet"))
+    return set(Path(table.path).rglob("*.parquet"))
+
+
+def opened(spark, path, input_bytes=0):
+    return VersionedTable(
+        spark, str(path), Layout.by_hash(spark, ("ticker", "date"), input_bytes), newest_version("ticker")
+    )
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = PartitionedTable(spark, str(tmp_path / "prices"), Layout.by_hash(spark, ("ticker", "date")))
-    stored.write(prices(spark, **dict.fromkeys("abcdefgh", 1)))
+    stored = opened(spark, tmp_path / "prices")
+    stored.append(prices(spark, **dict.fromkeys("abcdefgh", 1)))
     return stored
 
 
-def test_one_ticker_is_read_from_one_partition(spark, table):
-    found = PartitionedTable(spark, table.path).lookup("c")
+@pytest.fixture
+def bars(spark, tmp_path):
+    return VersionedTable(
+        spark, str(tmp_path / "bars"), Layout.by_period_and_hash(spark, "ticker"), updates.winning_bars
+    )
+
+
+def test_one_ticker_is_read_from_one_partition(spark, tmp_path):
+    PartitionedTable.write(
+        str(tmp_path), prices(spark, **dict.fromkeys("abcdefgh", 1)), Layout.by_hash(spark, ["ticker"])
+    )
+    found = PartitionedTable(spark, str(tmp_path)).lookup("c")
     assert [row.ticker for row in found.collect()] == ["c"]
     assert len({Path(file).parent for file in found.inputFiles()}) == 1
 
 
-def test_replacing_one_ticker_rewrites_only_its_partition(spark, table):
-    before, change = data_files(table), prices(spark, c=2)
-    table.replace(change.select("ticker"), change)
+def test_replacing_one_ticker_writes_its_row_once_and_no_other(spark, table):
+    before = data_files(table)
+    table.append(prices(spark, c=2))
     assert content(table) == dict.fromkeys("abcdefgh", 1) | {"c": 2}
-    (part,) = table.parts_of(change)
-    assert {file.parent.name for file in before ^ data_files(table)} == {f"part={part}"}
-    assert spark.read.parquet(table.path).count() == 8
+    (added,) = before ^ data_files(table)
+    assert pq.read_metadata(added).num_rows == 1
 
 
-def test_partitions_can_be_emptied(spark, table):
-    table.replace(prices(spark, **dict.fromkeys("abcdefgh", 1)).select("ticker"), prices(spark, a=3))
-    assert content(table) == {"a": 3}
-
-
-def test_partitions_lost_in_a_stop_are_restored_when_the_table_is_opened(spark, table):
-    change = prices(spark, a=2, b=2, z=2)
+def test_a_stopped_update_or_a_torn_marker_leaves_the_table_as_it_was(spark, table):
     with stop_while_publishing(), pytest.raises(Stopped):
-        table.replace(change.select("ticker"), change)
-    assert "a" not in content(table)
-    assert content(PartitionedTable(spark, table.path)) == dict.fromkeys("cdefgh", 1) | dict.fromkeys("abz", 2)
+        table.append(prices(spark, a=2, b=2, z=2))
+    Path(table.path, "_versions", "2").write_text('{"layout": ')
+    reopened = opened(spark, table.path)
+    assert content(reopened) == dict.fromkeys("abcdefgh", 1)
+    reopened.append(prices(spark, a=3))
+    assert content(opened(spark, table.path)) == dict.fromkeys("abcdefgh", 1) | {"a": 3}
+
+
+def test_compaction_rewrites_only_crowded_partitions_and_changes_no_row(spark, table):
+    for price in (2, 3):
+        table.append(prices(spark, c=price))
+    (part,) = table.layout.parts_of(prices(spark, c=0))
+    table.compact(max_versions=3)
+    assert not table.unused_folders()
+    table.compact(max_versions=2)
+    assert table.unused_folders() == [f"{table.path}/version={version}/part={part}" for version in (1, 2, 3)]
+    assert len(table.read([part]).inputFiles()) == 1
+    assert content(opened(spark, table.path)) == dict.fromkeys("abcdefgh", 1) | {"c": 3}
 
 
 def test_a_table_keeps_its_layout_when_its_input_has_grown(spark, table):
-    reopened = PartitionedTable(spark, table.path, Layout.by_hash(spark, ("ticker", "date"), 50 * PARTITION_BYTES))
-    reopened.replace(prices(spark, h=0).select("ticker"), prices(spark, h=5))
+    reopened = opened(spark, table.path, 50 * PARTITION_BYTES)
+    reopened.append(prices(spark, h=5))
     assert reopened.layout.buckets == table.layout.buckets
-    assert [row.close for row in reopened.lookup("h").collect()] == [5]
+    assert content(reopened)["h"] == 5
 
 
 def test_the_number_of_partitions_follows_the_input(spark):
@@ -81,27 +107,33 @@ def test_opening_a_missing_table_fails(spark, tmp_path):
         PartitionedTable(spark, str(tmp_path))
 
 
-def test_merges_can_come_in_any_order_and_twice(spark, odd_market, tmp_path):
+def test_merges_can_come_in_any_order_and_twice(spark, odd_market, bars):
     log = PRICE_BARS.read(spark, odd_market).where("date IS NOT NULL")
-    stored = PartitionedTable(spark, str(tmp_path / "bars"), Layout.by_period_and_hash(spark, "ticker"))
     for month in (12, 8, 10, 8):
-        updates.merge_bars(stored, log.where(f"month(fetched_at) = {month}"))
+        updates.merge_bars(bars, log.where(f"month(fetched_at) = {month}"))
+        bars.compact(max_versions=2)
     expected = by_sql("upsert_price_bars", odd_market).drop_columns("outcome")
-    assert_same_rows(stored.read().select(expected.column_names), expected)
+    assert_same_rows(bars.read().select(expected.column_names), expected)
 
 
-def test_a_month_of_deliveries_leaves_most_partitions_alone(spark, sample_market, tmp_path):
+def test_a_month_of_deliveries_writes_one_row_per_bar_that_it_touches(spark, sample_market, bars):
     log = PRICE_BARS.read(spark, sample_market).where("date IS NOT NULL")
-    stored = PartitionedTable(spark, str(tmp_path / "bars"), Layout.by_period_and_hash(spark, "ticker"))
-    updates.merge_bars(stored, log.where("fetched_at < '2023-12-01'"))
-    before = data_files(stored)
-    updates.merge_bars(stored, log.where("fetched_at >= '2023-12-01' AND fetched_at < '2024-01-01'"))
-    kept = {file.parent for file in before & data_files(stored)}
-    assert len(kept) > len({file.parent for file in before}) / 2
+    updates.merge_bars(bars, log.where("fetched_at < '2023-12-01'"))
+    before, december = data_files(bars), log.where("fetched_at >= '2023-12-01' AND fetched_at < '2024-01-01'")
+    updates.merge_bars(bars, december)
+    written = sum(pq.read_metadata(file).num_rows for file in before ^ data_files(bars))
+    assert written == december.select("ticker", "date").distinct().count()
+
+
+def test_a_refresh_writes_no_row_of_an_untouched_ticker(spark, sample_market, tmp_path):
+    features = updates.refresh_stock_features(spark, sample_market, output_dir=str(tmp_path))
+    _, refresh = sorted(tmp_path.glob("maintained_features/version=*"))
+    assert_same_rows(spark.read.parquet(str(refresh)).drop("part"), features.where("refreshed"))
+    assert 0 < features.where("refreshed").count() < features.count()
 
 
 @pytest.mark.parametrize("job", [updates.upsert_price_bars, updates.refresh_stock_features])
 def test_an_update_stopped_halfway_can_be_run_again(spark, odd_market, tmp_path, job):
-    with stop_while_publishing(), pytest.raises(Stopped):
+    with stop_while_publishing(after=1), pytest.raises(Stopped):
         job(spark, odd_market, output_dir=str(tmp_path))
     assert_same_rows(job(spark, odd_market, output_dir=str(tmp_path)), by_sql(job.__name__, odd_market))

@@ -2,7 +2,10 @@
 
 import os
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,24 +13,41 @@ from pyspark.errors import StreamingQueryException
 
 from tests import markets
 from tests.compare import assert_same_rows, by_sql, column
-from tests.stops import stop_while_publishing
+from tests.stops import Stopped, stop_while_publishing
+from tickerloom.sources import feeds
+from tickerloom.sources.versioned import VersionedTable
 from tickerloom.streaming.accounts import stream_account_state
 from tickerloom.streaming.bars import stream_bar_flow_join, stream_price_rates, stream_universe_coverage
 from tickerloom.streaming.landed import stream_landed_files
 from tickerloom.streaming.predictions import stream_prediction_accuracy
 
 
+@contextmanager
+def work_on_tables(output: Path):
+    """Gives the table and partitions of each read, the last being the result, and the rows added to each table."""
+    before, reads, written, read = set(output.rglob("version=*/*/*.parquet")), [], Counter(), VersionedTable.read
+
+    def record(table, parts=None):
+        reads.append((Path(table.path).name, table.parts if parts is None else table.parts & set(parts)))
+        return read(table, parts)
+
+    with mock.patch.object(VersionedTable, "read", record):
+        yield reads, written
+    for file in set(output.rglob("version=*/*/*.parquet")) - before:
+        written[file.parents[2].name] += pq.read_metadata(file).num_rows
+
+
 @pytest.mark.parametrize(
-    ("job", "logs"),
+    ("job", "logs", "tables"),
     [
-        (stream_price_rates, ["price_bars"]),
-        (stream_universe_coverage, ["price_bars"]),
-        (stream_bar_flow_join, ["price_bars", "investor_flows"]),
-        (stream_account_state, ["signal_bars"]),
-        (stream_prediction_accuracy, ["predictions"]),
+        (stream_price_rates, ["price_bars"], 1),
+        (stream_universe_coverage, ["price_bars"], 2),
+        (stream_bar_flow_join, ["price_bars", "investor_flows"], 1),
+        (stream_account_state, ["signal_bars"], 2),
+        (stream_prediction_accuracy, ["predictions"], 2),
     ],
 )
-def test_a_stream_resumes_after_a_stop(spark, tmp_path, job, logs):
+def test_a_stream_resumes_after_a_stop(spark, tmp_path, job, logs, tables):
     market = markets.GrowingMarket(tmp_path / "data", markets.odd_tables(), logs)
     options = {"batches": 1, "output_dir": str(tmp_path / "output")}
 
@@ -35,8 +55,11 @@ def test_a_stream_resumes_after_a_stop(spark, tmp_path, job, logs):
     job(spark, market.path, **options)
     market.deliver(slice(1, None, 2))
     market.deliver(slice(0, None, 7))
-    with stop_while_publishing(), pytest.raises(StreamingQueryException, match="stopped while publishing"):
-        job(spark, market.path, **options)
+    # First with all its tables updated but the last, then with all of them updated but not the checkpoint.
+    after_all = mock.patch.object(VersionedTable, "compact", side_effect=Stopped("stopped after publishing"))
+    for stop in (stop_while_publishing(after=tables - 1), after_all):
+        with stop, pytest.raises(StreamingQueryException, match="stopped .* publishing"):
+            job(spark, market.path, **options)
 
     assert_same_rows(job(spark, market.path, **options), by_sql(job.__name__, market.path))
 
@@ -53,7 +76,7 @@ def test_a_run_without_new_rows_changes_neither_result_nor_quarantine(spark, odd
     assert Counter(rejected["date_text"].to_pylist()) == bad_texts + Counter({None: undated_bars})
 
 
-def test_a_late_bar_revises_its_successor_in_a_far_period_and_leaves_earlier_periods_alone(spark, tmp_path):
+def test_a_late_bar_revises_its_successor_in_a_far_period_and_no_other_row(spark, tmp_path):
     days = [date(2022, 6, 1), date(2023, 4, 1), date(2023, 12, 2), date(2022, 8, 1)]
     common = {"ticker": "A", "close": 30.0, "fetched_at": datetime(2024, 1, 1)}
     bars = [{"bar_id": key, "date": day, "final_price": 5.0 * key, **common} for key, day in enumerate(days, 1)]
@@ -62,10 +85,72 @@ def test_a_late_bar_revises_its_successor_in_a_far_period_and_leaves_earlier_per
 
     market.deliver(slice(0, 3))
     assert column(stream_price_rates(spark, market.path, output_dir=str(output)), "earning_rate") == [None, 5, 2]
-    before = set(output.glob("price_rates/rates/part=*/*.parquet"))
     market.deliver(slice(3, 4))
-    assert column(stream_price_rates(spark, market.path, output_dir=str(output)), "earning_rate") == [None, 5, 0.5, 2]
-    assert sorted(file.parent.name[:12] for file in before if file.exists()) == ["part=2022-04"]
+    with work_on_tables(output) as (_, written):
+        rates = stream_price_rates(spark, market.path, output_dir=str(output))
+    assert column(rates, "earning_rate") == [None, 5, 0.5, 2]
+    assert written == {"rates": 2}
+
+
+NEW = dict.fromkeys(("fetched_at", "written_at", "produced_at"), datetime(2024, 6, 1))
+NEW_BAR = NEW | {"bar_id": 1, "signal_id": 1, "open": 900.0, "close": 950.0, "signal": 0}
+
+
+@pytest.mark.parametrize(
+    ("job", "log", "row", "most_partitions_read", "rows_written"),
+    [
+        (
+            stream_prediction_accuracy,
+            "predictions",
+            NEW | {"prediction_id": 1, "universe_id": 4, "day_idx": 3, "signals": [1]},
+            {"list_scores": 1, "daily_scores": 1},
+            {"list_scores": 1, "daily_scores": 1},
+        ),
+        (
+            stream_universe_coverage,
+            "price_bars",
+            NEW_BAR | {"ticker": "one day", "date": date(2023, 1, 2)},
+            {"first_arrivals": 4},
+            {"first_arrivals": 1, "coverage": 1},
+        ),
+        (
+            stream_account_state,
+            "signal_bars",
+            NEW_BAR | {"ticker": "always", "date": date(2023, 1, 2)},
+            {"accounts": 1},
+            {"signal_bars": 1, "accounts": 1},
+        ),
+    ],
+)
+def test_one_new_row_neither_reads_nor_rewrites_the_whole_state(
+    spark, tmp_path, job, log, row, most_partitions_read, rows_written
+):
+    tables = markets.odd_tables()
+    market, output = markets.GrowingMarket(
+        tmp_path / "data", tables | {log: [*tables[log], row]}, [log]
+    ), tmp_path / "out"
+    market.deliver(slice(0, -1))
+    job(spark, market.path, output_dir=str(output))
+    market.deliver(slice(-1, None))
+    with work_on_tables(output) as (read, written):
+        result = job(spark, market.path, output_dir=str(output))
+    assert_same_rows(result, by_sql(job.__name__, market.path))
+    assert written == rows_written
+    assert all(len(parts) <= most_partitions_read.get(table, 0) for table, parts in read[:-1])
+
+
+def test_accounts_go_on_from_where_they_stood_in_batches_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    bars = sorted((bar for bar in markets.odd_tables()["signal_bars"] if bar["date"]), key=lambda bar: bar["date"])
+    market = markets.GrowingMarket(tmp_path / "data", {"signal_bars": bars}, ["signal_bars"])
+    ends = [sum(bar["date"] < day for bar in bars) for day in (markets.DAYS[1], markets.DAYS[20], markets.DAYS[45])]
+    for number, (start, end) in enumerate(zip([0, *ends], [*ends, None])):
+        market.deliver(slice(start, end))
+        os.utime(Path(market.path, "signal_bars.parquet", f"{number}.parquet"), (1e9 + number,) * 2)
+    monkeypatch.setattr(feeds, "MAX_BATCH_BYTES", 100)
+    with work_on_tables(tmp_path / "output") as (read, _):
+        accounts = stream_account_state(spark, market.path, batches=1, output_dir=str(tmp_path / "output"))
+    assert_same_rows(accounts, by_sql("stream_account_state", market.path))
+    assert [parts for table, parts in read if table == "signal_bars"] == [set()] * 4
 
 
 def test_an_account_disappears_when_its_only_bar_is_rewritten_without_prices(spark, tmp_path):

@@ -40,14 +40,28 @@ def with_benchmark(rules: TradingRules) -> dict[str, TradingRules]:
     return {"signal": rules, "buy_and_hold": replace(rules, signal=None)}
 
 
-def ledger(bars: DataFrame, series: Sequence[str], rules: TradingRules = TradingRules()) -> DataFrame:
+def ledger(
+    bars: DataFrame, series: Sequence[str], rules: TradingRules = TradingRules(), opening: DataFrame | None = None
+) -> DataFrame:
     """Trade each series in an account of its own. ``bars`` has one row per series and date.
 
     Returns one row per bar with usable prices: ``date``, ``bar_no``, ``open``, ``close`` and ``signal``; the
     ``shares``, ``cash`` and ``equity`` after any fill at its open; and that fill's ``side``, ``traded`` shares,
     ``fee``, ``trade_no`` and ``exit_reason``, all null on a bar without one.
+
+    ``opening`` gives the ``shares`` and ``cash`` of the accounts that are already under way at their first bar. That
+    is all their past amounts to if the rules ``can_resume``.
     """
-    return ledgers(bars, series, (), {(): rules})
+    accounts = _open_accounts(bars, series, (), {(): rules})
+    if opening is not None:
+        resumed = accounts.join(opening.select(*series, "shares", "cash"), list(series), "left")
+        accounts = derive(resumed, starting_shares="coalesce(shares, 0)", starting_cash="coalesce(cash, starting_cash)")
+    return _trade(accounts, series, ())
+
+
+def can_resume(rules: TradingRules) -> bool:
+    """Whether an account's next fill depends on nothing but its shares, its cash and its last bar."""
+    return rules.signal == "signal" and not (rules.stop_pct or rules.take_pct or rules.close_at_end)
 
 
 def ledgers(
@@ -57,7 +71,11 @@ def ledgers(
 
     A scenario's key, a value or a tuple of values, appears in the columns called ``names``.
     """
-    accounts = derive(_open_accounts(bars, series, names, scenarios), final=_fold(keep_fills=True))
+    return _trade(_open_accounts(bars, series, names, scenarios), series, names)
+
+
+def _trade(accounts: DataFrame, series: Sequence[str], names: Sequence[str]) -> DataFrame:
+    accounts = derive(accounts, final=_fold(keep_fills=True))
     bars_held = "coalesce(get(final.fill_bars, k + 1), size(bars)) - i"
     by_bar = f"flatten(transform(final.fill_bars, (i, k) -> array_repeat({_fill('final')}, {bars_held})))"
     traded = derive(accounts, held=by_bar)
@@ -129,7 +147,7 @@ def _terms(rules: TradingRules) -> dict[str, str]:
         "take_level": rules.take_pct and 100 + rules.take_pct,
     }
     terms = {name: f"double({literal(amount)})" for name, amount in amounts.items()}
-    return {"signals": f"transform(bars, (bar, i) -> {signal})", **terms}
+    return {"signals": f"transform(bars, (bar, i) -> {signal})", "starting_shares": "0L", **terms}
 
 
 def _fold(
@@ -141,7 +159,7 @@ def _fold(
     the bar, shares and cash of its opening and of each fill. Spark copies the account at every step, which is why
     those are three arrays of numbers and all else about a fill is worked out afterwards.
     """
-    opening = {"since": "0", "shares": "0L", "cash": "starting_cash", "blocked": "false"}
+    opening = {"since": "0", "shares": "starting_shares", "cash": "starting_cash", "blocked": "false"}
     logs = {"fill_bars": "since", "fill_shares": "shares", "fill_cash": "cash"} if keep_fills else {}
 
     def after_fill(shares: str, cash: str, blocked: str) -> str:
@@ -178,7 +196,7 @@ def _exit_reason(entry_bar: str) -> str:
 
 def _fill(account: str) -> str:
     """The account's fill number ``k``, at bar ``i``. Number 0 is its opening, and then buys and sells alternate."""
-    is_buy = "k % 2 = 1"
+    is_buy = f"{account}.fill_shares[k] > 0"
     traded = f"greatest({account}.fill_shares[k], get({account}.fill_shares, k - 1))"
     return struct(
         since="i",
@@ -187,6 +205,6 @@ def _fill(account: str) -> str:
         side=f"IF({is_buy}, 'buy', 'sell')",
         traded=traded,
         fee=f"{traded} * {_PRICE} * IF({is_buy}, buy_rate, sell_rate)",
-        trade_no="int((k + 1) div 2)",
+        trade_no="int((k + 1 + int(starting_shares > 0)) div 2)",
         exit_reason=f"IF(k = 0 OR {is_buy}, NULL, {_exit_reason(f'{account}.fill_bars[k - 1]')})",
     )

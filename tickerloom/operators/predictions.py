@@ -1,5 +1,7 @@
 """The primary model's prediction matrices: one array of signals per list and day, matched to tickers by position."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from tickerloom.columns import PREDICTION_RECENCY
@@ -11,6 +13,20 @@ from tickerloom.operators.skew import salted_left_join
 LIST_DAY = ("universe_id", "day_idx")
 
 
+def as_deliveries(matrices: DataFrame, days: Sessions, produced_at: datetime) -> DataFrame:
+    """One row of ``signals`` per list and day as rows of the landing log of predictions.
+
+    Ids count through lists and days. Only a list whose id is too large for that gets hashed ones.
+    """
+    counted = f"try_add(try_multiply(universe_id, {len(days)}), day_idx)"
+    return matrices.selectExpr(
+        f"coalesce({counted}, xxhash64(universe_id, day_idx)) AS prediction_id",
+        *LIST_DAY,
+        "signals",
+        f"TIMESTAMP_NTZ '{produced_at}' AS produced_at",
+    )
+
+
 def _validate(rows: DataFrame, list_sizes: DataFrame, days: Sessions) -> DataFrame:
     reason = f"""CASE
         WHEN members IS NULL THEN 'unknown list'
@@ -38,18 +54,26 @@ def current_predictions(log: DataFrame, list_sizes: DataFrame, days: Sessions) -
     return _validate(candidates, list_sizes, days).where("reason IS NULL").drop("width", "reason")
 
 
-def unpivot(matrices: DataFrame, members: DataFrame, days: Sessions) -> DataFrame:
-    """One row per element of ``signals``, with the ``ticker`` and ``date`` that its position stands for."""
+def unpivot(matrices: DataFrame, members: DataFrame, days: Sessions, wanted: str = "true") -> DataFrame:
+    """One row per element of ``signals``, with the ``ticker`` and ``date`` that its position stands for.
+
+    ``wanted`` is SQL over ``signal`` and ``axis_position`` that drops elements before they are shuffled.
+    """
     cells = derive(matrices, date=days.date_of("day_idx"))
-    cells = cells.selectExpr("*", "posexplode(signals) AS (axis_position, signal)").drop("signals")
-    axis = members.select("universe_id", "axis_position", "ticker")
+    cells = cells.selectExpr("*", "posexplode(signals) AS (axis_position, signal)").drop("signals").where(wanted)
+    # Spark estimates the members by their far smaller lists, and would broadcast them without the hint.
+    axis = members.select("universe_id", "axis_position", "ticker").hint("merge")
     return cells.join(axis, ["universe_id", "axis_position"]).drop("axis_position")
 
 
 def with_every_day(matrices: DataFrame, days: Sessions) -> DataFrame:
-    """Give each list that has a prediction a row for every scored day. Days without one hold null signals."""
-    scored_lists = matrices.selectExpr("universe_id", "size(signals) AS width").distinct()
-    slots = scored_lists.selectExpr("*", f"explode({days.numbers()}) AS day_idx")
-    return slots.join(matrices, list(LIST_DAY), "left").selectExpr(
-        *LIST_DAY, "coalesce(signals, array_repeat(int(NULL), width)) AS signals"
-    )
+    """Give each list that has a prediction a row for every scored day. Days without one hold null signals.
+
+    Each row stands in for the missing days up to the next one, so the matrices are read once. The days of a very
+    long list are then spread over tasks again, which go on to unpack them.
+    """
+    by_day = "OVER (PARTITION BY universe_id ORDER BY day_idx)"
+    first, last = f"IF(lag(day_idx) {by_day} IS NULL, 0, day_idx)", f"lead(day_idx, 1, {len(days)}) {by_day} - 1"
+    slots = derive(matrices, covered=f"sequence({first}, {last})").selectExpr("*", "explode(covered) AS day")
+    signals = "IF(day = day_idx, signals, array_repeat(int(NULL), size(signals))) AS signals"
+    return slots.selectExpr("universe_id", "day AS day_idx", signals).repartition(*LIST_DAY)

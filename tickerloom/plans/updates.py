@@ -15,22 +15,26 @@ from tickerloom.plans.market import Market
 from tickerloom.settings import Study
 from tickerloom.sources.layouts import Layout
 from tickerloom.sources.outputs import OutputFolder
-from tickerloom.sources.partitioned import PartitionedTable
 from tickerloom.sources.tables import PRICE_BARS
+from tickerloom.sources.versioned import VersionedTable, newest_version
 
 _STORED = (*BAR_RECENCY, *PRICES, "volume")
 
 
-def merge_bars(table: PartitionedTable, deliveries: DataFrame, *, first_load: bool = False) -> None:
-    """Merge dated deliveries into a table of current bars, rewriting only the partitions that they fall in.
+def winning_bars(deliveries: DataFrame) -> DataFrame:
+    """The latest delivery of each ticker and date, and the latest among those of the first load."""
+    winners = named(bar=f"max(struct({', '.join(_STORED)}))", first_load="max(first_load)")
+    return deliveries.groupBy(*TICKER_DAY).agg(*winners).select("*", "bar.*").drop("bar")
+
+
+def merge_bars(table: VersionedTable, deliveries: DataFrame, *, first_load: bool = False) -> None:
+    """Merge dated deliveries into a table of ``winning_bars``. No stored bar is read or written again for this.
 
     Stored bars keep their delivery time and id and compete with the new ones, so an older delivery never overwrites
     a newer one, and batches can be repeated or come in any order. ``first_load`` remembers that load's winner.
     """
     first_delivery = f"CASE WHEN {first_load} THEN struct({', '.join(BAR_RECENCY)}) END AS first_load"
-    changes = without_nan(deliveries.selectExpr(*TICKER_DAY, *_STORED, first_delivery))
-    winners = named(bar=f"max(struct({', '.join(_STORED)}))", first_load="max(first_load)")
-    table.upsert(changes, lambda rows: rows.groupBy(*TICKER_DAY).agg(*winners).select("*", "bar.*").drop("bar"))
+    table.append(winning_bars(without_nan(deliveries.selectExpr(*TICKER_DAY, *_STORED, first_delivery))))
 
 
 def upsert_price_bars(
@@ -47,7 +51,8 @@ def upsert_price_bars(
     """
     market, output = Market(spark, data_dir), OutputFolder(spark, output_dir)
     log = market.read(PRICE_BARS)
-    table = output.table("current_bars", Layout.by_period_and_hash(spark, "ticker", market.input_bytes(PRICE_BARS)))
+    layout = Layout.by_period_and_hash(spark, "ticker", market.input_bytes(PRICE_BARS))
+    table = output.table("current_bars", layout, winning_bars)
     early, late = _split_at(log.where("date IS NOT NULL"), first_load_before)
     _, _, months = side_by_side(
         spark,
@@ -58,20 +63,21 @@ def upsert_price_bars(
     for (month,) in sorted(months):
         start = f"TIMESTAMP_NTZ '{month}'"
         merge_bars(table, late.where(f"fetched_at >= {start} AND fetched_at < {start} + INTERVAL 1 MONTH"))
+    table.compact()
     outcome = "IF(first_load IS NULL, 'inserted', IF(first_load.bar_id = bar_id, 'kept', 'updated'))"
     return table.read().selectExpr(*TICKER_DAY, "bar_id", *PRICES, "volume", f"{outcome} AS outcome")
 
 
-def refresh_features(table: PartitionedTable, market: Market, arrivals: DataFrame, output: OutputFolder) -> None:
+def refresh_features(table: VersionedTable, market: Market, arrivals: DataFrame, output: OutputFolder) -> None:
     """Replace the stored features of the listed tickers that have a bar on a session among ``arrivals``.
 
     Scaling, smoothing and labels reach across dates, so such a ticker's whole series is computed again from the
-    market's bars, which include the arrivals. No other ticker is computed.
+    market's bars, which include the arrivals. No other ticker is computed or written.
     """
     arrived = arrivals.where(market.sessions.includes()).select("ticker").distinct()
     touched = output.save("refreshed_tickers", restrict_to(arrived, market.listed))
     their_bars = skip_other_tickers(market.read(PRICE_BARS), touched)
-    table.replace(touched, derive(_features_of(market, their_bars, touched), refreshed="true"))
+    table.append(derive(_features_of(market, their_bars, touched), refreshed="true"))
 
 
 def refresh_stock_features(
@@ -89,10 +95,12 @@ def refresh_stock_features(
     """
     market, output = Market(spark, data_dir, study), OutputFolder(spark, output_dir)
     early, late = _split_at(market.read(PRICE_BARS), since)
-    table = output.table("maintained_features", market.ticker_layout(PRICE_BARS), clustered=True)
+    layout = market.ticker_layout(PRICE_BARS)
+    table = output.table("maintained_features", layout, newest_version("ticker"), clustered=True)
     if not table.exists:
-        table.write(derive(_features_of(market, early, market.listed), refreshed="false"))
+        table.append(derive(_features_of(market, early, market.listed), refreshed="false"))
     refresh_features(table, market, late, output)
+    table.compact()
     return table.read()
 
 

@@ -26,6 +26,8 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         # Batch jobs want throughput, and a heap that does not have to grow by way of full collections.
         "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn1500m -XX:OldSize=2g -XX:MetaspaceSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
+        # By default, listing many folders starts a task for each of them.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }
     return SparkSession.builder.master(f"local[{cores}]").appName("tickerloom").config(map=TUNING | local).getOrCreate()

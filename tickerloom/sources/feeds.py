@@ -10,11 +10,16 @@ from tickerloom.sources.partitioned import overwriting
 from tickerloom.sources.tables import InputTable
 
 DEFAULT_BATCHES = 3
+MAX_BATCH_BYTES = 64 * 2**30
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes every new file. By default, Spark skips those that are a week older than the newest."""
-    return spark.readStream.option("maxFileAge", "36500d")
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, in micro-batches of ``batch_bytes`` or of one file if that is larger.
+
+    No batch is planned above ``MAX_BATCH_BYTES``. By default, Spark would skip files a week older than the newest.
+    """
+    limit = min(batch_bytes or MAX_BATCH_BYTES, MAX_BATCH_BYTES)
+    return spark.readStream.option("maxFileAge", "36500d").option("maxBytesPerTrigger", limit)
 
 
 def in_waves(rows: DataFrame, time: str, waves: int) -> DataFrame:
@@ -28,19 +33,17 @@ def in_waves(rows: DataFrame, time: str, waves: int) -> DataFrame:
 
 
 def stream_log(spark: SparkSession, data_dir: str, log: InputTable, inbox: str, batches: int) -> DataFrame:
-    """Read a landing log as a stream with its declared schema, taking what is there now in about ``batches`` steps.
+    """Read a landing log as a stream with its declared schema, taking what is there now in ``batches`` steps or more.
 
     A log that is a folder is watched in place, and a later run picks up the files added since. A log that is a
     single file can only be taken whole, so it is first copied to ``inbox`` in pieces, by delivery time.
     """
     source = watched = present = log.locate(spark, data_dir)
-    reader = file_stream(spark).schema(log.schema)
     if not files.is_folder(spark, source):
         watched, present = f"{inbox}/{log.name}", f"{inbox}/{log.name}/{files.version_of(spark, source)}"
-        reader = reader.option("recursiveFileLookup", True)
         if not read_marker(spark, f"{present}/_copied.json"):
             rows = spark.read.schema(log.schema).parquet(source)
             overwriting(in_waves(rows, log.delivered_at, batches)).partitionBy("wave").parquet(present)
             write_marker(spark, f"{present}/_copied.json", {"source": source})
-    files_per_batch = max(1, files.file_count(spark, present) // batches)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(watched).select(*log.types)
+    reader = file_stream(spark, 1 + files.size_in_bytes(spark, present) // batches).schema(log.schema)
+    return reader.option("recursiveFileLookup", watched != source).parquet(watched).select(*log.types)

@@ -1,23 +1,9 @@
 """Small file operations on whatever file system Spark itself is set up to use."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import os
 
 from pyspark.sql import SparkSession
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Within this block, Spark lists many paths in one task per core instead of starting a task for each path."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -61,18 +47,22 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def file_count(spark: SparkSession, folder: str) -> int:
-    """The number of files in and below a folder."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getFileCount()
-
-
 def allows_unicode_names(spark: SparkSession, path: str) -> bool:
     """False on a local disk if Spark was started without a UTF-8 locale: Java then turns other letters into "?"."""
     system, _ = _locate(spark, path)
     return system.getUri().getScheme() != "file" or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
 
 
+def require_readable_names(spark: SparkSession, folder: str) -> None:
+    """Fail if Spark would silently skip something in or below the folder because it cannot spell its name."""
+    if allows_unicode_names(spark, folder):
+        return
+    system, location = _locate(spark, folder)
+    for parent, folders, names in os.walk(system.makeQualified(location).toUri().getPath()):
+        if unreadable := [name for name in folders + names if not name.isascii()]:
+            raise OSError(f"Spark cannot read {unreadable[0]!a} in {parent!a}; start it with LC_ALL=C.UTF-8")
+
+
 def version_of(spark: SparkSession, path: str) -> str:
     """A tag that changes when the file is replaced."""
     system, location = _locate(spark, path)

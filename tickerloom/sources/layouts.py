@@ -1,6 +1,6 @@
 """How stored tables are divided into partitions. The number of partitions follows the size of the input."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 
@@ -63,6 +63,24 @@ class Layout:
         """The hash bucket in the name of a partition."""
         return part.rpartition("_")[2]
 
+    @staticmethod
+    def period_of(part: str) -> str:
+        """The period in the name of a partition."""
+        return part.rpartition("_")[0]
+
+    @staticmethod
+    def split_at(stored: Collection[str], touched: Collection[str]) -> tuple[set[str], set[str]]:
+        """The stored partitions of the touched hash buckets: those before its first touched period, and the rest."""
+        first = {Layout.bucket_of(part): part for part in sorted(touched, reverse=True)}
+        same_buckets = {part for part in stored if Layout.bucket_of(part) in first}
+        earlier = {part for part in same_buckets if part < first[Layout.bucket_of(part)]}
+        return earlier, same_buckets - earlier
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that rows fall in: at most one per bucket and period."""
+        parts = rows.selectExpr(f"{self.partition} AS part").distinct().selectExpr("string(part)")
+        return {part for (part,) in parts.collect()}
+
     def arrange(self, rows: DataFrame, clustered: bool) -> DataFrame:
         """Add ``part`` and put the rows in order for writing, so that each partition gets few, sorted files.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.sources.layouts import Layout
 from tickerloom.sources.partitioned import PartitionedTable, overwriting
+from tickerloom.sources.versioned import Resolver, VersionedTable
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,9 +48,9 @@ class OutputFolder:
         """Where the named output lies."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, layout: Layout | None = None, *, clustered: bool = False) -> PartitionedTable:
-        """Open the named table for reading or updating by partition."""
-        return PartitionedTable(self.spark, self.path(name), layout, clustered=clustered)
+    def table(self, name: str, layout: Layout, resolve: Resolver, *, clustered: bool = False) -> VersionedTable:
+        """Open the named table for updates."""
+        return VersionedTable(self.spark, self.path(name), layout, resolve, clustered=clustered)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table in place of any earlier one and read it back.
@@ -61,6 +62,4 @@ class OutputFolder:
 
     def save_series(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
         """``save`` rows that were last shuffled by series, so that one series can be read or replaced alone."""
-        table = self.table(name, layout, clustered=True)
-        table.write(rows)
-        return table.read()
+        return PartitionedTable.write(self.path(name), rows, layout, clustered=True).read()

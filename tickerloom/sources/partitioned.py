@@ -1,6 +1,6 @@
-"""Parquet tables whose partitions can be read and replaced one at a time."""
+"""Parquet tables that are written whole, and of which one partition can be read alone."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -22,113 +22,38 @@ def overwriting(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**options)
 
 
-class PartitionedTable:
-    """A plain Parquet folder with one ``part=...`` subfolder per partition, for one job at a time.
+def parts_in(spark: SparkSession, folder: str) -> set[str]:
+    """The partitions that a folder has a ``part=...`` subfolder for."""
+    return {name.removeprefix("part=") for name in files.names_in(spark, folder) if name.startswith("part=")}
 
-    Spark replaces a partition by deleting it and then moving the new files in, so a stop in between would lose it.
-    New partitions are therefore written under ``_staged`` first, and copied into place from there. Opening the table
-    finishes a copy that was interrupted. The staged files stay until the next update replaces them.
 
-    ``layout`` applies when the table is written whole; until then, a table that exists keeps the layout that it has.
-    ``clustered`` describes the rows that will be written, as in ``Layout.arrange``.
-    """
+class PartitionedTable:
+    """A plain Parquet folder with one ``part=...`` subfolder per partition, and a marker that records its layout."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None, *, clustered: bool = False):
-        self.spark, self.path, self.layout, self.schema = spark, path, layout, None
-        self._new_layout, self._clustered = layout, clustered
-        self._staged = f"{path}/_staged/rows"
-        self._description = f"{path}/_table.json"
-        self._pending = f"{path}/_pending.json"
-        if description := read_marker(spark, self._description):
-            self.layout, self.schema = Layout(**description["layout"]), StructType.fromJson(description["schema"])
-            if pending := read_marker(spark, self._pending):
-                self._publish(pending["parts"])
-        elif layout is None:
+    def __init__(self, spark: SparkSession, path: str):
+        if not (description := read_marker(spark, f"{path}/_table.json")):
             raise FileNotFoundError(f"there is no complete table at {path}")
+        self.spark, self.path = spark, path
+        self.layout, self.schema = Layout(**description["layout"]), StructType.fromJson(description["schema"])
 
-    @property
-    def exists(self) -> bool:
-        """Whether a first write has finished."""
-        return self.schema is not None
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self.layout = self._new_layout or self.layout
-        self._write_to(self.path, rows)
-        self.schema = rows.schema.toNullable()
-        write_marker(self.spark, self._description, {"layout": asdict(self.layout), "schema": self.schema.jsonValue()})
+    @staticmethod
+    def write(path: str, rows: DataFrame, layout: Layout, *, clustered: bool = False) -> "PartitionedTable":
+        """Replace the whole table. ``clustered`` describes the rows, as in ``Layout.arrange``."""
+        overwriting(layout.arrange(rows, clustered)).partitionBy("part").parquet(path)
+        description = {"layout": asdict(layout), "schema": rows.schema.toNullable().jsonValue()}
+        write_marker(rows.sparkSession, f"{path}/_table.json", description)
+        return PartitionedTable(rows.sparkSession, path)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
         if parts is None:
             folders = [self.path]
         else:
-            folders = [f"{self.path}/part={part}" for part in sorted(self._parts_in(self.path) & set(parts))]
-        return self._scan(self.schema, *folders).drop("part")
-
-    def split_at(self, parts: Collection[str]) -> tuple[set[str], set[str]]:
-        """The partitions in the hash buckets of ``parts``: those before a bucket's first given period, and the rest."""
-        first = {Layout.bucket_of(part): part for part in sorted(parts, reverse=True)}
-        stored = self._parts_in(self.path) if self.exists else set()
-        same_buckets = {part for part in stored.union(parts) if Layout.bucket_of(part) in first}
-        earlier = {part for part in same_buckets if part < first[Layout.bucket_of(part)]}
-        return earlier, same_buckets - earlier
+            folders = [f"{self.path}/part={part}" for part in sorted(parts_in(self.spark, self.path) & set(parts))]
+        return self.spark.read.schema(self.schema).parquet(*folders).drop("part")
 
     def lookup(self, value: object) -> DataFrame:
         """The rows of one series, from a table that is partitioned by series. Only its partition is opened."""
         key = self.layout.order[0]
         wanted = self.spark.sql("SELECT 1").select(F.lit(value).cast(self.schema[key].dataType).alias(key))
-        return self.read(self.parts_of(wanted)).where(F.col(key) == value)
-
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that rows fall in: at most one per bucket and period."""
-        parts = rows.selectExpr(f"{self.layout.partition} AS part").distinct().selectExpr("string(part)")
-        return sorted(part for (part,) in parts.collect())
-
-    def upsert(
-        self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], within: DataFrame | None = None
-    ) -> list[str]:
-        """Merge rows into the partitions that they fall in, and return those partitions.
-
-        ``resolve`` gets the stored and the new rows together and returns the rows to keep. As long as it treats a
-        repeated row like a single one, a merge can be run again at any time. If the changes are costly to compute,
-        ``within`` gives cheaper rows that cover their partitions.
-        """
-        parts = self.parts_of(changes if within is None else within)
-        together = self.read(parts).select(*changes.columns).unionByName(changes) if self.exists else changes
-        self.rewrite(parts, resolve(together))
-        return parts
-
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Swap the stored rows that match the distinct ``keys`` for ``rows``, and leave all others as they are."""
-        parts = self.parts_of(keys)
-        if self.exists:
-            rows = rows.unionByName(self.read(parts).join(keys, keys.columns, "left_anti"))
-        self.rewrite(parts, rows)
-
-    def rewrite(self, parts: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows``, which may be computed from this table, the whole content of the given partitions."""
-        if not self.exists:
-            self.write(rows)
-        elif parts:
-            self._write_to(self._staged, rows)
-            write_marker(self.spark, self._pending, {"parts": list(parts)})
-            self._publish(parts)
-
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        with files.batched_listing(self.spark):
-            return self.spark.read.schema(schema).parquet(*folders)
-
-    def _write_to(self, folder: str, rows: DataFrame) -> None:
-        overwriting(self.layout.arrange(rows, self._clustered)).partitionBy("part").parquet(folder)
-
-    def _publish(self, parts: Collection[str]) -> None:
-        rows = self._scan(StructType([*self.schema]).add("part", "string"), self._staged)
-        writer = overwriting(rows.sortWithinPartitions("part", *self.layout.order)).partitionBy("part")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for emptied in (set(parts) - self._parts_in(self._staged)) & self._parts_in(self.path):
-            overwriting(self.read(())).parquet(f"{self.path}/part={emptied}")
-        write_marker(self.spark, self._pending, {})
-
-    def _parts_in(self, folder: str) -> set[str]:
-        return {name.removeprefix("part=") for name in files.names_in(self.spark, folder) if name.startswith("part=")}
+        return self.read(self.layout.parts_of(wanted)).where(F.col(key) == value)

@@ -138,8 +138,14 @@ SIGNAL_BARS = InputTable(
     delivered_at="written_at",
 )
 
+DIRECTION_MODEL = InputTable(
+    "direction_model", {"unit_id": "bigint", "weights": "array<double>", "bias": "double", "output_weight": "double"}
+)
+
 LANDED_FILES = InputTable(
     "landed_files",
     {"file_name": "string", "content": "string", "landed_at": "timestamp_ntz"},
     delivered_at="landed_at",
 )
+
+LANDED_FEEDS = replace(LANDED_FILES, name="landed_feeds")

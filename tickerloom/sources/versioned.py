@@ -1,0 +1,109 @@
+"""Parquet tables that are updated by adding the changed rows, so that an update costs what it changes."""
+
+from collections import Counter
+from collections.abc import Callable, Collection
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tickerloom.functions.sql import derive
+from tickerloom.sources import files
+from tickerloom.sources.layouts import Layout
+from tickerloom.sources.markers import read_marker, write_marker
+from tickerloom.sources.partitioned import overwriting, parts_in
+
+Resolver = Callable[[DataFrame], DataFrame]
+
+MAX_VERSIONS = 16
+
+
+def newest_version(*key: str) -> Resolver:
+    """Let the rows of a key replace all that earlier versions hold for it."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        marked = derive(rows, newest=f"max(version) OVER (PARTITION BY {', '.join(key)})")
+        return marked.where("version = newest").drop("newest")
+
+    return resolve
+
+
+class VersionedTable:
+    """Folders ``version=N/part=P`` of plain Parquet, for one job at a time.
+
+    An update is written once, as a new version, and counts from the moment that a marker lists it. A stop before
+    then leaves the table as it was. Reading gives the rows of all listed versions, each with its ``version``, to
+    ``resolve``, which returns the current ones. All rows that can replace one another must lie in one partition.
+
+    A table that exists keeps its layout. ``clustered`` describes the rows to be written, as in ``Layout.arrange``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, resolve: Resolver, *, clustered: bool = False):
+        self.spark, self.path, self.layout, self.schema = spark, path, layout, None
+        self._resolve, self._clustered, self._newest = resolve, clustered, 0
+        self._live: dict[str, list[str]] = {}
+        markers = files.names_in(spark, f"{path}/_versions") if files.exists(spark, f"{path}/_versions") else ()
+        for number in sorted((int(name) for name in markers if name.isdigit()), reverse=True):
+            if state := read_marker(spark, f"{path}/_versions/{number}"):
+                self.layout, self.schema = Layout(**state["layout"]), StructType.fromJson(state["schema"])
+                self._live, self._newest = state["live"], number
+                break
+
+    @property
+    def exists(self) -> bool:
+        """Whether a first version, even an empty one, has been written."""
+        return self.schema is not None
+
+    @property
+    def parts(self) -> set[str]:
+        """The partitions that hold rows."""
+        return {part for parts in self._live.values() for part in parts}
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of some. No other partition is opened."""
+        wanted = self.parts if parts is None else set(parts)
+        stored = self._scan({version: wanted.intersection(held) for version, held in self._live.items()})
+        return self._resolve(stored).select(self.schema.names)
+
+    def append(self, changes: DataFrame) -> DataFrame:
+        """Add rows, which may be computed from this table, as a new version. Returns them as they were stored."""
+        return self._add_version(changes, replacing=set())
+
+    def compact(self, max_versions: int = MAX_VERSIONS) -> None:
+        """Write the partitions that have piled up more versions than this again as one, which speeds up reading."""
+        versions = Counter(part for parts in self._live.values() for part in parts)
+        if crowded := {part for part, count in versions.items() if count > max_versions}:
+            self._add_version(self.read(crowded), replacing=crowded)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that compaction has replaced. They are never read again, and their owner may expire them."""
+        return [
+            f"{self.path}/version={version}/part={part}"
+            for version in map(str, range(1, self._newest + 1))
+            for part in sorted(parts_in(self.spark, f"{self.path}/version={version}"))
+            if part not in self._live.get(version, ())
+        ]
+
+    def _add_version(self, rows: DataFrame, replacing: set[str]) -> DataFrame:
+        version = str(self._newest + 1)
+        folder = f"{self.path}/version={version}"
+        overwriting(self.layout.arrange(rows, self._clustered)).partitionBy("part").parquet(folder)
+        added = {version: sorted(parts_in(self.spark, folder))}
+        live = {earlier: sorted(set(parts) - replacing) for earlier, parts in self._live.items()} | added
+        self._publish({version: parts for version, parts in live.items() if parts}, rows.schema.toNullable())
+        return self._scan(added).select(self.schema.names)
+
+    def _publish(self, live: dict[str, list[str]], schema: StructType) -> None:
+        schema = self.schema or schema
+        state = {"layout": asdict(self.layout), "schema": schema.jsonValue(), "live": live}
+        write_marker(self.spark, f"{self.path}/_versions/{self._newest + 1}", state)
+        self.schema, self._live, self._newest = schema, live, self._newest + 1
+
+    def _scan(self, parts_by_version: dict[str, Collection[str]]) -> DataFrame:
+        folders = [
+            f"{self.path}/version={version}/part={part}"
+            for version, parts in parts_by_version.items()
+            for part in parts
+        ]
+        schema = StructType([*self.schema]).add("version", "long").add("part", "string")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("part")

@@ -2,6 +2,6 @@
 
 Each run takes what has arrived, in micro-batches, and then stops; run it again with the same ``output_dir`` and it
 goes on from its checkpoint. Corrections come months late and none may be dropped, so there are no watermarks, and
-state that can never expire lives in partitioned tables rather than in executor memory. A micro-batch merges into
-those tables by "the latest delivery wins", so one that is repeated after a stop changes nothing.
+state that can never expire lives in partitioned tables rather than in executor memory. A micro-batch reads only the
+partitions that it bears on and adds only the rows that it changes. One that is repeated after a stop changes nothing.
 """

@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.functions.windows import BY_TICKER
-from tickerloom.operators.accounts import current_signal_bars, ledger
-from tickerloom.operators.performance import summarize
+from tickerloom.functions.sql import derive, named
+from tickerloom.functions.windows import BY_TICKER, SO_FAR, over
+from tickerloom.operators.accounts import can_resume, current_signal_bars, ledger
 from tickerloom.operators.universes import restrict_to
 from tickerloom.settings import Study, TradingRules
 from tickerloom.sources.feeds import DEFAULT_BATCHES
 from tickerloom.sources.layouts import USUAL_PERIODS, Layout
 from tickerloom.sources.tables import SIGNAL_BARS
+from tickerloom.sources.versioned import newest_version
 from tickerloom.streaming.runs import StreamRun
 
-_STATE = ("ticker", "last_date", "shares", "cash", "final_value AS equity", "fills", "max_drawdown_pct", "pending")
+_BAR = ("date", "open", "close", "signal")
+
+# An account is its last usable bar and what it had come to by then. Without such a bar, all but the first two are null.
+_ACCOUNT = """ticker string, seen_until date, date date, open double, close double, signal int,
+    shares bigint, cash double, equity double, fills bigint, peak double, max_drawdown_pct double"""
 
 
 def stream_account_state(
@@ -25,20 +30,48 @@ def stream_account_state(
 ) -> DataFrame:
     """Keep each ticker's account, and the order that it has ``pending``, current as signal bars arrive.
 
-    A late or rewritten bar changes every trade after it. So the current bars are stored, and the accounts
-    that a batch touches are traded again from their first bar. No order can be filled twice that way.
+    Bars that are later than all of their ticker's earlier ones take its stored account on from where it stood. A late
+    or rewritten bar changes every trade after it, so the bars are stored too, and that ticker alone is traded again
+    from its first. A repeated batch looks late, and so fills no order twice.
     """
     run = StreamRun("account_state", spark, data_dir, Study(), output_dir)
     stream = run.read(SIGNAL_BARS, batches)
-    size = run.market.input_bytes(SIGNAL_BARS)
-    bars = run.output.table("signal_bars", Layout.by_period_and_hash(spark, "ticker", size))
-    accounts = run.output.table("accounts", Layout.by_hash(spark, BY_TICKER, size // USUAL_PERIODS))
+    bars = run.table("signal_bars", run.market.ticker_layout(SIGNAL_BARS), current_signal_bars)
+    layout = Layout.by_hash(spark, BY_TICKER, run.market.input_bytes(SIGNAL_BARS) // USUAL_PERIODS)
+    accounts = run.table("accounts", layout, newest_version("ticker"))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        earlier, later = bars.split_at(bars.upsert(batch, current_signal_bars))
-        touched = batch.select("ticker").distinct()
-        traded = ledger(restrict_to(bars.read(earlier | later), touched), BY_TICKER, rules)
-        accounts.replace(touched, summarize(traded, BY_TICKER).selectExpr(*_STATE))
+        arrived = bars.append(current_signal_bars(batch))
+        if accounts.exists:
+            stored = accounts.read(accounts.layout.parts_of(arrived))
+        else:
+            stored = spark.read.schema(_ACCOUNT).parquet()
+        spans = arrived.groupBy("ticker").agg(*named(earliest="min(date)", latest="max(date)"))
+        in_order = f"seen_until IS NULL OR ({can_resume(rules)} AND earliest > seen_until)"
+        touched = run.output.save("touched", derive(spans.join(stored, "ticker", "left"), in_order=in_order))
+
+        resumed, late = touched.where("in_order"), touched.where("NOT in_order").select("ticker")
+        new_bars = restrict_to(arrived, resumed.select("ticker"))
+        replayed_bars = restrict_to(bars.read(bars.layout.parts_of(late)), late)
+        to_trade = resumed.select("ticker", *_BAR).union(new_bars.unionByName(replayed_bars).select("ticker", *_BAR))
+        traded = _accounts_after(ledger(to_trade, BY_TICKER, rules, opening=resumed), resumed)
+        seen = touched.selectExpr("ticker", "greatest(seen_until, latest) AS seen_until")
+        accounts.append(seen.join(traded, "ticker", "left"))
 
     run.drain(stream.where("date IS NOT NULL"), apply_batch)
-    return accounts.read()
+    pending = "IF(shares = 0 AND signal = 1, 'buy', IF(shares > 0 AND signal = 0, 'sell', 'none'))"
+    current = derive(accounts.read().where("date IS NOT NULL"), last_date="date", pending=pending)
+    return current.select("ticker", "last_date", "shares", "cash", "equity", "fills", "max_drawdown_pct", "pending")
+
+
+def _accounts_after(traded: DataFrame, before: DataFrame) -> DataFrame:
+    """Each account at the end of its ledger, counting on from the fills, peak and drawdown that it had ``before``."""
+    carried = traded.join(before.select("ticker", "fills", "peak", "max_drawdown_pct"), "ticker", "left")
+    peaked = derive(carried, peak=f"greatest(peak, max(equity) {over(BY_TICKER, SO_FAR)})")
+    measures = named(
+        last=f"max(struct({', '.join(_BAR)}, shares, cash, equity))",
+        fills="coalesce(max(fills), 0) + count(side)",
+        peak="max(peak)",
+        max_drawdown_pct="max(greatest(max_drawdown_pct, 100 * (peak - equity) / peak))",
+    )
+    return peaked.groupBy("ticker").agg(*measures).select("*", "last.*").drop("last")

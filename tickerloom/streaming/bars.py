@@ -8,15 +8,16 @@ from tickerloom.functions.dates import parse_date
 from tickerloom.functions.sql import derive, named
 from tickerloom.functions.windows import BY_TICKER, previous
 from tickerloom.operators.bars import current_bars
-from tickerloom.operators.calendars import Sessions
 from tickerloom.operators.deliveries import latest, without_nan
 from tickerloom.operators.features import with_rates
-from tickerloom.operators.panels import member_rows
+from tickerloom.operators.panels import look_up
+from tickerloom.operators.skew import salted_left_join
 from tickerloom.operators.universes import restrict_to
 from tickerloom.settings import Study
 from tickerloom.sources.feeds import DEFAULT_BATCHES
 from tickerloom.sources.layouts import Layout
 from tickerloom.sources.tables import INVESTOR_FLOWS, PRICE_BARS
+from tickerloom.sources.versioned import newest_version
 from tickerloom.streaming.runs import StreamRun
 
 _PAIRED_BAR = ("close", "volume")
@@ -33,23 +34,26 @@ def stream_price_rates(
 ) -> DataFrame:
     """Keep each listed ticker's current bars, and their rates against the bar before, as deliveries arrive.
 
-    A late or corrected bar also revises its successor, however far away that is. So each bucket of tickers is
-    rewritten from the first period that a batch touches. Of the periods before, only each ticker's last price counts.
+    A late or corrected bar also revises its successor, however far away that is. So each touched bucket of tickers is
+    rated again from the first period that a batch touches; of the periods before, only each ticker's last price counts.
+    Only the rows that come out differently are written.
     """
     run = StreamRun("price_rates", spark, data_dir, study, output_dir)
     market = run.market
     stream = run.read(PRICE_BARS.only(*TICKER_DAY, *BAR_RECENCY, *PRICES), batches)
     layout = Layout.by_period_and_hash(spark, "ticker", market.input_bytes(PRICE_BARS))
-    table, listed = run.output.table("rates", layout), market.listed
+    table, listed = run.table("rates", layout, newest_version(*TICKER_DAY)), market.listed
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        earlier, revised = table.split_at(table.parts_of(batch))
+        bars = derive(batch, rated_against="CAST(NULL AS struct<prev_date: date, prev_price: double>)")
         if table.exists:
+            earlier, revised = Layout.split_at(table.parts, table.layout.parts_of(batch))
             last_prices = latest(table.read(earlier).select(*TICKER_DAY, "final_price"), BY_TICKER, ("date",))
-            stored = table.read(revised).select(*batch.columns)
-            batch = batch.unionByName(stored).unionByName(last_prices, allowMissingColumns=True)
-        rated = with_rates(derive(restrict_to(current_bars(batch), listed), prev_date=previous("date")))
-        table.rewrite(revised, rated.where("bar_id IS NOT NULL"))
+            stored = table.read(revised).selectExpr(*batch.columns, "struct(prev_date, prev_price) AS rated_against")
+            bars = bars.unionByName(stored).unionByName(last_prices, allowMissingColumns=True)
+        rated = with_rates(derive(restrict_to(current_bars(bars), listed), prev_date=previous("date")))
+        changed = rated.where("bar_id IS NOT NULL AND rated_against IS DISTINCT FROM struct(prev_date, prev_price)")
+        table.append(changed.drop("rated_against"))
 
     run.drain(stream.where(market.sessions.includes()), apply_batch)
     return table.read().select(*TICKER_DAY, "bar_id", "prev_date", "prev_price", *RATES)
@@ -81,16 +85,18 @@ def stream_bar_flow_join(
         "ticker", f"{parse_date('date')} AS date", "date AS date_text", f"struct({', '.join(flow_fields)}) AS flow"
     )
     layout = Layout.by_period_and_hash(spark, "ticker", market.input_bytes(PRICE_BARS))
-    table, listed, on_session = run.output.table("pairs", layout), market.listed, market.sessions.includes()
+    listed, on_session = market.listed, market.sessions.includes()
 
-    def resolve(sides: DataFrame) -> DataFrame:
-        return restrict_to(sides.groupBy(*TICKER_DAY).agg(*named(bar="max(bar)", flow="max(flow)")), listed)
+    def latest_sides(sides: DataFrame) -> DataFrame:
+        return sides.groupBy(*TICKER_DAY).agg(*named(bar="max(bar)", flow="max(flow)"))
+
+    table = run.table("pairs", layout, latest_sides)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         rejected = derive(batch.where("date IS NULL"), reason="IF(date_text IS NULL, 'missing date', 'invalid date')")
         side_by_side(
             spark,
-            lambda: table.upsert(batch.where(on_session).drop("date_text"), resolve),
+            lambda: table.append(restrict_to(latest_sides(batch.where(on_session)), listed)),
             lambda: run.quarantine(rejected, batch_id),
         )
 
@@ -110,31 +116,46 @@ def stream_universe_coverage(
 ) -> DataFrame:
     """Track how many of each list's members have a bar on each session, and when the last of them arrived.
 
-    Counts are taken from the stored first arrivals, never added to, so no ticker can be counted twice. Only the
-    sessions with a new or earlier first arrival are counted again, which leaves out all that were merely corrected.
+    Counts are taken from the stored first arrivals, never added to, so no ticker can be counted twice. A list and
+    session is counted again only if one of its members has a new or earlier first arrival, not for a mere correction.
     """
     run = StreamRun("universe_coverage", spark, data_dir, study, output_dir)
     market = run.market
     stream = run.read(PRICE_BARS.only(*TICKER_DAY, "fetched_at"), batches)
-    size, members = market.input_bytes(PRICE_BARS), market.members
-    arrivals = run.output.table("first_arrivals", Layout.by_period_and_hash(spark, "ticker", size))
-    coverage = run.output.table("coverage", Layout.by_period("universe_id", size))
+    size, members, sessions = market.input_bytes(PRICE_BARS), market.members, market.sessions
 
     def earliest(deliveries: DataFrame) -> DataFrame:
         first = deliveries.groupBy(*TICKER_DAY).agg(*named(arrival="min(struct(fetched_at, batch_id))"))
         return first.select(*TICKER_DAY, "arrival.*")
 
+    arrivals = run.table("first_arrivals", Layout.by_period_and_hash(spark, "ticker", size), earliest)
+    coverage = run.table("coverage", Layout.by_period("universe_id", size), newest_version("universe_id", "date"))
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # An arrival remembers its batch, so a batch that is repeated after a stop still finds what it changed.
-        parts = arrivals.upsert(derive(batch, batch_id=f"{batch_id}L"), earliest)
-        days = Sessions.of(arrivals.read(parts).where(f"batch_id = {batch_id}").select("date").distinct())
-        present = member_rows(members, arrivals.read().where(days.includes()), days)
+        rivals = derive(batch, batch_id=f"{batch_id}L")
+        if arrivals.exists:
+            rivals = rivals.unionByName(arrivals.read(arrivals.layout.parts_of(batch)))
+        first = arrivals.append(earliest(rivals).where(f"batch_id = {batch_id}"))
+        periods = set(map(Layout.period_of, arrivals.layout.parts_of(first)))
+        stored = arrivals.read({part for part in arrivals.parts if Layout.period_of(part) in periods})
+        present = look_up(_cells_to_count(members, derive(first, day_pos=sessions.number_of())), stored, sessions)
         measures = named(
             arrived="count(*)",
             is_complete="count(*) = members",
             completed_at="CASE WHEN count(*) = members THEN max(fetched_at) END",
         )
-        coverage.replace(days.to_table(spark), present.groupBy("universe_id", "date", "members").agg(*measures))
+        coverage.append(present.groupBy("universe_id", "date", "members").agg(*measures))
 
-    run.drain(stream.where(market.sessions.includes()), apply_batch)
+    run.drain(stream.where(sessions.includes()), apply_batch)
     return coverage.read()
+
+
+def _cells_to_count(members: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Every member of each list that holds an arriving ticker, on each ``day_pos`` for which one of them arrives."""
+    by_ticker = arrivals.groupBy("ticker").agg(*named(days="collect_list(day_pos)"))
+    holders = salted_left_join(members, by_ticker, "ticker", "universe_id")
+    list_days = holders.selectExpr("universe_id", "explode(days) AS day_pos")
+    by_list = list_days.groupBy("universe_id").agg(*named(days="collect_set(day_pos)"))
+    touched = salted_left_join(members, by_list, "universe_id", "ticker")
+    return touched.selectExpr("universe_id", "ticker", "members", "explode(days) AS day_pos")

@@ -1,11 +1,10 @@
 """Streams of the primary model's predictions."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.columns import FEATURES, MEMBER, PREDICTION_RECENCY, TICKER_DAY
 from tickerloom.concurrency import side_by_side
+from tickerloom.functions.sql import derive, named
 from tickerloom.models.meta import ForestSettings, MetaModel
 from tickerloom.operators import classification
 from tickerloom.operators.deliveries import latest
@@ -16,8 +15,11 @@ from tickerloom.settings import Study
 from tickerloom.sources.feeds import DEFAULT_BATCHES
 from tickerloom.sources.layouts import Layout
 from tickerloom.sources.tables import PREDICTIONS
+from tickerloom.sources.versioned import newest_version
 from tickerloom.streaming.runs import StreamRun
 
+_COUNTS = ("lists", *classification.OUTCOMES)
+
 
 def stream_prediction_accuracy(
     spark: SparkSession,
@@ -29,8 +31,9 @@ def stream_prediction_accuracy(
 ) -> DataFrame:
     """Keep the primary model's daily accuracy over all lists as predictions arrive and are re-scored.
 
-    Each delivery is scored once, on arrival. The counts of the latest one per list and day are stored, and the days
-    that a batch touches are summed again from those.
+    Each delivery is scored once, on arrival. The counts of the latest one per list and day are stored, and a day's
+    totals move by the difference to the counts that it replaces. The totals remember the last batch that moved them
+    and are written first, so a batch that is repeated after a stop does not move them twice.
     """
     run = StreamRun("prediction_accuracy", spark, data_dir, study, output_dir)
     market = run.market
@@ -40,19 +43,24 @@ def stream_prediction_accuracy(
         lambda: run.read(PREDICTIONS, batches),
         lambda: run.output.save("labels", market.on_scored_days(market.labelled_bars).select(*TICKER_DAY, "label")),
     )
-    by_list = run.output.table("list_scores", _by_day(run))
-    by_date = run.output.table("daily_scores", replace(by_list.layout, order=("day_idx",)))
+    by_list = run.table("list_scores", _by_list(run), _latest_per_day)
+    by_date = run.table("daily_scores", Layout("0", ("date",)), newest_version("date"))
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         signals = unpivot(current_predictions(batch, sizes, days), members, days)
         compared = signals.join(labels, list(TICKER_DAY), "left")
         counts = classification.confusion(compared, "label", "signal", (*LIST_DAY, "date", *PREDICTION_RECENCY))
-        parts = by_list.upsert(counts, _latest_per_day, within=batch)
-        by_date.rewrite(parts, classification.add_up(by_list.read(parts), ("day_idx", "date")))
+        arrived = run.output.save("arrived_scores", derive(counts, lists="1L"))
+        stored = by_list.read(by_list.layout.parts_of(arrived)) if by_list.exists else arrived.limit(0)
+        replaced = stored.join(arrived, list(LIST_DAY), "left_semi")
+        winners = _latest_per_day(replaced.unionByName(arrived))
+        totals = by_date.read() if by_date.exists else None
+        by_date.append(_moved_totals(totals, winners, replaced, batch_id))
+        by_list.append(arrived)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         rejected = invalid_predictions(batch, sizes, days)
-        side_by_side(spark, lambda: merge(batch), lambda: run.quarantine(rejected, batch_id))
+        side_by_side(spark, lambda: merge(batch, batch_id), lambda: run.quarantine(rejected, batch_id))
 
     run.drain(stream, apply_batch)
     return by_date.read().selectExpr(
@@ -78,8 +86,9 @@ def stream_meta_scoring(
     """Let the stored meta-model confirm or veto each buy call of the primary model as it arrives.
 
     The first run copies the model in ``model_dir``, or fits one, and every later run loads that same copy. The
-    model sees only a ticker's features, so each ticker and day is scored once however many lists call it. Calls are
-    derived from the latest stored matrices, so one that a re-scored row withdraws disappears.
+    model sees only a ticker's features, so each ticker and day is scored once however many lists call it. A batch
+    adds the calls of its own rows and reads no stored ones. Only those of a list's latest row for a day count, so a
+    call that a re-scored row withdraws disappears.
     """
     run = StreamRun("meta_scoring", spark, data_dir, study, output_dir)
     market = run.market
@@ -87,16 +96,29 @@ def stream_meta_scoring(
     stream, scores = side_by_side(
         spark, lambda: run.read(PREDICTIONS, batches), lambda: _score_ticker_days(run, model_dir, forest)
     )
-    matrices = run.output.table("matrices", _by_day(run))
-    calls = run.output.table("calls", matrices.layout)
+    calls = run.table("calls", _by_list(run), _latest_per_day)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        parts = matrices.upsert(current_predictions(batch, sizes, days), _latest_per_day, within=batch)
-        buys = unpivot(matrices.read(parts), members, days).where("signal = 1")
-        calls.rewrite(parts, buys.join(scores, list(TICKER_DAY)))
+        # The first element of each row is kept too, so that a row without any call still replaces the one before.
+        elements = unpivot(current_predictions(batch, sizes, days), members, days, "signal = 1 OR axis_position = 0")
+        buys = "collect_list(struct(ticker, probability)) FILTER (WHERE signal = 1 AND probability IS NOT NULL)"
+        scored = elements.join(scores, list(TICKER_DAY), "left")
+        calls.append(scored.groupBy(*LIST_DAY, "date", *PREDICTION_RECENCY).agg(*named(buys=buys)))
 
     run.drain(stream, apply_batch)
-    return calls.read().selectExpr(*MEMBER, "date", "prediction_id", "probability", "prediction = 1 AS confirmed")
+    buys = calls.read().selectExpr("*", "inline(buys)")
+    return buys.selectExpr(*MEMBER, "date", "prediction_id", "probability", "probability > 0.5D AS confirmed")
+
+
+def _moved_totals(totals: DataFrame | None, added: DataFrame, removed: DataFrame, batch_id: int) -> DataFrame:
+    """The new totals of the days that a batch touches, unless they already include that batch."""
+    moves = added.select("date", *_COUNTS).union(removed.selectExpr("date", *(f"-{name}" for name in _COUNTS)))
+    terms = derive(moves, batch_id="bigint(NULL)")
+    if totals is not None:
+        terms = terms.unionByName(totals)
+    is_due = f"any(batch_id IS NULL) AND every(batch_id IS DISTINCT FROM {batch_id})"
+    sums = terms.groupBy("date").agg(*named(is_due=is_due, **{name: f"sum({name})" for name in _COUNTS}))
+    return derive(sums.where("is_due").drop("is_due"), batch_id=f"{batch_id}L")
 
 
 def _score_ticker_days(run: StreamRun, model_dir: str | None, forest: ForestSettings) -> DataFrame:
@@ -109,11 +131,11 @@ def _score_ticker_days(run: StreamRun, model_dir: str | None, forest: ForestSett
         else:
             fit_meta_model(with_meta_label(market.with_signals(features)), output, forest)
     scored = MetaModel.load(spark, own_copy).score(features.selectExpr(*TICKER_DAY, *FEATURES))
-    return output.save("scores", scored.select(*TICKER_DAY, "probability", "prediction"))
+    return output.save("scores", scored.select(*TICKER_DAY, "probability"))
 
 
-def _by_day(run: StreamRun) -> Layout:
-    return Layout.by_hash(run.market.spark, ("day_idx", "universe_id"), run.market.input_bytes(PREDICTIONS))
+def _by_list(run: StreamRun) -> Layout:
+    return Layout.by_hash(run.market.spark, LIST_DAY, run.market.input_bytes(PREDICTIONS))
 
 
 def _latest_per_day(deliveries: DataFrame) -> DataFrame:

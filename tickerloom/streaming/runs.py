@@ -7,20 +7,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickerloom.plans.market import Market
 from tickerloom.settings import Study
-from tickerloom.sources import files
 from tickerloom.sources.feeds import stream_log
+from tickerloom.sources.layouts import Layout
 from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import InputTable
+from tickerloom.sources.versioned import Resolver, VersionedTable
 
 
 def run_until_caught_up(writer: DataStreamWriter, output: OutputFolder) -> StreamingQuery:
     """Run a stream from its checkpoint in the output folder until it has taken all that has arrived."""
-    with files.batched_listing(output.spark):
-        query = writer.trigger(availableNow=True).option("checkpointLocation", output.path("checkpoint")).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    query = writer.trigger(availableNow=True).option("checkpointLocation", output.path("checkpoint")).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     return query
 
 
@@ -30,6 +30,12 @@ class StreamRun:
     def __init__(self, name: str, spark: SparkSession, data_dir: str, study: Study, output_dir: str | None):
         self.market = Market(spark, data_dir, study)
         self.output = OutputFolder(spark, OutputFolder(spark, output_dir).path(name))
+        self._tables: list[VersionedTable] = []
+
+    def table(self, name: str, layout: Layout, resolve: Resolver) -> VersionedTable:
+        """Open a table that the micro-batches add to. It is compacted between them, once that is due."""
+        self._tables.append(self.output.table(name, layout, resolve))
+        return self._tables[-1]
 
     def read(self, log: InputTable, batches: int) -> DataFrame:
         """A landing log as a stream."""
@@ -41,7 +47,13 @@ class StreamRun:
 
     def drain(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Apply every micro-batch that the checkpoint does not record as done, and wait for the last."""
-        query = run_until_caught_up(stream.writeStream.foreachBatch(apply_batch), self.output)
+
+        def apply_and_compact(batch: DataFrame, batch_id: int) -> None:
+            apply_batch(batch, batch_id)
+            for table in self._tables:
+                table.compact()
+
+        query = run_until_caught_up(stream.writeStream.foreachBatch(apply_and_compact), self.output)
         if not any(progress["numInputRows"] for progress in query.recentProgress):
             # Nothing new has arrived. An empty batch changes no table, but creates any that does not exist yet.
             apply_batch(self.market.spark.createDataFrame([], stream.schema), -1)
