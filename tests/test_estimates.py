@@ -3,11 +3,13 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, by_sql
 from tickerloom.columns import FEATURES
+from tickerloom.operators.profiles import correlations
 from tickerloom.operators.universes import list_members, sample_members
 from tickerloom.plans import lists, quality
 
@@ -41,6 +43,29 @@ def test_coverage_estimates_are_within_five_percent(spark, data_dir):
     }
 
 
+def test_correlations_equal_numpy_for_tiny_spreads_constants_and_pairwise_nulls(spark):
+    at = np.arange(500.0)
+    columns = {
+        "tiny": 0.05 + 1e-9 * np.sin(at),
+        "wave": np.sin(at) + 0.5 * np.cos(at),
+        "constant": np.full(500, 0.1),
+        "early": np.where(at < 100, at**2, np.nan),
+        "late": np.where(at >= 99, np.cos(at), np.nan),
+        "step": np.where(at < 100, 1e6 + 1e-2 * np.sin(at), 0),
+    }
+    table = pa.table({name: pa.array(values, from_pandas=True) for name, values in columns.items()})
+    found = correlations(spark.createDataFrame(table).repartition(5), list(columns)).collect()
+    assert len(found) == 15
+    for a, b, row_count, correlation in found:
+        x, y = (columns[name][~np.isnan(columns[a] + columns[b])] for name in (a, b))
+        expected = pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-7) if np.ptp(x) and np.ptp(y) else None
+        assert (row_count, correlation) == (len(x), expected), (a, b)
+
+
+def test_an_empty_history_still_has_every_pair_of_features(spark, empty_market):
+    assert Counter(pair[2:] for pair in quality.feature_correlations(spark, empty_market).collect()) == {(0, None): 231}
+
+
 def test_a_sample_holds_distinct_members_and_repeats_with_its_seed(spark, data_dir):
     members = {tuple(m.values()) for m in by_sql("read_universes", data_dir).drop_columns("position").to_pylist()}
     sizes = Counter(universe_id for universe_id, _, _ in members)

@@ -1,6 +1,7 @@
 """Statistics of features over all tickers."""
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,8 @@ from tickerloom.functions.sql import derive, literal, named
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
-_SUMS = ("row_count", "sum_a", "sum_b", "squares_a", "squares_b", "products")
-_EXTREMES = ("min_a", "min_b", "max_a", "max_b")
+_PAIR = ("variable_a", "variable_b")
+_MOMENTS = ("rows", "mean_a", "mean_b", "squares_a", "squares_b", "products", "min_a", "min_b", "max_a", "max_b")
 
 
 def quantiles_by_label(rows: DataFrame, features: Sequence[str], percents: Sequence[int]) -> DataFrame:
@@ -32,37 +33,54 @@ def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of every two variables, each over the rows where both are non-null.
 
     MLlib's correlation matrix cannot skip nulls pair by pair, and hundreds of ``corr`` aggregates update a thousand
-    counters per row. Here each task reduces its rows to sums with a few matrix products, and Spark adds those up.
-    Plain sums suit variables whose mean is not far larger than their spread, such as rates and z-scores.
+    counters per row. Here each batch of rows is reduced to its moments about its own means, and Spark pools those.
+    No large sums are subtracted, so a variable that barely varies loses no digits. Every pair gets a row.
     """
     names = sorted(variables)
 
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = np.triu_indices(len(names), 1)
         for batch in batches:
-            matrices = _pairwise_sums(np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch]))
-            pairs = {"variable_a": np.take(names, a), "variable_b": np.take(names, b)}
-            yield pa.record_batch(pairs | {name: matrices[name][a, b] for name in _SUMS + _EXTREMES})
+            matrices = _pairwise_moments(np.stack([column.to_numpy(zero_copy_only=False) for column in batch]))
+            pairs = dict(zip(_PAIR, (np.take(names, a), np.take(names, b))))
+            yield pa.record_batch(pairs | {name: matrix[a, b] for name, matrix in zip(_MOMENTS, matrices)})
 
-    schema = ", ".join(["variable_a string", "variable_b string", *(f"{name} double" for name in _SUMS + _EXTREMES)])
+    schema = ", ".join([*(f"{name} string" for name in _PAIR), *(f"{name} double" for name in _MOMENTS)])
     partial = rows.selectExpr(*(f"double({name}) AS {name}" for name in names)).mapInArrow(reduce_task, schema)
-    totals = partial.groupBy("variable_a", "variable_b").agg(
-        *named(
-            both_vary="min(min_a) < max(max_a) AND min(min_b) < max(max_b)", **{name: f"sum({name})" for name in _SUMS}
-        )
-    )
-    covariance = "row_count * products - sum_a * sum_b"
-    spreads = "sqrt(row_count * squares_a - sum_a * sum_a) * sqrt(row_count * squares_b - sum_b * sum_b)"
-    scored = derive(totals, correlation=f"CASE WHEN both_vary THEN try_divide({covariance}, {spreads}) END")
-    return scored.selectExpr("variable_a", "variable_b", "bigint(row_count) AS row_count", "correlation")
+    # Pooling in two steps keeps one pair's batches, whose number grows with the input, out of a single task.
+    salted = derive(partial.where("rows > 0"), salt="pmod(hash(mean_a, mean_b), 1024)")
+    totals = _pooled(_pooled(salted, (*_PAIR, "salt")), _PAIR)
+
+    listed = ", ".join(f"({literal(a)}, {literal(b)})" for a, b in combinations(names, 2))
+    every_pair = rows.sparkSession.sql(f"VALUES {listed}").toDF(*_PAIR).join(totals, list(_PAIR), "left")
+    coefficient = "try_divide(products, sqrt(squares_a) * sqrt(squares_b))"
+    correlation = f"CASE WHEN min_a < max_a AND min_b < max_b THEN {coefficient} END AS correlation"
+    return every_pair.selectExpr(*_PAIR, "bigint(coalesce(rows, 0)) AS row_count", correlation)
+
+
+def _pooled(moments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The moments of each group of parts: the parts' own, plus those of their means about the group's mean."""
+    group = f"OVER (PARTITION BY {', '.join(by)})"
+    offsets = {f"off_{x}": f"mean_{x} - sum(rows * mean_{x}) {group} / sum(rows) {group}" for x in "ab"}
+    pooled = {"rows": "sum(rows)", "products": "sum(products + rows * off_a * off_b)"}
+    for x in "ab":
+        pooled[f"mean_{x}"] = f"sum(rows * mean_{x}) / sum(rows)"
+        pooled[f"squares_{x}"] = f"sum(squares_{x} + rows * off_{x} * off_{x})"
+        pooled[f"min_{x}"], pooled[f"max_{x}"] = f"min(min_{x})", f"max(max_{x})"
+    return derive(moments, **offsets).groupBy(*by).agg(*named(**pooled))
 
 
-def _pairwise_sums(values: np.ndarray) -> dict[str, np.ndarray]:
-    """Square matrices whose cell ``[a, b]`` covers the rows in which neither variable is NaN."""
+def _pairwise_moments(values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``_MOMENTS`` as square matrices whose cell ``[a, b]`` covers the columns in which neither row is NaN."""
     present = ~np.isnan(values)
-    counted, zeroed = present.astype(float), np.where(present, values, 0.0)
-    sums, squares = zeroed.T @ counted, (zeroed**2).T @ counted
-    lowest = np.array([np.fmin.reduce(values[rows], initial=np.inf) for rows in present.T])
-    highest = np.array([np.fmax.reduce(values[rows], initial=-np.inf) for rows in present.T])
-    matrices = (counted.T @ counted, sums, sums.T, squares, squares.T, zeroed.T @ zeroed)
-    return dict(zip(_SUMS + _EXTREMES, (*matrices, lowest.T, lowest, highest.T, highest)))
+    counts = present.astype(float) @ present.T
+    means = np.where(present, values, 0.0) @ present.T / np.maximum(counts, 1)
+    squares, products, lowest, highest = np.zeros((4, *counts.shape))
+    for b, has_b in enumerate(present):
+        both = present & has_b
+        centred = np.where(both, values - means[:, b, None], 0.0)
+        squares[:, b] = np.vecdot(centred, centred)
+        products[:, b] = np.vecdot(centred, np.nan_to_num(values[b]) - means[b, :, None])
+        lowest[:, b] = values.min(axis=1, where=both, initial=np.inf)
+        highest[:, b] = values.max(axis=1, where=both, initial=-np.inf)
+    return counts, means, means.T, squares, squares.T, products, lowest, lowest.T, highest, highest.T
