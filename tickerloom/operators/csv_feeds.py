@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame
 
 from tickerloom.columns import BAR_RECENCY, FLOW_MEASURES, FLOW_RECENCY, INDEX_RECENCY, SIGNAL_RECENCY
 from tickerloom.functions.csv_text import parse_any_number, parse_decimal, parse_whole_number
+from tickerloom.functions.sql import derive
 from tickerloom.operators.csv_lines import BAR_FILE_COLUMNS, CsvColumn
 
-_DATE, _OPEN, _HIGH, _LOW, _CLOSE, _FINAL, _VOLUME, _ = BAR_FILE_COLUMNS
+_DATE, _OPEN, _HIGH, _LOW, _CLOSE, _FINAL, _VOLUME, _NAME = BAR_FILE_COLUMNS
 _OHLCV = (_OPEN, _HIGH, _LOW, _CLOSE, _VOLUME)
 
+# A file is one string, so it has fewer lines than this.
+IDS_PER_FILE = 2**31
+_NUMBERING_TASKS = 1024
+
 
 @dataclass(frozen=True)
 class CsvFeed:
@@ -32,6 +37,8 @@ CSV_FEEDS = {
             _FINAL,
             CsvColumn("Value", "value", parse_any_number),
             CsvColumn("No", "trade_count", parse_whole_number),
+            _NAME,
+            CsvColumn("Market", "market"),
         ),
     ),
     "investor_flows": CsvFeed(
@@ -52,15 +59,22 @@ CSV_FEEDS = {
 }
 
 
+def number_files(files: DataFrame, first: int) -> DataFrame:
+    """Add a ``file_no`` from ``first`` on that no two rows share. Each task counts its own share, so there are gaps."""
+    shared_out = derive(files, share=f"pmod(hash(path), {_NUMBERING_TASKS})")
+    earlier = "row_number() OVER (PARTITION BY share ORDER BY path, landed_at) - 1L"
+    return derive(shared_out, file_no=f"{first}L + share + {_NUMBERING_TASKS} * ({earlier})").drop("share")
+
+
 def as_deliveries(lines: DataFrame, feed: CsvFeed) -> DataFrame:
-    """Accepted ``parse_lines`` as rows of the feed's landing log.
+    """Accepted ``parse_lines`` of numbered files as rows of the feed's landing log.
 
-    An id is a hash of the file in its high bits and the line number in its low ones. It is thus the same on every
-    import, and of two lines for one day the later wins.
+    An id is the file's number in its high bits and the line's in its low ones. No two lines thus share one, and of
+    two lines for one day the later wins.
     """
     delivered_at, delivery_id = feed.recency
     return lines.selectExpr(
-        f"shiftleft(shiftrightunsigned(xxhash64(file_name, landed_at), 25), 24) + line_no AS {delivery_id}",
+        f"file_no * {IDS_PER_FILE} + line_no AS {delivery_id}",
         f"ticker AS {feed.series}",
         *(column.name for column in feed.columns),
         f"landed_at AS {delivered_at}",

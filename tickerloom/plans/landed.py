@@ -1,14 +1,25 @@
 """Jobs on per-ticker CSV exports."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.functions.sql import derive
-from tickerloom.operators.csv_feeds import CSV_FEEDS, as_deliveries
-from tickerloom.operators.csv_lines import BAR_FILE_COLUMNS, audit_files, parse_lines
+from tickerloom.concurrency import side_by_side
+from tickerloom.functions.sql import derive, literal, named
+from tickerloom.operators.csv_feeds import CSV_FEEDS, IDS_PER_FILE, as_deliveries, number_files
+from tickerloom.operators.csv_lines import BAR_FILE_COLUMNS, IS_CSV, audit_files, parse_lines
+from tickerloom.sources import files
 from tickerloom.sources.csv_folders import lay_out_files, read_files
+from tickerloom.sources.layouts import Layout
 from tickerloom.sources.outputs import OutputFolder, new_folder
 from tickerloom.sources.partitioned import overwriting
-from tickerloom.sources.tables import LANDED_FILES
+from tickerloom.sources.tables import LANDED_FEEDS, LANDED_FILES
+from tickerloom.sources.versioned import VersionedTable, newest_version
+
+# The top folder under which the ``landed_feeds`` table archives each feed's downloads.
+ARCHIVED_FEEDS = {"investor_flows": "flows", "index_bars": "indexes", "signal_bars": "signals"}
+
+_FILE = ["path", "landed_at"]
 
 STACKED_COLUMNS = ("ticker", *(column.name for column in BAR_FILE_COLUMNS))
 
@@ -38,7 +49,7 @@ def stack_landed_files(
         folder = new_folder(spark)
         lay_out_files(LANDED_FILES.read(spark, data_dir), folder)
     path = OutputFolder(spark, output_dir).path("stacked_lines")
-    return _save_lines(parse_lines(read_files(spark, folder)), path).select(*STACKED_COLUMNS)
+    return accepted(_save_lines(parse_lines(read_files(spark, folder)), path)).select(*STACKED_COLUMNS)
 
 
 def import_csv_feed(
@@ -49,18 +60,52 @@ def import_csv_feed(
     folder: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Turn a folder of downloaded CSV files, one per series, into the input table that the other jobs read.
+    """Add a folder of downloaded CSV files, one per series, to the input table that the other jobs read.
 
-    ``feed`` is price_bars, investor_flows, index_bars or signal_bars. Writes ``<feed>.parquet``, so ``output_dir``
-    can serve as a data folder, and keeps damaged lines in ``<feed>_lines/outcome=rejected``. Without ``folder``,
-    the files archived in the ``landed_files`` table are imported.
+    ``feed`` is price_bars, investor_flows, index_bars or signal_bars. The rows are appended to ``<feed>.parquet``, so
+    ``output_dir`` can serve as a data folder, and all that it then holds is returned. Damaged lines are appended to
+    ``rejected_<feed>_lines``. Without ``folder``, the feed's files in ``landed_files`` or ``landed_feeds`` are taken.
+
+    ``<feed>_files`` records each file's path and time, and a file that has been imported is skipped. A file gets its
+    number, and its lines their ids, before they are appended. If an import is stopped and run again, it can thus at
+    worst deliver some rows twice, unchanged, which every job allows for.
     """
     if feed not in CSV_FEEDS:
         raise ValueError(f"choose a feed from {list(CSV_FEEDS)}, got {feed!r}")
+    output, layout = OutputFolder(spark, output_dir), CSV_FEEDS[feed]
+    log = output.path(f"{feed}.parquet")
+    downloads = (read_files(spark, folder) if folder else _archived(spark, data_dir, feed)).where(IS_CSV)
+    register = output.table(f"{feed}_files", Layout.by_hash(spark, _FILE), newest_version(*_FILE))
+    due = _register(register, downloads.select(*_FILE), _first_free_file_no(spark, log, layout.recency[1]))
+
+    parsed = parse_lines(downloads.join(due, _FILE), layout.columns, "file_no")
+    lines = _save_lines(parsed, output.path(f"{feed}_last_import"))
+    deliveries = as_deliveries(accepted(lines), layout)
+    rejected = lines.where("outcome = 'rejected'").select("file_no", "file_name", "line_no", "line", "reason")
+    side_by_side(
+        spark,
+        lambda: deliveries.write.parquet(log, mode="append"),
+        lambda: rejected.write.parquet(output.path(f"rejected_{feed}_lines"), mode="append"),
+    )
+    register.append(derive(due, imported="true"))
+    return spark.read.schema(deliveries.schema).parquet(log)
+
+
+def import_landed_feeds(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Import the archived downloads of flows, indexes and signal bars, and count what each series' log now holds."""
     output = OutputFolder(spark, output_dir)
-    files = read_files(spark, folder) if folder else LANDED_FILES.read(spark, data_dir)
-    lines = _save_lines(parse_lines(files, CSV_FEEDS[feed].columns), output.path(f"{feed}_lines"))
-    return output.save(f"{feed}.parquet", as_deliveries(lines, CSV_FEEDS[feed]))
+
+    def import_one(feed: str) -> DataFrame:
+        (delivered_at, delivery_id), series = CSV_FEEDS[feed].recency, CSV_FEEDS[feed].series
+        counts = named(
+            files=f"count(DISTINCT {delivery_id} DIV {IDS_PER_FILE})",
+            deliveries="count(*)",
+            last_landed_at=f"max({delivered_at})",
+        )
+        log = import_csv_feed(spark, data_dir, feed=feed, output_dir=output.root)
+        return log.groupBy(*named(feed=literal(feed), series=series)).agg(*counts)
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(import_one, feed) for feed in ARCHIVED_FEEDS)))
 
 
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +113,32 @@ def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(LANDED_FILES.read(spark, data_dir))
 
 
+def _archived(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    if feed not in ARCHIVED_FEEDS:
+        return derive(LANDED_FILES.read(spark, data_dir), path="file_name")
+    own = LANDED_FEEDS.read(spark, data_dir).where(f"startswith(file_name, '{ARCHIVED_FEEDS[feed]}/')")
+    return derive(own, path="file_name", file_name="substring_index(file_name, '/', -1)")
+
+
+def _first_free_file_no(spark: SparkSession, log: str, id_column: str) -> int:
+    """The first file number whose ids lie above all that the log holds, whoever wrote them."""
+    if not files.exists(spark, log):
+        return 0
+    (greatest,) = spark.read.schema(f"{id_column} bigint").parquet(log).selectExpr(f"max({id_column})").first()
+    return max(0, greatest or 0) // IDS_PER_FILE + 1
+
+
+def _register(register: VersionedTable, found: DataFrame, first_free: int) -> DataFrame:
+    """Number the files that the register does not know yet, and return all found ones that await their import."""
+    new = found
+    if register.exists:
+        new = found.join(register.read(), _FILE, "left_anti")
+        (first_free,) = register.read().selectExpr(f"greatest(max(file_no) + 1, {first_free}L)").first()
+    register.append(derive(number_files(new, first_free), imported="false"))
+    return register.read().where("NOT imported").join(found, _FILE, "left_semi")
+
+
 def _save_lines(lines: DataFrame, path: str) -> DataFrame:
     marked = by_outcome(lines)
     overwriting(marked).partitionBy("outcome").parquet(path)
-    return accepted(lines.sparkSession.read.schema(marked.schema).parquet(path))
+    return lines.sparkSession.read.schema(marked.schema).parquet(path)
