@@ -53,8 +53,8 @@ def describe_panels(list_sizes: DataFrame, covered: DataFrame, sessions: Session
 
 def member_rows(members: DataFrame, series: DataFrame, sessions: Sessions) -> DataFrame:
     """Each member's rows of a table by ticker and session, with the session's number as ``day_pos``."""
-    cells = over_all_cores(members, *MEMBER).selectExpr("*", f"explode({sessions.numbers()}) AS day_pos")
-    return look_up(cells, series, sessions)
+    spread = over_all_cores(members, *MEMBER, growth=len(sessions))
+    return look_up(spread.selectExpr("*", f"explode({sessions.numbers()}) AS day_pos"), series, sessions)
 
 
 def look_up(cells: DataFrame, series: DataFrame, sessions: Sessions) -> DataFrame:

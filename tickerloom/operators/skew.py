@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tickerloom.functions.sql import derive
 
 SALTS = 16
+INPUT_BYTES_PER_TASK = 32 * 2**20
 
 
 def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -17,9 +18,19 @@ def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: st
     return derive(rows, salt=f"pmod(hash({spread_by}), {SALTS})").join(copies, [key, "salt"], "left").drop("salt")
 
 
-def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by the keys into one task per core, ahead of work that is far heavier than its input is large.
+def over_all_cores(rows: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
+    """Shuffle by the keys ahead of work that is far heavier than its input is large.
 
-    Adaptive execution sizes tasks by their input bytes, and would give all of a small input to a single one.
+    Adaptive execution sizes tasks by their input bytes, and would give all of a small input to a single one. Here
+    every core gets a task at least, and beyond that their number follows the size of the files behind the rows.
+    ``growth`` is how many rows the work makes of each.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    by_size = _input_bytes(rows) * growth // INPUT_BYTES_PER_TASK
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, by_size), *keys)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files that a plan reads, which Spark knows from having listed them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation")
