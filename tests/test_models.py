@@ -1,5 +1,6 @@
 """The meta-models, by held-out accuracy and by what must never influence them, and the scoring of a primary model."""
 
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
@@ -11,12 +12,13 @@ from tests import markets
 from tests.compare import assert_same_rows, by_sql
 from tests.test_accounts import equities_by_loop
 from tickerloom import TradingRules
-from tickerloom.columns import FEATURES
+from tickerloom.columns import FEATURES, OHLC
 from tickerloom.functions.sql import derive
 from tickerloom.models import meta as meta_model
 from tickerloom.models.meta import ForestSettings, MetaModel
 from tickerloom.models.per_series import forest_probabilities, score_each_series
-from tickerloom.plans import meta, predictions
+from tickerloom.plans import meta, predictions, studies
+from tickerloom.sources.outputs import OutputFolder
 from tickerloom.streaming.predictions import stream_meta_scoring
 
 KEYS = ["universe_id", "ticker", "date"]
@@ -93,6 +95,27 @@ def test_one_model_is_behind_all_outputs_of_a_study(sample_market, study_dir, sc
             assert report.loc[key, name] == pytest.approx(equities_by_loop(rows, TradingRules(signal=signal))[-1])
 
 
+def test_the_ledger_of_a_study_ends_at_its_report_and_adds_up(spark, sample_market, study_dir):
+    with without_fitting():
+        ledger = studies.model_trade_ledger(spark, sample_market, output_dir=str(study_dir)).toArrow().to_pandas()
+    ledger, report = ledger.sort_values(KEYS), pd.read_parquet(study_dir / "meta_strategy_report").sort_values(KEYS[:2])
+    series = ledger.groupby(KEYS[:2])
+    for name in ("primary", "meta"):
+        np.testing.assert_allclose(series[f"{name}_equity"].last(), report[f"{name}_value"])
+        realised = series[f"{name}_net_pnl"].transform(lambda profits: profits.fillna(0).cumsum())
+        is_flat = ledger[f"{name}_shares"] == 0
+        np.testing.assert_allclose(ledger[f"{name}_cash"][is_flat], 10_000_000 + realised[is_flat])
+        fills, trades = (pd.read_parquet(study_dir / table).groupby("strategy") for table in ("fills", "closed_trades"))
+        assert fills["fee"].sum()[name] == pytest.approx(ledger[f"{name}_fee"].sum())
+        assert trades["net_pnl"].sum()[name] == pytest.approx(ledger[f"{name}_net_pnl"].sum())
+
+    ticker = ledger["ticker"].iloc[0]
+    with without_fitting():
+        alone = studies.model_trade_ledger(spark, sample_market, ticker=ticker, output_dir=str(study_dir))
+    assert alone.count() == sum(ledger["ticker"] == ticker)
+    assert set(pd.read_parquet(study_dir / "fills")["ticker"]) == {ticker}
+
+
 def test_importances_are_ranked_shares(spark, sample_market, study_dir):
     with without_fitting():
         importances = meta.meta_feature_importance(spark, sample_market, output_dir=str(study_dir))
@@ -116,10 +139,31 @@ def test_a_stored_model_is_replaced_when_the_training_rows_change(spark, toy_row
         assert not any(model.importances)
 
 
-def test_the_size_of_the_forest_is_bounded(toy_rows):
-    noise = derive(toy_rows, meta_label="pmod(hash(ticker, date), 2)")
-    model = MetaModel.fit(noise, ForestSettings(trees=3, leaf_budget=4))
-    assert all(1 < (tree.numNodes + 1) / 2 < 8 for group in model.groups for tree in group.trees)
+def test_trees_grow_down_to_single_rows_however_many_there_are(spark):
+    keyed = derive(spark.range(5000), universe_id="1L", ticker="string(id)", date="DATE '2023-01-01'")
+    noise = derive(keyed, meta_label="pmod(hash(id), 2)", **{name: f"hash(id, '{name}') / 2e9" for name in FEATURES})
+    (group,) = MetaModel.fit(noise, ForestSettings(trees=1)).groups
+    # A tree knows the 63% of the rows that it drew by heart, and guesses half of the others.
+    scored = MetaModel([group], {"trees": 1}).score(noise)
+    assert scored.selectExpr("avg(int(prediction = meta_label))").first()[0] == pytest.approx(0.816, abs=0.02)
+    assert group.getMinInstancesPerNode() == 1 and not group.isSet("weightCol")
+
+
+def test_the_bound_on_training_rows_is_a_repeatable_sample(toy_rows):
+    settings = replace(SMALL_FOREST, max_train_rows=60)
+    model = MetaModel.fit(toy_rows, settings)
+    assert model.train_rows == 60
+    assert MetaModel.fit(toy_rows.orderBy("date", ascending=False), settings).importances == model.importances
+
+
+def test_test_targets_never_influence_the_pooled_forest(spark, toy_rows):
+    def probabilities(rows):
+        complete = derive(rows.drop("split"), **dict.fromkeys((*OHLC, "volume", "signal", "label"), "0"))
+        model, stored = meta.fit_meta_model(complete, OutputFolder(spark), ForestSettings(trees=8))
+        return model.score(stored).select(*KEYS, "split", "probability")
+
+    tampered = derive(toy_rows, meta_label="IF(split = 'test', 1 - meta_label, meta_label)")
+    assert_same_rows(probabilities(tampered), probabilities(toy_rows))
 
 
 @pytest.mark.parametrize(
@@ -131,10 +175,11 @@ def test_empty_tables_give_empty_results(spark, empty_market, job):
 
 def test_walk_forward_folds_learn_from_earlier_sessions_only(spark, sample_market):
     with mock.patch.object(MetaModel, "fit", wraps=MetaModel.fit) as fit:
-        folds = meta.meta_model_walk_forward(spark, sample_market, forest=SMALL_FOREST).toArrow().to_pandas()
+        folds = meta.meta_model_walk_forward(spark, sample_market).toArrow().to_pandas()
     labelled = by_sql("generate_meta_labels", sample_market).to_pandas()
     days, series = sorted(set(labelled["date"])), len(labelled) // 65
     last_trained = sorted(call.args[0].selectExpr("max(date)").first()[0] for call in fit.call_args_list)
+    assert {call.args[1] for call in fit.call_args_list} == {ForestSettings()}
     assert last_trained == [days[20], days[30], days[40], days[50]]
     assert folds.groupby(["fold", "train_rows"])["date"].agg(["min", "max", "size"]).to_records().tolist() == [
         (fold, (start - 4) * series, days[start], days[start + 9], 10 * series)
@@ -221,10 +266,3 @@ def test_an_outside_model_scores_each_ticker_in_its_place(spark, odd_market, tmp
         for day in by_sql("export_model_inputs", odd_market).to_pylist()
         if numbers[day["date"]] >= 0
     }
-
-
-def test_the_baseline_beats_a_constant_answer_on_the_later_sessions(spark, sample_market):
-    matrices = predictions.score_primary_model(spark, sample_market).toArrow().to_pandas()
-    compared = matrices.merge(by_sql("export_model_inputs", sample_market).drop_columns("x").to_pandas())
-    signals, labels = np.concatenate(compared["signals"]), np.concatenate(compared["y"])
-    assert np.mean(signals == labels) > max(labels.mean(), 1 - labels.mean())

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tickerloom.operators import universes
+from tickerloom.operators import skew, universes
 from tickerloom.plans import labels, lists, panels, predictions, prices, quality, trading
 from tickerloom.plans.market import Market
 from tickerloom.sources.tables import PRICE_BARS
@@ -63,6 +63,32 @@ def test_filters_and_projections_reach_the_scan(large, sample_market):
     assert narrow in plan_of(labels.label_distribution(large, sample_market))
 
 
+def test_a_chosen_ticker_reaches_every_scan_of_a_log(large, sample_market):
+    assert "EqualTo(ticker,abc)" in plan_of(trading.equity_curve(large, sample_market, ticker="abc"))
+    assert plan_of(Market(large, sample_market).of_tickers("abc").meta_labelled).count("EqualTo(ticker,abc)") == 2
+
+
+def test_the_training_rows_scan_each_log_once(large, sample_market):
+    plan = plan_of(Market(large, sample_market).meta_labelled)
+    assert [plan.count(f"/{log}.parquet") for log in ("price_bars", "investor_flows", "predictions")] == [1, 1, 1]
+
+
+def test_spark_does_not_take_the_members_for_as_small_as_their_lists(spark, sample_market):
+    assert "Broadcast" not in plan_of(Market(spark, sample_market).signals)
+
+
+def test_heavy_steps_get_every_core_and_more_tasks_for_more_data(large, sample_market, monkeypatch, tmp_path):
+    def tasks() -> int:
+        plan = plan_of(skew.over_all_cores(PRICE_BARS.read(large, sample_market), "ticker"))
+        return int(re.search(r"hashpartitioning\(ticker, (\d+)\)", plan)[1])
+
+    assert tasks() == large.sparkContext.defaultParallelism
+    monkeypatch.setattr(skew, "INPUT_BYTES_PER_TASK", Market(large, sample_market).input_bytes(PRICE_BARS) // 20)
+    assert tasks() == 20
+    exported = prices.export_ticker_files(large, sample_market, output_dir=str(tmp_path))
+    assert len(list(tmp_path.rglob("*.csv"))) == exported.select("ticker").distinct().count()
+
+
 @pytest.mark.parametrize(
     "job",
     [

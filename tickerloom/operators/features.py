@@ -64,10 +64,19 @@ def pair_feeds(bars: DataFrame, flows: DataFrame) -> DataFrame:
     return bar_side.join(flow_side, list(TICKER_DAY), "full")
 
 
-def paired_features(paired: DataFrame, sessions: Sessions, study: Study, *, smooth: bool = True) -> DataFrame:
-    """Price features and scaled flows on every session, for the tickers that have both feeds on some session."""
-    aligned = align_to_sessions(scale_flows(paired, sessions), sessions, _PAIRED_COLUMNS).where(_HAS_BOTH_FEEDS)
-    return price_features(describe_sessions(aligned).drop("flow_date"), study, smooth=smooth)
+def paired_features(
+    paired: DataFrame, sessions: Sessions, study: Study, *, smooth: bool = True, need_flows: bool = True
+) -> DataFrame:
+    """Price features and scaled flows on every session, for the tickers that have both feeds on some session.
+
+    Without ``need_flows``, the tickers that have only bars stay too, and ``has_flows`` tells them apart.
+    """
+    aligned = align_to_sessions(scale_flows(paired, sessions), sessions, _PAIRED_COLUMNS)
+    if need_flows:
+        kept = aligned.where(_HAS_BOTH_FEEDS)
+    else:
+        kept = derive(aligned.where("bar_date IS NOT NULL"), has_flows="flow_date IS NOT NULL")
+    return price_features(describe_sessions(kept).drop("flow_date"), study, smooth=smooth)
 
 
 def causal_features(paired: DataFrame, sessions: Sessions) -> DataFrame:

@@ -20,6 +20,13 @@ DAILY_RISK_FREE_RATE = 1.01 ** (1 / SESSIONS_PER_YEAR) - 1
 # Returns and drawdowns closer than this differ by floating-point noise only.
 TOLERANCE = 1e-9
 
+REPORTED = ("bars", "buys", "final_value", "sharpe", "total_return", "annual_return", "max_drawdown_pct")
+
+
+def of_strategy(strategy: str, column: str) -> str:
+    """SQL that picks one strategy's value out of a group with a row per ``strategy``."""
+    return f"max({column}) FILTER (WHERE strategy = {literal(strategy)})"
+
 
 def fills(ledger: DataFrame, account: Sequence[str]) -> DataFrame:
     """Every buy and sell, with the cash left after it."""
@@ -46,6 +53,13 @@ def trades(ledger: DataFrame, account: Sequence[str]) -> DataFrame:
     return derive(paired, gross_pnl=gross, net_pnl=f"{gross} - fees")
 
 
+def with_net_pnl(ledger: DataFrame, account: Sequence[str]) -> DataFrame:
+    """Add ``net_pnl``: on the bar of a sale, the profit after fees of the trade that it closes."""
+    entry = f"last(CASE WHEN side = 'buy' THEN struct(open, fee) END, true) {over(account, SO_FAR)}"
+    profit = "CASE WHEN side = 'sell' THEN traded * (open - entry.open) - (entry.fee + fee) END"
+    return derive(derive(ledger, entry=entry), net_pnl=profit).drop("entry")
+
+
 def summarize_trades(closed_trades: DataFrame, account: Sequence[str]) -> DataFrame:
     """Win rate, profit factor, holding time and longest losing streak of each account's closed trades."""
     last_without_loss = f"max(IF(net_pnl < 0, 0, trade_no)) {over(account, SO_FAR, 'trade_no')}"
@@ -79,7 +93,6 @@ def summarize(ledger: DataFrame, account: Sequence[str]) -> DataFrame:
     """Every whole-period measure of each account. Spark computes only those that the caller goes on to select."""
     final_value = "max_by(equity, date)"
     total_return = f"ln({final_value} / min_by(equity, date))"
-    last_signal, last_shares = "max_by(signal, date)", "max_by(shares, date)"
     measures = named(
         bars="count(*)",
         buys="count_if(side = 'buy')",
@@ -93,22 +106,13 @@ def summarize(ledger: DataFrame, account: Sequence[str]) -> DataFrame:
         fees_paid="coalesce(sum(fee), 0D)",
         stops="count_if(exit_reason = 'stop_loss')",
         takes="count_if(exit_reason = 'take_profit')",
-        last_date="max(date)",
-        shares=last_shares,
-        cash="max_by(cash, date)",
-        pending=f"""CASE
-            WHEN {last_shares} = 0 AND {last_signal} = 1 THEN 'buy'
-            WHEN {last_shares} > 0 AND {last_signal} = 0 THEN 'sell'
-            ELSE 'none'
-        END""",
     )
     return with_returns(ledger, account).groupBy(*account).agg(*measures)
 
 
 def report(ledger: DataFrame, account: Sequence[str]) -> DataFrame:
     """The standard measures: final value, daily Sharpe ratio, log return, annualised return and worst drawdown."""
-    measures = ("bars", "buys", "final_value", "sharpe", "total_return", "annual_return", "max_drawdown_pct")
-    return summarize(ledger, account).select(*account, *measures)
+    return summarize(ledger, account).select(*account, *REPORTED)
 
 
 def underwater_stretches(ledger: DataFrame, account: Sequence[str]) -> DataFrame:
@@ -151,8 +155,7 @@ def portfolio_curves(ledger: DataFrame, sessions: Sessions) -> DataFrame:
 def best_against_benchmark(reports: DataFrame, places: int) -> DataFrame:
     """Per list, the tickers whose 'signal' return exceeds their 'buy_and_hold' return by most."""
     returns = named(
-        signal_return="max(total_return) FILTER (WHERE strategy = 'signal')",
-        hold_return="max(total_return) FILTER (WHERE strategy = 'buy_and_hold')",
+        signal_return=of_strategy("signal", "total_return"), hold_return=of_strategy("buy_and_hold", "total_return")
     )
     compared = derive(
         reports.groupBy(*MEMBER).agg(*returns), excess_return=snap_to_zero("signal_return - hold_return", TOLERANCE)

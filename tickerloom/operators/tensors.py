@@ -9,13 +9,13 @@ from tickerloom.operators.panels import look_up
 from tickerloom.operators.skew import over_all_cores
 
 
-def pack_tensors(panel: DataFrame) -> DataFrame:
+def pack_tensors(panel: DataFrame, features: str = f"array({', '.join(FEATURES)})") -> DataFrame:
     """Pack ``member_rows`` into ``tickers``, features ``x`` and labels ``y``, all in axis order.
 
     Models match array elements to tickers by position alone. So this fails unless each of a list's dates holds each
     member exactly once, that is, unless its rows equal its dates times its tickers.
     """
-    cell = struct(axis_position="axis_position", ticker="ticker", x=f"array({', '.join(FEATURES)})", y="label")
+    cell = struct(axis_position="axis_position", ticker="ticker", x=features, y="label")
     days = panel.groupBy("universe_id", "date", "day_pos", "members").agg(
         *named(cells=f"sort_array(collect_list({cell}))")
     )

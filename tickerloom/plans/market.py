@@ -3,14 +3,16 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerloom.columns import HISTORY_COLUMNS, SIGNAL_BAR_COLUMNS, STOCK_FEATURE_COLUMNS, TICKER_DAY
+from tickerloom.columns import FEATURES, HISTORY_COLUMNS, SIGNAL_BAR_COLUMNS, STOCK_FEATURE_COLUMNS, TICKER_DAY
 from tickerloom.operators import bars, features, flows, indexes, panels, predictions, universes
 from tickerloom.operators.calendars import Sessions, between, calendar_days
 from tickerloom.operators.labels import with_meta_label
 from tickerloom.settings import Study
 from tickerloom.sources import files
 from tickerloom.sources.layouts import Layout
+from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import (
     HOLIDAYS,
     INDEX_BARS,
@@ -44,6 +46,11 @@ class Market:
         for table in tables:
             self.read(table)
 
+    def of_tickers(self, *tickers: str) -> "Market":
+        """The same market with some tickers' bars and flows alone. The filter reaches the scans of both logs."""
+        logs = {log.name: self.read(log).where(F.col("ticker").isin(*tickers)) for log in (PRICE_BARS, INVESTOR_FLOWS)}
+        return Market(self.spark, self.data_dir, self.study, **(self._inputs | logs))
+
     def input_bytes(self, *tables: InputTable) -> int:
         """The stored size of some inputs, by which outputs choose their number of partitions."""
         return sum(files.size_in_bytes(self.spark, table.path(self.data_dir)) for table in tables)
@@ -152,6 +159,18 @@ class Market:
         """The members, and whether each has bars and flows on some session. Only key columns are read for this."""
         return panels.with_coverage(self.members, self.session_deliveries, self.session_flow_deliveries)
 
+    def save_balanced_members(self, output: OutputFolder) -> tuple[DataFrame, DataFrame]:
+        """The members of the balanced lists, and the ``labelled_history`` of their tickers alone.
+
+        The raw logs are read once, into ``paired_feeds``. That tells which lists are balanced, and no window runs
+        over a ticker that none of those holds.
+        """
+        paired = output.save("paired_feeds", self.paired_feeds)
+        on_sessions = (paired.where(self.sessions.includes(day)) for day in ("bar_date", "flow_date"))
+        members = output.save("members", panels.balanced_members(panels.with_coverage(self.members, *on_sessions)))
+        wanted = universes.restrict_to(paired, members.select("ticker").distinct())
+        return members, features.paired_features(wanted, self.sessions, self.study, smooth=False)
+
     # Indexes
 
     @cached_property
@@ -199,3 +218,10 @@ class Market:
     def meta_labelled(self) -> DataFrame:
         """Bars, features and label with the primary model's signal and the meta-label, per list."""
         return with_meta_label(self.with_signals(self.labelled_history))
+
+    def save_scored_sessions(self, output: OutputFolder) -> tuple[DataFrame, DataFrame]:
+        """``signal_bars`` and ``meta_labelled`` by way of one table, ``scored_sessions``, so bars are aligned once."""
+        history = features.paired_features(self.paired_feeds, self.sessions, self.study, smooth=False, need_flows=False)
+        columns = (*SIGNAL_BAR_COLUMNS, *FEATURES, "label", "has_flows")
+        rows = output.save("scored_sessions", self.with_signals(history).select(*columns))
+        return rows.select(*SIGNAL_BAR_COLUMNS), with_meta_label(rows.where("has_flows").drop("has_flows"))

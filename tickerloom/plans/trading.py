@@ -1,9 +1,13 @@
-"""Jobs that measure what trading on signals would have earned, in one account per series."""
+"""Jobs that measure what trading on signals would have earned, in one account per series.
+
+A job that is given a ``ticker`` reads and trades that one alone.
+"""
 
 from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.columns import MEMBER
 from tickerloom.concurrency import side_by_side
@@ -26,6 +30,7 @@ def strategy_report(
     spark: SparkSession,
     data_dir: str,
     *,
+    ticker: str | None = None,
     strategies: tuple[str, ...] = ("signal", "buy_and_hold"),
     rules: TradingRules = TradingRules(),
     output_dir: str | None = None,
@@ -38,7 +43,7 @@ def strategy_report(
     known = accounts.with_benchmark(rules)
     if not strategies or not set(strategies) <= set(known):
         raise ValueError(f"choose strategies from {list(known)}, got {strategies}")
-    log, output = SIGNAL_BARS.read(spark, data_dir), OutputFolder(spark, output_dir)
+    log, output = _signal_log(spark, data_dir, ticker), OutputFolder(spark, output_dir)
     report = _compare(accounts.current_signal_bars(log), BY_TICKER, {name: known[name] for name in strategies})
     stored, _ = side_by_side(
         spark,
@@ -54,20 +59,26 @@ def close_at_end_report(spark: SparkSession, data_dir: str, *, rules: TradingRul
     return _compare(_signal_bars(spark, data_dir), BY_TICKER, strategies)
 
 
-def trade_fills(spark: SparkSession, data_dir: str, *, rules: TradingRules = TradingRules()) -> DataFrame:
+def trade_fills(
+    spark: SparkSession, data_dir: str, *, ticker: str | None = None, rules: TradingRules = TradingRules()
+) -> DataFrame:
     """Every buy and sell that the signals cause, with whole-share sizes, fees and the cash left."""
-    return performance.fills(_ledger(spark, data_dir, rules), BY_TICKER)
+    return performance.fills(_ledger(spark, data_dir, rules, ticker), BY_TICKER)
 
 
-def equity_curve(spark: SparkSession, data_dir: str, *, rules: TradingRules = TradingRules()) -> DataFrame:
+def equity_curve(
+    spark: SparkSession, data_dir: str, *, ticker: str | None = None, rules: TradingRules = TradingRules()
+) -> DataFrame:
     """Each ticker's position, cash, account value, return and drawdown after every bar."""
-    curve = performance.with_returns(_ledger(spark, data_dir, rules), BY_TICKER)
+    curve = performance.with_returns(_ledger(spark, data_dir, rules, ticker), BY_TICKER)
     return curve.select("ticker", "date", "close", "shares", "cash", "equity", "daily_return", "drawdown_pct")
 
 
-def trade_chart(spark: SparkSession, data_dir: str, *, rules: TradingRules = TradingRules()) -> DataFrame:
+def trade_chart(
+    spark: SparkSession, data_dir: str, *, ticker: str | None = None, rules: TradingRules = TradingRules()
+) -> DataFrame:
     """What a chart of each ticker's trading shows: prices, signal, buy and sell marks, cash and account value."""
-    ledger = _ledger(spark, data_dir, rules)
+    ledger = _ledger(spark, data_dir, rules, ticker)
     return ledger.select("ticker", "date", "open", "close", "signal", "side", "traded", "cash", "equity")
 
 
@@ -76,9 +87,11 @@ def drawdown_episodes(spark: SparkSession, data_dir: str, *, rules: TradingRules
     return performance.underwater_stretches(_ledger(spark, data_dir, rules), BY_TICKER)
 
 
-def trade_pnl(spark: SparkSession, data_dir: str, *, rules: TradingRules = TradingRules()) -> DataFrame:
+def trade_pnl(
+    spark: SparkSession, data_dir: str, *, ticker: str | None = None, rules: TradingRules = TradingRules()
+) -> DataFrame:
     """The profit of every closed trade, before and after fees."""
-    closed = performance.trades(_ledger(spark, data_dir, rules), BY_TICKER).where("exit_date IS NOT NULL")
+    closed = performance.trades(_ledger(spark, data_dir, rules, ticker), BY_TICKER).where("exit_date IS NOT NULL")
     return closed.select(*_TRADE, "bars_held", "gross_pnl", "fees", "net_pnl")
 
 
@@ -176,12 +189,17 @@ def label_strategy_report(
     return performance.report(accounts.ledgers(labelled, BY_TICKER, ("method",), scenarios), ("ticker", "method"))
 
 
-def _signal_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.current_signal_bars(SIGNAL_BARS.read(spark, data_dir))
+def _signal_log(spark: SparkSession, data_dir: str, ticker: str | None) -> DataFrame:
+    log = SIGNAL_BARS.read(spark, data_dir)
+    return log if ticker is None else log.where(F.col("ticker") == ticker)
+
+
+def _signal_bars(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
+    return accounts.current_signal_bars(_signal_log(spark, data_dir, ticker))
 
 
-def _ledger(spark: SparkSession, data_dir: str, rules: TradingRules) -> DataFrame:
-    return accounts.ledger(_signal_bars(spark, data_dir), BY_TICKER, rules)
+def _ledger(spark: SparkSession, data_dir: str, rules: TradingRules, ticker: str | None = None) -> DataFrame:
+    return accounts.ledger(_signal_bars(spark, data_dir, ticker), BY_TICKER, rules)
 
 
 def _compare(bars: DataFrame, series: tuple[str, ...], strategies: dict[str, TradingRules]) -> DataFrame:
