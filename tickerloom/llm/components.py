@@ -1,5 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.sql import named
@@ -12,15 +14,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Even a long chain takes only a polylogarithmic number of steps. Each is saved, and a hub's edges are salted.
     """
-    edges = saved(_downwards(edges.select("node", "root")), "edges")
+    edges, steps = _downwards(edges.select("node", "root")), cycle((_small_star, _large_star))
     while not _are_stars(edges):
-        neighbours = with_leader(edges.union(edges.select("root", "node")), "node", "root")
-        large = saved(_downwards(neighbours.where("root > node").selectExpr("root", "least(node, leader)")), "edges")
-        small = with_leader(large, "node", "root").selectExpr("IF(root = leader, node, root)", "leader")
-        edges = saved(_downwards(small), "edges")
+        edges = saved(_downwards(next(steps)(edges)), "edges")
     return edges
 
 
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node, and its smaller neighbours, to the smallest of those."""
+    return with_leader(edges, "node", "root").selectExpr("IF(root = leader, node, root)", "leader")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest among its neighbours and itself."""
+    neighbours = with_leader(edges.selectExpr("stack(2, node, root, root, node) AS (node, root)"), "node", "root")
+    return neighbours.where("root > node").selectExpr("root", "least(node, leader)")
+
+
 def _downwards(pairs: DataFrame) -> DataFrame:
     return pairs.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.sql import derive, named
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.shingles import FIRST_HOT_KEY, measure_sets, shared_bundles
-from tickerloom.llm.spread import join_side, with_leader
+from tickerloom.llm.spread import join_side, shuffle_tasks, with_leader
 from tickerloom.llm.tables import saved, texts_of
 from tickerloom.llm.trie import WeightedSet, similar_sets
 
@@ -82,7 +82,8 @@ def _ordered_sets(bundles: DataFrame, sets: DataFrame, min_percent: int) -> Data
     """
     sized = bundles.join(sets.dropDuplicates(["set_id"]).hint("merge"), "set_id")
     from_end = Window.partitionBy("set_id").orderBy(F.desc("key")).rowsBetween(Window.unboundedPreceding, 0)
-    marked = derive(sized.withColumn("rest", F.sum("weight").over(from_end)), early=f"100 * rest >= {min_percent} * size")
+    with_rest = sized.withColumn("rest", F.sum("weight").over(from_end))
+    marked = derive(with_rest, early=f"100 * rest >= {min_percent} * size")
     gathered = marked.groupBy("set_id", "leader", "size", "copies").agg(
         *named(
             bundles="sort_array(collect_list(struct(key, weight)))",
@@ -118,12 +119,11 @@ def _tiles(placed: DataFrame, min_percent: int) -> DataFrame:
     across = pairs.join(cells, "cell").join(cells.toDF("other", "probes"), "other").select("stored", "probes")
     tiles = across.unionByName(cells.where("size(stored) > 1").select("stored"), allowMissingColumns=True)
     # A tile is far more work than its bytes suggest, so adaptive execution must not merge these tasks.
-    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiles.repartition(tasks, F.array_min("stored.leader"), F.array_min("probes.leader"))
+    return tiles.repartition(shuffle_tasks(placed), F.array_min("stored.leader"), F.array_min("probes.leader"))
 
 
 def _join_tiles(tiles: DataFrame, min_percent: int) -> DataFrame:
-    """Per tile and linked set: its leader as ``node``, the least leader that it reaches as ``root``, and ``partners``."""
+    """Per tile and linked set: its leader as ``node``, the least one that it reaches as ``root``, and ``partners``."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import named
+from tickerloom.llm.spread import shuffle_tasks
 from tickerloom.llm.tables import saved
 from tickerloom.llm.words import (
     BETWEEN_SPACES,
@@ -38,11 +39,11 @@ FIRST_HOT_KEY = _HOT_LEVEL << _HASH_BITS
 
 _MAX_HOT_SHINGLES = 2**20
 _POSTINGS_PER_BUCKET = 2**20
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**21
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's sorted distinct shingle hashes, with A-Z in lower case. Fewer words than ``width`` are one shingle."""
+    """Each text's sorted distinct shingle hashes. A text of fewer words than ``width`` is one shingle."""
     words = Words.split(pc.ascii_lower(texts), BETWEEN_SPACES)
     starts = words.offsets[:-1] + (width - 1) * np.arange(len(texts))
     padded = np.zeros(words.offsets[-1] + width * (len(texts) + 1), np.uint64)
@@ -66,7 +67,8 @@ def measure_sets(texts: DataFrame, width: int, hot_sets: int) -> tuple[DataFrame
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             sets = shingle_sets(chunk["text"], width)
             shingles, times = np.unique(np.concatenate(sets), return_counts=True)
-            common = pa.StructArray.from_arrays([shingles.view(np.int64), times], ["shingle", "times"]).filter(times > 2)
+            counts = pa.StructArray.from_arrays([shingles.view(np.int64), times], ["shingle", "times"])
+            common = counts.filter(times > 2)
             on_first_row = pa.ListArray.from_arrays([0] + [len(common)] * len(sets), common)
             summary = {"n_shingles": list(map(len, sets)), "set_id": list(map(_set_id, sets)), "common": on_first_row}
             yield pa.record_batch({"doc_id": chunk["doc_id"]} | summary)
@@ -83,8 +85,7 @@ def shared_bundles(texts: DataFrame, width: int, hot: Vocabulary, n_postings: in
 
     The anchor is the same for all sets that have the bundle: the least of their ids, or the key of a hot shingle.
     """
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(n_postings // _POSTINGS_PER_BUCKET, 2 * tasks)
+    buckets = max(n_postings // _POSTINGS_PER_BUCKET, 2 * shuffle_tasks(texts))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         posted = set()
@@ -96,7 +97,7 @@ def shared_bundles(texts: DataFrame, width: int, hot: Vocabulary, n_postings: in
                 yield _by_bucket(np.concatenate(shingles), np.repeat(new, list(map(len, shingles))), hot, buckets)
 
     def bundle(bucket: pa.Table) -> pa.Table:
-        shingles, steps = (np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64) for name in ("shingles", "steps"))
+        shingles, steps = _unpacked(bucket["shingles"]), _unpacked(bucket["steps"])
         return _bundles(shingles.view(np.uint64), _undo_steps(steps, bucket["count"].to_numpy()), hot)
 
     postings = texts.select("text").mapInArrow(post, "bucket bigint, count bigint, shingles binary, steps binary")
@@ -132,6 +133,10 @@ def _by_bucket(shingles: np.ndarray, set_ids: np.ndarray, hot: Vocabulary, bucke
     return pa.record_batch(rows | {"shingles": packed(shingles[order]), "steps": packed(steps)})
 
 
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.frombuffer(row.as_buffer(), np.int64) for row in column])
+
+
 def _undo_steps(steps: np.ndarray, counts: np.ndarray) -> np.ndarray:
     sums = offsets_of(steps)
     return sums[1:] - np.repeat(sums[offsets_of(counts)[:-1]], counts)

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.tables import saved
 
-SALTS = 4096
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle, which stands for the size of the cluster."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_totals_before(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), **amounts: str) -> DataFrame:
     """Add, under each keyword, the sum of that SQL amount over the earlier rows of the same group.
 
@@ -40,9 +44,9 @@ def with_totals_before(rows: DataFrame, order: Sequence[str], within: Sequence[s
 def with_leader(rows: DataFrame, key: str, member: str) -> DataFrame:
     """Add ``leader``, the smallest ``member`` among the rows of the same non-null ``key``, and ``group_rows``.
 
-    A group is salted by its members, so no task gets more of it than one salt's rows and one summary per salt.
+    A group is dealt out by its members over as many salts as there are tasks, and only the salts' summaries meet.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(shuffle_tasks(rows))))
     shares = salted.groupBy(key, "_salt").agg(F.min(member).alias("leader"), F.count("*").alias("group_rows"))
     group = Window.partitionBy(key)
     groups = shares.withColumns({"leader": F.min("leader").over(group), "group_rows": F.sum("group_rows").over(group)})
