@@ -31,7 +31,9 @@ def by_plain_patterns(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_rule_spans_are_those_of_the_plain_patterns(spark):
     dice = random.Random(0)
-    pieces = ["Token", "API_KEY", "paſſword", "secret", "=", ": ", '"', " ", "AKIA", "A1" * 8, "ab12" * 3, "é\U0001f511"]
+    pieces = [
+        "Token", "API_KEY", "paſſword", "secret", "=", ": ", '"', " ", "AKIA", "A1" * 8, "ab12" * 3, "é\U0001f511"
+    ]
     texts = ["".join(dice.choices(pieces, k=40)) for _ in range(300)] + ["token: token: abcdefgh"]
     found = by_id(find_secrets(documents(spark, texts)))
     for number, text in enumerate(texts):
@@ -51,7 +53,9 @@ def test_merging_finds_the_states_of_a_prefix_and_a_loop():
 def test_inferred_formats_find_secrets_that_no_rule_does_and_leave_other_strings_alone(spark):
     dice = random.Random(1)
     known = spark.createDataFrame(
-        [("vendor", "vnd_live_" + drawn(dice, ascii_letters, 20)) for _ in range(200)] + [(None, "x"), ("vendor", None)],
+        [
+            ("vendor", "vnd_live_" + drawn(dice, ascii_letters, 20)) for _ in range(200)
+        ] + [(None, "x"), ("vendor", None)],
         "kind string, value string",
     )
     labelled = [f"token = {drawn(dice, HEX, 32)} AKIA{drawn(dice, ascii_uppercase + digits, 16)}" for _ in range(200)]

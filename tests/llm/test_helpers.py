@@ -17,7 +17,9 @@ from tickerloom.llm.words import BETWEEN_SPACES, Vocabulary, Words, text_chunks
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.sampled_from(["a", "b", "é", "\0", " ", "\n"]), max_size=60) | st.just("ab" * 40), min_size=1))
+@given(
+    st.lists(st.text(st.sampled_from(["a", "b", "é", "\0", " ", "\n"]), max_size=60) | st.just("ab" * 40), min_size=1)
+)
 def test_words_of_a_slice_are_equal_exactly_if_their_hashes_are(texts):
     words = Words.split(pa.array(["skipped", *texts, "skipped"]).slice(1, len(texts)), BETWEEN_SPACES)
     expected = [re.findall(r"[^ \n]+", text) for text in texts]

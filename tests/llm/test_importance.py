@@ -34,7 +34,9 @@ def test_log_weights_are_those_of_counting_one_text_at_a_time(spark):
 
 def test_three_times_the_weight_is_drawn_three_times_as_often(spark):
     weighed = spark.range(100_000).selectExpr("id AS doc_id", "ln(1 + 2 * (id % 2)) AS log_weight")
-    drawn, heavy = gumbel_top_share(weighed, 0.02, seed=3).where("kept").selectExpr("count(*)", "avg(doc_id % 2)").first()
+    drawn, heavy = gumbel_top_share(weighed, 0.02, seed=3).where("kept").selectExpr(
+        "count(*)", "avg(doc_id % 2)"
+    ).first()
     assert (drawn, heavy) == (2000, pytest.approx(0.75, abs=0.03))
 
 

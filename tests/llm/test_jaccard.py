@@ -29,7 +29,9 @@ def by_all_pairs(texts: dict[int, str | None], width: int = 5, min_percent: int
             if groups[a] is not groups[b]:
                 groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
     return [
-        {"doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": min(groups[doc_id]), "n_links": links[doc_id]}
+        {
+            "doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": min(groups[doc_id]), "n_links": links[doc_id]
+        }
         for doc_id in sets
     ]
 
@@ -78,7 +80,9 @@ def test_links_and_groups_are_those_of_all_pairs(spark, similarity, division):
 def test_a_tie_with_the_threshold_links_and_odd_rows_have_their_stated_results(spark):
     long_copy = {"doc_id": 9, "text": odd_rows()[3]["text"] + " and one more"}
     rows = ["a b c d e f g", "A B C D E F G H", "c d e f g h", "É", "é", long_copy, *odd_rows()]
-    found = [(row["doc_id"], row["component_id"], row["n_links"]) for row in rows_of(jaccard_join(documents(spark, rows)))]
+    found = [
+        (row["doc_id"], row["component_id"], row["n_links"]) for row in rows_of(jaccard_join(documents(spark, rows)))
+    ]
     linked = [(0, 0, 1), (1, 0, 1), (9, -4, 1), (-4, -4, 1), (-5, -5, 1), (-5, -5, 1)]
     alone = [(doc_id, doc_id, 0) for doc_id in (2, 3, 4, -1, -2, -3, -6, -6, None, -(2**63))]
     assert sorted(found, key=str) == sorted(linked + alone, key=str)

@@ -41,7 +41,9 @@ def test_token_checksums_are_those_of_the_tokenizer(spark, texts):
     ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts.values()]
     checksums = (zlib.crc32(np.array(tokens, "<u4")) for tokens in ids)
     expected = list(zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), checksums))
-    assert [tuple(row.values()) for row in rows_of(jobs.pack_tokens(spark, sample_folder()).orderBy("doc_id"))] == expected
+    assert [
+        tuple(row.values()) for row in rows_of(jobs.pack_tokens(spark, sample_folder()).orderBy("doc_id"))
+    ] == expected
 
 
 def test_secret_digests_are_those_of_the_plain_patterns(spark, texts):

@@ -22,7 +22,10 @@ def test_exact_matches_are_those_of_a_scan_over_the_words(spark):
     for number, found in by_id(find_licenses(documents(spark, [*texts]), notices)).items():
         words = words_of(texts[number])
         expected = {
-            (at, notice) for at in range(len(words)) for notice in notices if words[at:][: notice.count(" ") + 1] == notice.split()
+            (at, notice)
+            for at in range(len(words))
+            for notice in notices
+            if words[at:][: notice.count(" ") + 1] == notice.split()
         }
         exact = [match for match in found["matches"] if match["edits"] == 0]
         assert found["n_words"] == len(words)

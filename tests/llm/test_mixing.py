@@ -60,7 +60,9 @@ def test_by_default_a_hot_source_is_cut_down_and_tiny_ones_are_pooled(spark):
 
 def test_blocks_can_be_measured_in_bytes_and_a_weight_without_documents_is_ignored(spark):
     docs = documents(spark, [{"source": "long", "text": "x" * 50}] * 40 + [{"source": None, "text": "x" * 10}] * 100)
-    mix = in_mix(rows_of(mix_sources(docs, {"long": 0.2, None: 0.2, "absent": 0.6}, size="length(text)", block_size=100)))
+    mix = in_mix(
+        rows_of(mix_sources(docs, {"long": 0.2, None: 0.2, "absent": 0.6}, size="length(text)", block_size=100))
+    )
     assert Counter(row["source"] for row in mix) == {"long": 20, None: 100}
     assert [row["source"] for row in mix[:24]] == ([None] * 10 + ["long"] * 2) * 2
 

@@ -59,6 +59,8 @@ def test_flags_are_split_into_grades_and_held_out_documents_are_judged_rightly(s
     fitted = fit_severity_model(docs, labels.where("doc_id % 5 != 0"))
     held_out = labels.where("doc_id % 5 = 0").selectExpr("doc_id", "toxic = 1 AS truth")
     judged = grade_toxicity(docs, fitted).join(held_out, "doc_id")
-    recall, false_alarms = judged.selectExpr(*(f"avg(int(toxic)) FILTER (WHERE {x})" for x in ("truth", "NOT truth"))).first()
+    recall, false_alarms = judged.selectExpr(
+        *(f"avg(int(toxic)) FILTER (WHERE {x})" for x in ("truth", "NOT truth"))
+    ).first()
     assert fitted.grades.tolist() == [0, 1, 2, 3]
     assert recall > 0.85 and false_alarms < 0.01

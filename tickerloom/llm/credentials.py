@@ -85,7 +85,7 @@ def learn_formats(
     """Infer formats from what the rules label in the documents, and from any ``credentials`` (``kind``, ``value``).
 
     Each automaton is fitted on at most ``max_examples`` distinct values of up to ``MAX_EXAMPLE_CHARS`` characters,
-    drawn by hash from all that there are. More than ``max_kinds`` kinds are an error. Null kinds and values are ignored.
+    drawn by hash from all of them. More than ``max_kinds`` kinds are an error. Null kinds and values are ignored.
     """
 
     def values_in(text: str) -> dict:

@@ -22,7 +22,7 @@ from tickerloom.functions.sql import derive, named
 from tickerloom.llm.latent import randomised_svd
 from tickerloom.llm.spread import join_side
 from tickerloom.llm.sums import summed
-from tickerloom.llm.tables import saved, texts_of
+from tickerloom.llm.tables import readable, saved, texts_of
 from tickerloom.llm.words import Vocabulary, Words, offsets_of, ranges, text_chunks
 
 STRIDE = 16
@@ -119,7 +119,7 @@ def longest_common_subsequence(pattern: list[int], words: list[int]) -> int:
 
 
 class Windows:
-    """Texts laid out in rows of ``STRIDE`` words. A window is two neighbouring rows of one text, so none is left out."""
+    """Texts laid out in rows of ``STRIDE`` words. Every two neighbouring rows of a text are a window."""
 
     def __init__(self, texts: pa.Array):
         self.words = Words.plain(texts)
@@ -243,8 +243,8 @@ def _passages(benchmark: DataFrame, answer: str, min_words: int) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(passages, schema)
 
-    readable = {name: f"coalesce(make_valid_utf8(string({x})), '')" for name, x in (("text", "text"), ("answer", answer))}
-    return benchmark.select(*named(item_id="bigint(item_id)", **readable)).distinct().mapInArrow(cut, _PASSAGE)
+    items = benchmark.select(*named(item_id="bigint(item_id)", text=readable("text"), answer=readable(answer)))
+    return items.distinct().mapInArrow(cut, _PASSAGE)
 
 
 def _inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -270,7 +270,7 @@ def _sample_windows(texts: DataFrame, n_documents: int, search: LeakSearch) -> D
             yield pa.record_batch({"draw": chunk["draw"], "words": pa.array(windows, pa.list_(pa.int64()))})
 
     drawn = derive(texts, draw=f"pmod(xxhash64(doc_id, {search.seed}), {max(1, n_documents)})")
-    windows = drawn.where(F.col("draw") < search.sample_documents).mapInArrow(middles, "draw bigint, words array<bigint>")
+    windows = drawn.where(f"draw < {search.sample_documents}").mapInArrow(middles, "draw bigint, words array<bigint>")
     return windows.where("size(words) > 0").orderBy("draw", "words").limit(search.sample_documents)
 
 

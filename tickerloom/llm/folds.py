@@ -20,7 +20,8 @@ def first_where(last: Column, holds: Callable[[Column], Column]) -> Column:
     def halve(bounds: Column, _: Column) -> Column:
         low, high = bounds["low"], bounds["high"]
         middle = F.shiftright(low + high, 1)
-        return F.when(low >= high, bounds).when(holds(middle), between(low, middle)).otherwise(between(middle + 1, high))
+        half = F.when(holds(middle), between(low, middle)).otherwise(between(middle + 1, high))
+        return F.when(low < high, half).otherwise(bounds)
 
     halvings = F.sequence(F.lit(0), F.ceil(F.log2(last + 1)))
     return F.aggregate(halvings, between(F.lit(0), last), halve, lambda bounds: bounds["low"])

@@ -115,7 +115,7 @@ def _numbered(quoted: DataFrame) -> DataFrame:
 
 
 def _one_period(lanes: DataFrame) -> DataFrame:
-    """One row per slot of the period: its ``phase``, the ``lane`` that gets it, and which ``turn`` of that lane it is."""
+    """Per slot of the period: its ``phase``, the ``lane`` that gets it, and which ``turn`` of that lane it is."""
     entries, period = F.col("entries"), F.col("period")
 
     def serve(state: Column, phase: Column) -> Column:

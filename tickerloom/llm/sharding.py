@@ -88,7 +88,8 @@ def _span_number(at: Column, cuts: list[int], detail: int) -> Column:
 
     def within(shard: Column) -> Column:
         behind, ahead = at - _literals(cuts)[shard], _literals(cuts)[shard + 1] - at
-        return F.shiftleft(shard.cast("bigint"), 24) + F.floor(detail * F.log1p(behind)) - F.floor(detail * F.log1p(ahead))
+        steps = F.floor(detail * F.log1p(behind)) - F.floor(detail * F.log1p(ahead))
+        return F.shiftleft(shard.cast("bigint"), 32) + steps
 
     return let(_shard_at(at, cuts), within)
 

@@ -2,8 +2,7 @@
 WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all(folded, '[^\x20\x09-\x0D]+') AS words FROM folded_texts),
 shingles AS (
     SELECT DISTINCT doc_id,
-           unnest(list_transform(range(greatest(len(words) - 4, 1)), lambda i: array_to_string(words[i + 1:i + 5], ' ')))
-               AS shingle
+           unnest(list_transform(range(greatest(len(words) - 4, 1)), lambda i: words[i + 1:i + 5])) AS shingle
     FROM split
     WHERE len(words) > 0
 ),

@@ -15,9 +15,14 @@ LABELS = InputTable("labels", {"doc_id": "bigint", "quality": "int", "toxic": "i
 BENCHMARK = InputTable("benchmark", {"item_id": "bigint", "text": "string"})
 
 
+def readable(text: str) -> str:
+    """SQL for a text as valid UTF-8 that is never null."""
+    return f"coalesce(make_valid_utf8(string({text})), '')"
+
+
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
-    """``doc_id``, a ``text`` that is valid UTF-8 and never null, and the other SQL expressions."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(make_valid_utf8(text), '') AS text", *others)
+    """``doc_id``, the ``readable`` text, and the other SQL expressions."""
+    return docs.selectExpr("bigint(doc_id) AS doc_id", f"{readable('text')} AS text", *others)
 
 
 def saved(rows: DataFrame, name: str) -> DataFrame:
