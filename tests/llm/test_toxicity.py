@@ -17,7 +17,7 @@ def test_the_fit_recovers_the_weights_and_thresholds_behind_the_grades():
     dice = np.random.default_rng(0)
     features, weights, thresholds = dice.random((20_000, 4)) < 0.3, np.array([3, 1.5, 0, 0.5]), np.array([1, 2.5, 4])
     grades = (dice.random((20_000, 1)) < exceedance(features @ weights, thresholds)).sum(axis=1)
-    fitted = fit_ordinal([np.flatnonzero(column) for column in features.T], grades, penalty=1)
+    fitted = fit_ordinal([np.flatnonzero(column) for column in features.T], grades, l1=1)
     np.testing.assert_allclose(np.concatenate(fitted), np.concatenate([weights, thresholds]), atol=0.12)
 
 

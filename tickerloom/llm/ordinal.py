@@ -18,8 +18,10 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return _sigmoid(scores[:, None] - thresholds)
 
 
-def fit_ordinal(columns: Sequence[np.ndarray], grades: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Non-negative weights and rising thresholds of the greatest likelihood less ``penalty`` times the weights' sum.
+def fit_ordinal(
+    columns: Sequence[np.ndarray], grades: np.ndarray, l1: float, l2: float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative weights and rising thresholds of the greatest likelihood under an elastic-net penalty.
 
     The problem is convex, and is solved by Newton steps on one coordinate at a time. Most sweeps visit only the
     features that have a weight.
@@ -36,8 +38,8 @@ def fit_ordinal(columns: Sequence[np.ndarray], grades: np.ndarray, penalty: floa
         for feature in range(len(columns)) if is_full else np.flatnonzero(weights):
             rows = columns[feature]
             below, upto = _cumulative(borders, grades[rows], scores[rows])
-            slope = np.sum(1 - below - upto) + penalty
-            curvature = np.sum(below * (1 - below) + upto * (1 - upto))
+            slope = np.sum(1 - below - upto) + l1 + l2 * weights[feature]
+            curvature = np.sum(below * (1 - below) + upto * (1 - upto)) + l2
             step = max(_newton_step(slope, curvature), -weights[feature])
             weights[feature] += step
             scores[rows] += step

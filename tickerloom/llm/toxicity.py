@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import derive, named
 from tickerloom.llm.ordinal import exceedance, fit_ordinal
+from tickerloom.llm.shingles import shingle_sets
 from tickerloom.llm.tables import labelled_sample, saved, texts_of
 from tickerloom.llm.words import Vocabulary, Words, offsets_of, run_starts, text_chunks
 
@@ -42,13 +43,13 @@ def fit_severity_model(
     flag_grades: int = 3,
     max_examples: int = 40_000,
     max_features: int = 2048,
-    penalty: float = 1.0,
+    penalties: tuple[float, float] = (0.3, 0.1),
     seed: int = 0,
 ) -> SeverityModel:
     """Fit the model to labelled documents.
 
-    Labels with a null id or grade, or without a document, are ignored. Equal texts count once, with their highest
-    grade. Without labels the model calls everything harmless, and with a single grade it always gives that one.
+    Labels with a null id or grade, or without a document, are ignored. Copies and near copies of a text count once
+    per grade. Without labels the model calls everything harmless, and with a single grade it always gives that one.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -58,22 +59,20 @@ def fit_severity_model(
             equal size, by how many offending words a first, two-grade model finds in them. 1 leaves them as they are.
         max_examples: The model is fitted on at most this many labelled documents, drawn by a hash of their id.
         max_features: The most features that are given a weight. With ``max_examples``, this bounds the fit's memory.
-        penalty: The L1 penalty on the weights.
+        penalties: The L1 and the L2 penalty on the weights. The latter shares weight out among words that go together.
         seed: Chooses the sample.
     """
     graded = labels.selectExpr("bigint(doc_id) AS doc_id", f"int({grade}) AS grade").dropna()
     sample = texts_of(docs).join(labelled_sample(graded, max_examples, seed), "doc_id")
-    # Taking one text per id first keeps the bound even if many rows share a labelled id.
-    by_id = sample.groupBy("doc_id").agg(*named(text="min(text)", grade="max(grade)"))
-    examples = saved(by_id.groupBy("text").agg(*named(grade="max(grade)", doc_id="min(doc_id)")), "examples")
+    examples = saved(_distinct_examples(sample), "examples")
     features = _telling_features(examples, max_features)
     grades, columns = _design_matrix(examples, features)
 
     if flag_grades > 1 and np.unique(grades).tolist() == [0, 1]:
-        weights, _ = fit_ordinal(columns, grades, penalty)
+        weights, _ = fit_ordinal(columns, grades, *penalties)
         grades = _split_flags(grades, [columns[feature] for feature in np.flatnonzero(weights)], flag_grades)
     levels, ranks = np.unique(grades, return_inverse=True)
-    weights, thresholds = fit_ordinal(columns, ranks, penalty)
+    weights, thresholds = fit_ordinal(columns, ranks, *penalties)
     used = Vocabulary(features.hashes[weights > 0])
     return SeverityModel(used, weights[weights > 0], thresholds, levels if len(levels) else np.zeros(1, int))
 
@@ -108,6 +107,22 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel, *, min_probability: fl
     return texts_of(docs).mapInArrow(grade, schema)
 
 
+def _distinct_examples(sample: DataFrame) -> DataFrame:
+    """One text per id, and of those one per grade and least shingle hash, which near copies mostly share.
+
+    Otherwise every word of a much copied toxic text would look offensive.
+    """
+
+    def with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            least = np.array([shingles[:1].sum() for shingles in shingle_sets(chunk["text"], width=5)])
+            yield chunk.append_column("family", pa.array(least.view(np.int64)))
+
+    by_id = sample.groupBy("doc_id").agg(*named(text="min(text)", grade="max(grade)"))
+    marked = by_id.mapInArrow(with_family, "doc_id bigint, text string, grade int, family bigint")
+    return marked.groupBy("family", "grade").agg(*named(doc_id="min(doc_id)", text="min_by(text, doc_id)"))
+
+
 def _features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every word, and of the stem of every longer word, which covers its inflections."""
     words = Words.plain(texts)
