@@ -1,10 +1,10 @@
 """Finding benchmark items in the corpus, also where they were reworded, by latent semantic retrieval.
 
-Items are cut into passages, and every document into overlapping windows of the same length. Both are TF-IDF vectors,
-with frequencies counted over all windows of the corpus. A randomised SVD of the benchmark's passages, together with a
-sample of the corpus's, gives a latent space. Every window is compared with every passage by its cosine with the
-passage's latent reconstruction. Where that is high, the longest common subsequence of their words decides, helped by
-whether the item's answer is there too.
+Items are cut into passages, and every document into overlapping windows of the same length. Both are TF-IDF vectors:
+the root of a word's count, so that no stutter drowns the rest, times its rarity among all windows of the corpus. A
+randomised SVD of the benchmark's passages, together with a sample of the corpus's, gives a latent space. Every window
+is compared with every passage by its cosine with the passage's latent reconstruction. Where that is high, the longest
+common subsequence of their words decides, helped by whether the item's answer is there too.
 """
 
 from collections.abc import Iterator
@@ -135,15 +135,16 @@ class Windows:
         grid[self.cells[words]] = values
         return grid.reshape(-1, STRIDE)
 
-    def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The window, the hashed term and its count, for every distinct term of every window."""
+    def distinct_terms(self) -> np.ndarray:
+        """The hashed terms of all windows, each once per window."""
         grid = self.grid(_terms(self.hashes), _NO_TERM)
-        terms = np.sort(np.hstack([grid[self.rows], grid[self.rows + 1]])).ravel()
-        begins = np.ones(len(terms), bool)
-        begins[1:] = terms[1:] != terms[:-1]
-        begins[::WINDOW] = True
-        starts = np.flatnonzero(begins)
-        return starts // WINDOW, terms[starts], np.diff(starts, append=len(terms))
+        terms = np.sort(np.hstack([grid[self.rows], grid[self.rows + 1]]))
+        return terms[np.diff(terms, prepend=-1) != 0]
+
+    def norms(self, idf: np.ndarray) -> np.ndarray:
+        """The length of each window's TF-IDF vector."""
+        squares = np.square(idf)[self.grid(_terms(self.hashes), _NO_TERM)].sum(axis=1)
+        return np.sqrt(squares[self.rows] + squares[self.rows + 1])
 
     def place_of(self, window: int) -> tuple[int, int]:
         """The text of a window, and the number of its first word there."""
@@ -178,7 +179,7 @@ class LatentIndex:
 
         def vector(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             distinct, counts = np.unique(hashes, return_counts=True)
-            weights, (known, indices) = counts * idf[_terms(distinct)], vocabulary.find(distinct)
+            weights, (known, indices) = np.sqrt(counts) * idf[_terms(distinct)], vocabulary.find(distinct)
             return indices, weights[known] / np.linalg.norm(weights)
 
         def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,9 +201,12 @@ class LatentIndex:
         return LatentIndex(listed, vocabulary, idf, word_vectors.astype(np.float32), targets.astype(np.float32))
 
     def candidates(self, windows: Windows, min_cosine: float) -> Iterator[tuple[int, int, float]]:
-        """Every window and passage with a high enough cosine, and that cosine."""
-        window, terms, counts = windows.term_counts()
-        norms = np.sqrt(np.bincount(window, np.square(counts * self.idf[terms]), len(windows.rows)))
+        """Every window and passage with a high enough cosine, and that cosine.
+
+        A window's latent vector is the sum of its words' vectors. That overrates a word which occurs twice, so it
+        may add a candidate but does not lose one.
+        """
+        norms = windows.norms(self.idf)
         known, positions = self.vocabulary.find(windows.hashes)
         grid = windows.grid(positions, len(self.vocabulary), known)
         # A copy of a short passage fills only part of a window, which lowers its cosine.
@@ -253,7 +257,7 @@ def _inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     def add_to(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for chunk in text_chunks(batches):
             windows = Windows(chunk["text"])
-            counts[:-2] += np.bincount(windows.term_counts()[1], minlength=_NO_TERM + 1)
+            counts[:-2] += np.bincount(windows.distinct_terms(), minlength=_NO_TERM + 1)
             counts[-2:] += len(windows.rows), chunk.num_rows
 
     counts = summed(texts.select("text"), (_NO_TERM + 3,), add_to)
