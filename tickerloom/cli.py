@@ -7,7 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -24,12 +24,17 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of ``plans`` and ``streaming`` that take a session and a data folder."""
+    """Every job of ``plans`` and ``streaming`` by name."""
     modules = (
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' public functions that take a session and a data folder and return a table, by name."""
     return {
         name: function
         for module in modules
@@ -37,20 +42,27 @@ def find_jobs() -> dict[str, Job]:
         if function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    *,
+    jobs: dict[str, Job] | None = None,
+    program: str = "tickerloom",
+    purpose: str = "Daily stock-market research on Spark.",
+) -> None:
     """Run the chosen job, and write or show its result."""
-    jobs = find_jobs()
-    parser = _parser(jobs)
+    jobs = jobs or find_jobs()
+    parser = _parser(jobs, program, purpose)
     given = parser.parse_args(arguments)
     try:
         keywords = {option.name: _value_of(option, given) for option in _options(jobs[given.job])}
     except ValueError as error:
         parser.error(str(error))
     try:
-        result = jobs[given.job](cluster_session(f"tickerloom {given.job}"), given.data_dir, **keywords)
+        result = jobs[given.job](cluster_session(f"{program} {given.job}"), given.data_dir, **keywords)
     except (FileNotFoundError, SchemaError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
     if given.to_parquet:
@@ -61,8 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tickerloom", description="Daily stock-market research on Spark.")
+def _parser(jobs: dict[str, Job], program: str, purpose: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
