@@ -8,6 +8,8 @@ All stages but the last return the columns of ``documents`` and no others. Every
 duplicate, nor contaminated. Texts of any length are read whole, and nulls in other columns pass through.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.sql import named
@@ -19,6 +21,7 @@ from tickerloom.llm.sharding import assign_shards
 from tickerloom.llm.spread import join_side, without
 from tickerloom.llm.tables import BENCHMARK, DOCUMENTS
 from tickerloom.llm.toxicity import grade_toxicity
+from tickerloom.session import cluster_session
 from tickerloom.sources.outputs import OutputFolder
 
 # The order in which rows were written: Spark numbers its files, and reads each part of a file from its beginning.
@@ -87,3 +90,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 def _documents(docs: DataFrame) -> DataFrame:
     return docs.select(*DOCUMENTS.types).where("doc_id IS NOT NULL")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of input tables")
+    parser.add_argument("output_dir", help="the folder that gets one table per stage")
+    arguments = parser.parse_args()
+    run(cluster_session("corpus pipeline"), arguments.data_dir, arguments.output_dir)
