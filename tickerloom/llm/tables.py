@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.sampling import at_most
 from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import InputTable
 
@@ -32,4 +33,4 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
 
 def labelled_sample(labels: DataFrame, limit: int, seed: int) -> DataFrame:
     """At most ``limit`` rows, drawn by a hash of ``doc_id``. The limit is what makes them safe to broadcast."""
-    return F.broadcast(labels.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(limit))
+    return F.broadcast(at_most(labels.where("doc_id IS NOT NULL"), limit, seed, "doc_id"))
