@@ -11,15 +11,21 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, odd_rows, prose, rows_of, table_of
-from tickerloom.llm import token_files
-from tickerloom.llm.token_files import ID_TYPE, pack, read_token_files, tokenizer_file, unpack, write_token_files
+from tickerloom.llm.encoder import ID_TYPE, Encoder
+from tickerloom.llm.token_files import pack, read_token_files, tokenizer_file, unpack, write_token_files
 
 DROPS_SPACES, KEEPS_SPACES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
 @cache
-def encoder():
-    return token_files._Encoder(Tokenizer.from_file(tokenizer_file(DROPS_SPACES)).to_str())
+def encoder() -> Encoder:
+    """One that remembers so little that it often starts afresh."""
+    return Encoder(Tokenizer.from_file(tokenizer_file(DROPS_SPACES)).to_str(), remembered_ids=500)
+
+
+def assert_same_ids_by_word(texts: pa.Array) -> None:
+    for by_word, whole in zip(encoder().encode_by_word(texts), encoder().encode(texts)):
+        assert by_word.tolist() == whole.tolist()
 
 
 @pytest.mark.parametrize("bits", [1, 3, 8, 15, 16, 17, 31, 32])
@@ -32,18 +38,14 @@ def test_packed_ids_are_the_digits_of_one_little_endian_number(bits):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(max_size=6) | st.sampled_from([" ", "\n", "\x1c", "~", "'s", "Σ", "́", "<|endoftext|>"])))
+@given(st.lists(st.text(max_size=6) | st.sampled_from([*" \n\x1c~aJ.!Σ\u030c", "'s", "<|endoftext|>"])))
 def test_encoding_by_word_changes_no_id(pieces):
-    texts = pa.array(["skipped", "".join(pieces), " ".join(pieces)]).slice(1)
-    assert encoder().encode_by_word(texts) == encoder().encode(texts)
+    assert_same_ids_by_word(pa.array(["skipped", "".join(pieces), "", " ".join(pieces)]).slice(1))
 
 
-def test_the_words_that_an_encoder_remembers_are_bounded(monkeypatch):
-    monkeypatch.setattr(token_files, "CACHED_WORDS", 50)
-    for seed in range(3):
-        texts = pa.array([" ".join(prose(random.Random(seed), 200))])
-        assert encoder().encode_by_word(texts) == encoder().encode(texts)
-        assert len(encoder().known) <= 250
+def test_words_that_were_remembered_or_forgotten_get_the_same_ids():
+    for length in (100, 100, 900, 100, 900):
+        assert_same_ids_by_word(pa.array([", ".join(prose(random.Random(0), length))]))
 
 
 @pytest.mark.parametrize(("name", "end_id", "bits"), [(DROPS_SPACES, 1, 16), (KEEPS_SPACES, 2**16, 17)])

@@ -14,33 +14,25 @@ Every attempt of a task writes a file of its own, and the index names only those
 import os
 import uuid
 from collections.abc import Iterator
-from itertools import batched, filterfalse, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tickerloom.functions.sql import named
+from tickerloom.llm.encoder import ID_TYPE, Encoder
 from tickerloom.llm.tables import saved, texts_of
 from tickerloom.llm.words import offsets_of, ranges, run_starts, text_chunks
 from tickerloom.sources import files
 from tickerloom.sources.markers import read_marker, write_marker
 from tickerloom.sources.outputs import OutputFolder
 
-ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 600_000
-
 _PLACES = "doc_id bigint, file string, block_offset bigint, first bigint, n_tokens bigint, start bigint"
-_BLOCK_TEXT_BYTES = 2**21
-_WORDS_PER_CALL = 128
-_DIVIDER = " ~ "
-_WHITE_SPACE_PROBE = " It's  a\tprobe,\n\nof 12 white spaces . "
+_PROBE = " It's  a\tprobe,\n\nof 12 (white) spaces, e.g. this: . Yes! "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -62,14 +54,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         tokenizer_path: A JSON definition for the ``tokenizers`` library, on the submitting machine.
         end_id: The id that closes each document.
         by_word: Encode each distinct word once and reuse its ids. This is several times as fast, and gives the same
-            ids for a tokenizer that drops white space. One that is found to keep it is refused.
+            ids for the tokenizers described at ``Encoder.encode_by_word``. One that fails a probe of this is refused.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     if end_id < 0:
         raise ValueError(f"the end id must not be negative, got {end_id}")
-    encoder, probe = _Encoder(definition), pa.array([_WHITE_SPACE_PROBE])
-    if by_word and encoder.encode_by_word(probe) != encoder.encode(probe):
-        raise ValueError(f"{tokenizer_path} keeps white space, so it cannot encode word by word")
+    encoder, probe = Encoder(definition), pa.array([_PROBE])
+    if by_word and not np.array_equal(encoder.encode_by_word(probe)[0], encoder.encode(probe)[0]):
+        raise ValueError(f"{tokenizer_path} keeps white space or joins punctuation, so it cannot encode by word")
     bits = max(end_id, 1, *encoder.tokenizer.get_vocab().values()).bit_length()
     blocks = _reachable(files.make_folder(spark, f"{folder}/blocks"))
     # A Python worker keeps a broadcast value between tasks, and with it the encoder and the words that it has seen.
@@ -77,18 +69,17 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["definition"])
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         encode = shared.value["encoder"].encode_by_word if by_word else shared.value["encoder"].encode
         system, root = pyarrow.fs.FileSystem.from_uri(blocks)
-        name, end = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin", ID_TYPE.type(end_id).tobytes()
-        written = 0
+        name, written = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin", 0
         with system.open_output_stream(f"{root}/{name}", compression=None) as stream:
-            for chunk in text_chunks(batches, _BLOCK_TEXT_BYTES):
-                encoded, rows = encode(chunk["text"]), chunk.num_rows
-                counts = np.array([len(ids) // ID_TYPE.itemsize + 1 for ids in encoded])
-                first = offsets_of(counts)[:-1]
+            for chunk in text_chunks(batches):
+                ids, counts = encode(chunk["text"])
+                ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+                first, rows = offsets_of(counts)[:-1], chunk.num_rows
                 block = {"doc_id": chunk["doc_id"], "file": [name] * rows, "block_offset": [stream.tell()] * rows}
-                stream.write(pack(np.frombuffer(end.join([*encoded, b""]), ID_TYPE), bits))
+                stream.write(pack(ids, bits))
                 yield pa.record_batch(block | {"first": first, "n_tokens": counts, "start": first + written})
                 written += counts.sum()
 
@@ -163,43 +154,3 @@ def _read_block(file: pa.NativeFile, block_offset: int, positions: np.ndarray, b
 
 def _reachable(uri: str) -> str:
     return uri.replace("s3a://", "s3://", 1)
-
-
-class _Encoder:
-    """A tokenizer that returns each text's ids as bytes of ``ID_TYPE``."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        (self.divider,) = self._ids_of([_DIVIDER])
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        return self._ids_of(texts.to_pylist())
-
-    def encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        # The words met first are the frequent ones, so those met last make room.
-        for word in list(islice(reversed(self.known), max(0, len(self.known) - CACHED_WORDS))):
-            del self.known[word]
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        for new in batched(filterfalse(self.known.__contains__, distinct), _WORDS_PER_CALL):
-            self.known.update(zip(new, self._ids_of_words(new)))
-        ids = pa.array(list(map(self.known.__getitem__, distinct)), pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
-
-    def _ids_of_words(self, words: tuple[bytes, ...]) -> list[bytes]:
-        """A call costs more than a word, so they go in together, unless one of them looks like the divider."""
-        (together,) = self._ids_of([_DIVIDER.encode().join(words).decode()])
-        apart = together.split(self.divider)
-        if len(apart) == len(words) and not any(len(ids) % ID_TYPE.itemsize for ids in apart):
-            return apart
-        return self._ids_of([word.decode() for word in words])
-
-    def _ids_of(self, texts: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]

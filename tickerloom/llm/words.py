@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from string import punctuation
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.arange(256, dtype=np.uint8)
 _SPACE = np.isin(_BYTES, list(b" \t\n\v\f\r"))
 _PUNCTUATION = np.isin(_BYTES, list(punctuation.encode()))
+_LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
+_CLOSING_MARK = np.isin(_BYTES, list(b'.,;:!?)"%$&#*'))
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
 
@@ -88,10 +90,17 @@ class Words:
         return Words._of_runs(data, borders, kinds)
 
     @staticmethod
-    def _of_runs(data: np.ndarray, borders: np.ndarray, kinds: np.ndarray) -> "Words":
+    def before_marks(texts: pa.Array) -> "Words":
+        """What lies between white space, cut again wherever closing punctuation follows an ASCII letter."""
+        data, borders = _bytes_of(texts)
+        marks = np.flatnonzero(_CLOSING_MARK.take(data))
+        return Words._of_runs(data, borders, BETWEEN_SPACES.take(data), marks[_LETTER[data[marks - 1]]])
+
+    @staticmethod
+    def _of_runs(data: np.ndarray, borders: np.ndarray, kinds: np.ndarray, *cuts: np.ndarray) -> "Words":
         changes = np.zeros(borders[-1] + 1, bool)
         changes[1:] = kinds[1 : len(changes)] != kinds[: len(changes) - 1]
-        changes[borders] = True
+        changes[np.concatenate([borders, *cuts])] = True
         inside = kinds[: len(changes) - 1] != 0
         starts, lasts = np.flatnonzero(changes[:-1] & inside), np.flatnonzero(changes[1:] & inside)
         return Words(data, starts, lasts - starts + 1, np.searchsorted(starts, borders))
@@ -106,6 +115,11 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
+    def contents(self, words: np.ndarray) -> list[bytes]:
+        """The bytes of some words."""
+        data, starts = self.data.tobytes(), self.starts[words]
+        return [data[start:end] for start, end in zip(starts.tolist(), (starts + self.lengths[words]).tolist())]
+
     def hashes(self, max_bytes: int | None = None) -> np.ndarray:
         """A hash of each word, or of its first ``max_bytes``. Ordinary words are read eight bytes at a time."""
         lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
