@@ -88,6 +88,7 @@ def import_csv_feed(
         lambda: rejected.write.parquet(output.path(f"rejected_{feed}_lines"), mode="append"),
     )
     register.append(derive(due, imported="true"))
+    register.compact()
     return spark.read.schema(deliveries.schema).parquet(log)
 
 
