@@ -18,14 +18,14 @@ def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: st
     return derive(rows, salt=f"pmod(hash({spread_by}), {SALTS})").join(copies, [key, "salt"], "left").drop("salt")
 
 
-def over_all_cores(rows: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
+def over_all_cores(rows: DataFrame, *keys: str, growth: float = 1) -> DataFrame:
     """Shuffle by the keys ahead of work that is far heavier than its input is large.
 
     Adaptive execution sizes tasks by their input bytes, and would give all of a small input to a single one. Here
     every core gets a task at least, and beyond that their number follows the size of the files behind the rows.
-    ``growth`` is how many rows the work makes of each.
+    ``growth`` is the size of what the work makes, relative to those files.
     """
-    by_size = _input_bytes(rows) * growth // INPUT_BYTES_PER_TASK
+    by_size = int(_input_bytes(rows) * growth) // INPUT_BYTES_PER_TASK
     return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, by_size), *keys)
 
 
