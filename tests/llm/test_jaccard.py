@@ -3,12 +3,14 @@
 import random
 import re
 from itertools import combinations
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, edited, odd_rows, prose, rows_of
+from tickerloom.llm import jaccard
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.jaccard import jaccard_join
 from tickerloom.llm.trie import WeightedSet, similar_sets
@@ -77,6 +79,18 @@ def test_links_and_groups_are_those_of_all_pairs(spark, similarity, division):
     assert rows_of(found.orderBy("doc_id")) == by_all_pairs(dict(enumerate(texts)), **similarity)
 
 
+def test_without_link_counts_a_large_family_takes_few_tiles_and_gives_the_same_groups(spark):
+    dice = random.Random(3)
+    template = prose(dice, 120)
+    texts = tangled_corpus() + [" ".join(edited(dice, template, edits)) for edits in [1] * 400 + [3, 4, 5]]
+    with mock.patch.object(jaccard, "_join_tiles", wraps=jaccard._join_tiles) as joins:
+        found = jaccard_join(documents(spark, texts), count_links=False, cell_sets=8)
+    expected = [(row["doc_id"], row["n_shingles"], row["component_id"]) for row in by_all_pairs(dict(enumerate(texts)))]
+    assert [tuple(row.values()) for row in rows_of(found.orderBy("doc_id"))] == expected
+    # The family alone fills about 90 cells, which have 4,000 pairs.
+    assert sum(call.args[0].count() for call in joins.call_args_list) < 1500
+
+
 def test_a_tie_with_the_threshold_links_and_odd_rows_have_their_stated_results(spark):
     long_copy = {"doc_id": 9, "text": odd_rows()[3]["text"] + " and one more"}
     rows = ["a b c d e f g", "A B C D E F G H", "c d e f g h", "É", "é", long_copy, *odd_rows()]

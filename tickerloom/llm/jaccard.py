@@ -8,7 +8,8 @@
 5. A tile returns a count of links per set and a spanning forest, never its pairs. The forests are then connected.
 
 Every pair of sets lies in one tile at most, so links are counted exactly. A family of ``m`` distinct near copies has
-about ``m * m`` links; it is spread over many tiles, but the time to count them does grow with their number.
+about ``m * m`` links; it is spread over many tiles, but the time to count them does grow with their number. Where only
+the groups are wanted, such a family is first connected by one tile per cell, and its cells then need not meet at all.
 """
 
 from collections.abc import Iterator
@@ -28,9 +29,18 @@ from tickerloom.llm.trie import WeightedSet, similar_sets
 # A set takes up room for at least this many bundles in its cell.
 _BUNDLES_PER_SET = 64
 
+# From this many cells of one label, connecting them beforehand costs less than joining all their pairs.
+_MANY_CELLS = 24
+
 
 def jaccard_join(
-    docs: DataFrame, *, width: int = 5, min_percent: int = 75, cell_sets: int = 512, hot_sets: int = 4096
+    docs: DataFrame,
+    *,
+    width: int = 5,
+    min_percent: int = 75,
+    count_links: bool = True,
+    cell_sets: int = 512,
+    hot_sets: int = 4096,
 ) -> DataFrame:
     """Link all documents whose shingle sets are similar enough, and name each connected group by its smallest id.
 
@@ -43,6 +53,7 @@ def jaccard_join(
         docs: Rows with ``doc_id`` and ``text``. They are read twice.
         width: The words in a shingle.
         min_percent: Two documents link if ``100 * intersection >= min_percent * union``.
+        count_links: Whether to return ``n_links``. The groups are the same without, and large ones cost far less.
         cell_sets: About how many sets a cell holds at most. It bounds a task's memory and changes no result.
         hot_sets: From about how many documents a shingle is salted. It changes no result either.
 
@@ -59,8 +70,13 @@ def jaccard_join(
     (n_postings,) = sets.selectExpr("coalesce(sum(size), 0)").first()
 
     bundles = shared_bundles(texts.where("doc_id IS NOT NULL"), width, hot, n_postings)
-    placed = _in_cells(_ordered_sets(bundles, sets, min_percent), cell_sets)
-    links = saved(_join_tiles(_tiles(placed, min_percent), min_percent), "links")
+    ordered = _ordered_sets(bundles, sets, min_percent)
+    placed = _in_cells(derive(ordered, family="bigint(NULL)"), cell_sets)
+    if not count_links and not (crowds := placed.where(f"pieces >= {_MANY_CELLS}")).isEmpty():
+        known = ordered.join(_large_families(crowds, min_percent, cell_sets), "leader", "left")
+        placed = _in_cells(derive(known, label="IF(family IS NULL, label, xxhash64(family))"), cell_sets)
+    found = _join_tiles(_tiles(placed, _meetings(placed, min_percent)), min_percent)
+    links = saved(found.union(placed.where("family IS NOT NULL").selectExpr("leader", "family", "0L")), "links")
     roots = derive(connected_components(links), partners="0L")
     per_leader = named(root="min(root)", partners="sum(partners)")
     linked = links.unionByName(roots).groupBy(F.col("node").alias("leader")).agg(*per_leader)
@@ -71,7 +87,8 @@ def jaccard_join(
         "coalesce(root, leader) AS component_id",
         "group_rows - 1 + coalesce(partners, 0) AS n_links",
     )
-    return grouped.union(measured.where(f"NOT ({is_linkable})").selectExpr("doc_id", "n_shingles", "doc_id", "0L"))
+    every_row = grouped.union(measured.where(f"NOT ({is_linkable})").selectExpr("doc_id", "n_shingles", "doc_id", "0L"))
+    return every_row if count_links else every_row.drop("n_links")
 
 
 def _ordered_sets(bundles: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -97,26 +114,43 @@ def _ordered_sets(bundles: DataFrame, sets: DataFrame, min_percent: int) -> Data
 
 
 def _in_cells(sets: DataFrame, cell_sets: int) -> DataFrame:
-    """Add ``cell``: the set's label, which is split by hash where its sets are too many or too long for one cell."""
+    """Add ``cell``: the set's label, which is split by hash where its sets are too many or too long for one cell.
+
+    Cells of one ``party`` never meet. That is a ``family`` already known to be connected, or else the cell alone.
+    """
     pieces = f"ceil(sum(greatest(size(keys), {_BUNDLES_PER_SET})) / {cell_sets * _BUNDLES_PER_SET})"
     crowded = sets.groupBy("label").agg(*named(pieces=pieces)).where("pieces > 1")
     split = sets.join(join_side(crowded, "crowded"), "label", "left")
-    return derive(split, cell="xxhash64(label, pmod(set_id, coalesce(pieces, 1)))")
+    numbered = derive(split, piece="pmod(set_id, coalesce(pieces, 1))")
+    return derive(derive(numbered, cell="xxhash64(label, piece)"), party="IF(family IS NULL, cell, label)")
 
 
-def _tiles(placed: DataFrame, min_percent: int) -> DataFrame:
-    """The sets of a cell as ``stored``, with those of another as ``probes``; null probes join a cell to itself."""
+def _large_families(crowds: DataFrame, min_percent: int, min_sets: int) -> DataFrame:
+    """``leader`` and ``family`` of the large groups that show when a label's cells are joined along a binary tree."""
+    to_parents = crowds.where("piece > 0").selectExpr("party", "xxhash64(label, piece DIV 2) AS other").distinct()
+    roots = connected_components(saved(_join_tiles(_tiles(crowds, to_parents), min_percent), "links"))
+    members = roots.union(roots.select("root", "root").distinct())
+    large = with_leader(members, "root", "node").where(F.col("group_rows") >= min_sets)
+    return join_side(large.selectExpr("node AS leader", "root AS family"), "families")
+
+
+def _meetings(placed: DataFrame, min_percent: int) -> DataFrame:
+    """Each ``party`` with every ``other`` whose sets could link with its own, judging by their prefixes."""
     # If a bundle is the first that two sets share, their overlap is at most either one's rest. That limits the size
     # of a partner, here times the threshold.
     limits = named(room=f"max({100 + min_percent} * rest - {min_percent} * size)", need=f"{min_percent} * min(size)")
-    entries = saved(placed.selectExpr("cell", "size", "inline(prefix)").groupBy("key", "cell").agg(*limits), "prefixes")
-    could_link = "a.key = b.key AND a.cell < b.cell AND a.room >= b.need AND b.room >= a.need"
+    prefixes = placed.selectExpr("party", "size", "inline(prefix)")
+    entries = saved(prefixes.groupBy("key", "party").agg(*limits), "prefixes")
+    could_link = "a.key = b.key AND a.party < b.party AND a.room >= b.need AND b.room >= a.need"
     meetings = entries.alias("a").join(entries.alias("b").hint("merge"), F.expr(could_link))
-    pairs = meetings.selectExpr("a.cell", "b.cell AS other").distinct()
+    return meetings.selectExpr("a.party", "b.party AS other").distinct()
+
 
-    packed = placed.groupBy("cell").agg(*named(stored="collect_list(struct(leader, copies, size, keys, weights))"))
-    cells = saved(packed, "cells").hint("merge")
-    across = pairs.join(cells, "cell").join(cells.toDF("other", "probes"), "other").select("stored", "probes")
+def _tiles(placed: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The sets of a cell as ``stored``, with those of one that it meets as ``probes``, or with null for itself."""
+    members = named(stored="collect_list(struct(leader, copies, size, keys, weights))")
+    cells = saved(placed.groupBy("party", "cell").agg(*members).drop("cell"), "cells").hint("merge")
+    across = meetings.join(cells, "party").join(cells.toDF("other", "probes"), "other").select("stored", "probes")
     tiles = across.unionByName(cells.where("size(stored) > 1").select("stored"), allowMissingColumns=True)
     # A tile is far more work than its bytes suggest, so adaptive execution must not merge these tasks.
     return tiles.repartition(shuffle_tasks(placed), F.array_min("stored.leader"), F.array_min("probes.leader"))
