@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each group. Of rows that share that id, the least one stays."""
     docs = _documents(docs)
     standing = named(first="every(doc_id = component_id)", repeated="count(*) > 1")
-    ids = jaccard_join(docs).groupBy("doc_id").agg(*standing)
+    ids = jaccard_join(docs, count_links=False).groupBy("doc_id").agg(*standing)
     alone = without(docs, ids.where("repeated OR NOT first"))
     repeated = join_side(ids.where("repeated AND first").select("doc_id"), "repeated")
     if repeated.isEmpty():
