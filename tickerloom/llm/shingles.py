@@ -85,7 +85,8 @@ def shared_bundles(texts: DataFrame, width: int, hot: Vocabulary, n_postings: in
 
     The anchor is the same for all sets that have the bundle: the least of their ids, or the key of a hot shingle.
     """
-    buckets = max(n_postings // _POSTINGS_PER_BUCKET, 2 * shuffle_tasks(texts))
+    tasks = shuffle_tasks(texts)
+    buckets = tasks * (1 + n_postings // (tasks * _POSTINGS_PER_BUCKET))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         posted = set()
@@ -100,8 +101,10 @@ def shared_bundles(texts: DataFrame, width: int, hot: Vocabulary, n_postings: in
         shingles, steps = _unpacked(bucket["shingles"]), _unpacked(bucket["steps"])
         return _bundles(shingles.view(np.uint64), _undo_steps(steps, bucket["count"].to_numpy()), hot)
 
-    postings = texts.select("text").mapInArrow(post, "bucket bigint, count bigint, shingles binary, steps binary")
-    parts = postings.groupBy("bucket").applyInArrow(bundle, "set_id bigint, key bigint, weight bigint, anchor bigint")
+    postings = texts.select("text").mapInArrow(post, "bucket int, count bigint, shingles binary, steps binary")
+    # Hashing so few buckets would give some tasks several times their share.
+    by_bucket = postings.repartitionById(tasks, "bucket").groupBy("bucket")
+    parts = by_bucket.applyInArrow(bundle, "set_id bigint, key bigint, weight bigint, anchor bigint")
     return parts.repartition("set_id").groupBy("set_id", "key").agg(*named(weight="sum(weight)", anchor="min(anchor)"))
 
 
@@ -129,7 +132,7 @@ def _by_bucket(shingles: np.ndarray, set_ids: np.ndarray, hot: Vocabulary, bucke
         buffers = [None, pa.py_buffer((8 * borders).astype(np.int32)), pa.py_buffer(numbers)]
         return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
-    rows = {"bucket": bucket[order[starts]].astype(np.int64), "count": np.diff(borders)}
+    rows = {"bucket": bucket[order[starts]].astype(np.int32), "count": np.diff(borders)}
     return pa.record_batch(rows | {"shingles": packed(shingles[order]), "steps": packed(steps)})
 
 
