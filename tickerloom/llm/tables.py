@@ -15,6 +15,8 @@ LABELS = InputTable("labels", {"doc_id": "bigint", "quality": "int", "toxic": "i
 
 BENCHMARK = InputTable("benchmark", {"item_id": "bigint", "text": "string"})
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def readable(text: str) -> str:
     """SQL for a text as valid UTF-8 that is never null."""
@@ -22,7 +24,13 @@ def readable(text: str) -> str:
 
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
-    """``doc_id``, the ``readable`` text, and the other SQL expressions."""
+    """``doc_id``, the ``readable`` text, and the other SQL expressions.
+
+    Unless the session already sets a size for Arrow batches, this sets a small one. A batch of text is held several
+    times over outside the heap, which at Spark's default would take most of an executor's memory overhead.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, 4 * 2**20)
     return docs.selectExpr("bigint(doc_id) AS doc_id", f"{readable('text')} AS text", *others)
 
 
