@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.sampling import at_most
+from tickerloom.operators.skew import over_all_cores
 from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import InputTable
 
@@ -35,8 +36,12 @@ def texts_of(docs: DataFrame, *others: str) -> DataFrame:
 
 
 def saved(rows: DataFrame, name: str) -> DataFrame:
-    """The rows, computed once, written to a new table in the shared folder and read from there."""
-    return OutputFolder(rows.sparkSession).save(name, rows)
+    """The rows, computed once, written to a new table in the shared folder and read from there.
+
+    These tables are far smaller than the texts for which a session's shuffles are sized. Their rows are therefore
+    gathered first, or each of very many tasks would leave a tiny file.
+    """
+    return OutputFolder(rows.sparkSession).save(name, over_all_cores(rows, growth=1 / 8))
 
 
 def labelled_sample(labels: DataFrame, limit: int, seed: int) -> DataFrame:

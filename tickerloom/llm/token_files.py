@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import named
 from tickerloom.llm.encoder import ID_TYPE, Encoder
-from tickerloom.llm.tables import saved, texts_of
+from tickerloom.llm.tables import texts_of
 from tickerloom.llm.words import offsets_of, ranges, run_starts, text_chunks
 from tickerloom.sources import files
 from tickerloom.sources.markers import read_marker, write_marker
@@ -85,7 +85,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     write_marker(spark, f"{folder}/format.json", {})
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    places = saved(ordered.mapInArrow(write, _PLACES), "places")
+    places = OutputFolder(spark).save("places", ordered.mapInArrow(write, _PLACES))
     # There is one file per task, and their names sort as their documents do.
     sizes = places.groupBy("file").agg(*named(size="sum(n_tokens)"))
     bases = sizes.select("file", (F.sum("size").over(Window.orderBy("file")) - F.col("size")).alias("base"))
