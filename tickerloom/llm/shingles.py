@@ -38,7 +38,8 @@ _HOT_LEVEL = 63
 FIRST_HOT_KEY = _HOT_LEVEL << _HASH_BITS
 
 _MAX_HOT_SHINGLES = 2**20
-_POSTINGS_PER_BUCKET = 2**20
+# Each bucket repeats the ids of the sets that reach it, so buckets are as large as a Python worker holds with ease.
+_POSTINGS_PER_BUCKET = 3 * 2**20
 _CHUNK_BYTES = 2**21
 
 
@@ -141,8 +142,10 @@ def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _undo_steps(steps: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    sums = offsets_of(steps)
-    return sums[1:] - np.repeat(sums[offsets_of(counts)[:-1]], counts)
+    """The set ids behind the steps, which start from zero in each row. This works in place."""
+    starts = offsets_of(counts)[:-1]
+    steps[starts[1:]] -= np.add.reduceat(steps, starts)[:-1]
+    return np.cumsum(steps, out=steps)
 
 
 def _bundles(shingles: np.ndarray, set_ids: np.ndarray, hot: Vocabulary) -> pa.Table:
