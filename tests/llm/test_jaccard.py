@@ -32,7 +32,9 @@ def by_all_pairs(texts: dict[int, str | None], width: int = 5, min_percent: int
                 groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
     return [
         {
-            "doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": min(groups[doc_id]), "n_links": links[doc_id]
+            "doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": min(
+                groups[doc_id]
+            ), "n_links": links[doc_id]
         }
         for doc_id in sets
     ]
