@@ -95,11 +95,11 @@ def learn_formats(
     if credentials is not None:
         found = found.union(credentials.select("kind", "value").dropna())
     distinct = found.where(F.length("value").between(1, MAX_EXAMPLE_CHARS)).distinct()
-    # Each salt keeps its own first draws, so the commonest kind reaches one task only as a bounded list.
-    for groups in (["kind", F.pmod(F.hash("value"), F.lit(1024))], ["kind"]):
-        draw = F.row_number().over(Window.partitionBy(*groups).orderBy(F.xxhash64("value"), "value"))
-        distinct = distinct.withColumn("draw", draw).where(F.col("draw") <= max_examples)
-    examples = distinct.groupBy("kind").agg(F.collect_list("value")).take(max_kinds + 2)
+    # Each salt draws its own share of the examples, so the commonest kind never meets in one task.
+    per_salt = min(max_examples, 10)
+    by_salt = Window.partitionBy("kind", F.pmod(F.hash("value"), F.lit(max_examples // per_salt)))
+    drawn = distinct.withColumn("draw", F.row_number().over(by_salt.orderBy(F.xxhash64("value"), "value")))
+    examples = drawn.where(f"draw <= {per_salt}").groupBy("kind").agg(F.collect_list("value")).take(max_kinds + 2)
     if sum(kind is not None for kind, _ in examples) > max_kinds:
         raise ValueError(f"the credentials are of more than {max_kinds} kinds")
     return Formats(dict(examples))
