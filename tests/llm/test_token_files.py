@@ -43,6 +43,19 @@ def test_encoding_by_word_changes_no_id(pieces):
     assert_same_ids_by_word(pa.array(["skipped", "".join(pieces), "", " ".join(pieces)]).slice(1))
 
 
+def test_words_of_any_letters_get_the_ids_of_the_whole_tokenizer():
+    dice, letters = random.Random(0), [letter for letter in map(chr, range(0x600)) if letter.isalpha()]
+    words = [*letters, *("".join(dice.choices(letters, k=dice.randrange(2, 6))) for _ in range(20_000)), "ΟΔΟΣ", "aİb"]
+    assert_same_ids_by_word(pa.array(words))
+
+
+def test_an_added_token_is_still_found_inside_a_word():
+    tokenizer = Tokenizer.from_file(tokenizer_file(DROPS_SPACES))
+    tokenizer.add_tokens(["qzq"])
+    ids, _ = Encoder(tokenizer.to_str()).encode_by_word(pa.array(["aqzqa"]))
+    assert tokenizer.token_to_id("qzq") in ids
+
+
 def test_words_that_were_remembered_or_forgotten_get_the_same_ids():
     for length in (100, 100, 900, 100, 900):
         assert_same_ids_by_word(pa.array([", ".join(prose(random.Random(0), length))]))

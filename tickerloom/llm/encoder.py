@@ -2,7 +2,7 @@
 
 import os
 from functools import cached_property
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,9 @@ ID_TYPE = np.dtype("<u4")
 
 _SLOT_BITS = 22
 _SLOT = np.dtype([("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
-_WORDS_PER_CALL = 256
-_DIVIDER = b" ~ "
+
+# Latin, Greek and Cyrillic letters. None of them combines with its neighbours under Unicode normalisation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 
 class Encoder:
@@ -32,11 +33,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._ids, self._used, self._limit = np.empty(remembered_ids, ID_TYPE), 0, remembered_ids
-        self._divider, _ = self._encode([_DIVIDER])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give each text to the tokenizer as it is."""
-        return self._encode(texts.cast(pa.large_binary()).to_pylist())
+        return _end_to_end(self._encode(texts.to_pylist()))
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same ids, for a tokenizer that drops white space and keeps closing punctuation apart from letters."""
@@ -58,22 +58,45 @@ class Encoder:
     def _slots(self) -> np.ndarray:
         return np.zeros(2**_SLOT_BITS, _SLOT)
 
+    @cached_property
+    def _spelling(self) -> dict[str, str]:
+        """What the model is given for each letter, if that is the same anywhere in a word and never splits one."""
+        if any(token.content.strip().isalpha() for token in self.tokenizer.get_added_tokens_decoder().values()):
+            return {}
+        alone = {letter: "".join(self._pieces(letter)) for letter in _LETTERS}
+
+        def is_steady(letter: str) -> bool:
+            word = f"{letter}a{letter}{letter}A{letter}"
+            return self._pieces(word) == ["".join(map(alone.get, word))]
+
+        return {letter: spelled for letter, spelled in alone.items() if spelled and is_steady(letter)}
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
     def _remember(self, words: list[bytes], hashes: np.ndarray) -> np.ndarray:
-        ids, counts = map(np.concatenate, zip(*map(self._encode_together, batched(words, _WORDS_PER_CALL))))
+        ids, counts = _end_to_end(self._encode_words([word.decode() for word in words]))
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
             self._ids = np.resize(self._ids, self._used)
         self._ids[start : self._used] = ids
         return np.rec.fromarrays([hashes, start + offsets_of(counts)[:-1], counts], _SLOT)
 
-    def _encode_together(self, words: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """A call costs more than a word, so they go in as one text, unless one of them looks like the divider."""
-        ids, _ = self._encode([_DIVIDER.join([*words, b""])])
-        if len(self._divider) == 1 and len(ends := np.flatnonzero(ids == self._divider)) == len(words):
-            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        return self._encode(words)
-
-    def _encode(self, texts: list[bytes] | tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.array(list(map(len, ids)))
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Words of letters alone go straight to the model. Normalising and splitting them costs three times as much."""
+        letters, table, tokenize = set(self._spelling), str.maketrans(self._spelling), self.tokenizer.model.tokenize
+        spelled = list(map(letters.issuperset, words))
+        others = iter(self._encode([word for word, is_spelled in zip(words, spelled) if not is_spelled]))
+        return [
+            [token.id for token in tokenize(word.translate(table))] if is_spelled else next(others)
+            for word, is_spelled in zip(words, spelled)
+        ]
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _end_to_end(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.array(list(map(len, ids)))
