@@ -1,6 +1,7 @@
 """The properties of Spark's plans on which the jobs' behaviour at scale rests."""
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -106,6 +107,16 @@ def test_growing_tables_are_never_broadcast_crossed_gathered_or_sent_to_python(l
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|InArrow", plan_of(job(large, sample_market)))
 
 
+def test_only_a_hot_key_has_its_lookup_row_copied_many_times(large):
+    rows = large.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    lookup = large.range(20_000).selectExpr("id AS key", "-id AS value")
+    with mock.patch.object(skew, "_join_copies", wraps=skew._join_copies) as join:
+        joined = skew.hot_key_left_join(rows, lookup, "key", "id")
+    assert set(joined.collect()) == set(rows.join(lookup, "key", "left").collect()) and joined.count() == 30_000
+    copies = join.call_args.args[1].selectExpr("key = 0", "size(salts)").distinct()
+    assert sorted(copies.collect()) == [(False, 1), (True, skew.HOT_KEY_SALTS)]
+
+
 def test_tickers_are_broadcast_only_while_they_are_few(large, sample_market, monkeypatch):
     market = Market(large, sample_market)
     assert "BroadcastHashJoin" in plan_of(universes.skip_other_tickers(market.read(PRICE_BARS), market.listed))

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from tickerloom.columns import MEMBER, TICKER_DAY
 from tickerloom.functions.sql import derive, named
 from tickerloom.operators.calendars import Sessions
-from tickerloom.operators.skew import over_all_cores, salted_left_join
+from tickerloom.operators.skew import hot_key_left_join, over_all_cores
 
 
 def with_coverage(members: DataFrame, bars: DataFrame, flows: DataFrame) -> DataFrame:
     """Add ``has_bars`` and ``has_flows``: whether the member's ticker occurs in each of the two tables."""
     seen = bars.selectExpr("ticker", "true AS is_bar").unionByName(flows.selectExpr("ticker", "false AS is_bar"))
     feeds = seen.groupBy("ticker").agg(*named(has_bars="bool_or(is_bar)", has_flows="bool_or(NOT is_bar)"))
-    return salted_left_join(members, feeds, "ticker", "universe_id").fillna(False, ["has_bars", "has_flows"])
+    return hot_key_left_join(members, feeds, "ticker", "universe_id").fillna(False, ["has_bars", "has_flows"])
 
 
 def balanced_members(covered: DataFrame) -> DataFrame:

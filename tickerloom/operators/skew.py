@@ -2,20 +2,37 @@
 
 from pyspark.sql import DataFrame
 
-from tickerloom.functions.sql import derive
+from tickerloom.functions.sql import derive, named
 
 SALTS = 16
+HOT_KEY_SALTS = 1024
 INPUT_BYTES_PER_TASK = 32 * 2**20
 
 
 def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a narrow table of one row per ``key`` to rows of which very many may share a key.
+    """Left-join a narrow table of one row per ``key`` to rows in which every key occurs many times.
 
-    Those rows go to ``SALTS`` tasks by their ``spread_by`` column, and each task gets a copy of the row to look up.
+    A key's rows go to ``SALTS`` tasks by their ``spread_by`` column, and each task gets a copy of the row to look up.
     """
+    everywhere = derive(lookup, salts=f"sequence(0, {SALTS - 1})")
+    return _join_copies(derive(rows, salt=f"pmod(hash({spread_by}), {SALTS})"), everywhere, key)
+
+
+def hot_key_left_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The same join where most keys are rare and a few very common. ``rows`` is read twice, so it should be cheap.
+
+    The row to look up is copied only for the salts that its key has: once for a key with a single row, and
+    ``HOT_KEY_SALTS`` times for the hottest.
+    """
+    salted = derive(rows, salt=f"pmod(hash({spread_by}), {HOT_KEY_SALTS})")
+    in_use = salted.groupBy(key).agg(*named(salts="collect_set(salt)"))
+    return _join_copies(salted, lookup.join(in_use.hint("merge"), key), key)
+
+
+def _join_copies(salted: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     # Spark estimates the copies at the size of the original, and would broadcast too many without the hint.
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt").hint("merge")
-    return derive(rows, salt=f"pmod(hash({spread_by}), {SALTS})").join(copies, [key, "salt"], "left").drop("salt")
+    copies = lookup.selectExpr("*", "explode(salts) AS salt").drop("salts").hint("merge")
+    return salted.join(copies, [key, "salt"], "left").drop("salt")
 
 
 def over_all_cores(rows: DataFrame, *keys: str, growth: float = 1) -> DataFrame:
