@@ -23,6 +23,8 @@ TRADABLE = f"(open > 0 AND close > 0 AND {is_finite('open')} AND {is_finite('clo
 # What is known at the open of bar ``i``: the signal and the close of the bar before, and the price of a fill.
 _SIGNAL, _CLOSE, _PRICE = "get(signals, i - 1)", "get(bars, i - 1).close", "bars[i].open"
 
+_CARRIED = ("shares", "cash", "entry_price", "blocked")
+
 
 def current_signal_bars(log: DataFrame) -> DataFrame:
     """The latest delivery of each ticker and date. An unusable one still replaces those before it."""
@@ -49,19 +51,21 @@ def ledger(
     ``shares``, ``cash`` and ``equity`` after any fill at its open; and that fill's ``side``, ``traded`` shares,
     ``fee``, ``trade_no`` and ``exit_reason``, all null on a bar without one.
 
-    ``opening`` gives the ``shares`` and ``cash`` of the accounts that are already under way at their first bar. That
-    is all their past amounts to if the rules ``can_resume``.
+    ``opening`` gives the accounts that are already under way at their first bar: their ``shares`` and ``cash``, the
+    ``entry_price`` of those shares, and whether a barrier sale has ``blocked`` them. That is all their past amounts to
+    if the rules ``can_resume``. Every row then also has the latter two, as they stand after the series' last bar.
     """
     accounts = _open_accounts(bars, series, (), {(): rules})
-    if opening is not None:
-        resumed = accounts.join(opening.select(*series, "shares", "cash"), list(series), "left")
-        accounts = derive(resumed, starting_shares="coalesce(shares, 0)", starting_cash="coalesce(cash, starting_cash)")
-    return _trade(accounts, series, ())
+    if opening is None:
+        return _trade(accounts, series)
+    resumed = accounts.join(opening.select(*series, *_CARRIED), list(series), "left")
+    accounts = derive(resumed, **{f"starting_{field}": f"coalesce({field}, starting_{field})" for field in _CARRIED})
+    return _trade(accounts, (*series, f"{_entry_price('final.since')} AS entry_price", "final.blocked"))
 
 
 def can_resume(rules: TradingRules) -> bool:
-    """Whether an account's next fill depends on nothing but its shares, its cash and its last bar."""
-    return rules.signal == "signal" and not (rules.stop_pct or rules.take_pct or rules.close_at_end)
+    """Whether an account's fills are the same wherever its series begins and ends."""
+    return rules.signal == "signal" and not rules.close_at_end
 
 
 def ledgers(
@@ -71,19 +75,18 @@ def ledgers(
 
     A scenario's key, a value or a tuple of values, appears in the columns called ``names``.
     """
-    return _trade(_open_accounts(bars, series, names, scenarios), series, names)
+    return _trade(_open_accounts(bars, series, names, scenarios), (*series, *names))
 
 
-def _trade(accounts: DataFrame, series: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _trade(accounts: DataFrame, per_account: Sequence[str]) -> DataFrame:
     accounts = derive(accounts, final=_fold(keep_fills=True))
     bars_held = "coalesce(get(final.fill_bars, k + 1), size(bars)) - i"
     by_bar = f"flatten(transform(final.fill_bars, (i, k) -> array_repeat({_fill('final')}, {bars_held})))"
     traded = derive(accounts, held=by_bar)
-    rows = traded.selectExpr(*series, *names, "posexplode(arrays_zip(bars, signals, held)) AS (bar_no, day)")
+    rows = traded.selectExpr(*per_account, "posexplode(arrays_zip(bars, signals, held)) AS (bar_no, day)")
     is_fill = "bar_no > 0 AND bar_no = day.held.since"
     return rows.selectExpr(
-        *series,
-        *names,
+        *rows.columns[: len(per_account)],
         "day.bars.date",
         "bar_no",
         "day.bars.open",
@@ -147,7 +150,8 @@ def _terms(rules: TradingRules) -> dict[str, str]:
         "take_level": rules.take_pct and 100 + rules.take_pct,
     }
     terms = {name: f"double({literal(amount)})" for name, amount in amounts.items()}
-    return {"signals": f"transform(bars, (bar, i) -> {signal})", "starting_shares": "0L", **terms}
+    fresh = {"starting_shares": "0L", "starting_entry_price": "double(NULL)", "starting_blocked": "false"}
+    return {"signals": f"transform(bars, (bar, i) -> {signal})", **fresh, **terms}
 
 
 def _fold(
@@ -159,7 +163,7 @@ def _fold(
     the bar, shares and cash of its opening and of each fill. Spark copies the account at every step, which is why
     those are three arrays of numbers and all else about a fill is worked out afterwards.
     """
-    opening = {"since": "0", "shares": "starting_shares", "cash": "starting_cash", "blocked": "false"}
+    opening = {"since": "0", "shares": "starting_shares", "cash": "starting_cash", "blocked": "starting_blocked"}
     logs = {"fill_bars": "since", "fill_shares": "shares", "fill_cash": "cash"} if keep_fills else {}
 
     def after_fill(shares: str, cash: str, blocked: str) -> str:
@@ -185,11 +189,16 @@ def _fold(
     return f"aggregate(sequence(0, size(bars) - 1), {start}, (account, i) -> {step}, account -> {result})"
 
 
+def _entry_price(entry_bar: str) -> str:
+    """What a share bought at ``entry_bar`` cost. Nothing is bought at bar 0, so those came with the account."""
+    return f"IF({entry_bar} = 0, starting_entry_price, bars[{entry_bar}].open)"
+
+
 def _exit_reason(entry_bar: str) -> str:
     """Why a position bought at the open of ``entry_bar`` is sold at the open of bar ``i``; null if it is kept."""
     return f"""CASE
-        WHEN stop_level * bars[{entry_bar}].open >= 100 * {_CLOSE} THEN 'stop_loss'
-        WHEN take_level * bars[{entry_bar}].open <= 100 * {_CLOSE} THEN 'take_profit'
+        WHEN stop_level * {_entry_price(entry_bar)} >= 100 * {_CLOSE} THEN 'stop_loss'
+        WHEN take_level * {_entry_price(entry_bar)} <= 100 * {_CLOSE} THEN 'take_profit'
         WHEN {_SIGNAL} = 0 THEN 'signal'
     END"""
 

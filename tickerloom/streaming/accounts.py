@@ -17,7 +17,8 @@ _BAR = ("date", "open", "close", "signal")
 
 # An account is its last usable bar and what it had come to by then. Without such a bar, all but the first two are null.
 _ACCOUNT = """ticker string, seen_until date, date date, open double, close double, signal int,
-    shares bigint, cash double, equity double, fills bigint, peak double, max_drawdown_pct double"""
+    shares bigint, cash double, entry_price double, blocked boolean,
+    equity double, fills bigint, peak double, max_drawdown_pct double"""
 
 
 def stream_account_state(
@@ -69,7 +70,7 @@ def _accounts_after(traded: DataFrame, before: DataFrame) -> DataFrame:
     carried = traded.join(before.select("ticker", "fills", "peak", "max_drawdown_pct"), "ticker", "left")
     peaked = derive(carried, peak=f"greatest(peak, max(equity) {over(BY_TICKER, SO_FAR)})")
     measures = named(
-        last=f"max(struct({', '.join(_BAR)}, shares, cash, equity))",
+        last=f"max(struct({', '.join(_BAR)}, shares, cash, entry_price, blocked, equity))",
         fills="coalesce(max(fills), 0) + count(side)",
         peak="max(peak)",
         max_drawdown_pct="max(greatest(max_drawdown_pct, 100 * (peak - equity) / peak))",
