@@ -3,7 +3,7 @@
 import os
 from collections import Counter
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tests import markets
 from tests.compare import assert_same_rows, by_sql, column
 from tests.stops import Stopped, stop_while_publishing
+from tickerloom.settings import TradingRules
 from tickerloom.sources import feeds
 from tickerloom.sources.versioned import VersionedTable
 from tickerloom.streaming.accounts import stream_account_state
@@ -40,7 +41,7 @@ def work_on_tables(output: Path):
 @pytest.mark.parametrize(
     ("job", "logs", "tables"),
     [
-        (stream_price_rates, ["price_bars"], 1),
+        (stream_price_rates, ["price_bars"], 2),
         (stream_universe_coverage, ["price_bars"], 2),
         (stream_bar_flow_join, ["price_bars", "investor_flows"], 1),
         (stream_account_state, ["signal_bars"], 2),
@@ -89,7 +90,25 @@ def test_a_late_bar_revises_its_successor_in_a_far_period_and_no_other_row(spark
     with work_on_tables(output) as (_, written):
         rates = stream_price_rates(spark, market.path, output_dir=str(output))
     assert column(rates, "earning_rate") == [None, 5, 0.5, 2]
-    assert written == {"rates": 2}
+    assert written == {"rates": 2, "places": 1}
+
+
+def test_a_bar_opens_only_its_own_period_and_the_nearest_on_either_side(spark, tmp_path):
+    mondays = [date(2022, 6, 13) + timedelta(weeks=13 * quarter) for quarter in (0, 1, 2, 3, 4, 5, 1, 6)]
+    common = {"ticker": "A", "close": 30.0, "fetched_at": datetime(2024, 1, 1)}
+    bars = [{"bar_id": key, "date": day, "final_price": 5.0 * key, **common} for key, day in enumerate(mondays, 1)]
+    tables = {"price_bars": bars, "universes": [{"universe_id": 1, "content": "A"}]}
+    market, output = markets.GrowingMarket(tmp_path / "data", tables, ["price_bars"]), tmp_path / "output"
+
+    market.deliver(slice(0, 6))
+    stream_price_rates(spark, market.path, output_dir=str(output))
+    market.deliver(slice(6, None))
+    with work_on_tables(output) as (read, written):
+        rates = stream_price_rates(spark, market.path, output_dir=str(output))
+    assert_same_rows(rates, by_sql("stream_price_rates", market.path))
+    # Of the six stored quarters: the corrected one with both its neighbours, and the one before the new one.
+    assert [len(parts) for table, parts in read[:-1] if table == "rates"] == [4]
+    assert written["rates"] == 3
 
 
 NEW = dict.fromkeys(("fetched_at", "written_at", "produced_at"), datetime(2024, 6, 1))
@@ -126,9 +145,8 @@ def test_one_new_row_neither_reads_nor_rewrites_the_whole_state(
     spark, tmp_path, job, log, row, most_partitions_read, rows_written
 ):
     tables = markets.odd_tables()
-    market, output = markets.GrowingMarket(
-        tmp_path / "data", tables | {log: [*tables[log], row]}, [log]
-    ), tmp_path / "out"
+    market = markets.GrowingMarket(tmp_path / "data", tables | {log: [*tables[log], row]}, [log])
+    output = tmp_path / "output"
     market.deliver(slice(0, -1))
     job(spark, market.path, output_dir=str(output))
     market.deliver(slice(-1, None))
@@ -153,6 +171,25 @@ def test_accounts_go_on_from_where_they_stood_in_batches_of_a_bounded_size(spark
     assert [parts for table, parts in read if table == "signal_bars"] == [set()] * 4
 
 
+def test_an_account_carries_its_entry_price_and_its_block_from_batch_to_batch(spark, tmp_path):
+    # Bought at 100, stopped out at 94, and kept out until the signal has said 0. Each ticker is cut on another day.
+    days = list(zip(markets.DAYS, [100, 100, 97, 94, 94, 95, 96, 97, 98, 99], [1, 1, 1, 1, 1, 1, 1, 0, 1, 1]))
+    cuts = [(at >= cut, str(cut), *day) for cut in range(len(days)) for at, day in enumerate(days)]
+    bars = [
+        NEW | {"signal_id": key, "ticker": ticker, "date": day, "open": price, "close": price, "signal": signal}
+        for key, (_, ticker, day, price, signal) in enumerate(sorted(cuts))
+    ]
+    market, output = markets.GrowingMarket(tmp_path / "data", {"signal_bars": bars}, ["signal_bars"]), tmp_path / "out"
+    early = sum(not is_later for is_later, *_ in cuts)
+    with work_on_tables(output) as (read, _):
+        for instalment in (slice(0, early), slice(early, None)):
+            market.deliver(instalment)
+            accounts = stream_account_state(spark, market.path, rules=TradingRules(stop_pct=5), output_dir=str(output))
+    (account,) = accounts.drop("ticker").distinct().collect()
+    assert (accounts.count(), account.fills) == (len(days), 3)
+    assert [parts for table, parts in read if table == "signal_bars"] == [set()] * 2
+
+
 def test_an_account_disappears_when_its_only_bar_is_rewritten_without_prices(spark, tmp_path):
     (bar,) = {bar["ticker"]: bar for bar in markets.odd_tables()["signal_bars"] if bar["ticker"] == "one bar"}.values()
     rewritten = bar | {"signal_id": bar["signal_id"] + 1, "close": None}

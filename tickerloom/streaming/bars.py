@@ -8,18 +8,19 @@ from tickerloom.functions.dates import parse_date
 from tickerloom.functions.sql import derive, named
 from tickerloom.functions.windows import BY_TICKER, previous
 from tickerloom.operators.bars import current_bars
-from tickerloom.operators.deliveries import latest, without_nan
+from tickerloom.operators.deliveries import without_nan
 from tickerloom.operators.features import with_rates
 from tickerloom.operators.panels import look_up
-from tickerloom.operators.skew import salted_left_join
+from tickerloom.operators.skew import hot_key_left_join
 from tickerloom.operators.universes import restrict_to
 from tickerloom.settings import Study
 from tickerloom.sources.feeds import DEFAULT_BATCHES
-from tickerloom.sources.layouts import Layout
+from tickerloom.sources.layouts import USUAL_PERIODS, Layout
 from tickerloom.sources.tables import INVESTOR_FLOWS, PRICE_BARS
 from tickerloom.sources.versioned import newest_version
 from tickerloom.streaming.runs import StreamRun
 
+_PLACE = ("ticker", "stored_in")
 _PAIRED_BAR = ("close", "volume")
 _PAIRED_FLOW = ("individual_buy_vol", "individual_sell_vol", "individual_ownership_change")
 
@@ -34,26 +35,31 @@ def stream_price_rates(
 ) -> DataFrame:
     """Keep each listed ticker's current bars, and their rates against the bar before, as deliveries arrive.
 
-    A late or corrected bar also revises its successor, however far away that is. So each touched bucket of tickers is
-    rated again from the first period that a batch touches; of the periods before, only each ticker's last price counts.
-    Only the rows that come out differently are written.
+    A bar needs the one before it and revises the one after it, however far away they are. A small index therefore
+    says in which partitions each ticker has bars, and a batch opens only its own and the nearest on either side.
+    Only the new bars, and the successors that come out differently, are written.
     """
     run = StreamRun("price_rates", spark, data_dir, study, output_dir)
     market = run.market
     stream = run.read(PRICE_BARS.only(*TICKER_DAY, *BAR_RECENCY, *PRICES), batches)
-    layout = Layout.by_period_and_hash(spark, "ticker", market.input_bytes(PRICE_BARS))
-    table, listed = run.table("rates", layout, newest_version(*TICKER_DAY)), market.listed
+    size, listed = market.input_bytes(PRICE_BARS), market.listed
+    table = run.table("rates", Layout.by_period_and_hash(spark, "ticker", size), newest_version(*TICKER_DAY))
+    index = run.table("places", Layout.by_hash(spark, _PLACE, size // USUAL_PERIODS), newest_version(*_PLACE))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
+        places = batch.selectExpr("ticker", f"{table.layout.partition} AS stored_in").distinct()
+        touched = run.output.save("touched", restrict_to(places, listed))
         bars = derive(batch, rated_against="CAST(NULL AS struct<prev_date: date, prev_price: double>)")
-        if table.exists:
-            earlier, revised = Layout.split_at(table.parts, table.layout.parts_of(batch))
-            last_prices = latest(table.read(earlier).select(*TICKER_DAY, "final_price"), BY_TICKER, ("date",))
-            stored = table.read(revised).selectExpr(*batch.columns, "struct(prev_date, prev_price) AS rated_against")
-            bars = bars.unionByName(stored).unionByName(last_prices, allowMissingColumns=True)
-        rated = with_rates(derive(restrict_to(current_bars(bars), listed), prev_date=previous("date")))
-        changed = rated.where("bar_id IS NOT NULL AND rated_against IS DISTINCT FROM struct(prev_date, prev_price)")
-        table.append(changed.drop("rated_against"))
+        if index.exists:
+            stored = table.read(_with_neighbours(touched, index.read(index.layout.parts_of(touched))))
+            bars = bars.union(stored.selectExpr(*batch.columns, "struct(prev_date, prev_price)"))
+        current = restrict_to(current_bars(bars), touched.select("ticker").distinct())
+        is_new = "rated_against IS NULL"
+        # The bar before any other row may lie in a partition that was not opened.
+        rated = with_rates(derive(current, prev_date=previous("date"), affected=f"{is_new} OR {previous(is_new)}"))
+        changed = rated.where("affected AND rated_against IS DISTINCT FROM struct(prev_date, prev_price)")
+        table.append(changed.drop("affected", "rated_against"))
+        index.append(touched)
 
     run.drain(stream.where(market.sessions.includes()), apply_batch)
     return table.read().select(*TICKER_DAY, "bar_id", "prev_date", "prev_price", *RATES)
@@ -151,11 +157,20 @@ def stream_universe_coverage(
     return coverage.read()
 
 
+def _with_neighbours(touched: DataFrame, known: DataFrame) -> set[str]:
+    """The partitions of the touched places, and the nearest before and after each in which its ticker has bars."""
+    places = derive(touched, is_touched="true").unionByName(derive(known, is_touched="false"))
+    distinct = places.groupBy(*_PLACE).agg(*named(is_touched="bool_or(is_touched)"))
+    nearest = "OVER (PARTITION BY ticker ORDER BY stored_in ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
+    around = derive(distinct, parts=f"collect_list(stored_in) {nearest}").where("is_touched")
+    return {part for (part,) in around.selectExpr("explode(parts)").distinct().collect()}
+
+
 def _cells_to_count(members: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Every member of each list that holds an arriving ticker, on each ``day_pos`` for which one of them arrives."""
     by_ticker = arrivals.groupBy("ticker").agg(*named(days="collect_list(day_pos)"))
-    holders = salted_left_join(members, by_ticker, "ticker", "universe_id")
+    holders = hot_key_left_join(members, by_ticker, "ticker", "universe_id")
     list_days = holders.selectExpr("universe_id", "explode(days) AS day_pos")
     by_list = list_days.groupBy("universe_id").agg(*named(days="collect_set(day_pos)"))
-    touched = salted_left_join(members, by_list, "universe_id", "ticker")
+    touched = hot_key_left_join(members, by_list, "universe_id", "ticker")
     return touched.selectExpr("universe_id", "ticker", "members", "explode(days) AS day_pos")
