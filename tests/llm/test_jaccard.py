@@ -31,12 +31,8 @@ def by_all_pairs(texts: dict[int, str | None], width: int = 5, min_percent: int
             if groups[a] is not groups[b]:
                 groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
     return [
-        {
-            "doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": min(
-                groups[doc_id]
-            ), "n_links": links[doc_id]
-        }
-        for doc_id in sets
+        {"doc_id": doc_id, "n_shingles": len(shingles), "component_id": min(groups[doc_id]), "n_links": links[doc_id]}
+        for doc_id, shingles in sets.items()
     ]
 
 

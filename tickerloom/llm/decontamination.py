@@ -7,9 +7,10 @@ is compared with every passage by its cosine with the passage's latent reconstru
 common subsequence of their words decides, helped by whether the item's answer is there too.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tickerloom.concurrency import side_by_side
 from tickerloom.functions.sql import derive, named
 from tickerloom.llm.latent import randomised_svd
 from tickerloom.llm.spread import join_side
@@ -57,8 +59,9 @@ class LeakSearch:
         min_lcs_share_with_answer: The share that is enough if the item's answer is in the document.
         min_item_words: A shorter item is too slight to tell a leak from chance, and is not looked for.
         sample_documents: The space is fitted on the passages and on one window each of this many documents at most.
-        passages_per_index: About how many passages are looked for in one pass over the corpus. This bounds what is
-            sent to the tasks; a larger benchmark takes more passes.
+        passages_per_index: About how many passages share a latent space. A larger benchmark gets more of them.
+        indexes_per_pass: How many of those are searched in one pass over the corpus. This bounds what is sent to the
+            tasks, at about 16 MB per index at most.
         seed: Chooses the sample and the SVD's random block.
     """
 
@@ -69,6 +72,7 @@ class LeakSearch:
     min_item_words: int = 5
     sample_documents: int = 4096
     passages_per_index: int = 1024
+    indexes_per_pass: int = 8
     seed: int = 0
 
 
@@ -96,7 +100,8 @@ def find_leaks(
     idf, n_documents = _inverse_frequencies(texts)
     sample = saved(_sample_windows(texts, n_documents, search), "sample")
     parts = (passages.where(f"pmod(hash(words), {n_indexes}) = {part}") for part in range(n_indexes))
-    found = [saved(_matches(texts, LatentIndex.fit(part, sample, idf, search), search), "matches") for part in parts]
+    passes = batched((partial(LatentIndex.fit, part, sample, idf, search) for part in parts), search.indexes_per_pass)
+    found = [saved(_matches(texts, side_by_side(docs.sparkSession, *fits), idf, search), "matches") for fits in passes]
 
     best = "min(struct(-lcs_share AS worse, item_id, word, cosine, lcs_share, answer_found))"
     by_document = reduce(DataFrame.union, found).groupBy(F.col("doc_id").alias("leaky"))
@@ -146,6 +151,10 @@ class Windows:
         squares = np.square(idf)[self.grid(_terms(self.hashes), _NO_TERM)].sum(axis=1)
         return np.sqrt(squares[self.rows] + squares[self.rows + 1])
 
+    def words_of(self, text: int) -> np.ndarray:
+        """The hashes of one text's words."""
+        return self.hashes[self.words.offsets[text] : self.words.offsets[text + 1]].view(np.int64)
+
     def place_of(self, window: int) -> tuple[int, int]:
         """The text of a window, and the number of its first word there."""
         text = int(self.owners[window])
@@ -159,14 +168,12 @@ class LatentIndex:
     Attributes:
         passages: Each with ``item_id``, ``words`` and ``answer``.
         vocabulary: The passages' words. A window's other words only lengthen its vector.
-        idf: The inverse window frequency of every hashed term.
         word_vectors: Each word's latent vector times its IDF, and a last row of zeros for all other words.
         targets: One column per passage, scaled so that the passage itself has the cosine 1 however much the rank cuts.
     """
 
     passages: list[dict]
     vocabulary: Vocabulary
-    idf: np.ndarray
     word_vectors: np.ndarray
     targets: np.ndarray
 
@@ -198,15 +205,14 @@ class LatentIndex:
             row += values @ axes[indices]
         targets = latent.T / np.maximum(np.sum(latent * latent, axis=1), 1e-12)
         word_vectors = np.vstack([axes * idf[_terms(vocabulary.hashes), None], np.zeros(axes.shape[1])])
-        return LatentIndex(listed, vocabulary, idf, word_vectors.astype(np.float32), targets.astype(np.float32))
+        return LatentIndex(listed, vocabulary, word_vectors.astype(np.float32), targets.astype(np.float32))
 
-    def candidates(self, windows: Windows, min_cosine: float) -> Iterator[tuple[int, int, float]]:
+    def candidates(self, windows: Windows, norms: np.ndarray, min_cosine: float) -> Iterator[tuple[int, int, float]]:
         """Every window and passage with a high enough cosine, and that cosine.
 
         A window's latent vector is the sum of its words' vectors. That overrates a word which occurs twice, so it
         may add a candidate but does not lose one.
         """
-        norms = windows.norms(self.idf)
         known, positions = self.vocabulary.find(windows.hashes)
         grid = windows.grid(positions, len(self.vocabulary), known)
         # A copy of a short passage fills only part of a window, which lowers its cosine.
@@ -278,29 +284,31 @@ def _sample_windows(texts: DataFrame, n_documents: int, search: LeakSearch) -> D
     return windows.where("size(words) > 0").orderBy("draw", "words").limit(search.sample_documents)
 
 
-def _matches(texts: DataFrame, index: LatentIndex, search: LeakSearch) -> DataFrame:
-    """The best confirmed match of every document with every passage of the index."""
+def _matches(texts: DataFrame, indexes: Sequence[LatentIndex], idf: np.ndarray, search: LeakSearch) -> DataFrame:
+    """The best confirmed match of every document with every passage of the indexes. Each text is split once."""
 
-    def confirmed(chunk: pa.RecordBatch) -> Iterator[dict]:
-        windows, best = Windows(chunk["text"]), {}
-        words_of = np.split(windows.hashes.view(np.int64), windows.words.offsets[1:-1])
-        for window, number, cosine in index.candidates(windows, search.min_cosine):
+    def confirmed(doc_ids: pa.Array, windows: Windows, norms: np.ndarray, index: LatentIndex) -> Iterator[dict]:
+        best = {}
+        for window, number, cosine in index.candidates(windows, norms, search.min_cosine):
             (text, word), passage = windows.place_of(window), index.passages[number]["words"]
-            around = words_of[text][max(0, word - len(passage) // 2) : word + WINDOW + len(passage) // 2]
+            around = windows.words_of(text)[max(0, word - len(passage) // 2) : word + WINDOW + len(passage) // 2]
             match = (longest_common_subsequence(passage, around.tolist()), float(cosine), -word)
             best[text, number] = max(match, best.get((text, number), match))
         for (text, number), (common, cosine, word) in best.items():
             passage = index.passages[number]
             share = common / len(passage["words"])
             if share >= search.min_lcs_share_with_answer and (common >= _MIN_COMMON_WORDS or share == 1):
-                answer_found = _holds(words_of[text], passage["answer"])
+                answer_found = _holds(windows.words_of(text), passage["answer"])
                 if answer_found or share >= search.min_lcs_share:
-                    match = (chunk["doc_id"][text].as_py(), passage["item_id"], -word, cosine, share, answer_found)
+                    match = (doc_ids[text].as_py(), passage["item_id"], -word, cosine, share, answer_found)
                     yield dict(zip(_MATCH.names, match))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            yield pa.RecordBatch.from_pylist(list(confirmed(chunk)), _MATCH)
+            windows = Windows(chunk["text"])
+            norms = windows.norms(idf)
+            matches = [match for index in indexes for match in confirmed(chunk["doc_id"], windows, norms, index)]
+            yield pa.RecordBatch.from_pylist(matches, _MATCH)
 
     return texts.mapInArrow(scan, from_arrow_schema(_MATCH))
 
