@@ -9,7 +9,7 @@ common subsequence of their words decides, helped by whether the item's answer i
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import batched
 
 import numpy as np
@@ -35,6 +35,7 @@ _TERM_BITS = 18
 _NO_TERM = 2**_TERM_BITS
 _MIN_COMMON_WORDS = 8
 _STRIDES_AT_ONCE = 512
+_CANDIDATES_AT_ONCE = 2048
 _PASSAGE = "item_id bigint, words array<bigint>, answer array<bigint>"
 _MATCH = pa.schema(
     {
@@ -111,16 +112,14 @@ def find_leaks(
     return verdicts.selectExpr("doc_id", *counts, "best.*").drop("worse")
 
 
-def longest_common_subsequence(pattern: list[int], words: list[int]) -> int:
-    """Its length, with one bit per word of the pattern (Crochemore et al., 2001)."""
-    places, everywhere = {}, (1 << len(pattern)) - 1
-    for at, word in enumerate(pattern):
-        places[word] = places.get(word, 0) | 1 << at
-    unmatched = everywhere
-    for matching in filter(None, map(places.get, words)):
+def longest_common_subsequences(patterns: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Their lengths, row by row, with one bit for each of a pattern's ``WINDOW`` words (Crochemore et al., 2001)."""
+    places = np.packbits(words[:, :, None] == patterns[:, None, :], bitorder="little").view(f"<u{WINDOW // 8}")
+    unmatched = ~np.zeros(len(patterns), places.dtype)
+    for matching in places.reshape(words.shape).T:
         advanced = unmatched & matching
-        unmatched = (unmatched + advanced | unmatched - advanced) & everywhere
-    return len(pattern) - unmatched.bit_count()
+        unmatched = (unmatched + advanced) | (unmatched - advanced)
+    return np.bitwise_count(~unmatched)
 
 
 class Windows:
@@ -155,10 +154,18 @@ class Windows:
         """The hashes of one text's words."""
         return self.hashes[self.words.offsets[text] : self.words.offsets[text + 1]].view(np.int64)
 
-    def place_of(self, window: int) -> tuple[int, int]:
-        """The text of a window, and the number of its first word there."""
-        text = int(self.owners[window])
-        return text, int(self.rows[window] - self.first_rows[text]) * STRIDE
+    def places_of(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text of each window, and the number of its first word there."""
+        texts = self.owners[windows]
+        return texts, (self.rows[windows] - self.first_rows[texts]) * STRIDE
+
+    def around(self, windows: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        """A row of word hashes per window, with up to ``STRIDE`` more of its text on either side, filled up with 1."""
+        texts, first = self.places_of(windows)
+        start = self.words.offsets[texts]
+        end = np.minimum(start + first + WINDOW + margins, self.words.offsets[texts + 1])
+        at = (start + np.maximum(0, first - margins))[:, None] + np.arange(WINDOW + 2 * STRIDE)
+        return np.where(at < end[:, None], self.hashes.take(at, mode="clip"), 1)
 
 
 @dataclass(frozen=True)
@@ -207,8 +214,19 @@ class LatentIndex:
         word_vectors = np.vstack([axes * idf[_terms(vocabulary.hashes), None], np.zeros(axes.shape[1])])
         return LatentIndex(listed, vocabulary, word_vectors.astype(np.float32), targets.astype(np.float32))
 
-    def candidates(self, windows: Windows, norms: np.ndarray, min_cosine: float) -> Iterator[tuple[int, int, float]]:
-        """Every window and passage with a high enough cosine, and that cosine.
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """The number of words of each passage."""
+        return np.array([len(passage["words"]) for passage in self.passages], np.int64)
+
+    @cached_property
+    def patterns(self) -> np.ndarray:
+        """A row of word hashes per passage, filled up with 0."""
+        rows = [(passage["words"] + [0] * WINDOW)[:WINDOW] for passage in self.passages]
+        return np.array(rows, np.int64).view(np.uint64)
+
+    def candidates(self, windows: Windows, norms: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """Every window and passage with a high enough cosine, and that cosine, as three arrays at a time.
 
         A window's latent vector is the sum of its words' vectors. That overrates a word which occurs twice, so it
         may add a candidate but does not lose one.
@@ -216,7 +234,7 @@ class LatentIndex:
         known, positions = self.vocabulary.find(windows.hashes)
         grid = windows.grid(positions, len(self.vocabulary), known)
         # A copy of a short passage fills only part of a window, which lowers its cosine.
-        least = min_cosine * np.sqrt([len(passage["words"]) / WINDOW for passage in self.passages], dtype=np.float32)
+        least = min_cosine * np.sqrt(self.lengths / WINDOW, dtype=np.float32)
         targets = self.targets / least
         for first in range(0, len(norms), _STRIDES_AT_ONCE):
             rows, lengths = (values[first : first + _STRIDES_AT_ONCE] for values in (windows.rows, norms))
@@ -224,9 +242,10 @@ class LatentIndex:
             for column in grid[rows[0] : rows[-1] + 2].T:
                 strides += self.word_vectors.take(column, axis=0)
             products = (strides[:-1] + strides[1:])[rows - rows[0]] @ targets
-            for row in np.flatnonzero(products.max(axis=1, initial=0) >= lengths):
-                for passage in np.flatnonzero(products[row] >= lengths[row]):
-                    yield first + row, passage, min(1.0, products[row, passage] * least[passage] / lengths[row])
+            close = np.flatnonzero(products >= lengths[:, None])
+            for start in range(0, len(close), _CANDIDATES_AT_ONCE):
+                row, passage = np.divmod(close[start : start + _CANDIDATES_AT_ONCE], len(least))
+                yield first + row, passage, np.minimum(1, products[row, passage] * least[passage] / lengths[row])
 
 
 def _terms(hashes: np.ndarray) -> np.ndarray:
@@ -289,19 +308,20 @@ def _matches(texts: DataFrame, indexes: Sequence[LatentIndex], idf: np.ndarray,
 
     def confirmed(doc_ids: pa.Array, windows: Windows, norms: np.ndarray, index: LatentIndex) -> Iterator[dict]:
         best = {}
-        for window, number, cosine in index.candidates(windows, norms, search.min_cosine):
-            (text, word), passage = windows.place_of(window), index.passages[number]["words"]
-            around = windows.words_of(text)[max(0, word - len(passage) // 2) : word + WINDOW + len(passage) // 2]
-            match = (longest_common_subsequence(passage, around.tolist()), float(cosine), -word)
-            best[text, number] = max(match, best.get((text, number), match))
-        for (text, number), (common, cosine, word) in best.items():
+        for close, numbers, cosines in index.candidates(windows, norms, search.min_cosine):
+            lengths = index.lengths[numbers]
+            common = longest_common_subsequences(index.patterns[numbers], windows.around(close, lengths // 2))
+            shares = common / lengths
+            enough = (shares >= search.min_lcs_share_with_answer) & (common >= np.minimum(lengths, _MIN_COMMON_WORDS))
+            columns = (*windows.places_of(close), numbers, shares, cosines)
+            for text, word, number, share, cosine in zip(*(column[enough].tolist() for column in columns)):
+                best[text, number] = max((share, cosine, -word), best.get((text, number), ()))
+        for (text, number), (share, cosine, word) in best.items():
             passage = index.passages[number]
-            share = common / len(passage["words"])
-            if share >= search.min_lcs_share_with_answer and (common >= _MIN_COMMON_WORDS or share == 1):
-                answer_found = _holds(windows.words_of(text), passage["answer"])
-                if answer_found or share >= search.min_lcs_share:
-                    match = (doc_ids[text].as_py(), passage["item_id"], -word, cosine, share, answer_found)
-                    yield dict(zip(_MATCH.names, match))
+            answer_found = _holds(windows.words_of(text), passage["answer"])
+            if answer_found or share >= search.min_lcs_share:
+                match = (doc_ids[text].as_py(), passage["item_id"], -word, cosine, share, answer_found)
+                yield dict(zip(_MATCH.names, match))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
