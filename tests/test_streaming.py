@@ -1,6 +1,7 @@
 """Streams that are fed in instalments, stopped at the worst moment and resumed end like a batch over all rows."""
 
 import os
+import shutil
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -87,6 +88,9 @@ def test_a_late_bar_revises_its_successor_in_a_far_period_and_no_other_row(spark
     market.deliver(slice(0, 3))
     assert column(stream_price_rates(spark, market.path, output_dir=str(output)), "earning_rate") == [None, 5, 2]
     market.deliver(slice(3, 4))
+    unindexed = shutil.copytree(output, tmp_path / "unindexed", ignore=shutil.ignore_patterns("places"))
+    rebuilt = stream_price_rates(spark, market.path, output_dir=str(unindexed))
+    assert column(rebuilt, "earning_rate") == [None, 5, 0.5, 2]
     with work_on_tables(output) as (_, written):
         rates = stream_price_rates(spark, market.path, output_dir=str(output))
     assert column(rates, "earning_rate") == [None, 5, 0.5, 2]

@@ -37,7 +37,7 @@ def stream_price_rates(
 
     A bar needs the one before it and revises the one after it, however far away they are. A small index therefore
     says in which partitions each ticker has bars, and a batch opens only its own and the nearest on either side.
-    Only the new bars, and the successors that come out differently, are written.
+    Only the new bars, and the successors that come out differently, are written. A missing index is built again.
     """
     run = StreamRun("price_rates", spark, data_dir, study, output_dir)
     market = run.market
@@ -46,9 +46,11 @@ def stream_price_rates(
     table = run.table("rates", Layout.by_period_and_hash(spark, "ticker", size), newest_version(*TICKER_DAY))
     index = run.table("places", Layout.by_hash(spark, _PLACE, size // USUAL_PERIODS), newest_version(*_PLACE))
 
+    def places_of(bars: DataFrame) -> DataFrame:
+        return bars.selectExpr("ticker", f"{table.layout.partition} AS stored_in").distinct()
+
     def apply_batch(batch: DataFrame, _: int) -> None:
-        places = batch.selectExpr("ticker", f"{table.layout.partition} AS stored_in").distinct()
-        touched = run.output.save("touched", restrict_to(places, listed))
+        touched = run.output.save("touched", restrict_to(places_of(batch), listed))
         bars = derive(batch, rated_against="CAST(NULL AS struct<prev_date: date, prev_price: double>)")
         if index.exists:
             stored = table.read(_with_neighbours(touched, index.read(index.layout.parts_of(touched))))
@@ -61,6 +63,8 @@ def stream_price_rates(
         table.append(changed.drop("affected", "rated_against"))
         index.append(touched)
 
+    if table.exists and not index.exists:
+        index.append(places_of(table.read()))
     run.drain(stream.where(market.sessions.includes()), apply_batch)
     return table.read().select(*TICKER_DAY, "bar_id", "prev_date", "prev_price", *RATES)
 
