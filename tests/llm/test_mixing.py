@@ -58,6 +58,28 @@ def test_by_default_a_hot_source_is_cut_down_and_tiny_ones_are_pooled(spark):
     assert_within_one_block(pooled)
 
 
+def test_many_unequal_sources_keep_all_that_their_weights_allow(spark):
+    sizes = {"hot": 5000} | {f"source {number:02}": 7 + 5 * number for number in range(60)}
+    counted = sizes | {"hot": int(0.15 * sum(sizes.values()))}
+    mix = in_mix(rows_of(mix_sources(corpus(spark, sizes))))
+    assert Counter(row["source"] for row in mix) >= Counter(counted)
+    assert [row["source"] for row in mix] == by_plain_loop(counted, sizes)
+    assert_within_one_block(mix)
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"a": 5003, "b": 2999, "c": 701, "d": 11, "e": 3, "f": 2, "g": 1},
+        {"a": 3 * 10**15 + 1, "b": 2 * 10**15, "c": 10**15 + 7, "d": 10**13, "e": 10**12},
+    ],
+)
+def test_given_weights_are_exact_however_long_their_period(spark, weights):
+    sizes = {source: 1 + 9000 * weight // sum(weights.values()) for source, weight in weights.items()}
+    mix = in_mix(rows_of(mix_sources(corpus(spark, sizes), weights)))
+    assert [row["source"] for row in mix] == by_plain_loop(weights, sizes)
+
+
 def test_blocks_can_be_measured_in_bytes_and_a_weight_without_documents_is_ignored(spark):
     docs = documents(spark, [{"source": "long", "text": "x" * 50}] * 40 + [{"source": None, "text": "x" * 10}] * 100)
     mix = in_mix(

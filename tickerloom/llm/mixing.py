@@ -4,24 +4,27 @@ Block ``k`` of a source with weight ``w`` is released at slot ``floor(k / w)`` a
 ``ceil((k + 1) / w)``. Each slot goes to the released block with the earliest deadline. After any number ``t`` of
 slots, every source has then had ``w * t`` blocks, give or take less than one.
 
-Weights are whole quotas of a period, after which the schedule repeats. Only that one period is worked out slot by
-slot. Every block then finds its own slot by arithmetic and a lookup, so no step runs over a whole source.
+Weights are whole quotas of a period, after which the schedule repeats. Exact weights can make that period as long as
+the corpus, so it is cut into stretches. Which blocks are waiting when a stretch begins follows from counting releases,
+and so all stretches are worked out side by side. No step runs over a whole source.
 """
 
 from collections.abc import Mapping
 from fractions import Fraction
 from math import isfinite, lcm
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import derive, named
-from tickerloom.llm.folds import let
-from tickerloom.llm.spread import with_totals_before
+from tickerloom.llm.spread import join_side, shuffle_tasks, with_totals_before
 from tickerloom.llm.tables import saved
 
 # Each scheduled source has a lane of its own, numbered from 1. All other sources share this one.
 _SHARED_LANE = 0
+_MIN_STRETCH = 256
+# A float tells no finer shares apart.
+_FLOAT_PARTS = 2**53
 
 
 def mix_sources(
@@ -44,13 +47,12 @@ def mix_sources(
         docs: Rows with ``doc_id`` and ``source``. A null source is a source like any other. Rows with a null or
             repeated id are scheduled like the rest, and equal deadlines go to the source that sorts first.
         weights: Relative weights by source. A source without a weight gets null slots, and a weight without
-            documents is ignored. Weights are exact if they are whole parts of at most ``max_period``, and are
-            rounded to such parts otherwise. By default they follow the sources' sizes; see ``max_share``.
-        max_share: For default weights, a source counts as no larger than this share of the corpus. Sources that are
-            too small for one slot per period are scheduled together, as one source.
+            documents is ignored. By default they follow the sources' sizes in blocks; see ``max_share``. The work
+            grows with the slots up to the last document's, or with those of one period if they are fewer.
+        max_share: For default weights, a source counts as no larger than this share of the corpus.
         size: SQL for what the weights measure, such as ``octet_length(text)``. It counts as at least 1.
         block_size: The amount of ``size`` in one block. By default, a block is one document.
-        max_period: The longest period, which bounds the schedule that is broadcast.
+        max_period: For default weights, sources too small for one slot in this many are scheduled as one source.
         seed: Chooses the order within each source.
 
     Returns:
@@ -62,51 +64,52 @@ def mix_sources(
     measured = docs.selectExpr("bigint(doc_id) AS doc_id", "source", f"greatest(bigint({size}), 1) AS size")
     rows = saved(derive(measured, draw=f"xxhash64(doc_id, {seed})"), "sources")
     sources = rows.groupBy("source").agg(*named(size="sum(size)"))
-    quotas = _capped_quotas(sources, max_share, max_period) if weights is None else _given(sources, weights, max_period)
-    lanes = saved(quotas, "lanes")
-    turns = saved(_one_period(lanes.where("quota > 0")), "period")
+    quotas = _capped_quotas(sources, max_share, max_period, block_size) if weights is None else _given(sources, weights)
+    lanes = saved(derive(quotas, blocks=_divided_up("size", block_size)), "lanes")
+    period, count = lanes.selectExpr("coalesce(sum(quota), 1)", "count(*)").first()
+    turns = join_side(_one_period(lanes, period, max(_MIN_STRETCH, count)), "period")
 
     own_lanes = F.broadcast(lanes.where(f"lane != {_SHARED_LANE}").selectExpr("source AS owner", "lane"))
     laned = rows.join(own_lanes, F.expr("source <=> owner"), "left").drop("owner").fillna(_SHARED_LANE, "lane")
     queued = with_totals_before(laned, ["draw", "doc_id", "source", "size"], ["lane"], offset="size")
-    blocks = _with_slots(derive(queued, block=f"offset DIV {block_size}"), lanes, turns)
+    blocks = _with_slots(derive(queued, block=f"offset DIV {block_size}"), lanes, turns, period)
 
-    first_missing = lanes.selectExpr("lane", f"(size + {block_size - 1}) DIV {block_size} AS block")
-    (end,) = _with_slots(first_missing, lanes, turns).selectExpr("coalesce(min(slot), 0)").first()
+    first_missing = lanes.selectExpr("lane", "blocks AS block")
+    (end,) = _with_slots(first_missing, lanes, turns, period).selectExpr("coalesce(min(slot), 0)").first()
     return blocks.selectExpr(
         "doc_id",
         "source",
-        "coalesce(quota / period, 0) AS weight",
+        f"coalesce(quota / {period}, 0) AS weight",
         "offset",
         "block",
-        "block * period DIV quota AS release",
-        "((block + 1) * period + quota - 1) DIV quota AS deadline",
+        f"{_release('block', period)} AS release",
+        f"{_deadline('block', period)} AS deadline",
         "slot",
         f"coalesce(slot < {end}, false) AS in_mix",
     )
 
 
-def _given(sources: DataFrame, weights: Mapping[str | None, float], max_period: int) -> DataFrame:
+def _given(sources: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
     """``source``, ``lane``, ``size`` and ``quota`` of the sources that have both documents and a weight."""
     if not all(isfinite(weight) and weight >= 0 for weight in weights.values()) or not any(weights.values()):
         raise ValueError("weights must be finite and not negative, and one must be positive")
     exact = {source: Fraction(weight).limit_denominator(10**12) for source, weight in weights.items() if weight}
     shares = {source: weight / sum(exact.values()) for source, weight in exact.items()}
-    period = min(lcm(*(share.denominator for share in shares.values())), max_period)
+    period = min(lcm(*(share.denominator for share in shares.values())), _FLOAT_PARTS)
     quotas = (F.when(F.col("source").eqNullSafe(name), max(1, round(share * period))) for name, share in shares.items())
     return _numbered(sources.withColumn("quota", F.coalesce(*quotas).cast("bigint")))
 
 
-def _capped_quotas(sources: DataFrame, max_share: float, max_period: int) -> DataFrame:
-    """Like ``_given``, by capped size. Quotas are rounded down, so that no small source ends the mix early."""
+def _capped_quotas(sources: DataFrame, max_share: float, max_period: int, block_size: int) -> DataFrame:
+    """Like ``_given``, by capped size. A quota is all the blocks that count, so no lane runs out within a period."""
     (corpus,) = sources.selectExpr("coalesce(sum(size), 0)").first()
     capped = derive(sources, counted=f"least(size, {max(1, int(max_share * corpus))})")
-    (per_slot,) = capped.selectExpr(f"coalesce((sum(counted) + {max_period - 1}) DIV {max_period}, 1)").first()
-    quoted = derive(capped, quota=f"counted DIV {per_slot}")
-    small = quoted.where("quota = 0").selectExpr(
-        "string(NULL)", str(_SHARED_LANE), "sum(size)", f"sum(counted) DIV {per_slot}"
+    (per_slot,) = capped.selectExpr(f"coalesce({_divided_up('sum(counted)', max_period)}, 1)").first()
+    quoted = derive(capped.where(f"counted >= {per_slot}"), quota=_divided_up("counted", block_size))
+    small = capped.where(f"counted < {per_slot}").selectExpr(
+        "string(NULL)", str(_SHARED_LANE), "sum(size)", f"{_divided_up('sum(counted)', block_size)} AS quota"
     )
-    return _numbered(quoted).union(small)
+    return _numbered(quoted).union(small.where("quota IS NOT NULL"))
 
 
 def _numbered(quoted: DataFrame) -> DataFrame:
@@ -114,35 +117,85 @@ def _numbered(quoted: DataFrame) -> DataFrame:
     return quoted.where("quota > 0").select("source", lane, "size", "quota")
 
 
-def _one_period(lanes: DataFrame) -> DataFrame:
-    """Per slot of the period: its ``phase``, the ``lane`` that gets it, and which ``turn`` of that lane it is."""
-    entries, period = F.col("entries"), F.col("period")
+def _times(number: str, factor: str | int) -> str:
+    """SQL for a product that may exceed 64 bits."""
+    return f"CAST({number} AS decimal(19)) * {factor}"
 
-    def serve(state: Column, phase: Column) -> Column:
-        def offer(turn: Column, index: Column) -> Column:
-            quota = entries[index]["quota"]
-            waiting = F.floor(turn * period / quota) > phase
-            deadline = F.ceil((turn + 1) * period / quota)
-            return F.struct(waiting.alias("waiting"), deadline.alias("deadline"), index.alias("index"))
 
-        def give_to(chosen: Column) -> Column:
-            turns = F.transform(state["turns"], lambda turn, index: turn + (index == chosen).cast("int"))
-            return progress(turns, F.array_append(state["order"], entries[chosen]["lane"]))
+def _divided_up(number: str, divisor: str | int) -> str:
+    return f"({number} + {divisor} - 1) DIV {divisor}"
 
-        return let(F.array_min(F.transform(state["turns"], offer))["index"], give_to)
 
-    def progress(turns: Column, order: Column) -> Column:
-        return F.struct(turns.alias("turns"), order.alias("order"))
+def _release(block: str, period: int) -> str:
+    return f"{_times(block, period)} DIV quota"
 
-    start = progress(F.array_repeat(F.lit(0), F.size(entries)), F.array().cast("array<int>"))
-    order = F.aggregate(F.sequence(F.lit(0), period - 1), start, serve)["order"]
-    gathered = lanes.agg(*named(entries="sort_array(collect_list(struct(lane, quota)))", period="sum(quota)"))
-    slots = gathered.select("period", F.posexplode(order).alias("phase", "lane"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("phase")) - 1)
 
+def _deadline(block: str, period: int) -> str:
+    return _divided_up(_times(f"{block} + 1", period), "quota")
 
-def _with_slots(blocks: DataFrame, lanes: DataFrame, turns: DataFrame) -> DataFrame:
-    """Add ``quota``, ``period`` and ``slot`` to rows of ``lane`` and ``block``; null where the lane has no quota."""
-    quoted = blocks.join(F.broadcast(lanes.where("quota > 0").select("lane", "quota")), "lane", "left")
-    placed = derive(quoted, turn="int(block % quota)").join(F.broadcast(turns), ["lane", "turn"], "left")
-    return derive(placed, slot="(block DIV quota) * period + phase")
+
+def _one_period(lanes: DataFrame, period: int, stretch: int) -> DataFrame:
+    """Per slot of the period: its ``phase``, the ``lane`` that gets it, and which ``turn`` of that lane it is.
+
+    A stretch's order begins with the blocks that wait at its start. Each further block, as it is released, is sorted
+    in by its rank among those whose slot has not yet passed.
+    """
+    (slots,) = lanes.selectExpr(f"coalesce(max({_deadline('least(blocks, quota - 1)', period)}), 0)").first()
+    blocks = _with_room(_open_blocks(lanes, period, stretch, slots))
+    ranked = derive(
+        blocks.repartition(shuffle_tasks(lanes), "start"),
+        rank="row_number() OVER (PARTITION BY start ORDER BY deadline, lane) - 1",
+    )
+    listed = named(
+        by_release="sort_array(collect_list(struct(release, lane, rank, room)))",
+        by_rank="sort_array(collect_list(struct(rank, lane, turn)))",
+    )
+    waiting = """aggregate(
+        filter(by_release, b -> b.release < start), CAST(array() AS array<int>),
+        (queue, b) -> slice(sort_array(array_append(queue, b.rank), false), 1, int(b.room)))"""
+    order = f"""aggregate(
+        filter(by_release, b -> b.release >= start), reverse({waiting}),
+        (queue, b) -> concat(
+            slice(queue, 1, int(b.release - start)),
+            sort_array(array_append(slice(queue, int(b.release - start) + 1, size(queue)), b.rank))))"""
+    served = f"posexplode(transform(slice({order}, 1, {stretch}), rank -> by_rank[rank])) AS (place, served)"
+    placed = ranked.groupBy("start").agg(*listed).selectExpr("start", served)
+    return placed.selectExpr("start + place AS phase", "served.lane", "served.turn")
+
+
+def _open_blocks(lanes: DataFrame, period: int, stretch: int, slots: int) -> DataFrame:
+    """Per ``start`` of a stretch, the blocks that may fall into it, and how many were ``due`` before it."""
+    starts = lanes.sparkSession.range(0, slots, stretch).toDF("start").repartition(shuffle_tasks(lanes), "start")
+    spans = derive(
+        starts.crossJoin(F.broadcast(lanes.select("lane", "quota"))),
+        first_turn=f"{_times('start', 'quota')} DIV {period}",
+        end_turn=_divided_up(_times(f"least(start + {stretch}, {period})", "quota"), period),
+    )
+    turns = derive(spans, due="sum(first_turn) OVER (PARTITION BY start)").selectExpr(
+        "start", "due", "lane", "quota", "explode(sequence(first_turn, end_turn - 1)) AS turn"
+    )
+    return derive(turns, release=_release("turn", period), deadline=_deadline("turn", period))
+
+
+def _with_room(blocks: DataFrame) -> DataFrame:
+    """Add ``room``: of a block and those released before it, how many at most still wait when its stretch starts.
+
+    No slot is idle, so the backlog is the blocks released less the slots passed, and the room is the least backlog
+    since the block's release. Earliest deadline first leaves waiting the least urgent blocks for which there is room.
+    """
+    by_release = "PARTITION BY start ORDER BY release, lane"
+    earlier_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    counted = derive(
+        blocks,
+        backlog=f"if(release >= start, due + row_number() OVER ({by_release}) - 1 - release, NULL)",
+        at_start="due + count_if(release < start) OVER (PARTITION BY start) - start",
+    )
+    lows = derive(counted, low=f"min(backlog) OVER (PARTITION BY start ORDER BY -release, -lane {earlier_rows})")
+    return derive(lows, room=f"least(at_start, min(low) OVER (PARTITION BY lane, turn ORDER BY start {earlier_rows}))")
+
+
+def _with_slots(blocks: DataFrame, lanes: DataFrame, turns: DataFrame, period: int) -> DataFrame:
+    """Add ``quota`` and ``slot`` to rows of ``lane`` and ``block``; null where the lane has no quota."""
+    quoted = blocks.join(F.broadcast(lanes.select("lane", "quota")), "lane", "left")
+    placed = derive(quoted, turn="block % quota").join(turns, ["lane", "turn"], "left")
+    return derive(placed, slot=f"(block DIV quota) * {period} + phase")
