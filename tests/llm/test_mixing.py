@@ -102,3 +102,12 @@ def test_an_empty_table_gives_an_empty_schedule(spark):
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weights"):
         mix_sources(documents(spark, []), weights)
+
+
+@pytest.mark.parametrize("rare", [{None: 2}, {"x": 1, "y": 1}])
+def test_a_pool_of_less_than_one_slot_in_max_period_is_mixed_in_at_its_weight(spark, rare):
+    sizes = {f"source {number}": 1000 for number in range(10)} | rare
+    mix = in_mix(rows_of(mix_sources(corpus(spark, sizes))))
+    assert Counter(row["source"] for row in mix) == sizes
+    assert {row["weight"] for row in mix if row["source"] in rare} == {2 / 10_002}
+    assert_within_one_block([row | {"source": "pool"} if row["source"] in rare else row for row in mix])
