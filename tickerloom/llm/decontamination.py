@@ -1,16 +1,17 @@
 """Finding benchmark items in the corpus, also where they were reworded, by latent semantic retrieval.
 
-Items are cut into passages, and every document into overlapping windows of the same length. Both are TF-IDF vectors:
+Items are cut into overlapping passages, and every document into overlapping windows. Both are TF-IDF vectors:
 the root of a word's count, so that no stutter drowns the rest, times its rarity among all windows of the corpus. A
 randomised SVD of the benchmark's passages, together with a sample of the corpus's, gives a latent space. Every window
 is compared with every passage by its cosine with the passage's latent reconstruction. Where that is high, the longest
-common subsequence of their words decides, helped by whether the item's answer is there too.
+common subsequence of their words decides, helped by whether the item's answer is there too. For that the passage
+is slid along its item up to halfway to its neighbours, so that the verdict does not depend on where the cuts fell.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,13 @@ CLOSING_WORDS = 4
 _TERM_BITS = 18
 _NO_TERM = 2**_TERM_BITS
 _MIN_COMMON_WORDS = 8
+_REACH = STRIDE // 2
 _STRIDES_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 2048
-_PASSAGE = "item_id bigint, words array<bigint>, answer array<bigint>"
+_SLIDES_AT_ONCE = 128
+_PASSAGE = pa.schema(
+    {"item_id": pa.int64()} | dict.fromkeys(("before", "words", "after", "answer"), pa.list_(pa.int64()))
+)
 _MATCH = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -55,7 +60,8 @@ class LeakSearch:
 
     Attributes:
         rank: The dimensions of the latent space.
-        min_cosine: A window is a candidate from this share of the cosine that a verbatim copy would have.
+        min_cosine: A window is a candidate from this share of the cosine that a verbatim copy would have. Its words
+            count as no rarer than the passage's, so that rare neighbours do not hide a much-quoted item.
         min_lcs_share: A passage has leaked if this share of its words, and eight or all of them, stand in order.
         min_lcs_share_with_answer: The share that is enough if the item's answer is in the document.
         min_item_words: A shorter item is too slight to tell a leak from chance, and is not looked for.
@@ -173,16 +179,18 @@ class LatentIndex:
     """A bounded set of passages in their latent space.
 
     Attributes:
-        passages: Each with ``item_id``, ``words`` and ``answer``.
+        passages: Each with ``item_id``, ``words``, the item's words just ``before`` and ``after``, and ``answer``.
         vocabulary: The passages' words. A window's other words only lengthen its vector.
         word_vectors: Each word's latent vector times its IDF, and a last row of zeros for all other words.
         targets: One column per passage, scaled so that the passage itself has the cosine 1 however much the rank cuts.
+        full_norms: The length of each passage's TF-IDF vector, were it to fill a window.
     """
 
     passages: list[dict]
     vocabulary: Vocabulary
     word_vectors: np.ndarray
     targets: np.ndarray
+    full_norms: np.ndarray
 
     @staticmethod
     def fit(passages: DataFrame, sample: DataFrame, idf: np.ndarray, search: LeakSearch) -> "LatentIndex":
@@ -212,7 +220,8 @@ class LatentIndex:
             row += values @ axes[indices]
         targets = latent.T / np.maximum(np.sum(latent * latent, axis=1), 1e-12)
         word_vectors = np.vstack([axes * idf[_terms(vocabulary.hashes), None], np.zeros(axes.shape[1])])
-        return LatentIndex(listed, vocabulary, word_vectors.astype(np.float32), targets.astype(np.float32))
+        full_norms = np.sqrt([WINDOW * np.square(idf[_terms(hashes)]).mean() for hashes in words], dtype=np.float32)
+        return LatentIndex(listed, vocabulary, word_vectors.astype(np.float32), targets.astype(np.float32), full_norms)
 
     @cached_property
     def lengths(self) -> np.ndarray:
@@ -222,8 +231,37 @@ class LatentIndex:
     @cached_property
     def patterns(self) -> np.ndarray:
         """A row of word hashes per passage, filled up with 0."""
-        rows = [(passage["words"] + [0] * WINDOW)[:WINDOW] for passage in self.passages]
-        return np.array(rows, np.int64).view(np.uint64)
+        return self._rows(WINDOW, "words")
+
+    @cached_property
+    def margins(self) -> np.ndarray:
+        """Likewise, the words on either side of each passage."""
+        return self._rows(WINDOW, "before", "after")
+
+    @cached_property
+    def slides(self) -> np.ndarray:
+        """Per passage, the ``WINDOW`` words from each place to which it can be slid."""
+        return sliding_window_view(self._rows(WINDOW + 2 * _REACH, "before", "words", "after"), WINDOW, axis=1)
+
+    def _rows(self, width: int, *parts: str) -> np.ndarray:
+        joined = ([word for part in parts for word in passage[part]] for passage in self.passages)
+        return np.array([words + [0] * (width - len(words)) for words in joined], np.int64).view(np.uint64)
+
+    def common_words(self, numbers: np.ndarray, words: np.ndarray, min_share: float) -> np.ndarray:
+        """The longest common subsequence of each row of words with its passage, slid to where it fits best.
+
+        A passage stays in place if even its margins could not lift it to ``min_share``.
+        """
+        lengths, common = self.lengths[numbers], longest_common_subsequences(self.patterns[numbers], words)
+        near = np.flatnonzero((common < lengths) & ((common + _REACH) / lengths >= min_share))
+        gain = longest_common_subsequences(self.margins[numbers[near]], words[near])
+        near = near[(gain > 0) & ((common[near] + gain) / lengths[near] >= min_share)]
+        for first in range(0, len(near), _SLIDES_AT_ONCE):
+            rows = near[first : first + _SLIDES_AT_ONCE]
+            slid = np.where(np.arange(WINDOW) < lengths[rows, None, None], self.slides[numbers[rows]], 0)
+            found = longest_common_subsequences(slid.reshape(-1, WINDOW), words[rows].repeat(slid.shape[1], axis=0))
+            common[rows] = found.reshape(len(rows), -1).max(axis=1)
+        return common
 
     def candidates(self, windows: Windows, norms: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
         """Every window and passage with a high enough cosine, and that cosine, as three arrays at a time.
@@ -242,7 +280,7 @@ class LatentIndex:
             for column in grid[rows[0] : rows[-1] + 2].T:
                 strides += self.word_vectors.take(column, axis=0)
             products = (strides[:-1] + strides[1:])[rows - rows[0]] @ targets
-            close = np.flatnonzero(products >= lengths[:, None])
+            close = np.flatnonzero(products >= np.minimum(lengths[:, None], self.full_norms))
             for start in range(0, len(close), _CANDIDATES_AT_ONCE):
                 row, passage = np.divmod(close[start : start + _CANDIDATES_AT_ONCE], len(least))
                 yield first + row, passage, np.minimum(1, products[row, passage] * least[passage] / lengths[row])
@@ -258,22 +296,31 @@ def _lists_of_words(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _passages(benchmark: DataFrame, answer: str, min_words: int) -> DataFrame:
-    """Every item cut evenly into passages that fit a window."""
-    schema = pa.schema({"item_id": pa.int64(), "words": pa.list_(pa.int64()), "answer": pa.list_(pa.int64())})
+    """Every item cut evenly into passages that fit a window, and one more passage across each cut."""
+
+    def spans(length: int) -> list[tuple[int, int]]:
+        parts = [(part[0], part[-1] + 1) for part in np.array_split(np.arange(length), -(-length // WINDOW))]
+        return [*parts, *pairwise((start + end) // 2 for start, end in parts)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             items = zip(chunk["item_id"].to_pylist(), _lists_of_words(chunk["text"]), _lists_of_words(chunk["answer"]))
             passages = [
-                {"item_id": item_id, "words": part, "answer": given if len(given) else words[-CLOSING_WORDS:]}
+                {
+                    "item_id": item_id,
+                    "before": words[:start][-_REACH:],
+                    "words": words[start:end],
+                    "after": words[end:][:_REACH],
+                    "answer": given if len(given) else words[-CLOSING_WORDS:],
+                }
                 for item_id, words, given in items
                 if len(words) >= max(1, min_words)
-                for part in np.array_split(words, -(-len(words) // WINDOW))
+                for start, end in spans(len(words))
             ]
-            yield pa.RecordBatch.from_pylist(passages, schema)
+            yield pa.RecordBatch.from_pylist(passages, _PASSAGE)
 
     items = benchmark.select(*named(item_id="bigint(item_id)", text=readable("text"), answer=readable(answer)))
-    return items.distinct().mapInArrow(cut, _PASSAGE)
+    return items.distinct().mapInArrow(cut, from_arrow_schema(_PASSAGE))
 
 
 def _inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -310,7 +357,7 @@ def _matches(texts: DataFrame, indexes: Sequence[LatentIndex], idf: np.ndarray,
         best = {}
         for close, numbers, cosines in index.candidates(windows, norms, search.min_cosine):
             lengths = index.lengths[numbers]
-            common = longest_common_subsequences(index.patterns[numbers], windows.around(close, lengths // 2))
+            common = index.common_words(numbers, windows.around(close, lengths // 2), search.min_lcs_share_with_answer)
             shares = common / lengths
             enough = (shares >= search.min_lcs_share_with_answer) & (common >= np.minimum(lengths, _MIN_COMMON_WORDS))
             columns = (*windows.places_of(close), numbers, shares, cosines)
