@@ -72,6 +72,19 @@ def test_inferred_formats_find_secrets_that_no_rule_does_and_leave_other_strings
     assert not any(found[len(bare) + number]["spans"] for number in range(len(harmless)))
 
 
+def test_short_and_dotted_credentials_are_found_bare(spark):
+    dice = random.Random(2)
+    # These keys are made up for the test.
+    short = [("short", "vk_" + drawn(dice, digits, 8)) for _ in range(200)]
+    dotted = [("dotted", f"sg.{drawn(dice, HEX, 10)}.{drawn(dice, HEX, 10)}") for _ in range(200)]
+    bare = [short.pop(), dotted.pop()]
+    known = spark.createDataFrame(short + dotted, "kind string, value string")
+    docs = documents(spark, [*(f"see {value}." for _, value in bare), *(prose(dice, 50) for _ in range(200))])
+    rows = rows_of(find_secrets(docs, learn_formats(docs, known)).orderBy("doc_id"))
+    spans = [(span["kind"], span["start"], span["end"]) for row in rows for span in row["spans"]]
+    assert spans == [(f"like_{kind}", 4, 4 + len(value)) for kind, value in bare]
+
+
 def test_odd_rows_a_long_key_at_the_end_of_a_long_text_and_an_empty_table(spark):
     rows = rows_of(find_secrets(documents(spark, ["é " * 500_000 + "f0" * 50_000, *odd_rows()])))
     assert len(rows) == 1 + len(odd_rows())

@@ -3,11 +3,16 @@
 Every long run of key characters is a candidate. An automaton is inferred for each kind of labelled credential, and one
 for the candidates that no rule explains, which are mostly long words. A candidate is a secret if some credential format
 makes it far likelier than both that background and mere chance do.
+
+So is any other run of the known credentials' characters that is as long as the shortest of them. Most of those are
+ordinary words, so they must also beat an automaton of such words.
 """
 
 import re
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 from math import log2
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -26,6 +31,8 @@ _ASSIGNMENT = re.compile(
 )
 _MIN_ASSIGNED_CHARS = 6
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
+_WORD = re.compile(r"\b[A-Za-z]{4,}")
+_WORD_KIND = "\0word"
 _WITHIN_CANDIDATES = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[0-9a-f]{24,}")}
 _CLASS_SIZES = {re.compile("[0-9]"): 10, re.compile("[a-z]"): 26, re.compile("[A-Z]"): 26, re.compile("[+/_.=-]"): 6}
 
@@ -35,7 +42,13 @@ class Formats:
 
     def __init__(self, examples: Mapping[str | None, list[str]]):
         self.background = Automaton(examples.get(None, ()))
-        self.automata = {kind: Automaton(values) for kind, values in examples.items() if kind is not None}
+        self.words = Automaton(examples.get(_WORD_KIND, ()))
+        labelled = {kind: values for kind, values in examples.items() if kind not in (None, _WORD_KIND)}
+        self.automata = {kind: Automaton(values) for kind, values in labelled.items()}
+        known = [value for values in labelled.values() for value in values]
+        letters = re.escape("".join(sorted(set().union(*known))))
+        self.least = min(map(len, known), default=MAX_EXAMPLE_CHARS)
+        self.runs = [re.compile(f"[A-Za-z0-9+/_\\-{more}]{{{self.least},}}") for more in (letters, "")]
 
     def best(self, value: str) -> tuple[float | None, str | None]:
         """By how many bits the likeliest format explains a value better than background and chance, and its kind.
@@ -47,10 +60,19 @@ class Formats:
             return None, None
         bits, kind = max((automaton.log_likelihood(value), kind) for kind, automaton in self.automata.items())
         alphabet = sum(size for letters, size in _CLASS_SIZES.items() if letters.search(value))
-        by_chance = -len(value) * log2(alphabet) - log2(MAX_EXAMPLE_CHARS)
+        by_chance = -len(value) * log2(alphabet or len(set(value))) - log2(MAX_EXAMPLE_CHARS)
         return bits - max(by_chance, self.background.log_likelihood(value)), kind
 
 
+@lru_cache(maxsize=2**17)
+def _stands_out(formats: Formats, value: str, min_bits: float) -> bool:
+    """Whether a format explains a value that much better than background, chance and ordinary words."""
+    bits, kind = formats.best(value) if len(value) >= formats.least else (None, None)
+    if kind is None or bits < min_bits:
+        return False
+    return formats.automata[kind].log_likelihood(value) - formats.words.log_likelihood(value) >= min_bits
+
+
 def find_secrets(docs: DataFrame, formats: Formats | None = None, *, min_bits: float = 8.0) -> DataFrame:
     """Find the secrets in every text.
 
@@ -71,12 +93,22 @@ def find_secrets(docs: DataFrame, formats: Formats | None = None, *, min_bits: f
     formats = formats or learn_formats(docs)
 
     def scored(text: str) -> Iterator[tuple]:
-        for kind, start, end, value in sorted(_findings(text), key=lambda finding: finding.start):
+        reported = bytearray(len(text))
+        for kind, start, end, value in _findings(text):
             bits, likeliest = formats.best(value)
             if kind or (likeliest and bits >= min_bits):
+                reported[start:end] = b"\1" * (end - start)
                 yield kind or f"like_{likeliest}", start, end, bits
+        for runs in formats.runs:
+            likely = {run for run in set(runs.findall(text)) if _stands_out(formats, run.rstrip("."), min_bits)}
+            for run in runs.finditer(text) if likely else ():
+                start, value = run.start(), run[0].rstrip(".")
+                if run[0] in likely and not any(reported[start : run.end()]):
+                    reported[start : run.end()] = b"\1" * len(run[0])
+                    bits, likeliest = formats.best(value)
+                    yield f"like_{likeliest}", start, start + len(value), bits
 
-    return scan_texts(docs, lambda text: {"spans": list(scored(text))}, f"spans array<{SPAN}>")
+    return scan_texts(docs, lambda text: {"spans": sorted(scored(text), key=itemgetter(1))}, f"spans array<{SPAN}>")
 
 
 def learn_formats(
@@ -89,7 +121,10 @@ def learn_formats(
     """
 
     def values_in(text: str) -> dict:
-        return {"found": list({(finding.kind, finding.value) for finding in _findings(text)})}
+        findings, word = list(_findings(text)), _WORD.search(text, len(text) // 2)
+        if word and not any(finding.start <= word.start() < finding.end for finding in findings):
+            findings.append(_Finding(_WORD_KIND, *word.span(), word[0]))
+        return {"found": list({(finding.kind, finding.value) for finding in findings})}
 
     found = scan_texts(docs, values_in, "found array<struct<kind: string, value: string>>").selectExpr("inline(found)")
     if credentials is not None:
@@ -99,8 +134,8 @@ def learn_formats(
     per_salt = min(max_examples, 10)
     by_salt = Window.partitionBy("kind", F.pmod(F.hash("value"), F.lit(max_examples // per_salt)))
     drawn = distinct.withColumn("draw", F.row_number().over(by_salt.orderBy(F.xxhash64("value"), "value")))
-    examples = drawn.where(f"draw <= {per_salt}").groupBy("kind").agg(F.collect_list("value")).take(max_kinds + 2)
-    if sum(kind is not None for kind, _ in examples) > max_kinds:
+    examples = drawn.where(f"draw <= {per_salt}").groupBy("kind").agg(F.collect_list("value")).take(max_kinds + 3)
+    if sum(kind not in (None, _WORD_KIND) for kind, _ in examples) > max_kinds:
         raise ValueError(f"the credentials are of more than {max_kinds} kinds")
     return Formats(dict(examples))
 
