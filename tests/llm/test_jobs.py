@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.compare import assert_same_rows, by_sql
 from tests.llm.corpora import by_id, rows_of, sample_folder
+from tests.llm.test_alignment import by_whole_texts
 from tests.llm.test_credentials import by_plain_patterns
 from tickerloom.llm import jobs
 from tickerloom.llm.token_files import tokenizer_file
@@ -29,6 +30,8 @@ def texts() -> dict[int, str]:
         (jobs.scan_licenses, "exact_license_notices"),
         (jobs.group_near_duplicates, "near_duplicate_groups"),
         (jobs.judge_by_rules, "text_measures"),
+        (jobs.search_documents, "best_matches"),
+        (jobs.cut_repeated_passages, "unrepeated_words"),
     ],
 )
 def test_the_columns_that_sql_can_state_match_it(spark, job, table):
@@ -69,3 +72,11 @@ def test_sixteen_shards_are_of_nearly_equal_size(spark):
     shards = rows_of(jobs.shard_documents(spark, sample_folder()).groupBy("shard", "law", "grown_shard").sum("size"))
     assert sorted(tuple(row.values())[:3] for row in shards) == [(shard, "bytes", None) for shard in range(16)]
     assert max(row["sum(size)"] for row in shards) < 1.3 * min(row["sum(size)"] for row in shards)
+
+
+def test_alignment_digests_are_those_of_whole_texts(spark, texts):
+    expected = {}
+    for doc_id, (*numbers, groups) in zip(texts, by_whole_texts(list(texts.values()))):
+        expected[doc_id] = (doc_id, *numbers, groups and hashlib.sha256(groups.encode()).hexdigest())
+    found = by_id(jobs.align_tokens(spark, sample_folder()))
+    assert {doc_id: tuple(row.values()) for doc_id, row in found.items()} == expected

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.sql import derive, literal, named
 from tickerloom.llm import credentials, decontamination, importance, jaccard, licenses, mixing, sharding, toxicity
+from tickerloom.llm.alignment import align_tokenizers
+from tickerloom.llm.lexical_search import rank_documents
 from tickerloom.llm.quality_rules import apply_quality_rules
+from tickerloom.llm.repeats import remove_repeats
 from tickerloom.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tickerloom.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from tickerloom.sources.outputs import OutputFolder
@@ -12,6 +15,7 @@ from tickerloom.sources.outputs import OutputFolder
 SHARDS = 16
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # The notices whose exact occurrences are counted on their own.
 BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
@@ -100,3 +104,23 @@ def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = apply_quality_rules(DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.selectExpr("doc_id", *counts, "base_failed", "kept", "array_join(failed_rules, ',') AS failed_rules")
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the 50 documents that match each ``benchmark`` item best by BM25."""
+    return rank_documents(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out every passage of 35 words or more that occurs twice, and give a digest of each document's other words."""
+    single_spaced = r"trim(regexp_replace(text, r'[\x20\x09-\x0D]{2,}|[\x09-\x0D]', ' '))"
+    digest = named(kept_sha256=f"sha2({single_spaced}, 256)")
+    return remove_repeats(DOCUMENTS.read(spark, data_dir)).select("doc_id", "n_words", "n_removed", *digest)
+
+
+def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's tokens under the two ``ALIGNED_TOKENIZERS``, and say how usual its links are."""
+    digest = "IF(groups = '', '', sha2(groups, 256))"
+    paths = map(tokenizer_file, ALIGNED_TOKENIZERS)
+    aligned = align_tokenizers(DOCUMENTS.read(spark, data_dir), *paths, keep=digest, by_word=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from string import ascii_letters, punctuation
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ _LONG_WORD_BYTES = 32
 BETWEEN_SPACES = (~_SPACE).astype(np.uint8)
 WITHOUT_PUNCTUATION = (~_SPACE & ~_PUNCTUATION).astype(np.uint8)
 PUNCTUATION_APART = BETWEEN_SPACES + _PUNCTUATION
+LETTERS_AND_DIGITS = (_LETTER | np.isin(_BYTES, list(digits.encode())) | (_BYTES >= 0x80)).astype(np.uint8)
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -75,13 +76,13 @@ class Words:
     @staticmethod
     def split(texts: pa.Array, classes: np.ndarray) -> "Words":
         """Split texts without nulls by a table of byte classes."""
-        data, borders = _bytes_of(texts)
+        data, borders = bytes_of(texts)
         return Words._of_runs(data, borders, classes.take(data))
 
     @staticmethod
     def plain(texts: pa.Array) -> "Words":
         """Lower-case words without punctuation, including typographic quotes, dashes and spaces."""
-        data, borders = _bytes_of(pc.utf8_lower(texts))
+        data, borders = bytes_of(pc.utf8_lower(texts))
         kinds = WITHOUT_PUNCTUATION.take(data)
         signs = np.flatnonzero(data == 0xC2)
         marks = np.flatnonzero(data == 0xE2)
@@ -92,7 +93,7 @@ class Words:
     @staticmethod
     def before_marks(texts: pa.Array) -> "Words":
         """What lies between white space, cut again wherever closing punctuation follows an ASCII letter."""
-        data, borders = _bytes_of(texts)
+        data, borders = bytes_of(texts)
         marks = np.flatnonzero(_CLOSING_MARK.take(data))
         return Words._of_runs(data, borders, BETWEEN_SPACES.take(data), marks[_LETTER[data[marks - 1]]])
 
@@ -139,18 +140,17 @@ class Words:
 class Vocabulary:
     """A sorted set of hashes in which many others can be looked up at once."""
 
-    _FILTER_BITS = 20
-
     def __init__(self, hashes: np.ndarray):
-        self.hashes = np.unique(hashes)
+        ordered = np.sort(hashes)
+        self.hashes = ordered[run_starts(ordered)]
 
     def __len__(self) -> int:
         return len(self.hashes)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are in the set, and at which position in it."""
-        shift = 64 - self._FILTER_BITS
-        occupied = np.zeros(2**self._FILTER_BITS, bool)
+        bits = max(20, (8 * len(self)).bit_length())
+        shift, occupied = 64 - bits, np.zeros(2**bits, bool)
         occupied[(self.hashes >> shift).view(np.int64)] = True
         maybe = np.flatnonzero(occupied.take((hashes >> shift).view(np.int64)))
         positions = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self) - 1)
@@ -158,10 +158,16 @@ class Vocabulary:
         return maybe[found], positions[found]
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes end to end, padded for reads of eight at a time, and where each text begins."""
     texts = texts.cast(pa.large_binary())
     _, offsets, content = texts.buffers()
     borders = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
     data = np.frombuffer(content or b"", np.uint8)[borders[0] : borders[-1]]
     return np.concatenate([data, np.zeros(8, np.uint8)]), borders - borders[0]
+
+
+def binary_array(data: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` between each two borders, without copying them."""
+    buffers = [None, pa.py_buffer(pa.array(borders, pa.int32()).to_numpy()), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
