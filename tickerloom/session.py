@@ -1,7 +1,11 @@
 """A Spark session tuned for these jobs. Any other session gives the same results."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -10,6 +14,8 @@ TUNING = {
     # The jobs share most of their stages; a larger cache compiles each of them once.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch is held several times over outside the heap, which at the default would fill an executor's overhead.
+    _ARROW_BATCH_BYTES: str(4 * 2**20),
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
@@ -31,3 +37,17 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
     }
     return SparkSession.builder.master(f"local[{cores}]").appName("tickerloom").config(map=TUNING | local).getOrCreate()
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the size of Arrow batches in ``TUNING``, unless it has set its own."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, TUNING[_ARROW_BATCH_BYTES])
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster and catalog that differs in some settings. The given one stays as it is."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
