@@ -22,7 +22,7 @@ from tickerloom.llm.pair_counts import merge_runs
 from tickerloom.llm.token_files import tokenizer_file
 
 TRICKY = [
-    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "᠎", " ", "　", "\0"),
+    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u180e", "\u2003", "\u3000", "\0"),
     *("the", "it", "'s", "'", "é", "à", "12", ".", ");", "中文", "\U0001f600", "<s>", "<unk>", "<0x0A>", "<|endoftext|>"),
 ]
 

@@ -28,7 +28,7 @@ class Aligner:
     """Tokenizer A is given a space and the text. Tokenizer B is given the text, and adds that space itself.
 
     With ``by_word``, texts are cut before each space that follows anything but white space, and each distinct piece is
-    aligned once. About ``remembered_bytes`` of such alignments are kept; once there are more, the aligner starts afresh.
+    aligned once. About ``remembered_bytes`` of such alignments are kept; beyond that, the aligner starts afresh.
     """
 
     def __init__(self, byte_level: str, sentence_piece: bytes, by_word: bool, remembered_bytes: int = 2**27):

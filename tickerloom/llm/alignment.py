@@ -45,7 +45,7 @@ def align_tokenizers(
 
     No special tokens are added, and their strings are plain text. A null or empty text has no tokens, nor has one that
     either tokenizer does not spell back byte for byte; all their numbers are 0. Texts of any length are read whole.
-    Every row is a document, also with a null or repeated id. Other columns are ignored, and an empty table gives no rows.
+    Every row is a document, whatever its id. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.

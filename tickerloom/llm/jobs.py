@@ -10,6 +10,7 @@ from tickerloom.llm.quality_rules import apply_quality_rules
 from tickerloom.llm.repeats import remove_repeats
 from tickerloom.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tickerloom.llm.token_files import read_token_files, tokenizer_file, write_token_files
+from tickerloom.session import limit_arrow_batches
 from tickerloom.sources.outputs import OutputFolder
 
 SHARDS = 16
@@ -23,13 +24,13 @@ BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
 def schedule_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interleave the sources so that none dominates, and say which documents make up the mix."""
-    return mixing.mix_sources(DOCUMENTS.read(spark, data_dir))
+    return mixing.mix_sources(_documents(spark, data_dir))
 
 
 def pack_tokens(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the corpus as bit-packed token files, and give each document's place and checksum as read back."""
     folder = OutputFolder(spark, output_dir).path("tokens")
-    write_token_files(DOCUMENTS.read(spark, data_dir), folder, tokenizer_file(TOKENIZER), END_ID, by_word=True)
+    write_token_files(_documents(spark, data_dir), folder, tokenizer_file(TOKENIZER), END_ID, by_word=True)
     return read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
@@ -40,7 +41,7 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     match of any notice, and 0 without one.
     """
     is_base = f"m.edits = 0 AND m.notice IN ({', '.join(map(literal, BASE_NOTICES))})"
-    found = derive(licenses.find_licenses(DOCUMENTS.read(spark, data_dir)), base=f"filter(matches, m -> {is_base})")
+    found = derive(licenses.find_licenses(_documents(spark, data_dir)), base=f"filter(matches, m -> {is_base})")
     summary = named(
         n_base="bigint(size(base))",
         first_word="array_min(base.word)",
@@ -61,22 +62,22 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {f"n_{kind}": f"bigint(size(filter(spans, s -> s.kind = '{kind}')))" for kind in credentials.RULE_KINDS}
     by_rule = f"filter(spans, s -> s.kind IN ({', '.join(map(literal, credentials.RULE_KINDS))}))"
     summary = named(**counts, base_sha256=f"sha2({listed(by_rule)}, 256)", spans=listed("spans"))
-    return credentials.find_secrets(DOCUMENTS.read(spark, data_dir)).select("doc_id", *summary)
+    return credentials.find_secrets(_documents(spark, data_dir)).select("doc_id", *summary)
 
 
 def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each document whether it holds a passage of the ``benchmark`` table."""
-    return decontamination.find_leaks(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    return decontamination.find_leaks(_documents(spark, data_dir), BENCHMARK.read(spark, data_dir))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
     """The severity model of a data folder's labelled documents."""
-    return toxicity.fit_severity_model(DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir))
+    return toxicity.fit_severity_model(_documents(spark, data_dir), LABELS.read(spark, data_dir))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from ``labels`` what is toxic, and give each document its expected severity and a verdict."""
-    return toxicity.grade_toxicity(DOCUMENTS.read(spark, data_dir), toxicity_model(spark, data_dir))
+    return toxicity.grade_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,43 +85,48 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``law`` names what is balanced. ``grown_shard`` is null, because one more shard would move all the cuts.
     """
-    placed = sharding.assign_shards(DOCUMENTS.read(spark, data_dir), SHARDS)
+    placed = sharding.assign_shards(_documents(spark, data_dir), SHARDS)
     described = derive(placed, law="'bytes'", grown_shard="int(NULL)")
     return described.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "capacity")
 
 
 def resample_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the documents that resemble the well-rated ones, as large a share as the labels call good."""
-    return importance.resample_by_importance(DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir))
+    return importance.resample_by_importance(_documents(spark, data_dir), LABELS.read(spark, data_dir))
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles are at least 75% alike."""
-    return jaccard.jaccard_join(DOCUMENTS.read(spark, data_dir))
+    return jaccard.jaccard_join(_documents(spark, data_dir))
 
 
 def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and judge it by cut-offs that are calibrated for its language on ``labels``."""
-    judged = apply_quality_rules(DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir))
+    judged = apply_quality_rules(_documents(spark, data_dir), LABELS.read(spark, data_dir))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.selectExpr("doc_id", *counts, "base_failed", "kept", "array_join(failed_rules, ',') AS failed_rules")
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 50 documents that match each ``benchmark`` item best by BM25."""
-    return rank_documents(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    return rank_documents(_documents(spark, data_dir), BENCHMARK.read(spark, data_dir))
 
 
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut out every passage of 35 words or more that occurs twice, and give a digest of each document's other words."""
     single_spaced = r"trim(regexp_replace(text, r'[\x20\x09-\x0D]{2,}|[\x09-\x0D]', ' '))"
     digest = named(kept_sha256=f"sha2({single_spaced}, 256)")
-    return remove_repeats(DOCUMENTS.read(spark, data_dir)).select("doc_id", "n_words", "n_removed", *digest)
+    return remove_repeats(_documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", *digest)
 
 
 def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align each document's tokens under the two ``ALIGNED_TOKENIZERS``, and say how usual its links are."""
     digest = "IF(groups = '', '', sha2(groups, 256))"
     paths = map(tokenizer_file, ALIGNED_TOKENIZERS)
-    aligned = align_tokenizers(DOCUMENTS.read(spark, data_dir), *paths, keep=digest, by_word=True)
+    aligned = align_tokenizers(_documents(spark, data_dir), *paths, keep=digest, by_word=True)
     return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
+    return DOCUMENTS.read(spark, data_dir)

@@ -107,7 +107,8 @@ def _merge_lanes(runs: DataFrame) -> DataFrame:
         frames = list(_packed_frames(merge_runs(map(_frames, lane["counts"].to_pylist()))))
         return lane.select(["radix", "lane"]).slice(0, 1).append_column("counts", pa.array([frames]))
 
-    return _by_lane(runs.select("radix", "lane", "counts")).applyInArrow(merge, "radix int, lane int, counts array<binary>")
+    lanes = _by_lane(runs.select("radix", "lane", "counts"))
+    return lanes.applyInArrow(merge, "radix int, lane int, counts array<binary>")
 
 
 def _send_back(runs: pa.Table, totals: pa.Table) -> pa.Table:
