@@ -1,13 +1,14 @@
 """The schedule equals earliest-deadline-first run slot by slot, and never strays a whole block from its weights."""
 
+import heapq
+import random
 from collections import Counter
-from fractions import Fraction
-from math import ceil, floor
 
 import pytest
 
 from tests.llm.corpora import documents, odd_rows, rows_of
-from tickerloom.llm.mixing import mix_sources
+from tickerloom.llm import mixing, spread
+from tickerloom.llm.mixing import keep_mixed, mix_sources
 
 
 def corpus(spark, sizes: dict, text: str = ""):
@@ -15,15 +16,19 @@ def corpus(spark, sizes: dict, text: str = ""):
 
 
 def by_plain_loop(weights: dict[str, int], sizes: dict[str, int]) -> list[str]:
-    shares = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
-    order, served = [], Counter()
+    total, order, served = sum(weights.values()), [], Counter()
+    unreleased, released = sorted((0, source) for source in weights), []
     while True:
-        released = (source for source, share in shares.items() if floor(served[source] / share) <= len(order))
-        chosen = min(released, key=lambda source: (ceil((served[source] + 1) / shares[source]), source))
+        while unreleased and unreleased[0][0] <= len(order):
+            _, source = heapq.heappop(unreleased)
+            deadline = -(-(served[source] + 1) * total // weights[source])
+            heapq.heappush(released, (deadline, -weights[source], source))
+        *_, chosen = heapq.heappop(released)
         if served[chosen] == sizes[chosen]:
             return order
         order.append(chosen)
         served[chosen] += 1
+        heapq.heappush(unreleased, (served[chosen] * total // weights[chosen], chosen))
 
 
 def in_mix(rows: list[dict]) -> list[dict]:
@@ -31,11 +36,13 @@ def in_mix(rows: list[dict]) -> list[dict]:
 
 
 def assert_within_one_block(mix: list[dict]) -> None:
-    weights, served = {row["source"]: row["weight"] for row in mix}, Counter()
+    """A source lags most just before one of its slots, and leads most just after."""
+    served = Counter()
     for slot, row in enumerate(mix):
         assert row["release"] <= row["slot"] == slot < row["deadline"]
+        assert row["weight"] * slot - 1 < served[row["source"]] < row["weight"] * (slot + 1)
         served[row["source"]] += 1
-        assert all(abs(served[source] - weight * (slot + 1)) < 1 for source, weight in weights.items())
+    assert all(abs(served[row["source"]] - row["weight"] * len(mix)) < 1 for row in mix)
 
 
 def test_the_mix_is_the_earliest_deadline_first_schedule_until_a_source_runs_out(spark):
@@ -49,13 +56,14 @@ def test_the_mix_is_the_earliest_deadline_first_schedule_until_a_source_runs_out
     assert {(row["slot"], row["weight"]) for row in rows if row["source"] == "unwanted"} == {(None, 0)}
 
 
-def test_by_default_a_hot_source_is_cut_down_and_tiny_ones_are_pooled(spark):
+def test_by_default_a_hot_source_is_cut_down_and_all_others_are_used_in_full(spark):
     sizes = {"hot": 400, "a": 100, None: 100, "b": 100} | {f"tiny {number}": 1 for number in range(100)}
-    mix = in_mix(rows_of(mix_sources(corpus(spark, sizes), max_share=0.25, max_period=60)))
-    pooled = [row | {"source": row["source"] and row["source"].split()[0]} for row in mix]
+    mix = in_mix(rows_of(mix_sources(corpus(spark, sizes), max_share=0.25)))
     # The hot source still gets the first slot of the period in which the others run out.
-    assert Counter(row["source"] for row in pooled) == {"hot": 201, "a": 100, None: 100, "b": 100, "tiny": 100}
-    assert_within_one_block(pooled)
+    assert Counter(row["source"] for row in mix) == sizes | {"hot": 201}
+    assert_within_one_block(mix)
+    kept = rows_of(keep_mixed(corpus(spark, sizes), max_share=0.25))
+    assert sorted(row["doc_id"] for row in kept) == sorted(row["doc_id"] for row in mix)
 
 
 def test_many_unequal_sources_keep_all_that_their_weights_allow(spark):
@@ -104,10 +112,23 @@ def test_unusable_weights_are_refused(spark, weights):
         mix_sources(documents(spark, []), weights)
 
 
-@pytest.mark.parametrize("rare", [{None: 2}, {"x": 1, "y": 1}])
-def test_a_pool_of_less_than_one_slot_in_max_period_is_mixed_in_at_its_weight(spark, rare):
-    sizes = {f"source {number}": 1000 for number in range(10)} | rare
+def test_each_of_thousands_of_small_sources_keeps_its_own_weight_without_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(spread, "MAX_BROADCAST_ROWS", 0)
+    sizes = {f"large {number}": 3000 + number // 2 for number in range(10)}
+    sizes |= {f"small {number}": 8 for number in range(500)} | {f"single {number}": 1 for number in range(6000)}
     mix = in_mix(rows_of(mix_sources(corpus(spark, sizes))))
-    assert Counter(row["source"] for row in mix) == sizes
-    assert {row["weight"] for row in mix if row["source"] in rare} == {2 / 10_002}
-    assert_within_one_block([row | {"source": "pool"} if row["source"] in rare else row for row in mix])
+    assert [row["source"] for row in mix] == by_plain_loop(sizes, sizes)
+    assert {row["source"]: row["weight"] for row in mix} == {source: size / len(mix) for source, size in sizes.items()}
+    assert_within_one_block(mix)
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_sources_of_equal_weight_carry_their_turn_across_short_stretches(spark, monkeypatch, seed):
+    monkeypatch.setattr(mixing, "_MIN_STRETCH", 1)
+    monkeypatch.setattr(mixing, "_STRETCHES_PER_ROW", 7)
+    dice = random.Random(seed)
+    quotas = dice.sample(range(1, 30), 7)
+    weights = {"heavy": 700} | {f"source {number}": dice.choice(quotas) for number in range(150)}
+    sizes = {source: 2 * weight + 1 for source, weight in weights.items()}
+    mix = in_mix(rows_of(mix_sources(corpus(spark, sizes), weights)))
+    assert [row["source"] for row in mix] == by_plain_loop(weights, sizes)

@@ -7,75 +7,82 @@ slots, every source has then had ``w * t`` blocks, give or take less than one.
 Weights are whole quotas of a period, after which the schedule repeats. Exact weights can make that period as long as
 the corpus, so it is cut into stretches. Which blocks are waiting when a stretch begins follows from counting releases,
 and so all stretches are worked out side by side. No step runs over a whole source.
+
+Sources with equal quotas have equal releases and deadlines, so they are the *members* of one *lane*, and a lane's
+*turn* stands for one block of each. Distinct quotas add up to a period at most. However many sources there are, there
+are thus fewer lanes than the square root of twice the period, and a task holds no more than a few turns of each.
 """
 
 from collections.abc import Mapping
 from fractions import Fraction
 from math import isfinite, lcm
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.sql import derive, named
+from tickerloom.functions.sql import derive, literal, named, struct
 from tickerloom.llm.spread import join_side, shuffle_tasks, with_totals_before
 from tickerloom.llm.tables import saved
 
-# Each scheduled source has a lane of its own, numbered from 1. All other sources share this one.
-_SHARED_LANE = 0
+Weights = Mapping[str | None, float]
+
 _MIN_STRETCH = 256
+_STRETCHES_PER_ROW = 1024
 # A float tells no finer shares apart.
 _FLOAT_PARTS = 2**53
+_NO_NUMBERS = "CAST(array() AS array<bigint>)"
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float] | None = None,
+    weights: Weights | None = None,
     *,
     max_share: float = 0.15,
     size: str = "1",
     block_size: int = 1,
-    max_period: int = 4096,
     seed: int = 0,
 ) -> DataFrame:
     """Give every document its slot in a stream that mixes the values of ``source`` at their target weights.
 
     A source's documents are shuffled by a seeded hash and laid end to end; each belongs to the block in which it
     begins. The mix ends at the first slot whose source has run out. Later documents keep their slots but are not
-    ``in_mix``, since no longer stream can hold the weights.
+    ``in_mix``, since no longer stream can hold the weights. Texts, however long, matter only through ``size``. Other
+    columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: Rows with ``doc_id`` and ``source``. A null source is a source like any other. Rows with a null or
-            repeated id are scheduled like the rest, and equal deadlines go to the source that sorts first.
+            repeated id are scheduled like the rest. Equal deadlines go to the heavier source, and then to the one that
+            sorts first.
         weights: Relative weights by source. A source without a weight gets null slots, and a weight without
             documents is ignored. By default they follow the sources' sizes in blocks; see ``max_share``. The work
-            grows with the slots up to the last document's, or with those of one period if they are fewer.
+            grows with the slots up to the last document's, or with those of one period if they are fewer, and above a
+            few hundred distinct weights also with their number.
         max_share: For default weights, a source counts as no larger than this share of the corpus.
         size: SQL for what the weights measure, such as ``octet_length(text)``. It counts as at least 1.
         block_size: The amount of ``size`` in one block. By default, a block is one document.
-        max_period: For default weights, sources too small for one slot in this many are scheduled as one source.
         seed: Chooses the order within each source.
 
     Returns:
         Per input row: ``doc_id``, ``source``, the ``weight`` in effect, the ``offset`` and ``block`` within the
         source, the block's ``release``, ``deadline`` and ``slot``, and ``in_mix``. Read by ``slot``, then ``offset``.
     """
-    if block_size < 1 or max_period < 1 or not 0 < max_share <= 1:
-        raise ValueError("block_size and max_period must be at least 1, and max_share above 0 and at most 1")
+    if block_size < 1 or not 0 < max_share <= 1:
+        raise ValueError("block_size must be at least 1, and max_share above 0 and at most 1")
     measured = docs.selectExpr("bigint(doc_id) AS doc_id", "source", f"greatest(bigint({size}), 1) AS size")
-    rows = saved(derive(measured, draw=f"xxhash64(doc_id, {seed})"), "sources")
-    sources = rows.groupBy("source").agg(*named(size="sum(size)"))
-    quotas = _capped_quotas(sources, max_share, max_period, block_size) if weights is None else _given(sources, weights)
-    lanes = saved(derive(quotas, blocks=_divided_up("size", block_size)), "lanes")
-    period, count = lanes.selectExpr("coalesce(sum(quota), 1)", "count(*)").first()
+    rows = saved(derive(measured, draw=_draw(seed)), "documents")
+    sizes = rows.groupBy("source").agg(*named(size="sum(size)"))
+    quotas = _capped_quotas(sizes, max_share, block_size) if weights is None else _given(sizes, weights)
+    quoted = saved(quotas.select("source", "quota", *named(blocks=_divided_up("size", block_size))), "quotas")
+    sources = join_side(with_totals_before(quoted, ["source"], ["quota"], member="1"), "sources")
+
+    lanes = quoted.where("quota > 0").groupBy("quota").agg(*named(members="count(*)", blocks="max(blocks)"))
+    period, count = lanes.selectExpr("coalesce(sum(quota * members), 1)", "count(*)").first()
     turns = join_side(_one_period(lanes, period, max(_MIN_STRETCH, count)), "period")
 
-    own_lanes = F.broadcast(lanes.where(f"lane != {_SHARED_LANE}").selectExpr("source AS owner", "lane"))
-    laned = rows.join(own_lanes, F.expr("source <=> owner"), "left").drop("owner").fillna(_SHARED_LANE, "lane")
-    queued = with_totals_before(laned, ["draw", "doc_id", "source", "size"], ["lane"], offset="size")
-    blocks = _with_slots(derive(queued, block=f"offset DIV {block_size}"), lanes, turns, period)
-
-    first_missing = lanes.selectExpr("lane", "blocks AS block")
-    (end,) = _with_slots(first_missing, lanes, turns, period).selectExpr("coalesce(min(slot), 0)").first()
+    placed = rows.join(sources.withColumnRenamed("source", "owner"), F.expr("source <=> owner")).drop("owner", "blocks")
+    queued = with_totals_before(placed, ["draw", "doc_id", "size"], ["quota", "member"], offset="size")
+    blocks = _with_slots(derive(queued, block=f"offset DIV {block_size}"), turns, period)
+    (end,) = _with_slots(derive(sources, block="blocks"), turns, period).selectExpr("coalesce(min(slot), 0)").first()
     return blocks.selectExpr(
         "doc_id",
         "source",
@@ -89,32 +96,38 @@ def mix_sources(
     )
 
 
-def _given(sources: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
-    """``source``, ``lane``, ``size`` and ``quota`` of the sources that have both documents and a weight."""
+def keep_mixed(docs: DataFrame, weights: Weights | None = None, *, seed: int = 0, **options) -> DataFrame:
+    """The documents that ``mix_sources`` has room for, with all their columns. A source's equal ids stay together.
+
+    A source is cut at one value of its seeded hash. Only those cuts are joined to the documents, not their ids.
+    """
+    schedule = mix_sources(docs, weights, seed=seed, **options).groupBy(F.col("source").alias("_source"))
+    ends = schedule.agg(*named(_last=f"max({_draw(seed)}) FILTER (WHERE in_mix)", _whole="every(in_mix)"))
+    cuts = join_side(ends.where("NOT _whole"), "cuts")
+    beyond = cuts["_last"].isNull() | (F.expr(_draw(seed)) > cuts["_last"])
+    return docs.join(cuts, docs["source"].eqNullSafe(cuts["_source"]) & beyond, "left_anti")
+
+
+def _draw(seed: int) -> str:
+    return f"xxhash64(bigint(doc_id), {seed})"
+
+
+def _given(sizes: DataFrame, weights: Weights) -> DataFrame:
+    """Add each source's ``quota``, which is 0 without a weight."""
     if not all(isfinite(weight) and weight >= 0 for weight in weights.values()) or not any(weights.values()):
         raise ValueError("weights must be finite and not negative, and one must be positive")
     exact = {source: Fraction(weight).limit_denominator(10**12) for source, weight in weights.items() if weight}
-    shares = {source: weight / sum(exact.values()) for source, weight in exact.items()}
-    period = min(lcm(*(share.denominator for share in shares.values())), _FLOAT_PARTS)
-    quotas = (F.when(F.col("source").eqNullSafe(name), max(1, round(share * period))) for name, share in shares.items())
-    return _numbered(sources.withColumn("quota", F.coalesce(*quotas).cast("bigint")))
-
-
-def _capped_quotas(sources: DataFrame, max_share: float, max_period: int, block_size: int) -> DataFrame:
-    """Like ``_given``, by capped size. A quota is all the blocks that count, so no lane runs out within a period."""
-    (corpus,) = sources.selectExpr("coalesce(sum(size), 0)").first()
-    capped = derive(sources, counted=f"least(size, {max(1, int(max_share * corpus))})")
-    (per_slot,) = capped.selectExpr(f"coalesce({_divided_up('sum(counted)', max_period)}, 1)").first()
-    quoted = derive(capped.where(f"counted >= {per_slot}"), quota=_divided_up("counted", block_size))
-    small = capped.where(f"counted < {per_slot}").selectExpr(
-        "string(NULL)", str(_SHARED_LANE), "sum(size)", f"{_divided_up('sum(counted)', block_size)} AS quota"
-    )
-    return _numbered(quoted).union(small.where("quota IS NOT NULL"))
+    total = sum(exact.values())
+    period = min(lcm(*((weight / total).denominator for weight in exact.values())), _FLOAT_PARTS)
+    rows = (f"({literal(source)}, {max(1, round(weight / total * period))}L)" for source, weight in exact.items())
+    quotas = sizes.sparkSession.sql(f"VALUES {', '.join(rows)} AS (weighted, quota)")
+    return sizes.join(quotas, F.expr("source <=> weighted"), "left").fillna(0, "quota")
 
 
-def _numbered(quoted: DataFrame) -> DataFrame:
-    lane = F.row_number().over(Window.orderBy("source")).alias("lane")
-    return quoted.where("quota > 0").select("source", lane, "size", "quota")
+def _capped_quotas(sizes: DataFrame, max_share: float, block_size: int) -> DataFrame:
+    """Like ``_given``, by capped size. A quota is all the blocks that count, so no source runs out within a period."""
+    (corpus,) = sizes.selectExpr("coalesce(sum(size), 0)").first()
+    return derive(sizes, quota=_divided_up(f"least(size, {max(1, int(max_share * corpus))})", block_size))
 
 
 def _times(number: str, factor: str | int) -> str:
@@ -135,67 +148,85 @@ def _deadline(block: str, period: int) -> str:
 
 
 def _one_period(lanes: DataFrame, period: int, stretch: int) -> DataFrame:
-    """Per slot of the period: its ``phase``, the ``lane`` that gets it, and which ``turn`` of that lane it is.
+    """Per slot of the period: its ``phase``, and the ``quota``, ``turn`` and ``member`` of the block that gets it.
 
-    A stretch's order begins with the blocks that wait at its start. Each further block, as it is released, is sorted
-    in by its rank among those whose slot has not yet passed.
+    A stretch's order begins with the blocks that wait at its start. Those of each further turn, as it is released, are
+    sorted in by urgency among all whose slot has not yet passed. Only a stretch's worth of a turn can get a slot in it.
     """
-    (slots,) = lanes.selectExpr(f"coalesce(max({_deadline('least(blocks, quota - 1)', period)}), 0)").first()
-    blocks = _with_room(_open_blocks(lanes, period, stretch, slots))
-    ranked = derive(
-        blocks.repartition(shuffle_tasks(lanes), "start"),
-        rank="row_number() OVER (PARTITION BY start ORDER BY deadline, lane) - 1",
-    )
-    listed = named(
-        by_release="sort_array(collect_list(struct(release, lane, rank, room)))",
-        by_rank="sort_array(collect_list(struct(rank, lane, turn)))",
+    (slots,) = lanes.selectExpr(f"coalesce(max({_deadline('least(blocks, quota - 1)', period)}), 1)").first()
+    turns = _with_room(_open_turns(lanes, period, stretch, slots)).repartition(shuffle_tasks(lanes), "start")
+    by_urgency = "sort_array(collect_list(struct(deadline, -quota, quota, turn, release, members, room)))"
+    stretches = derive(turns.groupBy("start").agg(*named(turns=by_urgency)), pending=_pending())
+
+    arrival = struct(
+        at="int(greatest(it.turns.release - start, 0))", first=f"rank * {stretch}L", n=f"least(it.pending, {stretch})"
     )
-    waiting = """aggregate(
-        filter(by_release, b -> b.release < start), CAST(array() AS array<int>),
-        (queue, b) -> slice(sort_array(array_append(queue, b.rank), false), 1, int(b.room)))"""
     order = f"""aggregate(
-        filter(by_release, b -> b.release >= start), reverse({waiting}),
-        (queue, b) -> concat(
-            slice(queue, 1, int(b.release - start)),
-            sort_array(array_append(slice(queue, int(b.release - start) + 1, size(queue)), b.rank))))"""
-    served = f"posexplode(transform(slice({order}, 1, {stretch}), rank -> by_rank[rank])) AS (place, served)"
-    placed = ranked.groupBy("start").agg(*listed).selectExpr("start", served)
-    return placed.selectExpr("start + place AS phase", "served.lane", "served.turn")
-
-
-def _open_blocks(lanes: DataFrame, period: int, stretch: int, slots: int) -> DataFrame:
-    """Per ``start`` of a stretch, the blocks that may fall into it, and how many were ``due`` before it."""
-    starts = lanes.sparkSession.range(0, slots, stretch).toDF("start").repartition(shuffle_tasks(lanes), "start")
+        sort_array(filter(transform(arrays_zip(turns, pending), (it, rank) -> {arrival}), it -> it.n > 0)),
+        {_NO_NUMBERS},
+        (queue, it) -> slice(
+            concat(
+                slice(queue, 1, it.at),
+                sort_array(concat(slice(queue, it.at + 1, {stretch}), sequence(it.first, it.first + it.n - 1)))),
+            1, {stretch}))"""
+    served = derive(stretches, queue=order).selectExpr("*", "posexplode(queue) AS (place, code)")
+    own = derive(served, it=f"turns[int(code DIV {stretch})]", waited=f"pending[int(code DIV {stretch})]")
+    member = f"it.members - waited + code % {stretch} AS member"
+    return own.selectExpr("start + place AS phase", "it.quota", "it.turn", member)
+
+
+def _pending() -> str:
+    """SQL for how many blocks of each of the ``turns`` have had no slot before ``start``.
+
+    Earliest deadline first leaves waiting the least urgent blocks for which there is room. So the turns take room from
+    the last to the first, and what one takes is lost to all that share its room.
+    """
+    taken = "least(it.members, state.rooms[0])"
+    left = f"room -> greatest(room - {taken}, least(room, state.rooms[0] - {taken}))"
+    unreleased = struct(rooms="state.rooms", counts="concat(array(it.members), state.counts)")
+    released = struct(
+        rooms=f"transform(slice(state.rooms, 2, size(state.rooms)), {left})",
+        counts=f"concat(array({taken}), state.counts)",
+    )
+    first = struct(rooms="reverse(filter(turns, it -> it.release < start).room)", counts=_NO_NUMBERS)
+    return f"aggregate(reverse(turns), {first}, (state, it) -> IF(it.release < start, {released}, {unreleased})).counts"
+
+
+def _open_turns(lanes: DataFrame, period: int, stretch: int, slots: int) -> DataFrame:
+    """Per ``start`` of a stretch, the turns that may fall into it, and how many blocks were ``due`` before it."""
+    leap = stretch * _STRETCHES_PER_ROW
+    coarse = lanes.selectExpr("quota", "members", f"explode(sequence(0L, {slots - 1}L, {leap}L)) AS base")
+    starts = f"explode(sequence(base, least(base + {leap}L, {slots}L) - 1, {stretch}L)) AS start"
     spans = derive(
-        starts.crossJoin(F.broadcast(lanes.select("lane", "quota"))),
+        coarse.repartition(shuffle_tasks(lanes), "base", "quota").selectExpr("quota", "members", starts),
         first_turn=f"{_times('start', 'quota')} DIV {period}",
         end_turn=_divided_up(_times(f"least(start + {stretch}, {period})", "quota"), period),
     )
-    turns = derive(spans, due="sum(first_turn) OVER (PARTITION BY start)").selectExpr(
-        "start", "due", "lane", "quota", "explode(sequence(first_turn, end_turn - 1)) AS turn"
+    by_start = spans.repartition(shuffle_tasks(lanes), "start")
+    turns = derive(by_start, due="sum(first_turn * members) OVER (PARTITION BY start)").selectExpr(
+        "start", "due", "quota", "members", "explode(sequence(first_turn, end_turn - 1)) AS turn"
     )
     return derive(turns, release=_release("turn", period), deadline=_deadline("turn", period))
 
 
-def _with_room(blocks: DataFrame) -> DataFrame:
-    """Add ``room``: of a block and those released before it, how many at most still wait when its stretch starts.
+def _with_room(turns: DataFrame) -> DataFrame:
+    """Add ``room``: of a turn's blocks and those released before, how many at most still wait when its stretch starts.
 
     No slot is idle, so the backlog is the blocks released less the slots passed, and the room is the least backlog
-    since the block's release. Earliest deadline first leaves waiting the least urgent blocks for which there is room.
+    since the turn's release.
     """
-    by_release = "PARTITION BY start ORDER BY release, lane"
+    released = "sum(members) OVER (PARTITION BY start ORDER BY release, quota) - members"
     earlier_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     counted = derive(
-        blocks,
-        backlog=f"if(release >= start, due + row_number() OVER ({by_release}) - 1 - release, NULL)",
-        at_start="due + count_if(release < start) OVER (PARTITION BY start) - start",
+        turns,
+        backlog=f"if(release >= start, due + {released} - release, NULL)",
+        at_start="due + sum(IF(release < start, members, 0)) OVER (PARTITION BY start) - start",
     )
-    lows = derive(counted, low=f"min(backlog) OVER (PARTITION BY start ORDER BY -release, -lane {earlier_rows})")
-    return derive(lows, room=f"least(at_start, min(low) OVER (PARTITION BY lane, turn ORDER BY start {earlier_rows}))")
+    lows = derive(counted, low=f"min(backlog) OVER (PARTITION BY start ORDER BY -release, -quota {earlier_rows})")
+    return derive(lows, room=f"least(at_start, min(low) OVER (PARTITION BY quota, turn ORDER BY start {earlier_rows}))")
 
 
-def _with_slots(blocks: DataFrame, lanes: DataFrame, turns: DataFrame, period: int) -> DataFrame:
-    """Add ``quota`` and ``slot`` to rows of ``lane`` and ``block``; null where the lane has no quota."""
-    quoted = blocks.join(F.broadcast(lanes.select("lane", "quota")), "lane", "left")
-    placed = derive(quoted, turn="block % quota").join(turns, ["lane", "turn"], "left")
-    return derive(placed, slot=f"(block DIV quota) * {period} + phase")
+def _with_slots(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
+    """Add ``slot`` to rows of ``quota``, ``member`` and ``block``. A quota of 0 becomes null, and so does its slot."""
+    turned = derive(blocks, quota="nullif(quota, 0)", turn="coalesce(try_mod(block, quota), block)")
+    return derive(turned.join(turns, ["quota", "member", "turn"], "left"), slot=f"(block DIV quota) * {period} + phase")
