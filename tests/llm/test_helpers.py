@@ -33,6 +33,12 @@ def test_plain_words_ignore_case_and_typographic_punctuation():
     assert hashes[:3] == hashes[3:]
 
 
+def test_plain_words_are_characters_where_a_script_has_no_spaces():
+    words = Words.plain(pa.array(["中文，abc字。ไทย \U00020001x 한국어"]))
+    expected = ["中", "文", "abc", "字", "ไ", "ท", "ย", "\U00020001", "x", "한국어"]
+    assert [word.decode() for word in words.contents(np.arange(len(words.starts)))] == expected
+
+
 def test_chunks_keep_every_row_whole_and_in_order():
     texts = ["", "a" * 25, "", "b", "c" * 9, "d" * 3]
     chunks = [chunk["text"].to_pylist() for chunk in text_chunks([pa.record_batch({"text": texts})], 10)]

@@ -6,12 +6,15 @@ randomised SVD of the benchmark's passages, together with a sample of the corpus
 is compared with every passage by its cosine with the passage's latent reconstruction. Where that is high, the longest
 common subsequence of their words decides, helped by whether the item's answer is there too. For that the passage
 is slid along its item up to halfway to its neighbours, so that the verdict does not depend on where the cuts fell.
+
+An item of a few words cannot be reworded and still be known again. It is looked for exactly, in the same pass.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from itertools import batched, pairwise
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickerloom.concurrency import side_by_side
 from tickerloom.functions.sql import derive, named
 from tickerloom.llm.latent import randomised_svd
+from tickerloom.llm.phrases import PhraseIndex
 from tickerloom.llm.spread import join_side
 from tickerloom.llm.sums import summed
 from tickerloom.llm.tables import readable, saved, texts_of
@@ -39,6 +43,7 @@ _REACH = STRIDE // 2
 _STRIDES_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 2048
 _SLIDES_AT_ONCE = 128
+_PHRASES_PER_INDEX = 2**15
 _PASSAGE = pa.schema(
     {"item_id": pa.int64()} | dict.fromkeys(("before", "words", "after", "answer"), pa.list_(pa.int64()))
 )
@@ -64,7 +69,9 @@ class LeakSearch:
             count as no rarer than the passage's, so that rare neighbours do not hide a much-quoted item.
         min_lcs_share: A passage has leaked if this share of its words, and eight or all of them, stand in order.
         min_lcs_share_with_answer: The share that is enough if the item's answer is in the document.
-        min_item_words: A shorter item is too slight to tell a leak from chance, and is not looked for.
+        max_phrase_words: An item of up to this many words must stand in the document word for word.
+        max_phrase_chance: And its words must be so rare that they line up at a given place with no more than this
+            chance, as any four do, or else be the document's whole text.
         sample_documents: The space is fitted on the passages and on one window each of this many documents at most.
         passages_per_index: About how many passages share a latent space. A larger benchmark gets more of them.
         indexes_per_pass: How many of those are searched in one pass over the corpus. This bounds what is sent to the
@@ -76,7 +83,8 @@ class LeakSearch:
     min_cosine: float = 0.45
     min_lcs_share: float = 0.7
     min_lcs_share_with_answer: float = 0.5
-    min_item_words: int = 5
+    max_phrase_words: int = 4
+    max_phrase_chance: float = 1e-6
     sample_documents: int = 4096
     passages_per_index: int = 1024
     indexes_per_pass: int = 8
@@ -90,7 +98,8 @@ def find_leaks(
 
     Case and punctuation are ignored. A null or empty text, of a document or an item, matches nothing, and neither
     does an empty benchmark. Rows that share an id share a verdict, and a null id counts as one more id. Repeated items
-    count once. Of equally good matches, that of the smallest item is reported, at its first place.
+    count once. Of equally good matches, that of the smallest item is reported, at its first place. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -102,12 +111,14 @@ def find_leaks(
         ``item_id``, the ``word`` near which it begins, its ``cosine``, ``lcs_share`` and ``answer_found``.
     """
     texts = texts_of(docs)
-    passages = saved(_passages(benchmark, answer, search.min_item_words), "passages")
-    n_indexes = max(1, -(-passages.count() // search.passages_per_index))
+    passages = saved(_passages(benchmark, answer), "passages")
     idf, n_documents = _inverse_frequencies(texts)
     sample = saved(_sample_windows(texts, n_documents, search), "sample")
-    parts = (passages.where(f"pmod(hash(words), {n_indexes}) = {part}") for part in range(n_indexes))
-    passes = batched((partial(LatentIndex.fit, part, sample, idf, search) for part in parts), search.indexes_per_pass)
+    longer, phrases = (passages.where(f"size(words) {sign} {search.max_phrase_words}") for sign in (">", "<="))
+    parts = _in_parts(longer, search.passages_per_index)
+    latent = (partial(LatentIndex.fit, part, sample, idf, search) for part in parts)
+    exact = (partial(_phrase_index, part, idf, search) for part in _in_parts(phrases, _PHRASES_PER_INDEX))
+    passes = list(batched([*latent, *exact], search.indexes_per_pass)) or [()]
     found = [saved(_matches(texts, side_by_side(docs.sparkSession, *fits), idf, search), "matches") for fits in passes]
 
     best = "min(struct(-lcs_share AS worse, item_id, word, cosine, lcs_share, answer_found))"
@@ -295,7 +306,7 @@ def _lists_of_words(texts: pa.Array) -> list[np.ndarray]:
     return np.split(words.hashes().view(np.int64), words.offsets[1:-1])
 
 
-def _passages(benchmark: DataFrame, answer: str, min_words: int) -> DataFrame:
+def _passages(benchmark: DataFrame, answer: str) -> DataFrame:
     """Every item cut evenly into passages that fit a window, and one more passage across each cut."""
 
     def spans(length: int) -> list[tuple[int, int]]:
@@ -314,7 +325,7 @@ def _passages(benchmark: DataFrame, answer: str, min_words: int) -> DataFrame:
                     "answer": given if len(given) else words[-CLOSING_WORDS:],
                 }
                 for item_id, words, given in items
-                if len(words) >= max(1, min_words)
+                if len(words)
                 for start, end in spans(len(words))
             ]
             yield pa.RecordBatch.from_pylist(passages, _PASSAGE)
@@ -323,6 +334,18 @@ def _passages(benchmark: DataFrame, answer: str, min_words: int) -> DataFrame:
     return items.distinct().mapInArrow(cut, from_arrow_schema(_PASSAGE))
 
 
+def _in_parts(passages: DataFrame, size: int) -> list[DataFrame]:
+    count = -(-passages.count() // size)
+    return [passages.where(f"pmod(hash(words), {count}) = {part}") for part in range(count)]
+
+
+def _phrase_index(phrases: DataFrame, idf: np.ndarray, search: LeakSearch) -> PhraseIndex:
+    """A word's chance at a place is its share of the corpus's windows, divided by the places in a window."""
+    listed = phrases.toArrow().to_pylist()
+    rarities = (idf[_terms(np.array(phrase["words"], np.int64).view(np.uint64))] for phrase in listed)
+    return PhraseIndex(listed, [np.sum(rarity + log(WINDOW)) >= -log(search.max_phrase_chance) for rarity in rarities])
+
+
 def _inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """The IDF of every hashed term over all windows of the corpus, and the number of documents."""
 
@@ -350,7 +373,9 @@ def _sample_windows(texts: DataFrame, n_documents: int, search: LeakSearch) -> D
     return windows.where("size(words) > 0").orderBy("draw", "words").limit(search.sample_documents)
 
 
-def _matches(texts: DataFrame, indexes: Sequence[LatentIndex], idf: np.ndarray, search: LeakSearch) -> DataFrame:
+def _matches(
+    texts: DataFrame, indexes: Sequence[LatentIndex | PhraseIndex], idf: np.ndarray, search: LeakSearch
+) -> DataFrame:
     """The best confirmed match of every document with every passage of the indexes. Each text is split once."""
 
     def confirmed(doc_ids: pa.Array, windows: Windows, norms: np.ndarray, index: LatentIndex) -> Iterator[dict]:
@@ -370,11 +395,18 @@ def _matches(texts: DataFrame, indexes: Sequence[LatentIndex], idf: np.ndarray,
                 match = (doc_ids[text].as_py(), passage["item_id"], -word, cosine, share, answer_found)
                 yield dict(zip(_MATCH.names, match))
 
+    def quoted(doc_ids: pa.Array, windows: Windows, index: PhraseIndex) -> Iterator[dict]:
+        for text, word, phrase in index.find(windows.hashes, windows.words.offsets):
+            answer_found = _holds(windows.words_of(text), phrase["answer"])
+            yield dict(zip(_MATCH.names, (doc_ids[text].as_py(), phrase["item_id"], word, 1.0, 1.0, answer_found)))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            windows = Windows(chunk["text"])
+            doc_ids, windows, matches = chunk["doc_id"], Windows(chunk["text"]), []
             norms = windows.norms(idf)
-            matches = [match for index in indexes for match in confirmed(chunk["doc_id"], windows, norms, index)]
+            for index in indexes:
+                is_exact = isinstance(index, PhraseIndex)
+                matches += quoted(doc_ids, windows, index) if is_exact else confirmed(doc_ids, windows, norms, index)
             yield pa.RecordBatch.from_pylist(matches, _MATCH)
 
     return texts.mapInArrow(scan, from_arrow_schema(_MATCH))

@@ -20,6 +20,11 @@ _CLOSING_MARK = np.isin(_BYTES, list(b'.,;:!?)"%$&#*'))
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
 
+# Ranges of code points, each from its first up to its end. The scripts that are written without spaces: Thai and Lao,
+# Myanmar, Khmer, kana and Han. And the punctuation and spaces that go with them, ideographic and of full width.
+_UNSPACED = (0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000)
+_WIDE_PUNCTUATION = (0x3000, 0x3040, 0xFF01, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66)
+
 # A class for each byte. A word is a run of bytes of the same class, and class 0 lies between words.
 BETWEEN_SPACES = (~_SPACE).astype(np.uint8)
 WITHOUT_PUNCTUATION = (~_SPACE & ~_PUNCTUATION).astype(np.uint8)
@@ -81,14 +86,18 @@ class Words:
 
     @staticmethod
     def plain(texts: pa.Array) -> "Words":
-        """Lower-case words without punctuation, including typographic quotes, dashes and spaces."""
+        """Lower-case words without punctuation, typographic or not. Scripts without spaces go by the character."""
         data, borders = bytes_of(pc.utf8_lower(texts))
         kinds = WITHOUT_PUNCTUATION.take(data)
         signs = np.flatnonzero(data == 0xC2)
         marks = np.flatnonzero(data == 0xE2)
         marks = marks[data[marks + 1] == 0x80]
         kinds[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = 0
-        return Words._of_runs(data, borders, kinds)
+        wide = np.flatnonzero(data >= 0xE0)
+        points, sizes = _code_points(data, wide)
+        is_mark, is_word = (np.searchsorted(of, points, "right") % 2 == 1 for of in (_WIDE_PUNCTUATION, _UNSPACED))
+        kinds[ranges(wide[is_mark], sizes[is_mark])] = 0
+        return Words._of_runs(data, borders, kinds, wide[is_word], (wide + sizes)[is_word])
 
     @staticmethod
     def before_marks(texts: pa.Array) -> "Words":
@@ -158,6 +167,13 @@ class Vocabulary:
         return maybe[found], positions[found]
 
 
+def _code_points(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points and the sizes of characters that take three or four bytes in UTF-8."""
+    first, second, third, fourth = (data[starts + at].astype(np.int64) for at in range(4))
+    points = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    return np.where(first < 0xF0, points, points << 6 | fourth & 0x3F), 3 + (first >= 0xF0)
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes end to end, padded for reads of eight at a time, and where each text begins."""
     texts = texts.cast(pa.large_binary())
