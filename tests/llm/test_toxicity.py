@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import by_id, documents, labels_of, odd_rows, prose, rows_of, sample_folder
 from tickerloom.llm.ordinal import exceedance, fit_ordinal
 from tickerloom.llm.tables import DOCUMENTS, LABELS
-from tickerloom.llm.toxicity import fit_severity_model, grade_toxicity
+from tickerloom.llm.toxicity import SeverityModel, fit_severity_model, grade_toxicity
+from tickerloom.llm.words import Vocabulary, Words
 
 INSULTS = {0: [], 1: ["Twit"], 2: ["blockheaded,"], 5: ["“WRETCH”"]}
 
@@ -21,6 +23,42 @@ def test_the_fit_recovers_the_weights_and_thresholds_behind_the_grades():
     np.testing.assert_allclose(np.concatenate(fitted), np.concatenate([weights, thresholds]), atol=0.12)
 
 
+def test_the_fit_is_the_optimum_that_gradient_descent_finds_on_the_dense_likelihood():
+    dice = np.random.default_rng(1)
+    features = dice.random((300, 4)) < 0.4
+    grades = np.digitize(features @ [2, 1, -1, 0.3] + dice.logistic(size=300), [1, 2.5])
+
+    def loss(parameters: np.ndarray) -> float:
+        weights, borders = parameters[:4], np.array([-np.inf, *parameters[4:], np.inf])
+        below, upto = (1 / (1 + np.exp(features @ weights - borders[grades + side])) for side in (0, 1))
+        return -np.log(upto - below).sum() + 0.5 * weights.sum() + 0.2 / 2 * weights @ weights
+
+    best = np.array([0, 0, 0, 0, 0, 1.0])
+    for _ in range(1500):
+        best -= 0.005 * np.array([(loss(best + step) - loss(best - step)) / 2e-6 for step in 1e-6 * np.eye(6)])
+        best[:4] = best[:4].clip(0)
+    fitted = fit_ordinal([np.flatnonzero(column) for column in features.T], grades, l1=0.5, l2=0.2)
+    np.testing.assert_allclose(np.concatenate(fitted), best, atol=0.01)
+
+
+def test_severities_worked_out_by_hand_and_a_probability_at_the_limit(spark):
+    # Each of the two words triples the odds, which without them are 1 to 1 above grade 0 and 1 to 9 above grade 1.
+    words = Vocabulary(Words.plain(pa.array(["twit oaf"])).hashes())
+    model = SeverityModel(words, np.log([3, 3]), np.log([1, 9]), np.array([0, 1, 4]))
+    rows = rows_of(grade_toxicity(documents(spark, ["hello", "twit, TWIT!", "oaf and twit"]), model).orderBy("doc_id"))
+    assert [row["expected_severity"] for row in rows] == pytest.approx([0.4 + 4 * 0.1, 0.5 + 4 * 0.25, 0.4 + 4 * 0.5])
+    assert rows[0]["p_toxic"] == 0.5 and [row["toxic"] for row in rows] == [False, True, True]
+
+
+def test_thousands_of_offending_words_all_get_a_weight(spark):
+    insults = [f"x{number}" for number in range(2100)]
+    texts = [f"{insult} a{copy}{insult[1:]}" for insult in insults for copy in range(8)]
+    texts += [f"b{number}" for number in range(3 * len(texts))]
+    docs = spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": texts}))
+    fitted = fit_severity_model(docs, docs, grade="startswith(text, 'x')", flag_grades=1, max_examples=len(texts))
+    assert len(fitted.features) == len(insults)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     dice = random.Random(0)

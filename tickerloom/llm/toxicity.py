@@ -10,7 +10,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import derive, named
 from tickerloom.llm.ordinal import exceedance, fit_ordinal
@@ -42,7 +41,6 @@ def fit_severity_model(
     grade: str = "toxic",
     flag_grades: int = 3,
     max_examples: int = 40_000,
-    max_features: int = 2048,
     penalties: tuple[float, float] = (0.3, 0.1),
     seed: int = 0,
 ) -> SeverityModel:
@@ -58,14 +56,14 @@ def fit_severity_model(
         flag_grades: If the labels are mere 0/1 flags, the flagged documents are split into this many grades of about
             equal size, by how many offending words a first, two-grade model finds in them. 1 leaves them as they are.
         max_examples: The model is fitted on at most this many labelled documents, drawn by a hash of their id.
-        max_features: The most features that are given a weight. With ``max_examples``, this bounds the fit's memory.
+            That bounds the fit. Every feature that is significant among them takes part in it.
         penalties: The L1 and the L2 penalty on the weights. The latter shares weight out among words that go together.
         seed: Chooses the sample.
     """
     graded = labels.selectExpr("bigint(doc_id) AS doc_id", f"int({grade}) AS grade").dropna()
     sample = texts_of(docs).join(labelled_sample(graded, max_examples, seed), "doc_id")
     examples = saved(_distinct_examples(sample), "examples")
-    features = _telling_features(examples, max_features)
+    features = _telling_features(examples)
     grades, columns = _design_matrix(examples, features)
 
     if flag_grades > 1 and np.unique(grades).tolist() == [0, 1]:
@@ -81,6 +79,7 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel, *, min_probability: fl
     """Grade every document. Weights only add up, so a long harmless text cannot hide an offending passage.
 
     Each input row gives one row, whatever its id. A null or empty text is graded like any without offending words.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
 
     Returns:
         ``doc_id``, the ``expected_severity``, the median ``grade``, ``p_toxic``, the probability of a grade above 0,
@@ -138,8 +137,8 @@ def _known_features(texts: pa.Array, features: Vocabulary) -> tuple[np.ndarray,
     return np.divmod(np.unique(owners[found] * len(features) + positions), max(1, len(features)))
 
 
-def _telling_features(examples: DataFrame, limit: int) -> Vocabulary:
-    """The features that are most clearly commoner in toxic examples than in harmless ones, by the G-test."""
+def _telling_features(examples: DataFrame) -> Vocabulary:
+    """The features that are significantly commoner in toxic examples than in harmless ones, by the G-test."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _COUNTING_CHUNK_BYTES):
@@ -163,8 +162,7 @@ def _telling_features(examples: DataFrame, limit: int) -> Vocabulary:
     apart = f"{fit('toxic', 'holding')} + {fit(f'{all_toxic} - toxic', f'{total} - holding')}"
     tested = derive(counts, evidence=f"2 * ({apart} - ({fit(str(all_toxic), str(total))}))")
     telling = tested.where(f"toxic * {total} > holding * {all_toxic} AND evidence >= {_MIN_EVIDENCE}")
-    best = telling.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()
-    return Vocabulary(best["feature"].to_numpy().view(np.uint64))
+    return Vocabulary(telling.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _design_matrix(examples: DataFrame, features: Vocabulary) -> tuple[np.ndarray, list[np.ndarray]]:
