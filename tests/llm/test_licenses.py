@@ -1,7 +1,8 @@
-"""Licence notices are found exactly where a word-by-word scan finds them, and also after any two edits."""
+"""Licence notices are found exactly where a word-by-word scan finds them, and after edits that spare their code."""
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -33,18 +34,61 @@ def test_exact_matches_are_those_of_a_scan_over_the_words(spark):
         assert all(words_of(texts[number][m["start"] : m["end"]]) == m["notice"].split() for m in exact)
 
 
-def test_no_two_edits_can_hide_a_notice(spark):
+def test_no_two_edits_outside_its_code_can_hide_a_notice(spark):
     def damaged(text: str, at: int, kind: int) -> str:
         return text[:at] + ("x", "x" + text[at], "")[kind] + text[at + 1 :]
 
     # The misspellings are made up for the test.
     notice = "under the mit license"
-    pairs = [(first, second) for second in range(len(notice)) for first in range(second)]
+    code = range(notice.index(" mit "), notice.index("license"))
+    pairs = combinations((at for at in range(len(notice)) if at not in code), 2)
     texts = [damaged(damaged(notice, second, second % 3), first, (first + second) % 3) for first, second in pairs]
     for found in rows_of(find_licenses(documents(spark, [*texts, *(f"é released {text}. Yes" for text in texts)]))):
         assert [(match["label"], match["edits"] <= 2) for match in found["matches"]] == [("mit", True)]
 
 
+def fewest_edits(notice: str, text: str) -> int:
+    """The least edit distance between the notice and any part of the text, by dynamic programming."""
+    row = [0] * (len(text) + 1)
+    for done, letter in enumerate(notice, 1):
+        above, row = row, [done]
+        for at, other in enumerate(text):
+            row.append(min(above[at] + (letter != other), above[at + 1] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_near_matches_and_their_edits_are_those_of_a_plain_edit_distance_scan(spark):
+    dice, notice, texts = random.Random(1), "permission is hereby granted free of charge", []
+    for _ in range(300):
+        letters = list(f"and so {notice} to all")
+        for at in dice.choices(range(len(notice)), k=dice.randrange(7)):
+            letters[at : at + dice.randrange(2)] = dice.choice(["", "e", "x", " "])
+        texts.append("".join(letters))
+    found = by_id(find_licenses(documents(spark, texts)))
+    distances = [fewest_edits(f" {notice} ", f" {' '.join(words_of(text))} ") for text in texts]
+    assert set(distances) >= set(range(6))
+    for number, distance in enumerate(distances):
+        assert [match["edits"] for match in found[number]["matches"]] == [distance] * (distance <= 3)
+
+
+def test_edits_do_not_turn_one_short_code_into_another(spark):
+    expected = {
+        "CC BY-ND 4.0": ["cc-by-nd"],
+        "CC BY-NC-SA": ["cc-by-nc", "cc-by-nc-sa"],
+        "under the MPL license": ["mpl"],
+        "under the MIT Licence": ["mit"],
+        **dict.fromkeys(("cc by no means", "cc by Sam", "under the old license", "under the limit license"), []),
+    }
+    found = by_id(find_licenses(documents(spark, expected)))
+    assert {text: [match["label"] for match in found[n]["matches"]] for n, text in enumerate(expected)} == expected
+
+
+def test_of_equally_good_matches_that_overlap_the_earlier_stays_and_then_the_first_notice(spark):
+    notices = {"middle ending": "later", "opening middle": "earlier", "some terms here": "b", "some term there": "a"}
+    found = by_id(find_licenses(documents(spark, ["opening muddle ending", "some term here"]), notices))
+    assert [[(m["label"], m["edits"]) for m in found[n]["matches"]] for n in (0, 1)] == [[("earlier", 1)], [("a", 1)]]
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     texts = [
@@ -63,7 +107,7 @@ def test_a_near_match_reports_its_span_and_score(examples):
 
 
 def test_other_versions_and_licences_are_not_taken_for_misspellings(examples):
-    assert [[match["label"] for match in row["matches"]] for row in examples[-3:-1]] == [[], ["lgpl"]]
+    assert [[match["label"] for match in row["matches"]] for row in examples[-3:-1]] == [["bsd"], ["lgpl"]]
 
 
 def test_a_long_text_is_read_to_its_end(examples):

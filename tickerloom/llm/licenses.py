@@ -8,7 +8,7 @@ bounded-error matching then checks the few characters around each.
 import re
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -25,44 +25,63 @@ NOTICES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
     "creative commons attribution noncommercial": "cc-by-nc",
+    "cc by nc nd": "cc-by-nc-nd",
+    "cc by nc sa": "cc-by-nc-sa",
+    "cc by nd": "cc-by-nd",
+    "creative commons attribution noderivatives": "cc-by-nd",
     "cc by sa": "cc-by-sa",
     "creative commons attribution sharealike": "cc-by-sa",
     "cc by 4 0": "cc-by",
     "creative commons attribution 4 0": "cc-by",
     "gnu general public license": "gpl",
+    "under the gpl license": "gpl",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
+    "under the mpl license": "mpl",
     "redistribution and use in source and binary forms": "bsd",
+    "under the bsd license": "bsd",
+    "under the isc license": "isc",
     "released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
 
+# The short words that tell licences apart. One edit makes another licence of such a word, or an ordinary word.
+CODES = ("bsd", "by", "cc", "gpl", "isc", "mit", "mpl", "nc", "nd", "sa")
+
 MATCH = (
     "struct<label: string, notice: string, edits: int, score: double, word: bigint, start: bigint, end: bigint,"
     " found: string>"
 )
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
+_NUMBER_OR_NAME = re.compile(r"[0-9]+|[^0-9 ]+")
 _FOLDED = bytes(bytes([byte]).lower()[0] if _WORD.match(chr(byte)) else 0x20 for byte in range(256))
 
 
 def find_licenses(
-    docs: DataFrame, notices: Mapping[str, str] = NOTICES, *, chars_per_edit: int = 10, max_edits: int = 3
+    docs: DataFrame,
+    notices: Mapping[str, str] = NOTICES,
+    *,
+    codes: Collection[str] = CODES,
+    chars_per_edit: int = 10,
+    max_edits: int = 3,
 ) -> DataFrame:
     """Find every place where a notice stands, exactly or nearly.
 
     Texts and notices are compared as their words, with A-Z in lower case and one space between them. Words are runs
     of ASCII letters, digits and non-ASCII characters. A match without edits is thus the notice's whole words in a
-    row, and all such matches are reported, overlapping or not. A match with edits must keep the notice's digits,
-    since another version is another licence, and gives way to a better match that overlaps it, or on a tie to the
-    earlier one.
+    row, and all such matches are reported, overlapping or not. A match with edits must keep the notice's numbers and
+    its ``codes``. It gives way to a better match that overlaps it, or on a tie to the earlier one, and then to the
+    notice that sorts first.
 
-    Each input row gives one row, whatever its id. A null or empty text has no words and no matches.
+    Each input row gives one row, whatever its id. A null or empty text has no words and no matches. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
         notices: The licence label of each notice.
+        codes: Lower-case words that no edit may touch.
         chars_per_edit: A notice may differ by one insertion, deletion or substitution per so many characters.
         max_edits: And by no more than this.
 
@@ -73,7 +92,7 @@ def find_licenses(
     """
     if chars_per_edit < 2 or max_edits < 0 or not notices or not all(map(_words_of, notices)):
         raise ValueError("every notice needs a word, chars_per_edit must be at least 2 and max_edits at least 0")
-    search = _NoticeSearch(notices, chars_per_edit, max_edits)
+    search = _NoticeSearch(notices, codes, chars_per_edit, max_edits)
     return scan_texts(docs, search.scan, f"n_words bigint, matches array<{MATCH}>")
 
 
@@ -96,10 +115,12 @@ class _Hit(NamedTuple):
 
 
 class _NoticeSearch:
-    def __init__(self, notices: Mapping[str, str], chars_per_edit: int, max_edits: int):
+    def __init__(self, notices: Mapping[str, str], codes: Collection[str], chars_per_edit: int, max_edits: int):
         self.labels = {_spaced(_words_of(notice)): label for notice, label in notices.items()}
-        self.near, uses = {}, defaultdict(list)
+        self.near, self.unchangeable, uses = {}, {}, defaultdict(list)
         for notice in self.labels:
+            parts = _NUMBER_OR_NAME.findall(notice)
+            self.unchangeable[notice] = {part for part in parts if part in codes or part.isdigit()}
             edits = min(len(notice) // chars_per_edit, max_edits)
             self.near[notice] = [regex.compile(f"(?:{regex.escape(notice)}){{e<={n + 1}}}") for n in range(edits)]
             cuts = [len(notice) * piece // (edits + 1) for piece in range(edits + 2)]
@@ -125,8 +146,8 @@ class _NoticeSearch:
         for edits, pattern in enumerate(self.near[notice], 1):
             if match := pattern.search(spaced, max(0, start - edits), start + len(notice) + edits):
                 whole_words = spaced[spaced.rfind(" ", 0, match.start() + 1) : spaced.find(" ", match.end() - 1)]
-                same_version = set(re.findall("[0-9]+", notice)) <= set(re.findall("[0-9]+", whole_words))
-                return _Hit(edits, *match.span(), notice) if same_version else None
+                is_same_licence = self.unchangeable[notice].issubset(_NUMBER_OR_NAME.findall(whole_words))
+                return _Hit(edits, *match.span(), notice) if is_same_licence else None
         return None
 
     def _located(self, hits: list[_Hit], text: str) -> Iterator[dict]:
