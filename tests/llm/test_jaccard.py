@@ -71,9 +71,10 @@ def test_the_trie_walk_finds_exactly_the_similar_pairs(stored, probes, min_perce
     ("similarity", "division"),
     [({}, {}), ({}, {"cell_sets": 8, "hot_sets": 40}), ({"width": 3, "min_percent": 50}, {"cell_sets": 30})],
 )
-def test_links_and_groups_are_those_of_all_pairs(spark, similarity, division):
+def test_links_and_groups_are_those_of_all_pairs(spark, monkeypatch, similarity, division):
+    monkeypatch.setattr(jaccard, "_PARTIES_PER_BLOCK", division.get("cell_sets", 256) // 2)
     texts = tangled_corpus()
-    found = jaccard_join(documents(spark, texts), **similarity, **division)
+    found = jaccard_join(documents(spark, texts), count_links=True, **similarity, **division)
     assert rows_of(found.orderBy("doc_id")) == by_all_pairs(dict(enumerate(texts)), **similarity)
 
 
@@ -89,12 +90,23 @@ def test_without_link_counts_a_large_family_takes_few_tiles_and_gives_the_same_g
     assert sum(call.args[0].count() for call in joins.call_args_list) < 1500
 
 
+def test_a_family_four_times_as_large_takes_about_four_times_the_tiles(spark):
+    def tiles(members: int) -> int:
+        dice = random.Random(4)
+        template = prose(dice, 150)
+        family = documents(spark, [edited(dice, template, 1) for _ in range(members)])
+        with mock.patch.object(jaccard, "_join_tiles", wraps=jaccard._join_tiles) as joins:
+            assert {row["component_id"] for row in rows_of(jaccard_join(family, cell_sets=32, hot_sets=100))} == {0}
+        return sum(call.args[0].count() for call in joins.call_args_list)
+
+    assert tiles(2000) <= 4.5 * tiles(500)
+
+
 def test_a_tie_with_the_threshold_links_and_odd_rows_have_their_stated_results(spark):
     long_copy = {"doc_id": 9, "text": odd_rows()[3]["text"] + " and one more"}
     rows = ["a b c d e f g", "A B C D E F G H", "c d e f g h", "É", "é", long_copy, *odd_rows()]
-    found = [
-        (row["doc_id"], row["component_id"], row["n_links"]) for row in rows_of(jaccard_join(documents(spark, rows)))
-    ]
+    joined = rows_of(jaccard_join(documents(spark, rows), count_links=True))
+    found = [(row["doc_id"], row["component_id"], row["n_links"]) for row in joined]
     linked = [(0, 0, 1), (1, 0, 1), (9, -4, 1), (-4, -4, 1), (-5, -5, 1), (-5, -5, 1)]
     alone = [(doc_id, doc_id, 0) for doc_id in (2, 3, 4, -1, -2, -3, -6, -6, None, -(2**63))]
     assert sorted(found, key=str) == sorted(linked + alone, key=str)

@@ -30,7 +30,10 @@ from tickerloom.llm.trie import WeightedSet, similar_sets
 _BUNDLES_PER_SET = 64
 
 # From this many cells of one label, connecting them beforehand costs less than joining all their pairs.
-_MANY_CELLS = 24
+_MANY_CELLS = 8
+
+# The parties that have one bundle in their prefixes are paired in blocks of about this many.
+_PARTIES_PER_BLOCK = 256
 
 
 def jaccard_join(
@@ -38,7 +41,7 @@ def jaccard_join(
     *,
     width: int = 5,
     min_percent: int = 75,
-    count_links: bool = True,
+    count_links: bool = False,
     cell_sets: int = 512,
     hot_sets: int = 4096,
 ) -> DataFrame:
@@ -47,7 +50,8 @@ def jaccard_join(
     Words are what lies between ASCII white space, with A-Z in lower case. A text with fewer words than ``width`` is
     a single shingle. A null or empty text has an empty set and no links. A similarity that ties with the threshold is
     a link. A row with a null id has no links and a null group. Repeated rows are copies of each other, and rows that
-    share an id share a group. Shingles and sets are told apart by 64-bit hashes.
+    share an id share a group. Shingles and sets are told apart by 64-bit hashes. Texts of any length are read whole,
+    other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``. They are read twice.
@@ -58,8 +62,8 @@ def jaccard_join(
         hot_sets: From about how many documents a shingle is salted. It changes no result either.
 
     Returns:
-        Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the number of other rows that it
-        links to, copies included.
+        Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and, on request, ``n_links``: the number of other
+        rows that it links to, copies included.
     """
     if width < 1 or cell_sets < 1 or not 0 < min_percent <= 100:
         raise ValueError("width and cell_sets must be at least 1, and min_percent above 0 and at most 100")
@@ -72,8 +76,8 @@ def jaccard_join(
     bundles = shared_bundles(texts.where("doc_id IS NOT NULL"), width, hot, n_postings)
     ordered = _ordered_sets(bundles, sets, min_percent)
     placed = _in_cells(derive(ordered, family="bigint(NULL)"), cell_sets)
-    if not count_links and not (crowds := placed.where(f"pieces >= {_MANY_CELLS}")).isEmpty():
-        known = ordered.join(_large_families(crowds, min_percent, cell_sets), "leader", "left")
+    if not count_links and not placed.where(f"pieces >= {_MANY_CELLS}").isEmpty():
+        known = ordered.join(_large_families(placed, min_percent, cell_sets), "leader", "left")
         placed = _in_cells(derive(known, label="IF(family IS NULL, label, xxhash64(family))"), cell_sets)
     found = _join_tiles(_tiles(placed, _meetings(placed, min_percent)), min_percent)
     links = saved(found.union(placed.where("family IS NOT NULL").selectExpr("leader", "family", "0L")), "links")
@@ -125,10 +129,21 @@ def _in_cells(sets: DataFrame, cell_sets: int) -> DataFrame:
     return derive(derive(numbered, cell="xxhash64(label, piece)"), party="IF(family IS NULL, cell, label)")
 
 
-def _large_families(crowds: DataFrame, min_percent: int, min_sets: int) -> DataFrame:
-    """``leader`` and ``family`` of the large groups that show when a label's cells are joined along a binary tree."""
-    to_parents = crowds.where("piece > 0").selectExpr("party", "xxhash64(label, piece DIV 2) AS other").distinct()
-    roots = connected_components(saved(_join_tiles(_tiles(crowds, to_parents), min_percent), "links"))
+def _large_families(placed: DataFrame, min_percent: int, min_sets: int) -> DataFrame:
+    """``leader`` and ``family`` of the large groups that show when each cell near a crowded label gets one partner.
+
+    The cells of such a label are joined along a binary tree. Any other cell that has a bundle in common with crowded
+    labels is joined with one cell of the most crowded, which picks up the near copies that got another label.
+    """
+    keys = placed.selectExpr("party", "label", "piece", "pieces", "explode(prefix.key) AS key")
+    hubs = keys.where(f"pieces >= {_MANY_CELLS}").groupBy("key").agg(*named(hub="max(struct(pieces, label))"))
+    by_cell = keys.join(join_side(hubs, "hubs"), "key").groupBy("party", "label", "piece", "pieces")
+    near = by_cell.agg(*named(hub="max(hub)"))
+    parent = f"IF(pieces >= {_MANY_CELLS} AND piece > 0, xxhash64(label, piece DIV 2), NULL)"
+    of_hub = "IF(hub.label != label, xxhash64(hub.label, pmod(party, hub.pieces)), NULL)"
+    partners = saved(near.selectExpr("party", f"explode(array({parent}, {of_hub})) AS other"), "partners")
+    tiles = _tiles(placed.join(partners, "party", "left_semi"), partners.dropna())
+    roots = connected_components(saved(_join_tiles(tiles, min_percent), "links"))
     members = roots.union(roots.select("root", "root").distinct())
     large = with_leader(members, "root", "node").where(F.col("group_rows") >= min_sets)
     return join_side(large.selectExpr("node AS leader", "root AS family"), "families")
@@ -141,9 +156,14 @@ def _meetings(placed: DataFrame, min_percent: int) -> DataFrame:
     limits = named(room=f"max({100 + min_percent} * rest - {min_percent} * size)", need=f"{min_percent} * min(size)")
     prefixes = placed.selectExpr("party", "size", "inline(prefix)")
     entries = saved(prefixes.groupBy("key", "party").agg(*limits), "prefixes")
-    could_link = "a.key = b.key AND a.party < b.party AND a.room >= b.need AND b.room >= a.need"
-    meetings = entries.alias("a").join(entries.alias("b").hint("merge"), F.expr(could_link))
-    return meetings.selectExpr("a.party", "b.party AS other").distinct()
+    crowded = entries.groupBy("key").agg(*named(blocks=f"ceil(count(*) / {_PARTIES_PER_BLOCK})")).where("blocks > 1")
+    blocked = entries.join(join_side(crowded, "crowded"), "key", "left").fillna(1, "blocks")
+    own, every = "pmod(party, blocks)", "explode(sequence(0, blocks - 1))"
+    rows = blocked.selectExpr("*", f"{own} AS row", f"{every} AS column").alias("a")
+    columns = blocked.selectExpr("*", f"{every} AS row", f"{own} AS column").alias("b").hint("merge")
+    meetings = rows.join(columns, ["key", "row", "column"])
+    could_link = "a.party < b.party AND a.room >= b.need AND b.room >= a.need"
+    return meetings.where(could_link).selectExpr("a.party", "b.party AS other").distinct()
 
 
 def _tiles(placed: DataFrame, meetings: DataFrame) -> DataFrame:

@@ -18,7 +18,5 @@ links AS (
     WHERE 100 * n >= 75 * (x.n_shingles + y.n_shingles - n)
 ),
 reach(doc_id, other) AS (SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reach JOIN links ON a = other)
-SELECT doc_id, n_shingles,
-       (SELECT min(other) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, n_shingles, (SELECT min(other) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes
