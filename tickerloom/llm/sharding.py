@@ -21,18 +21,22 @@ from tickerloom.llm.tables import saved
 _DETAIL = 2048
 
 
-def assign_shards(docs: DataFrame, shards: int, *, order: str = "doc_id", detail: int = _DETAIL) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, *, order: str | DataFrame = "doc_id", detail: int = _DETAIL
+) -> DataFrame:
     """Put every document in one of ``shards`` contiguous shards, with the largest as small as possible.
 
     A document's size is the UTF-8 bytes of its text plus 1. Equal texts, and so repeated rows, form a group that
     stays in one shard, at the place of its first document; null and empty texts are one group. Among the best
     partitions, each cut is put as near as the capacity allows to an even share of what is left. With fewer groups than
-    shards, the last shards stay empty.
+    shards, the last shards stay empty. Texts of any length are read whole, other columns are ignored, and an empty
+    table gives no rows.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
         shards: The number of shards.
-        order: SQL for the documents' order. Nulls come first, and ties are broken by ``doc_id`` and then by text hash.
+        order: SQL for the documents' order, or a table of distinct ``doc_id`` with their ``order``, which is joined to
+            no text. Nulls come first, and ties are broken by ``doc_id`` and then by text hash.
         detail: How finely borders are summarised. More detail takes fewer passes over them and more memory.
 
     Returns:
@@ -43,12 +47,15 @@ def assign_shards(docs: DataFrame, shards: int, *, order: str = "doc_id", detail
         raise ValueError(f"there must be at least one shard, got {shards}")
     content = "binary(coalesce(text, ''))"
     measured = docs.selectExpr(
-        f"named_struct('order', {order}, 'doc_id', bigint(doc_id)) AS place",
+        "bigint(doc_id) AS doc_id",
+        *([f"{order} AS order"] if isinstance(order, str) else []),
         f"bigint(length({content})) + 1 AS size",
         f"crc32({content}) AS text_crc32",
         f"xxhash64({content}) AS text_hash",
     )
-    grouped = saved(with_leader(saved(measured, "sizes"), "text_hash", "place").drop("group_rows"), "groups")
+    ordered = measured if isinstance(order, str) else measured.join(order, "doc_id", "left")
+    sizes = saved(derive(ordered, place="struct(order, doc_id)").drop("order", "doc_id"), "sizes")
+    grouped = saved(with_leader(sizes, "text_hash", "place").drop("group_rows"), "groups")
     laid = with_totals_before(grouped, ["leader", "text_hash", "place"], start="size", position="1")
 
     (total,) = grouped.selectExpr("coalesce(sum(size), 0)").first()
