@@ -9,6 +9,7 @@ duplicate, nor contaminated. Texts of any length are read whole, and nulls in ot
 """
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,19 +17,14 @@ from tickerloom.functions.sql import named
 from tickerloom.llm.decontamination import find_leaks
 from tickerloom.llm.jaccard import jaccard_join
 from tickerloom.llm.jobs import SHARDS, toxicity_model
-from tickerloom.llm.mixing import mix_sources
+from tickerloom.llm.mixing import Weights, keep_mixed, mix_sources
 from tickerloom.llm.sharding import assign_shards
 from tickerloom.llm.spread import join_side, without
 from tickerloom.llm.tables import BENCHMARK, DOCUMENTS
 from tickerloom.llm.toxicity import grade_toxicity
-from tickerloom.session import cluster_session
+from tickerloom.session import cluster_session, limit_arrow_batches
 from tickerloom.sources.outputs import OutputFolder
 
-# The order in which rows were written: Spark numbers its files, and reads each part of a file from its beginning.
-_STORED_ORDER = (
-    "struct(length(input_file_name()), input_file_name(), input_file_block_start(), monotonically_increasing_id())"
-)
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the severity model of the folder's labels rejects. Rows that share an id go or stay together."""
@@ -39,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each group. Of rows that share that id, the least one stays."""
     docs = _documents(docs)
     standing = named(first="every(doc_id = component_id)", repeated="count(*) > 1")
-    ids = jaccard_join(docs, count_links=False).groupBy("doc_id").agg(*standing)
+    ids = jaccard_join(docs).groupBy("doc_id").agg(*standing)
     alone = without(docs, ids.where("repeated OR NOT first"))
     repeated = join_side(ids.where("repeated AND first").select("doc_id"), "repeated")
     if repeated.isEmpty():
@@ -53,20 +49,20 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return without(_documents(docs), find_leaks(docs, BENCHMARK.read(spark, sf_dir)).where("contaminated"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the mix has room for, in its order. Rows that share an id take its earliest slot."""
-    docs = _documents(docs)
-    slots = mix_sources(docs).where("in_mix").groupBy("doc_id").agg(*named(slot="min(slot)"))
-    return docs.join(join_side(slots, "slots"), "doc_id").orderBy("slot").select(*docs.columns)
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights | None = None) -> DataFrame:
+    """Keep the documents that the mix has room for. Without ``weights``, no source may be over 15% of the input."""
+    return keep_mixed(_documents(docs), weights)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``. The cuts follow the stored order, so every shard of a mixed corpus is mixed too.
+    """Add ``shard`` and ``slot``, by which a trainer reads. Rows that share an id take its earliest place.
 
-    Rows that share an id take its earliest place.
+    The cuts follow the schedule that interleaves the sources at the shares that they have here, so every shard holds
+    the mix. All of that is worked out on ids and sizes, and the texts meet it in one join.
     """
     docs = _documents(docs)
-    assigned = assign_shards(docs, SHARDS, order=_STORED_ORDER)
+    schedule = mix_sources(docs, max_share=1).groupBy("doc_id").agg(*named(order="min(slot)"))
+    assigned = assign_shards(docs, SHARDS, order=schedule)
     places = assigned.groupBy("doc_id").agg(*named(place="min(struct(shard, slot))")).select("doc_id", "place.*")
     return docs.join(join_side(places, "places"), "doc_id")
 
@@ -80,15 +76,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each stage's table is left in ``output_dir`` under its name."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, weights: Weights | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and mix them at the given relative ``weights`` by source.
+
+    Each stage's table is left in ``output_dir`` under its name.
+    """
     output, docs = OutputFolder(spark, output_dir), DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
-        docs = output.save(name, stage(spark, docs, sf_dir))
+        options = {"weights": weights} if stage is mix else {}
+        docs = output.save(name, stage(spark, docs, sf_dir, **options))
     return docs
 
 
 def _documents(docs: DataFrame) -> DataFrame:
+    """How every stage begins, since each can be run alone in any session."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.select(*DOCUMENTS.types).where("doc_id IS NOT NULL")
 
 
@@ -96,5 +98,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of input tables")
     parser.add_argument("output_dir", help="the folder that gets one table per stage")
+    parser.add_argument("--weights", type=json.loads, help='relative weights by source, as in {"web": 3, "code": 1}')
     arguments = parser.parse_args()
-    run(cluster_session("corpus pipeline"), arguments.data_dir, arguments.output_dir)
+    run(cluster_session("corpus pipeline"), arguments.data_dir, arguments.output_dir, arguments.weights)
