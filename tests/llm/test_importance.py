@@ -1,7 +1,9 @@
 """Importance weights are the ratio of two counted models, and the draw follows them."""
 
 import random
+import re
 from collections import Counter
+from itertools import pairwise
 from math import log
 
 import pyarrow as pa
@@ -32,6 +34,15 @@ def test_log_weights_are_those_of_counting_one_text_at_a_time(spark):
     assert sorted(found, key=lambda number: -found[number]["key"]) == sorted(found, key=lambda n: found[n]["rank"])
 
 
+def test_grams_share_a_bucket_exactly_if_plain_splitting_makes_them_equal():
+    dice = random.Random(1)
+    text = "".join(dice.choices(["a", "B", "é", "!", "?", " ", "\n"], k=3000))
+    words = re.findall(r"[aBé]+|[!?]+", text)
+    grams = [*words, *("said twice" if first == second else (first, second) for first, second in pairwise(words))]
+    buckets = hashed_grams(pa.array([text]), 60)[1].tolist()
+    assert len(set(zip(grams, buckets, strict=True))) == len(set(grams)) == len(set(buckets))
+
+
 def test_three_times_the_weight_is_drawn_three_times_as_often(spark):
     weighed = spark.range(100_000).selectExpr("id AS doc_id", "ln(1 + 2 * (id % 2)) AS log_weight")
     drawn, heavy = gumbel_top_share(weighed, 0.02, seed=3).where("kept").selectExpr(

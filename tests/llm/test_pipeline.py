@@ -9,6 +9,9 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import DOCUMENT_SCHEMA, documents, edited, odd_rows, prose, rows_of, table_of
+from tests.llm.test_mixing import by_plain_loop
+from tests.plans import shuffle_keys
+from tickerloom.llm import spread
 
 CLEAN, TOXIC, COPIES, LEAKS = range(400), range(400, 440), range(440, 470), range(470, 480)
 
@@ -34,7 +37,7 @@ def data_dir(tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_faults_and_every_shard_holds_the_mix(spark, data_dir, tmp_path):
+def test_each_stage_removes_its_own_faults_and_every_shard_holds_the_mix(spark, data_dir, tmp_path, monkeypatch):
     shards = rows_of(corpus_pipeline.run(spark, data_dir, str(tmp_path)))
     stages = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.column_names == DOCUMENT_SCHEMA.names for stage in stages)
@@ -43,9 +46,23 @@ def test_each_stage_removes_its_own_faults_and_every_shard_holds_the_mix(spark,
     assert sorted(Counter(stages[3]["source"].to_pylist()).values()) == pytest.approx([50, 50, 50, 50, 60], abs=1)
 
     shards.sort(key=lambda row: (row["shard"], row["slot"]))
-    assert [row["doc_id"] for row in shards] == stages[3]["doc_id"].to_pylist()
+    sizes = Counter(stages[3]["source"].to_pylist())
+    assert sorted(row["doc_id"] for row in shards) == kept[3]
+    assert [row["source"] for row in shards] == by_plain_loop(sizes, sizes)
     assert len({(row["shard"], row["source"]) for row in shards}) == 16 * 5
 
+    monkeypatch.setattr(spread, "MAX_BROADCAST_ROWS", 0)
+    reordered = spark.createDataFrame(stages[3].sort_by("text"))
+    again = corpus_pipeline.shard(spark, reordered, data_dir)
+    assert rows_of(again.orderBy("shard", "slot")) == shards
+    assert shuffle_keys(again) == ["doc_id", "doc_id"]
+
+
+def test_the_pipeline_mixes_at_given_weights(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("mixing", corpus_pipeline.mix)])
+    mixed = rows_of(corpus_pipeline.run(spark, data_dir, weights={"hot": 8, "source 0": 1}))
+    assert Counter(row["source"] for row in mixed) == {"hot": 240, "source 0": 30}
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_clashing_columns(spark, data_dir, name, stage):

@@ -31,7 +31,8 @@ def resample_by_importance(
 
     The raw model counts all documents. A text without words has the log weight 0, and so has every text if there is
     no target, which makes the draw a uniform one. Each input row is drawn on its own, also with a null or repeated
-    id; equal keys go to the smaller id.
+    id; equal keys go to the smaller id. Texts of any length are read whole, other columns are ignored, and an empty
+    table gives no rows.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.

@@ -47,6 +47,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     A null or empty text becomes the end id alone. Every row is written: null ids first, and rows that share an id in
     the order of their texts. Executors write with PyArrow, which must be able to reach the folder's file system.
+    Texts of any length are encoded whole, other columns are ignored, and an empty table gives an empty index.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
