@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter, defaultdict
+from math import log, log2, sqrt
 from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
@@ -50,6 +52,65 @@ def test_merging_finds_the_states_of_a_prefix_and_a_loop():
     assert sum(2 ** automaton.log_likelihood("key_" + "ab" * times) for times in range(1, 60)) == pytest.approx(1, 0.01)
 
 
+def by_naive_merging(examples: list[str], value: str) -> tuple[int, float]:
+    """The number of states and a value's bits. A state is a prefix, and all counts are taken anew after every merge."""
+    kept, merged, tolerance = [""], {}, sqrt(log(2 * len(examples)) / 2)
+
+    def after(state: str, symbol: str) -> str:
+        return merged.get(state + symbol, state + symbol)
+
+    def distance(one: str, other: str) -> float:
+        a, b = counts[one], counts[other]
+        return max(abs(a[symbol] / a.total() - b[symbol] / b.total()) for symbol in a | b)
+
+    def compatible(one: str, other: str) -> bool:
+        if distance(one, other) > tolerance * (counts[one].total() ** -0.5 + counts[other].total() ** -0.5):
+            return False
+        return all(compatible(after(one, symbol), other + symbol) for symbol in counts[one] & counts[other] if symbol)
+
+    while True:
+        counts = defaultdict(Counter)
+        for example in examples:
+            state = ""
+            for symbol in (*example, ""):
+                counts[state][symbol] += 1
+                state = after(state, symbol)
+        if not (frontier := [state for state in counts if state[:-1] in kept and state not in kept]):
+            break
+        busiest = max(frontier, key=lambda state: counts[state].total())
+        if alike := [state for state in kept if compatible(state, busiest)]:
+            merged[busiest] = max(alike, key=lambda state: counts[state].total())
+        else:
+            kept.append(busiest)
+
+    overall, state, bits = sum(counts.values(), Counter()), "", 0
+    for symbol in (*value, ""):
+        prior = (overall[symbol] + 1 / 96) / (overall.total() + 1)
+        bits += log2((counts[state][symbol] + prior) / (counts[state].total() + 1))
+        state = after(state, symbol) if counts[state][symbol] else state
+    return len(kept), bits
+
+
+@pytest.mark.parametrize("value", ["k-001x", "sk-1", "k-x0", "?"])
+def test_merging_and_scoring_equal_a_naive_version(value):
+    dice = random.Random(3)
+    bodies = ("".join(dice.choices("01", (3, 1), k=int(dice.expovariate(0.3)))) for _ in range(3000))
+    examples = [dice.choices(["k-", "sk-"], (2, 1))[0] + body + "x" * (dice.random() < 0.2) for body in bodies]
+    automaton = Automaton(examples)
+    assert (len(automaton.moves), automaton.log_likelihood(value)) == pytest.approx(by_naive_merging(examples, value))
+
+
+@pytest.mark.parametrize(("leaked", "length"), [(1, 20), (20, 20), (500, 20), (20, 300)])
+def test_keys_are_found_however_many_have_leaked_and_however_long_they_are(spark, leaked, length):
+    dice = random.Random(leaked)
+    keys = ["vnd_live_" + drawn(dice, ascii_letters + digits, length) for _ in range(200 + leaked)]
+    known = spark.createDataFrame([("vendor", key) for key in keys[:200]], "kind string, value string")
+    harmless = ["".join(prose(dice, 8)).replace("é", "e").replace("ü", "u") for _ in range(100)]
+    docs = documents(spark, [*(f"see {key}." for key in keys[200:]), *harmless, drawn(dice, ascii_letters, length)])
+    flagged = {row["doc_id"] for row in rows_of(find_secrets(docs, learn_formats(docs, known))) if row["spans"]}
+    assert flagged == set(range(leaked))
+
+
 def test_inferred_formats_find_secrets_that_no_rule_does_and_leave_other_strings_alone(spark):
     dice = random.Random(1)
     known = spark.createDataFrame(

@@ -1,7 +1,8 @@
 """Learning the format of a set of strings as a probabilistic automaton (ALERGIA; Carrasco and Oncina, 1994).
 
 The strings are counted into a prefix tree. Going from the busiest states to the quietest, each is merged into an
-earlier one if their next characters, and those of their successors, differ by no more than chance explains.
+earlier one if their next characters, and those of their successors, differ by no more than chance explains. A
+rare state is compatible with nearly any other, so the busiest is taken, not the one that it happens to resemble.
 """
 
 from collections import Counter
@@ -32,11 +33,13 @@ class Automaton:
 
     Args:
         examples: Strings of the format. Without any, every character is equally likely.
-        significance: The level of the Hoeffding test that keeps two states apart. Lower merges more.
+        significance: The level of the Hoeffding test that keeps two states apart. Lower merges more. More examples take
+            more tests, of which some would fail by chance, so the level is at most one in their number.
     """
 
     def __init__(self, examples: Iterable[str], significance: float = 0.05):
-        states = _merged(_prefix_tree(sorted(examples)), sqrt(log(2 / significance) / 2))
+        root = _prefix_tree(sorted(examples))
+        states = _merged(root, sqrt(log(2 * max(1 / significance, root.visits)) / 2))
         number = {state: index for index, state in enumerate(states)}
         self.moves = [{symbol: number[to] for symbol, to in state.next.items()} for state in states]
         self.counts = [state.counts for state in states]
@@ -72,7 +75,7 @@ def _merged(root: _State, tolerance: float) -> list[_State]:
         parent, symbol = max(frontier, key=lambda move: move[0].next[move[1]].visits)
         subtree = parent.next[symbol]
         if alike := [state for state in kept if _compatible(state, subtree, tolerance)]:
-            parent.next[symbol] = min(alike, key=subtree.distance)
+            parent.next[symbol] = max(alike, key=lambda state: state.visits)
             _fold(subtree, parent.next[symbol])
         else:
             kept[subtree] = None

@@ -1,35 +1,38 @@
 """Finding secrets: by fixed rules, and by likeness to the formats of credentials that are already known.
 
 Every long run of key characters is a candidate. An automaton is inferred for each kind of labelled credential, and one
-for the candidates that no rule explains, which are mostly long words. A candidate is a secret if some credential format
-makes it far likelier than both that background and mere chance do.
+for the candidates that neither a rule nor one of those formats explains, which are mostly long words. A candidate is a
+secret if some credential format makes it far likelier than both that background and mere chance do.
 
 So is any other run of the known credentials' characters that is as long as the shortest of them. Most of those are
 ordinary words, so they must also beat an automaton of such words.
 """
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from math import log2
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.sql import derive, named
 from tickerloom.llm.automata import Automaton
 from tickerloom.llm.rowwise import scan_texts
 
 # The kinds that rules find: a value assigned to a name like "password", a cloud access key id, a long hex string.
 RULE_KINDS = ("assign", "access", "hex")
-MAX_EXAMPLE_CHARS = 128
 SPAN = "struct<kind: string, start: bigint, end: bigint, bits: double>"
 
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
 _MIN_ASSIGNED_CHARS = 6
+# Chance picks a value's length from this many, or from as many as it has characters.
+_LENGTHS = 128
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 _WORD = re.compile(r"\b[A-Za-z]{4,}")
 _WORD_KIND = "\0word"
@@ -38,20 +41,25 @@ _CLASS_SIZES = {re.compile("[0-9]"): 10, re.compile("[a-z]"): 26, re.compile("[A
 
 
 class Formats:
-    """An automaton for each kind of credential and, under the kind ``None``, one for harmless candidates."""
+    """An automaton for each kind of credential and, from the examples without a kind, one for harmless candidates.
 
-    def __init__(self, examples: Mapping[str | None, list[str]]):
-        self.background = Automaton(examples.get(None, ()))
+    Those examples include every secret that stands bare in a text. The ones that a format explains ``min_bits`` better
+    than chance and ordinary words are left out, or else a format would count as the more harmless the more it leaks.
+    """
+
+    def __init__(self, examples: Mapping[str | None, list[str]], min_bits: float = 8.0):
         self.words = Automaton(examples.get(_WORD_KIND, ()))
         labelled = {kind: values for kind, values in examples.items() if kind not in (None, _WORD_KIND)}
         self.automata = {kind: Automaton(values) for kind, values in labelled.items()}
+        harmless = (value for value in examples.get(None, ()) if (self.best(value, self.words)[0] or 0) < min_bits)
+        self.background = Automaton(harmless)
         known = [value for values in labelled.values() for value in values]
         letters = re.escape("".join(sorted(set().union(*known))))
-        self.least = min(map(len, known), default=MAX_EXAMPLE_CHARS)
-        self.runs = [re.compile(f"[A-Za-z0-9+/_\\-{more}]{{{self.least},}}") for more in (letters, "")]
+        self.least = min(map(len, known), default=1)
+        self.runs = [re.compile(f"[A-Za-z0-9+/_\\-{more}]{{{self.least},}}") for more in (letters, "") if known]
 
-    def best(self, value: str) -> tuple[float | None, str | None]:
-        """By how many bits the likeliest format explains a value better than background and chance, and its kind.
+    def best(self, value: str, rival: Automaton | None = None) -> tuple[float | None, str | None]:
+        """By how many bits the likeliest format beats chance and a rival, by default the background; and its kind.
 
         Chance draws each character evenly from the classes that the value uses, so that a plain number is not taken
         for a hex key merely because it has no other letters.
@@ -60,8 +68,8 @@ class Formats:
             return None, None
         bits, kind = max((automaton.log_likelihood(value), kind) for kind, automaton in self.automata.items())
         alphabet = sum(size for letters, size in _CLASS_SIZES.items() if letters.search(value))
-        by_chance = -len(value) * log2(alphabet or len(set(value))) - log2(MAX_EXAMPLE_CHARS)
-        return bits - max(by_chance, self.background.log_likelihood(value)), kind
+        by_chance = -len(value) * log2(alphabet or len(set(value))) - log2(max(len(value), _LENGTHS))
+        return bits - max(by_chance, (rival or self.background).log_likelihood(value)), kind
 
 
 @lru_cache(maxsize=2**17)
@@ -79,6 +87,7 @@ def find_secrets(docs: DataFrame, formats: Formats | None = None, *, min_bits: f
     The rules' matches are leftmost and do not overlap within a kind. They are always reported: an assignment with
     its name, if the value has six characters or more. Any other candidate is reported as ``like_<kind>`` if it scores
     ``min_bits`` or more. Each input row gives one row, whatever its id; a null or empty text has no spans.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -90,7 +99,7 @@ def find_secrets(docs: DataFrame, formats: Formats | None = None, *, min_bits: f
         points from ``start`` up to ``end``, and its score in ``bits``, which is null if no format is known. The
         secrets themselves are neither returned nor stored.
     """
-    formats = formats or learn_formats(docs)
+    formats = formats or learn_formats(docs, min_bits=min_bits)
 
     def scored(text: str) -> Iterator[tuple]:
         reported = bytearray(len(text))
@@ -112,12 +121,19 @@ def find_secrets(docs: DataFrame, formats: Formats | None = None, *, min_bits: f
 
 
 def learn_formats(
-    docs: DataFrame, credentials: DataFrame | None = None, *, max_examples: int = 1000, max_kinds: int = 100
+    docs: DataFrame,
+    credentials: DataFrame | None = None,
+    *,
+    min_bits: float = 8.0,
+    max_examples: int = 1000,
+    max_sample_chars: int = 2**18,
+    max_kinds: int = 100,
 ) -> Formats:
     """Infer formats from what the rules label in the documents, and from any ``credentials`` (``kind``, ``value``).
 
-    Each automaton is fitted on at most ``max_examples`` distinct values of up to ``MAX_EXAMPLE_CHARS`` characters,
-    drawn by hash from all of them. More than ``max_kinds`` kinds are an error. Null kinds and values are ignored.
+    Each automaton is fitted on a sample of its distinct values, which are drawn by hash whatever their length. It ends
+    at ``max_examples`` of them, or with the one that takes it to ``max_sample_chars`` characters in all. More than
+    ``max_kinds`` kinds of ``credentials`` are an error. Null kinds, and null or empty values, are ignored.
     """
 
     def values_in(text: str) -> dict:
@@ -128,16 +144,24 @@ def learn_formats(
 
     found = scan_texts(docs, values_in, "found array<struct<kind: string, value: string>>").selectExpr("inline(found)")
     if credentials is not None:
+        if credentials.select("kind").dropna().distinct().count() > max_kinds:
+            raise ValueError(f"the credentials are of more than {max_kinds} kinds")
         found = found.union(credentials.select("kind", "value").dropna())
-    distinct = found.where(F.length("value").between(1, MAX_EXAMPLE_CHARS)).distinct()
-    # Each salt draws its own share of the examples, so the commonest kind never meets in one task.
-    per_salt = min(max_examples, 10)
-    by_salt = Window.partitionBy("kind", F.pmod(F.hash("value"), F.lit(max_examples // per_salt)))
-    drawn = distinct.withColumn("draw", F.row_number().over(by_salt.orderBy(F.xxhash64("value"), "value")))
-    examples = drawn.where(f"draw <= {per_salt}").groupBy("kind").agg(F.collect_list("value")).take(max_kinds + 3)
-    if sum(kind not in (None, _WORD_KIND) for kind, _ in examples) > max_kinds:
-        raise ValueError(f"the credentials are of more than {max_kinds} kinds")
-    return Formats(dict(examples))
+    return Formats(_sampled(found.where("value != ''").distinct(), max_examples, max_sample_chars), min_bits)
+
+
+def _sampled(values: DataFrame, max_examples: int, max_chars: int) -> dict[str | None, list[str]]:
+    """Each kind's values are counted and then thinned out where they lie, to about twice as many as are wanted."""
+    lots = derive(values, lot="pmod(xxhash64(value), 4294967296) / 4294967296")
+    wanted = f"least({max_examples}, {max_chars} / avg(length(value)))"
+    shares = lots.groupBy(F.col("kind").alias("counted")).agg(*named(share=f"(2 * {wanted} + 50) / count(*)"))
+    thinned = lots.join(F.broadcast(shares), F.expr("kind <=> counted AND lot < share"), "left_semi")
+    examples, chars = defaultdict(list), Counter()
+    for kind, value, _ in sorted(thinned.collect(), key=itemgetter("lot", "value")):
+        if len(examples[kind]) < max_examples and chars[kind] < max_chars:
+            examples[kind].append(value)
+            chars[kind] += len(value)
+    return examples
 
 
 class _Finding(NamedTuple):
