@@ -1,66 +1,56 @@
-"""Fourier smoothing of each ticker's closes. Spark has no FFT, so this step runs NumPy on Arrow batches."""
+"""Fourier smoothing of each ticker's closes. Spark has no FFT, so an Arrow function runs NumPy's on one array each."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickerloom.columns import TICKER_DAY
+from tickerloom.functions.sql import named
 
 
 def low_pass(values: np.ndarray, terms: int) -> np.ndarray:
-    """The real part of the series rebuilt from its first ``terms`` Fourier coefficients.
+    """The real part of the series rebuilt from its first ``terms`` Fourier coefficients, for each row of a matrix too.
 
     The cut is one-sided: mirrored frequencies are dropped too, which halves the swings of a long series.
     """
-    if len(values) <= terms:
+    length, first = values.shape[-1], values[..., :1]
+    if length <= terms:
         return values
     # Only the distances from the first value are transformed, so a constant series comes back exactly.
-    spectrum = np.fft.fft(values - values[0])
-    return np.fft.ifft(spectrum[:terms], n=len(values)).real + values[0]
+    return np.fft.ifft(np.fft.fft(values - first)[..., :terms], n=length).real + first
 
 
-def smooth_closes(rows: DataFrame, cutoffs: Mapping[str, int]) -> DataFrame:
-    """For each name and cut-off, add the smoothed ``close`` as ``<name>`` and its next move as ``<name>_change``.
-
-    A ticker with a null close gets nulls throughout. All columns pass through Python, so select the needed ones
-    first, and make this the last step that works ticker by ticker.
-    """
-    added = [column for name in cutoffs for column in (name, f"{name}_change")]
-    terms = list(cutoffs.values())
+def smoothed(series: Column | str, terms: int) -> Column:
+    """``low_pass`` of a column of arrays. A null makes null every value that depends on it."""
 
-    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_tickers(batches):
-            closes = np.split(batch["close"].to_numpy(zero_copy_only=False), _ticker_starts(batch))
-            columns = []
-            for count in terms:
-                smoothed = [low_pass(series, count) for series in closes]
-                columns += [smoothed, [np.diff(series, append=np.nan) for series in smoothed]]
-            for name, pieces in zip(added, columns):
-                batch = batch.append_column(name, pa.array(np.concatenate(pieces), from_pandas=True))
-            yield batch
+    @F.arrow_udf("array<double>")
+    def fourier_low_pass(arrays: pa.Array) -> pa.Array:
+        values, lengths = arrays.flatten().to_numpy(zero_copy_only=False), arrays.value_lengths().to_numpy()
+        offsets, results = np.append(0, np.cumsum(lengths)), np.empty(len(values))
+        # Aligned series are all equally long, and are then transformed in one call.
+        for first, end in pairwise(np.flatnonzero(np.diff(lengths, prepend=-1, append=-1))):
+            alike = slice(offsets[first], offsets[end])
+            results[alike] = low_pass(values[alike].reshape(end - first, lengths[first]), terms).ravel()
+        return pa.ListArray.from_arrays(offsets, pa.array(results, from_pandas=True))
 
-    schema = StructType([*rows.schema])
-    for name in added:
-        schema.add(name, "double")
-    # After a window by ticker, Spark finds this shuffle and this sort already done and skips them.
-    return rows.repartition("ticker").sortWithinPartitions("ticker", "date").mapInArrow(smooth, schema)
+    return fourier_low_pass(series)
 
 
-def _ticker_starts(batch: pa.RecordBatch) -> np.ndarray:
-    tickers = batch["ticker"]
-    return np.flatnonzero(pc.not_equal(tickers[1:], tickers[:-1]).to_numpy(zero_copy_only=False)) + 1
-
+def smooth_closes(rows: DataFrame, cutoffs: Mapping[str, int]) -> DataFrame:
+    """For each name and cut-off, add the smoothed ``close`` as ``<name>`` and its next move as ``<name>_change``.
 
-def _whole_tickers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches at ticker boundaries, by holding each batch's last ticker back for the next."""
-    held = []
-    for batch in batches:
-        batch = pa.concat_batches([*held, batch])
-        starts = _ticker_starts(batch)
-        last_start = int(starts[-1]) if len(starts) else 0
-        if last_start:
-            yield batch.slice(0, last_start)
-        held = [batch.slice(last_start)]
-    yield from held
+    A ticker's rows are gathered in one array and spread out again, inside the JVM; after a window by ticker that takes
+    no shuffle. Only the closes go to Python, and not even they for a cut-off whose columns nothing reads. Make this the
+    last step that works ticker by ticker, since Spark forgets at a Python function how rows are partitioned.
+    """
+    others = [column for column in rows.columns if column not in TICKER_DAY]
+    series = rows.groupBy("ticker").agg(*named(days=f"sort_array(collect_list(struct(date, {', '.join(others)})))"))
+    curves = series.withColumns({name: smoothed("days.close", terms) for name, terms in cutoffs.items()})
+    by_day = curves.selectExpr("ticker", *cutoffs, "posexplode(days) AS (place, day)")
+    levels = (f"{name}[place] AS {name}" for name in cutoffs)
+    changes = (f"get({name}, place + 1) - {name}[place] AS {name}_change" for name in cutoffs)
+    return by_day.selectExpr("ticker", "day.*", *levels, *changes)
