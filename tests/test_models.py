@@ -15,7 +15,7 @@ from tickerloom import TradingRules
 from tickerloom.columns import FEATURES, OHLC
 from tickerloom.functions.sql import derive
 from tickerloom.models import meta as meta_model
-from tickerloom.models.meta import ForestSettings, MetaModel
+from tickerloom.models.meta import ForestSettings, MetaModel, training_facts
 from tickerloom.models.per_series import forest_probabilities, score_each_series
 from tickerloom.plans import meta, predictions, studies
 from tickerloom.sources.outputs import OutputFolder
@@ -173,6 +173,14 @@ def test_empty_tables_give_empty_results(spark, empty_market, job):
     assert job(spark, empty_market).isEmpty()
 
 
+def test_the_fingerprint_is_observed_while_the_training_set_is_written(spark, toy_rows):
+    complete = derive(toy_rows.drop("split"), **dict.fromkeys((*OHLC, "volume", "signal", "label"), "0"))
+    with mock.patch("tickerloom.models.meta.training_facts", side_effect=AssertionError("the rows were scanned")):
+        model, stored = meta.fit_meta_model(complete, OutputFolder(spark), ForestSettings(trees=1, max_depth=1))
+    scanned = stored.where("split = 'train'").select(*training_facts()).first().asDict()
+    assert scanned["rows"] and scanned.items() <= model.fingerprint.items()
+
+
 def test_walk_forward_folds_learn_from_earlier_sessions_only(spark, sample_market):
     with mock.patch.object(MetaModel, "fit", wraps=MetaModel.fit) as fit:
         folds = meta.meta_model_walk_forward(spark, sample_market).toArrow().to_pandas()
