@@ -54,10 +54,10 @@ def trades(ledger: DataFrame, account: Sequence[str]) -> DataFrame:
 
 
 def with_net_pnl(ledger: DataFrame, account: Sequence[str]) -> DataFrame:
-    """Add ``net_pnl``: on the bar of a sale, the profit after fees of the trade that it closes."""
+    """Add ``gross_pnl`` and ``net_pnl``: on the bar of a sale, its trade's profit before and after fees."""
     entry = f"last(CASE WHEN side = 'buy' THEN struct(open, fee) END, true) {over(account, SO_FAR)}"
-    profit = "CASE WHEN side = 'sell' THEN traded * (open - entry.open) - (entry.fee + fee) END"
-    return derive(derive(ledger, entry=entry), net_pnl=profit).drop("entry")
+    gross = "CASE WHEN side = 'sell' THEN traded * (open - entry.open) END"
+    return derive(derive(ledger, entry=entry), gross_pnl=gross, net_pnl=f"{gross} - (entry.fee + fee)").drop("entry")
 
 
 def summarize_trades(closed_trades: DataFrame, account: Sequence[str]) -> DataFrame:
@@ -102,12 +102,15 @@ def summarize(ledger: DataFrame, account: Sequence[str]) -> DataFrame:
         annual_return=f"expm1({SESSIONS_PER_YEAR} * {total_return} / count(*))",
         max_drawdown_pct="max(drawdown_pct)",
         fills="count(side)",
+        closed_trades="count_if(side = 'sell')",
+        gross_pnl="coalesce(sum(gross_pnl), 0D)",
+        net_pnl="coalesce(sum(net_pnl), 0D)",
         turnover="coalesce(sum(traded * open), 0D)",
         fees_paid="coalesce(sum(fee), 0D)",
         stops="count_if(exit_reason = 'stop_loss')",
         takes="count_if(exit_reason = 'take_profit')",
     )
-    return with_returns(ledger, account).groupBy(*account).agg(*measures)
+    return with_returns(with_net_pnl(ledger, account), account).groupBy(*account).agg(*measures)
 
 
 def report(ledger: DataFrame, account: Sequence[str]) -> DataFrame:

@@ -53,10 +53,12 @@ def strategy_report(
     return stored
 
 
-def close_at_end_report(spark: SparkSession, data_dir: str, *, rules: TradingRules = TradingRules()) -> DataFrame:
+def close_at_end_report(
+    spark: SparkSession, data_dir: str, *, ticker: str | None = None, rules: TradingRules = TradingRules()
+) -> DataFrame:
     """The strategy report when open positions are sold at the last open, so that all profit is realised."""
     strategies = accounts.with_benchmark(replace(rules, close_at_end=True))
-    return _compare(_signal_bars(spark, data_dir), BY_TICKER, strategies)
+    return _compare(_signal_bars(spark, data_dir, ticker), BY_TICKER, strategies)
 
 
 def trade_fills(
@@ -101,13 +103,18 @@ def trade_statistics(spark: SparkSession, data_dir: str, *, rules: TradingRules
 
 
 def barrier_exits(
-    spark: SparkSession, data_dir: str, *, rules: TradingRules = TradingRules(stop_pct=5, take_pct=10)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ticker: str | None = None,
+    rules: TradingRules = TradingRules(stop_pct=5, take_pct=10),
 ) -> DataFrame:
     """The trades that result when a stop-loss (``rules.stop_pct``) and a take-profit (``rules.take_pct``) apply.
 
     Barriers are tested on closes. After one is hit, the account waits for a signal 0 before it buys again.
     """
-    return performance.trades(_ledger(spark, data_dir, rules), BY_TICKER).select(*_TRADE, "exit_reason", "net_pnl")
+    trades = performance.trades(_ledger(spark, data_dir, rules, ticker), BY_TICKER)
+    return trades.select(*_TRADE, "exit_reason", "net_pnl")
 
 
 def barrier_sweep(
@@ -152,10 +159,16 @@ def break_even_commission(spark: SparkSession, data_dir: str, *, rules: TradingR
 
 
 def primary_strategy_report(
-    spark: SparkSession, data_dir: str, *, rules: TradingRules = TradingRules(), study: Study = Study()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ticker: str | None = None,
+    rules: TradingRules = TradingRules(),
+    study: Study = Study(),
 ) -> DataFrame:
     """The strategy report of the primary model's signals, for every list and ticker."""
-    return _compare(Market(spark, data_dir, study).signal_bars, MEMBER, accounts.with_benchmark(rules))
+    bars = _of_ticker(Market(spark, data_dir, study).signal_bars, ticker)
+    return _compare(bars, MEMBER, accounts.with_benchmark(rules))
 
 
 def strategy_leaderboard(
@@ -189,9 +202,12 @@ def label_strategy_report(
     return performance.report(accounts.ledgers(labelled, BY_TICKER, ("method",), scenarios), ("ticker", "method"))
 
 
+def _of_ticker(rows: DataFrame, ticker: str | None) -> DataFrame:
+    return rows if ticker is None else rows.where(F.col("ticker") == ticker)
+
+
 def _signal_log(spark: SparkSession, data_dir: str, ticker: str | None) -> DataFrame:
-    log = SIGNAL_BARS.read(spark, data_dir)
-    return log if ticker is None else log.where(F.col("ticker") == ticker)
+    return _of_ticker(SIGNAL_BARS.read(spark, data_dir), ticker)
 
 
 def _signal_bars(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
