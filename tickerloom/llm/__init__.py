@@ -1,7 +1,7 @@
-"""Preparing a text corpus for language-model training: scans, filters, near-duplicate removal, mixing and output.
+"""Preparing a text corpus for language-model training: scans, filters, deduplication, search, mixing and output.
 
-Every operator takes a DataFrame of documents with an integer ``doc_id`` and a ``text``, and returns a narrow table
-with one row per input row. It reads only the columns that it needs, so further columns, whatever their names, are
+Every operator takes a DataFrame of documents with an integer ``doc_id`` and a ``text``, and all but the search
+return one row per input row. Each reads only the columns that it needs, so further columns, whatever their names, are
 ignored. A null text counts as an empty one, texts are always read whole, and an empty table gives an empty result.
 
 Intermediate tables are written under ``spark.checkpoint.dir``, so a lost executor repeats one step at most. Nothing
