@@ -86,6 +86,7 @@ def odd_tables() -> dict[str, list[dict]]:
             {"file_name": name, "content": content, "landed_at": datetime(2024, 1, 1 + place)}
             for place, (name, content) in enumerate(ODD_FILES.items())
         ],
+        "landed_feeds": _signal_downloads(dice),
     }
 
 
@@ -181,6 +182,21 @@ def _signal_bars(dice: random.Random) -> list[dict]:
     return rows + [{"ticker": "unpriced", "date": DAYS[0], "signal": 1}]
 
 
+def _signal_downloads(dice: random.Random) -> list[dict]:
+    """Three downloads of every series, of which two landed at the same time, and files that are none."""
+    files = {"flows/a/007.csv": "Date,Open,Close\n2022-01-01,1,1\n", "signals/a/007.txt": "Date\n2022-05-30\n"}
+    for download in "abc":
+        for bar in _signal_bars(dice):
+            name = f"signals/{download}/{bar['ticker']}.csv"
+            fields = ("" if cell is None else str(cell) for cell in map(bar.get, ("signal", "date", "open", "close")))
+            files[name] = files.get(name, "signal,Date,Open,Close\n") + ",".join(fields) + "\n"
+    files["signals/b/007.csv"] += "0.5,2022-05-25,9,9\n4294967297,2022-05-26,9,9\n1.0,2022-05-27,9,9\n"
+    return [
+        {"file_name": name, "content": content, "landed_at": datetime(2024, 1, 1, microsecond="/c/" not in name)}
+        for name, content in files.items()
+    ]
+
+
 _HEADER = "Date,Open,High,Low,Close,Final,Volume,Name"
 _GOOD = "2023-01-02,1,2,1,2,2,10,x"
 

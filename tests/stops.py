@@ -3,9 +3,10 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest import mock
 
-from tickerloom.sources.versioned import VersionedTable
+from tickerloom.sources.changes import ChangeTable
 
 
 class Stopped(Exception):
@@ -13,14 +14,18 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_while_publishing(after: int = 0) -> Iterator[None]:
-    """Let ``after`` updates of tables through, and stop the next when its files are written but not yet listed."""
-    publish, updates = VersionedTable._publish, count()
-
-    def publish_or_stop(*arguments: object) -> None:
-        if next(updates) >= after:
-            raise Stopped("stopped while publishing")
-        publish(*arguments)
-
-    with mock.patch.object(VersionedTable, "_publish", publish_or_stop):
+def stop_while_writing(after: int = 0, *, halfway: bool = True) -> Iterator[None]:
+    """Let ``after`` batches be written, and stop the next when half of its files, or else all, are in place."""
+    write, batches = ChangeTable.write, count()
+
+    def write_or_stop(table, batch, changes):
+        is_last, stored = next(batches) >= after, write(table, batch, changes)
+        if not is_last:
+            return stored
+        folder = Path(table.path, f"batch={batch}")
+        for unfinished in [folder / "_SUCCESS", *sorted(folder.glob("*.parquet"))[::2]] if halfway else ():
+            unfinished.unlink()
+        raise Stopped("stopped while writing")
+
+    with mock.patch.object(ChangeTable, "write", write_or_stop):
         yield

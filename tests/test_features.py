@@ -50,7 +50,7 @@ def test_scaling_uses_the_population_deviation(spark, values, expected):
 
 def test_the_first_row_copies_the_rates_of_the_second(spark):
     bars = derive(closes(spark, [101, 103, 100]), final_price="array(100D, 102D, 101D)[day(date) - 1]")
-    features = price_features(bars, Study(), smooth=False)
+    features = price_features(bars, Study())
     assert column(features, "earning_rate") == pytest.approx([0.03, 0.03, -2 / 102])
 
 

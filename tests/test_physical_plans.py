@@ -5,8 +5,10 @@ from unittest import mock
 
 import pytest
 
-from tickerloom.operators import skew, universes
-from tickerloom.plans import labels, lists, panels, predictions, prices, quality, trading
+from tests.compare import assert_same_rows, by_sql
+from tests.plans import plan_of, shuffle_keys
+from tickerloom.operators import bloom, skew, universes
+from tickerloom.plans import flows, labels, lists, panels, predictions, prices, quality, trading
 from tickerloom.plans.market import Market
 from tickerloom.sources.tables import PRICE_BARS
 
@@ -20,14 +22,6 @@ def large(spark):
     return session
 
 
-def plan_of(rows) -> str:
-    return re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
-
-
-def shuffle_keys(rows) -> list[str]:
-    return sorted(re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(rows)))
-
-
 def test_repeated_deliveries_are_reduced_before_they_are_shuffled(large, sample_market):
     reduced = r"Exchange hashpartitioning\(ticker, date.*\n.*WindowGroupLimit.*Partial"
     assert len(re.findall(reduced, plan_of(Market(large, sample_market).history))) == 2
@@ -37,10 +31,11 @@ def test_the_history_takes_one_shuffle_per_input_and_one_by_ticker(large, sample
     assert shuffle_keys(Market(large, sample_market).history) == ["ticker", "ticker", "ticker, date", "ticker, date"]
 
 
-def test_storing_by_ticker_adds_no_shuffle(large, sample_market):
-    market = Market(large, sample_market)
-    arranged = market.ticker_layout(PRICE_BARS).arrange(market.stock_features, clustered=True)
-    assert shuffle_keys(arranged) == shuffle_keys(market.stock_features)
+def test_only_the_closes_reach_python_and_only_if_their_smoothing_is_read(large, sample_market):
+    features = Market(large, sample_market).stock_features
+    assert re.findall(r"ArrowEvalPython \[(.*?)\]", plan_of(features)) == ["fourier_low_pass(days.close)"]
+    assert not re.search("Python|InArrow", plan_of(features.drop("smooth_close")))
+    assert "EqualTo(ticker,abc)" in plan_of(features.where("ticker = 'abc'"))
 
 
 def test_a_sweep_shuffles_the_bars_no_more_often_than_one_run(large, sample_market):
@@ -117,8 +112,18 @@ def test_only_a_hot_key_has_its_lookup_row_copied_many_times(large):
     assert sorted(copies.collect()) == [(False, 1), (True, skew.HOT_KEY_SALTS)]
 
 
-def test_tickers_are_broadcast_only_while_they_are_few(large, sample_market, monkeypatch):
-    market = Market(large, sample_market)
-    assert "BroadcastHashJoin" in plan_of(universes.skip_other_tickers(market.read(PRICE_BARS), market.listed))
-    monkeypatch.setattr(universes, "MAX_BROADCAST_TICKERS", 3)
-    assert "Broadcast" not in plan_of(universes.skip_other_tickers(market.read(PRICE_BARS), market.listed))
+def test_unlisted_tickers_of_a_large_log_go_before_its_first_shuffle(large, odd_market, monkeypatch):
+    monkeypatch.setattr(universes, "MIN_FILTERED_BYTES", 0)
+    history = Market(large, odd_market).history
+    filtered = r"Exchange hashpartitioning\(ticker, date(?:(?!Exchange).)*?BroadcastHashJoin [^\n]*bloom_word"
+    assert len(re.findall(filtered, plan_of(history), re.DOTALL)) == plan_of(history).count("BroadcastExchange") == 2
+    assert_same_rows(history, by_sql("merge_stock_flows", odd_market))
+    assert_same_rows(flows.ingest_flows(large, odd_market), by_sql("ingest_flows", odd_market))
+
+
+@pytest.mark.parametrize(("words", "most_others"), [(bloom.WORDS, 500), (1000, 600_000)])
+def test_a_bloom_filter_of_any_size_loses_no_row_of_very_many_keys(large, words, most_others):
+    rows = large.range(1_200_000).selectExpr("'T' || id AS ticker", "id % 2 = 0 AS is_listed")
+    kept = bloom.bloom_semi_join(rows, rows.where("is_listed").select("ticker"), "ticker", words)
+    listed, others = kept.selectExpr("count_if(is_listed)", "count_if(NOT is_listed)").first()
+    assert listed == 600_000 and others <= most_others

@@ -1,139 +1,164 @@
-"""Stored tables: reading one key, writing only what changes, and surviving a stop."""
+"""Stored tables: reading one key, joining without a shuffle, writing only what changes, and surviving a stop."""
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from tests import markets
 from tests.compare import assert_same_rows, by_sql
-from tests.stops import Stopped, stop_while_publishing
-from tickerloom.plans import updates
-from tickerloom.sources.layouts import MAX_BUCKETS, PARTITION_BYTES, Layout
-from tickerloom.sources.partitioned import PartitionedTable
+from tests.plans import plan_of, rows_scanned
+from tests.stops import Stopped, stop_while_writing
+from tickerloom.plans import landed, panels, updates
+from tickerloom.session import session_with
+from tickerloom.sources.bucketed import (
+    BUCKET_BYTES,
+    MAX_BUCKETS,
+    bucket_count,
+    join_bucketed,
+    open_bucketed,
+    save_bucketed,
+)
+from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import PRICE_BARS
-from tickerloom.sources.versioned import VersionedTable, newest_version
+
+PRICES = "ticker string, date date, close double"
 
 
 def prices(spark, **by_ticker):
-    rows = [(ticker, date(2023, 1, 1), float(price)) for ticker, price in by_ticker.items()]
-    return spark.createDataFrame(rows, "ticker string, date date, close double")
+    rows = ", ".join(f"('{ticker}', DATE '{date(2023, 1, 1)}', {price}D)" for ticker, price in by_ticker.items())
+    return spark.sql(f"VALUES {rows} AS (ticker, date, close)")
 
 
-def content(table):
-    return {row.ticker: row.close for row in table.read().collect()}
+def content(rows):
+    return {row.ticker: row.close for row in rows.collect()}
 
 
-def data_files(table):
-    return set(Path(table.path).rglob("*.parquet"))
+def data_files(folder):
+    return set(Path(folder).rglob("*.parquet"))
 
 
-def opened(spark, path, input_bytes=0):
-    return VersionedTable(
-        spark, str(path), Layout.by_hash(spark, ("ticker", "date"), input_bytes), newest_version("ticker")
-    )
+def rows_in(paths) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in paths)
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = opened(spark, tmp_path / "prices")
-    stored.append(prices(spark, **dict.fromkeys("abcdefgh", 1)))
+    stored = OutputFolder(spark, tmp_path).table("prices", PRICES, ["ticker"])
+    stored.write(0, prices(spark, **dict.fromkeys("abcdefgh", 1)))
     return stored
 
 
 @pytest.fixture
 def bars(spark, tmp_path):
-    return VersionedTable(
-        spark, str(tmp_path / "bars"), Layout.by_period_and_hash(spark, "ticker"), updates.winning_bars
-    )
+    return updates.bar_table(OutputFolder(spark, tmp_path))
 
 
-def test_one_ticker_is_read_from_one_partition(spark, tmp_path):
-    PartitionedTable.write(
-        str(tmp_path), prices(spark, **dict.fromkeys("abcdefgh", 1)), Layout.by_hash(spark, ["ticker"])
-    )
-    found = PartitionedTable(spark, str(tmp_path)).lookup("c")
-    assert [row.ticker for row in found.collect()] == ["c"]
-    assert len({Path(file).parent for file in found.inputFiles()}) == 1
+def test_one_ticker_is_read_from_one_bucket_also_by_a_session_that_did_not_write_it(spark, tmp_path):
+    known, path = set(spark.sql("SHOW TABLES").collect()), str(tmp_path / "it's 100% a table")
+    save_bucketed(prices(spark, **dict.fromkeys("abcdefgh", 1)), path, "ticker", 4)
+    (entry,) = set(spark.sql("SHOW TABLES").collect()) - known
+    spark.sql(f"DROP TABLE {entry.tableName}")
+    found = open_bucketed(spark, path).where("ticker = 'c'")
+    assert content(found) == {"c": 1}
+    assert "SelectedBucketsCount: 1 out of 4" in plan_of(found.groupBy("ticker").count())
 
 
-def test_replacing_one_ticker_writes_its_row_once_and_no_other(spark, table):
-    before = data_files(table)
-    table.append(prices(spark, c=2))
-    assert content(table) == dict.fromkeys("abcdefgh", 1) | {"c": 2}
-    (added,) = before ^ data_files(table)
-    assert pq.read_metadata(added).num_rows == 1
-
-
-def test_a_stopped_update_or_a_torn_marker_leaves_the_table_as_it_was(spark, table):
-    with stop_while_publishing(), pytest.raises(Stopped):
-        table.append(prices(spark, a=2, b=2, z=2))
-    Path(table.path, "_versions", "2").write_text('{"layout": ')
-    reopened = opened(spark, table.path)
-    assert content(reopened) == dict.fromkeys("abcdefgh", 1)
-    reopened.append(prices(spark, a=3))
-    assert content(opened(spark, table.path)) == dict.fromkeys("abcdefgh", 1) | {"a": 3}
-
-
-def test_compaction_rewrites_only_crowded_partitions_and_changes_no_row(spark, table):
-    for price in (2, 3):
-        table.append(prices(spark, c=price))
-    (part,) = table.layout.parts_of(prices(spark, c=0))
-    table.compact(max_versions=3)
-    assert not table.unused_folders()
-    table.compact(max_versions=2)
-    assert table.unused_folders() == [f"{table.path}/version={version}/part={part}" for version in (1, 2, 3)]
-    assert len(table.read([part]).inputFiles()) == 1
-    assert content(opened(spark, table.path)) == dict.fromkeys("abcdefgh", 1) | {"c": 3}
-
-
-def test_a_table_keeps_its_layout_when_its_input_has_grown(spark, table):
-    reopened = opened(spark, table.path, 50 * PARTITION_BYTES)
-    reopened.append(prices(spark, h=5))
-    assert reopened.layout.buckets == table.layout.buckets
-    assert content(reopened)["h"] == 5
-
-
-def test_the_number_of_partitions_follows_the_input(spark):
-    sizes = (0, 100 * PARTITION_BYTES, 100 * 2**40)
-    assert [Layout.by_hash(spark, ("ticker",), size).buckets for size in sizes] == [4, 104, MAX_BUCKETS]
-    periods = [f"trunc(date, '{unit}')" for unit in ("quarter", "month", "week")]
-    assert [Layout.by_period("ticker", size).partition for size in sizes] == periods
-    assert [Layout.by_period_and_hash(spark, "ticker", size).buckets for size in sizes] == [4, 4, 512]
+def test_a_bucketed_table_can_be_replaced_by_one_with_other_buckets(spark, tmp_path):
+    left, right = str(tmp_path / "left"), str(tmp_path / "right")
+    save_bucketed(prices(spark, a=0, b=0, c=0).withColumnRenamed("close", "open"), right, "ticker", 4)
+    for buckets, closes in ((4, {"a": 1, "b": 2}), (4, {"b": 3}), (3, {"a": 4, "c": 5})):
+        save_bucketed(prices(spark, z=9, **closes), left, "ticker", buckets)
+        assert content(join_bucketed(spark, left, right)) == closes
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
+def test_the_panel_build_shuffles_nothing_between_aligned_bars_and_history(spark, sample_market, tmp_path):
+    with (
+        mock.patch.object(OutputFolder, "save", autospec=True, side_effect=OutputFolder.save) as save,
+        mock.patch.object(OutputFolder, "save_series", autospec=True, side_effect=OutputFolder.save_series) as series,
+    ):
+        panels.build_panel(spark, sample_market, output_dir=str(tmp_path))
+    plans = {call.args[1]: plan_of(call.args[2]) for call in save.call_args_list + series.call_args_list}
+    assert "Exchange" not in plans["stock_features"] + plans["history"]
+    assert "SortMergeJoin [ticker, date]" in plans["history"] and "Sort [" not in plans["history"]
+    assert len(data_files(tmp_path / "stock_features")) <= bucket_count(spark, 0)
+
+
+def test_the_number_of_buckets_follows_the_input(spark):
+    assert [bucket_count(spark, size) for size in (0, 100 * BUCKET_BYTES, 100 * 2**40)] == [8, 104, MAX_BUCKETS]
 
 
 def test_opening_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        PartitionedTable(spark, str(tmp_path))
+        open_bucketed(spark, str(tmp_path))
+
+
+def test_reading_one_ticker_of_an_imported_log_skips_the_row_groups_without_it(spark, tmp_path):
+    # Downloads made up for the test.
+    (tmp_path / "in").mkdir()
+    for number in range(0, 400, 2):
+        (tmp_path / "in" / f"T{number:03}.csv").write_text("Date,Close\n" + "2023-01-02,5\n" * 10)
+    many_files = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    log = landed.import_csv_feed(many_files, "unused", folder=str(tmp_path / "in"), output_dir=str(tmp_path))
+    groups = f"'{tmp_path}/price_bars.parquet/*.parquet'"
+    in_range = "path_in_schema = 'ticker' AND 'T200' BETWEEN stats_min_value AND stats_max_value"
+    assert len(duckdb.sql(f"FROM parquet_metadata({groups}) WHERE {in_range}").fetchall()) > 4
+    assert 10 <= rows_scanned(log.where("ticker = 'T200'")) < log.count() / 4
+    assert rows_scanned(log.where("ticker = 'T201'")) == 0
+
+
+def test_replacing_one_ticker_writes_its_row_once_and_no_other(spark, table):
+    before = data_files(table.path)
+    table.write(table.next_batch(), prices(spark, c=2))
+    assert content(table.current()) == dict.fromkeys("abcdefgh", 1) | {"c": 2}
+    assert rows_in(before ^ data_files(table.path)) == 1
+    assert rows_scanned(table.current("batch > 0")) == 1
+
+
+def test_a_batch_that_is_repeated_after_a_stop_replaces_what_it_had_written(spark, table):
+    with stop_while_writing(), pytest.raises(Stopped):
+        table.write(1, prices(spark, a=2, b=2, z=2))
+    assert table.has(0) and not table.has(1)
+    table.write(1, prices(spark, a=3))
+    assert content(table.current()) == dict.fromkeys("abcdefgh", 1) | {"a": 3}
 
 
 def test_merges_can_come_in_any_order_and_twice(spark, odd_market, bars):
     log = PRICE_BARS.read(spark, odd_market).where("date IS NOT NULL")
-    for month in (12, 8, 10, 8):
-        updates.merge_bars(bars, log.where(f"month(fetched_at) = {month}"))
-        bars.compact(max_versions=2)
+    for batch, month in enumerate((12, 8, 10, 8)):
+        updates.merge_bars(bars, batch, log.where(f"month(fetched_at) = {month}"))
     expected = by_sql("upsert_price_bars", odd_market).drop_columns("outcome")
-    assert_same_rows(bars.read().select(expected.column_names), expected)
+    assert_same_rows(updates.winning_bars(bars.changes()).select(expected.column_names), expected)
 
 
-def test_a_month_of_deliveries_writes_one_row_per_bar_that_it_touches(spark, sample_market, bars):
-    log = PRICE_BARS.read(spark, sample_market).where("date IS NOT NULL")
-    updates.merge_bars(bars, log.where("fetched_at < '2023-12-01'"))
-    before, december = data_files(bars), log.where("fetched_at >= '2023-12-01' AND fetched_at < '2024-01-01'")
-    updates.merge_bars(bars, december)
-    written = sum(pq.read_metadata(file).num_rows for file in before ^ data_files(bars))
-    assert written == december.select("ticker", "date").distinct().count()
+def test_a_month_of_deliveries_writes_one_row_per_bar_that_it_touches(spark, tmp_path):
+    log = sorted(markets.odd_tables()["price_bars"], key=lambda bar: bar["fetched_at"])
+    earlier = sum(bar["fetched_at"].month < 12 for bar in log)
+    market, output = markets.GrowingMarket(tmp_path / "data", {"price_bars": log}, ["price_bars"]), tmp_path / "output"
+    market.deliver(slice(0, earlier))
+    updates.upsert_price_bars(spark, market.path, output_dir=str(output))
+    before = data_files(output / "current_bars")
+    market.deliver(slice(earlier, None))
+    merged = updates.upsert_price_bars(spark, market.path, output_dir=str(output))
+    assert_same_rows(merged, by_sql("upsert_price_bars", market.path))
+    touched = {(bar["ticker"], bar["date"]) for bar in log[earlier:] if bar["date"]}
+    assert rows_in(before ^ data_files(output / "current_bars")) == len(touched)
 
 
 def test_a_refresh_writes_no_row_of_an_untouched_ticker(spark, sample_market, tmp_path):
     features = updates.refresh_stock_features(spark, sample_market, output_dir=str(tmp_path))
-    _, refresh = sorted(tmp_path.glob("maintained_features/version=*"))
-    assert_same_rows(spark.read.parquet(str(refresh)).drop("part"), features.where("refreshed"))
+    _, refresh = sorted(tmp_path.glob("maintained_features/batch=*"))
+    assert_same_rows(spark.read.parquet(str(refresh)), features.where("refreshed"))
     assert 0 < features.where("refreshed").count() < features.count()
 
 
 @pytest.mark.parametrize("job", [updates.upsert_price_bars, updates.refresh_stock_features])
 def test_an_update_stopped_halfway_can_be_run_again(spark, odd_market, tmp_path, job):
-    with stop_while_publishing(after=1), pytest.raises(Stopped):
-        job(spark, odd_market, output_dir=str(tmp_path))
+    for finished_batches in (0, 1):
+        with stop_while_writing(after=finished_batches), pytest.raises(Stopped):
+            job(spark, odd_market, output_dir=str(tmp_path))
     assert_same_rows(job(spark, odd_market, output_dir=str(tmp_path)), by_sql(job.__name__, odd_market))

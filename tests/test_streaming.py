@@ -1,9 +1,9 @@
 """Streams that are fed in instalments, stopped at the worst moment and resumed end like a batch over all rows."""
 
 import os
-import shutil
+import random
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -14,10 +14,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests import markets
 from tests.compare import assert_same_rows, by_sql, column
-from tests.stops import Stopped, stop_while_publishing
-from tickerloom.settings import TradingRules
+from tests.stops import stop_while_writing
+from tickerloom.settings import Study, TradingRules
 from tickerloom.sources import feeds
-from tickerloom.sources.versioned import VersionedTable
+from tickerloom.streaming import accounts as account_streams
+from tickerloom.streaming import bars as bar_streams
+from tickerloom.streaming import predictions as prediction_streams
 from tickerloom.streaming.accounts import stream_account_state
 from tickerloom.streaming.bars import stream_bar_flow_join, stream_price_rates, stream_universe_coverage
 from tickerloom.streaming.landed import stream_landed_files
@@ -26,27 +28,34 @@ from tickerloom.streaming.predictions import stream_prediction_accuracy
 
 @contextmanager
 def work_on_tables(output: Path):
-    """Gives the table and partitions of each read, the last being the result, and the rows added to each table."""
-    before, reads, written, read = set(output.rglob("version=*/*/*.parquet")), [], Counter(), VersionedTable.read
+    """Gives the rows that micro-batches look up in each stored table, and the rows that they add to each."""
+    before, read, written = set(output.rglob("batch=*/*.parquet")), Counter(), Counter()
 
-    def record(table, parts=None):
-        reads.append((Path(table.path).name, table.parts if parts is None else table.parts & set(parts)))
-        return read(table, parts)
+    def counting(look_up):
+        def count(wanted, table, *conditions):
+            found = look_up(wanted, table, *conditions)
+            read[Path(table.path).name] += found.count()
+            return found
 
-    with mock.patch.object(VersionedTable, "read", record):
-        yield reads, written
-    for file in set(output.rglob("version=*/*/*.parquet")) - before:
-        written[file.parents[2].name] += pq.read_metadata(file).num_rows
+        return count
+
+    with ExitStack() as patches:
+        lookups = {account_streams: "_current_rows_of", bar_streams: "on_dates_of", prediction_streams: "on_dates_of"}
+        for module, name in lookups.items():
+            patches.enter_context(mock.patch.object(module, name, counting(getattr(module, name))))
+        yield read, written
+    for file in set(output.rglob("batch=*/*.parquet")) - before:
+        written[file.parents[1].name] += pq.read_metadata(file).num_rows
 
 
 @pytest.mark.parametrize(
     ("job", "logs", "tables"),
     [
-        (stream_price_rates, ["price_bars"], 2),
+        (stream_price_rates, ["price_bars"], 1),
         (stream_universe_coverage, ["price_bars"], 2),
         (stream_bar_flow_join, ["price_bars", "investor_flows"], 1),
         (stream_account_state, ["signal_bars"], 2),
-        (stream_prediction_accuracy, ["predictions"], 2),
+        (stream_prediction_accuracy, ["predictions"], 3),
     ],
 )
 def test_a_stream_resumes_after_a_stop(spark, tmp_path, job, logs, tables):
@@ -57,10 +66,9 @@ def test_a_stream_resumes_after_a_stop(spark, tmp_path, job, logs, tables):
     job(spark, market.path, **options)
     market.deliver(slice(1, None, 2))
     market.deliver(slice(0, None, 7))
-    # First with all its tables updated but the last, then with all of them updated but not the checkpoint.
-    after_all = mock.patch.object(VersionedTable, "compact", side_effect=Stopped("stopped after publishing"))
-    for stop in (stop_while_publishing(after=tables - 1), after_all):
-        with stop, pytest.raises(StreamingQueryException, match="stopped .* publishing"):
+    # First with all its tables updated and the last only half, then with all of them updated but not the checkpoint.
+    for halfway in (True, False):
+        with stop_while_writing(tables - 1, halfway=halfway), pytest.raises(StreamingQueryException, match="stopped"):
             job(spark, market.path, **options)
 
     assert_same_rows(job(spark, market.path, **options), by_sql(job.__name__, market.path))
@@ -88,16 +96,15 @@ def test_a_late_bar_revises_its_successor_in_a_far_period_and_no_other_row(spark
     market.deliver(slice(0, 3))
     assert column(stream_price_rates(spark, market.path, output_dir=str(output)), "earning_rate") == [None, 5, 2]
     market.deliver(slice(3, 4))
-    unindexed = shutil.copytree(output, tmp_path / "unindexed", ignore=shutil.ignore_patterns("places"))
-    rebuilt = stream_price_rates(spark, market.path, output_dir=str(unindexed))
-    assert column(rebuilt, "earning_rate") == [None, 5, 0.5, 2]
     with work_on_tables(output) as (_, written):
         rates = stream_price_rates(spark, market.path, output_dir=str(output))
     assert column(rates, "earning_rate") == [None, 5, 0.5, 2]
-    assert written == {"rates": 2, "places": 1}
+    assert written == {"rates": 2}
+    with pytest.raises(ValueError, match="use another output_dir"):
+        stream_price_rates(spark, market.path, study=Study(start=date(2022, 7, 1)), output_dir=str(output))
 
 
-def test_a_bar_opens_only_its_own_period_and_the_nearest_on_either_side(spark, tmp_path):
+def test_new_bars_read_no_stored_rates_and_repeated_ones_write_none(spark, tmp_path):
     mondays = [date(2022, 6, 13) + timedelta(weeks=13 * quarter) for quarter in (0, 1, 2, 3, 4, 5, 1, 6)]
     common = {"ticker": "A", "close": 30.0, "fetched_at": datetime(2024, 1, 1)}
     bars = [{"bar_id": key, "date": day, "final_price": 5.0 * key, **common} for key, day in enumerate(mondays, 1)]
@@ -106,13 +113,47 @@ def test_a_bar_opens_only_its_own_period_and_the_nearest_on_either_side(spark, t
 
     market.deliver(slice(0, 6))
     stream_price_rates(spark, market.path, output_dir=str(output))
-    market.deliver(slice(6, None))
+    market.deliver(slice(None))
     with work_on_tables(output) as (read, written):
         rates = stream_price_rates(spark, market.path, output_dir=str(output))
     assert_same_rows(rates, by_sql("stream_price_rates", market.path))
-    # Of the six stored quarters: the corrected one with both its neighbours, and the one before the new one.
-    assert [len(parts) for table, parts in read[:-1] if table == "rates"] == [4]
-    assert written["rates"] == 3
+    # The corrected bar, its successor and the new one.
+    assert (read, written) == ({}, {"rates": 3})
+
+
+def test_bars_find_their_neighbours_in_whatever_order_they_come(spark, tmp_path, monkeypatch):
+    dice, study = random.Random(0), Study(date(2023, 1, 1), date(2023, 1, 16), weekend=())
+    cells = [(str(ticker), study.start + timedelta(dice.randrange(16))) for ticker in range(40) for _ in range(ticker)]
+    common = {"close": 30.0, "fetched_at": datetime(2024, 1, 1)}
+    bars = [common | {"bar_id": key, "ticker": ticker, "date": day} for key, (ticker, day) in enumerate(cells)]
+    lists = [{"universe_id": 1, "content": ",".join(map(str, range(40)))}]
+    tables = {"price_bars": dice.sample(bars, len(bars)), "universes": lists}
+    market = markets.GrowingMarket(tmp_path, tables, ["price_bars"])
+    for instalment in range(4):
+        market.deliver(slice(instalment, None, 4))
+    monkeypatch.setattr(feeds, "MAX_BATCH_BYTES", 100)
+    rates = stream_price_rates(spark, market.path, study=study)
+    assert {row[:2]: row[2:4] for row in rates.collect()} == {
+        (ticker, day): (key, max((other for name, other in cells if name == ticker and other < day), default=None))
+        for key, (ticker, day) in enumerate(cells)
+    }
+
+
+def test_a_bar_waits_for_its_flows_in_the_state_store_however_often_it_is_delivered(spark, tmp_path):
+    common, day = {"ticker": "A", "fetched_at": datetime(2024, 1, 1)}, date(2023, 1, 2)
+    tables = {
+        "price_bars": [common | {"bar_id": key, "date": day} for key in range(5000)],
+        "investor_flows": [common | {"flow_id": 1}] * 5000 + [common | {"flow_id": 2, "date": f"{day}"}],
+        "universes": [{"universe_id": 1, "content": "A"}],
+    }
+    market, output = markets.GrowingMarket(tmp_path, tables, ["price_bars", "investor_flows"]), str(tmp_path / "output")
+    market.deliver(slice(5000))
+    assert stream_bar_flow_join(spark, market.path, batches=1, output_dir=output).isEmpty()
+    state = spark.read.format("statestore").load(f"{output}/bar_flow_pairs/checkpoint")
+    assert [tuple(row.key) for row in state.collect()] == [("A", day)]
+    market.deliver(slice(5000, None))
+    (pair,) = stream_bar_flow_join(spark, market.path, batches=1, output_dir=output).collect()
+    assert (pair.bar_id, pair.flow_id) == (4999, 2)
 
 
 NEW = dict.fromkeys(("fetched_at", "written_at", "produced_at"), datetime(2024, 6, 1))
@@ -120,20 +161,20 @@ NEW_BAR = NEW | {"bar_id": 1, "signal_id": 1, "open": 900.0, "close": 950.0, "si
 
 
 @pytest.mark.parametrize(
-    ("job", "log", "row", "most_partitions_read", "rows_written"),
+    ("job", "log", "row", "most_rows_read", "rows_written"),
     [
         (
             stream_prediction_accuracy,
             "predictions",
             NEW | {"prediction_id": 1, "universe_id": 4, "day_idx": 3, "signals": [1]},
-            {"list_scores": 1, "daily_scores": 1},
-            {"list_scores": 1, "daily_scores": 1},
+            {"list_scores": 5},
+            {"matrices": 1, "list_scores": 1, "daily_scores": 1},
         ),
         (
             stream_universe_coverage,
             "price_bars",
             NEW_BAR | {"ticker": "one day", "date": date(2023, 1, 2)},
-            {"first_arrivals": 4},
+            {"first_arrivals": 15},
             {"first_arrivals": 1, "coverage": 1},
         ),
         (
@@ -146,7 +187,7 @@ NEW_BAR = NEW | {"bar_id": 1, "signal_id": 1, "open": 900.0, "close": 950.0, "si
     ],
 )
 def test_one_new_row_neither_reads_nor_rewrites_the_whole_state(
-    spark, tmp_path, job, log, row, most_partitions_read, rows_written
+    spark, tmp_path, job, log, row, most_rows_read, rows_written
 ):
     tables = markets.odd_tables()
     market = markets.GrowingMarket(tmp_path / "data", tables | {log: [*tables[log], row]}, [log])
@@ -158,21 +199,25 @@ def test_one_new_row_neither_reads_nor_rewrites_the_whole_state(
         result = job(spark, market.path, output_dir=str(output))
     assert_same_rows(result, by_sql(job.__name__, market.path))
     assert written == rows_written
-    assert all(len(parts) <= most_partitions_read.get(table, 0) for table, parts in read[:-1])
+    assert read and read <= Counter(most_rows_read)
 
 
 def test_accounts_go_on_from_where_they_stood_in_batches_of_a_bounded_size(spark, tmp_path, monkeypatch):
     bars = sorted((bar for bar in markets.odd_tables()["signal_bars"] if bar["date"]), key=lambda bar: bar["date"])
+    # This ticker pauses for two batches, so its account comes from a snapshot.
+    bars.append(NEW_BAR | {"ticker": "one bar", "date": markets.DAYS[99]})
     market = markets.GrowingMarket(tmp_path / "data", {"signal_bars": bars}, ["signal_bars"])
     ends = [sum(bar["date"] < day for bar in bars) for day in (markets.DAYS[1], markets.DAYS[20], markets.DAYS[45])]
     for number, (start, end) in enumerate(zip([0, *ends], [*ends, None])):
         market.deliver(slice(start, end))
         os.utime(Path(market.path, "signal_bars.parquet", f"{number}.parquet"), (1e9 + number,) * 2)
     monkeypatch.setattr(feeds, "MAX_BATCH_BYTES", 100)
+    monkeypatch.setattr(account_streams, "BATCHES_PER_SNAPSHOT", 2)
     with work_on_tables(tmp_path / "output") as (read, _):
         accounts = stream_account_state(spark, market.path, batches=1, output_dir=str(tmp_path / "output"))
     assert_same_rows(accounts, by_sql("stream_account_state", market.path))
-    assert [parts for table, parts in read if table == "signal_bars"] == [set()] * 4
+    assert read["accounts"] and not read["signal_bars"]
+    assert len(list(tmp_path.glob("output/account_state/accounts/batch=*"))) == 4
 
 
 def test_an_account_carries_its_entry_price_and_its_block_from_batch_to_batch(spark, tmp_path):
@@ -191,7 +236,7 @@ def test_an_account_carries_its_entry_price_and_its_block_from_batch_to_batch(sp
             accounts = stream_account_state(spark, market.path, rules=TradingRules(stop_pct=5), output_dir=str(output))
     (account,) = accounts.drop("ticker").distinct().collect()
     assert (accounts.count(), account.fills) == (len(days), 3)
-    assert [parts for table, parts in read if table == "signal_bars"] == [set()] * 2
+    assert read["accounts"] and not read["signal_bars"]
 
 
 def test_an_account_disappears_when_its_only_bar_is_rewritten_without_prices(spark, tmp_path):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tickerloom import plans, streaming
 from tickerloom.session import cluster_session
 from tickerloom.sources.csv_folders import write_csv_table
-from tickerloom.sources.partitioned import overwriting
+from tickerloom.sources.parquet import overwriting
 from tickerloom.sources.tables import SchemaError
 
 Job = Callable[..., DataFrame]

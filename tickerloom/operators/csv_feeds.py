@@ -12,7 +12,7 @@ from tickerloom.operators.csv_lines import BAR_FILE_COLUMNS, CsvColumn
 _DATE, _OPEN, _HIGH, _LOW, _CLOSE, _FINAL, _VOLUME, _NAME = BAR_FILE_COLUMNS
 _OHLCV = (_OPEN, _HIGH, _LOW, _CLOSE, _VOLUME)
 
-# A file is one string, so it has fewer lines than this.
+# Lines are numbered by 32-bit integers, so a file has fewer than this.
 IDS_PER_FILE = 2**31
 _NUMBERING_TASKS = 1024
 
@@ -25,6 +25,11 @@ class CsvFeed:
     recency: tuple[str, str]
     columns: tuple[CsvColumn, ...]
 
+    @property
+    def headers(self) -> dict[str, str]:
+        """What each column is called in the files."""
+        return {column.name: column.header for column in self.columns}
+
 
 CSV_FEEDS = {
     "price_bars": CsvFeed(

@@ -35,12 +35,8 @@ def with_rates(bars: DataFrame, base: str = "final_price", series: Sequence[str]
     return derive(based, **{name: rate(price, "prev_price") for name, price in RATE_PRICES.items()})
 
 
-def price_features(aligned: DataFrame, study: Study, *, smooth: bool = True) -> DataFrame:
-    """Add rates, ``volume_rate``, the study's ``label`` and ``smooth_close`` to aligned bars.
-
-    Labels see the rates before their gaps are filled. Smoothing is the one step that leaves the JVM, and Spark cannot
-    prune it, so callers that do not need ``smooth_close`` should turn it off.
-    """
+def price_features(aligned: DataFrame, study: Study) -> DataFrame:
+    """Add rates, ``volume_rate`` and the study's ``label`` to aligned bars. Labels see the rates before gap filling."""
     features = with_rates(derive(aligned, volume_rate=zscore("volume")))
     if study.label_method in _WINDOW_LABELS:
         features = _WINDOW_LABELS[study.label_method](features)
@@ -48,11 +44,16 @@ def price_features(aligned: DataFrame, study: Study, *, smooth: bool = True) ->
     if study.label_method == LabelMethod.FOURIER:
         labelled = labels.by_fourier(features, {"label": study.fourier_terms})
         return labelled.withColumnRenamed("label_smooth", "smooth_close")
-    if smooth:
-        return smooth_closes(features, {"smooth_close": study.fourier_terms}).drop("smooth_close_change")
     return features
 
 
+def with_smooth_close(features: DataFrame, study: Study) -> DataFrame:
+    """Add ``smooth_close`` to ``price_features``. The Fourier label has already brought it along."""
+    if study.label_method == LabelMethod.FOURIER:
+        return features
+    return smooth_closes(features, {"smooth_close": study.fourier_terms}).drop("smooth_close_change")
+
+
 def pair_feeds(bars: DataFrame, flows: DataFrame) -> DataFrame:
     """Put current bars and current flows side by side. ``bar_date`` or ``flow_date`` is null where one is missing.
 
@@ -64,9 +65,7 @@ def pair_feeds(bars: DataFrame, flows: DataFrame) -> DataFrame:
     return bar_side.join(flow_side, list(TICKER_DAY), "full")
 
 
-def paired_features(
-    paired: DataFrame, sessions: Sessions, study: Study, *, smooth: bool = True, need_flows: bool = True
-) -> DataFrame:
+def paired_features(paired: DataFrame, sessions: Sessions, study: Study, *, need_flows: bool = True) -> DataFrame:
     """Price features and scaled flows on every session, for the tickers that have both feeds on some session.
 
     Without ``need_flows``, the tickers that have only bars stay too, and ``has_flows`` tells them apart.
@@ -76,7 +75,7 @@ def paired_features(
         kept = aligned.where(_HAS_BOTH_FEEDS)
     else:
         kept = derive(aligned.where("bar_date IS NOT NULL"), has_flows="flow_date IS NOT NULL")
-    return price_features(describe_sessions(kept).drop("flow_date"), study, smooth=smooth)
+    return price_features(describe_sessions(kept).drop("flow_date"), study)
 
 
 def causal_features(paired: DataFrame, sessions: Sessions) -> DataFrame:

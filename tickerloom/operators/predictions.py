@@ -27,7 +27,8 @@ def as_deliveries(matrices: DataFrame, days: Sessions, produced_at: datetime) ->
     )
 
 
-def _validate(rows: DataFrame, list_sizes: DataFrame, days: Sessions) -> DataFrame:
+def validate(rows: DataFrame, list_sizes: DataFrame, days: Sessions) -> DataFrame:
+    """Add the ``reason`` why a delivery does not fit its list or the scored days, or null. Works on streams too."""
     reason = f"""CASE
         WHEN members IS NULL THEN 'unknown list'
         WHEN members = 0 THEN 'empty list'
@@ -40,7 +41,7 @@ def _validate(rows: DataFrame, list_sizes: DataFrame, days: Sessions) -> DataFra
 
 def invalid_predictions(log: DataFrame, list_sizes: DataFrame, days: Sessions) -> DataFrame:
     """The deliveries that do not fit their list or the scored days, each once, with a ``reason``."""
-    return _validate(log.distinct(), list_sizes, days).where("reason IS NOT NULL")
+    return validate(log.distinct(), list_sizes, days).where("reason IS NOT NULL")
 
 
 def current_predictions(log: DataFrame, list_sizes: DataFrame, days: Sessions) -> DataFrame:
@@ -51,7 +52,7 @@ def current_predictions(log: DataFrame, list_sizes: DataFrame, days: Sessions) -
     a very long list in several tasks, which go on to unpack them.
     """
     candidates = latest(derive(log, width="array_size(signals)"), (*LIST_DAY, "width"), PREDICTION_RECENCY)
-    return _validate(candidates, list_sizes, days).where("reason IS NULL").drop("width", "reason")
+    return validate(candidates, list_sizes, days).where("reason IS NULL").drop("width", "reason")
 
 
 def unpivot(matrices: DataFrame, members: DataFrame, days: Sessions, wanted: str = "true") -> DataFrame:

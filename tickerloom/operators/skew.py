@@ -42,11 +42,11 @@ def over_all_cores(rows: DataFrame, *keys: str, growth: float = 1) -> DataFrame:
     every core gets a task at least, and beyond that their number follows the size of the files behind the rows.
     ``growth`` is the size of what the work makes, relative to those files.
     """
-    by_size = int(_input_bytes(rows) * growth) // INPUT_BYTES_PER_TASK
+    by_size = int(input_bytes(rows) * growth) // INPUT_BYTES_PER_TASK
     return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, by_size), *keys)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of the files that a plan reads, which Spark knows from having listed them."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     scans = (leaves.apply(number) for number in range(leaves.size()))

@@ -1,11 +1,12 @@
 """Ticker lists ("universes") and their members."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import struct
+from tickerloom.operators.bloom import bloom_semi_join
+from tickerloom.operators.skew import input_bytes
 
-MAX_BROADCAST_TICKERS = 500_000
+MIN_FILTERED_BYTES = 32 * 2**20
 
 # A list's distinct entries in file order. Only outer blanks are trimmed; tickers otherwise compare exactly.
 _ENTRIES = r"array_distinct(array_remove(transform(split(content, ','), entry -> btrim(entry, ' \t\r\n')), ''))"
@@ -44,13 +45,11 @@ def restrict_to(rows: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def skip_other_tickers(log: DataFrame, tickers: DataFrame) -> DataFrame:
-    """A shortcut ahead of ``restrict_to``: drop other tickers' deliveries before they are shuffled at all.
+    """A shortcut ahead of ``restrict_to``: drop nearly all other tickers' deliveries before they are shuffled at all.
 
-    This counts the tickers first, and leaves the log as it is if they are too many to broadcast.
+    It works for any number of tickers. A log that takes less time to shuffle than the filter to build stays as it is.
     """
-    if tickers.count() > MAX_BROADCAST_TICKERS:
-        return log
-    return log.join(F.broadcast(tickers), "ticker", "left_semi")
+    return bloom_semi_join(log, tickers, "ticker") if input_bytes(log) >= MIN_FILTERED_BYTES else log
 
 
 def sample_members(members: DataFrame, size: int, seed: int) -> DataFrame:

@@ -22,11 +22,11 @@ def ingest_flows(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     """
     market, output = Market(spark, data_dir), OutputFolder(spark, output_dir)
     log = market.read(INVESTOR_FLOWS)
-    current = restrict_to(current_flows(dated_flows(log)), market.listed)
+    current = restrict_to(current_flows(market.mostly_listed(dated_flows(log))), market.listed)
     flows = current.selectExpr(*TICKER_DAY, "flow_id", *FLOW_MEASURES).repartition("ticker")
     stored, _ = side_by_side(
         spark,
-        lambda: output.save_series("flows", flows, market.ticker_layout(INVESTOR_FLOWS)),
+        lambda: output.save_series("flows", flows, market.buckets(INVESTOR_FLOWS)),
         lambda: output.save("rejected_flows", misdated_flows(log)),
     )
     return stored
@@ -38,7 +38,7 @@ def flow_features(
     """Write the flow measures as gap-filled z-scores per ticker and session. Tickers without flows are skipped."""
     market = Market(spark, data_dir, study)
     features = market.flow_features
-    return OutputFolder(spark, output_dir).save_series("flow_features", features, market.ticker_layout(INVESTOR_FLOWS))
+    return OutputFolder(spark, output_dir).save_series("flow_features", features, market.buckets(INVESTOR_FLOWS))
 
 
 def jalali_flow_dates(spark: SparkSession, data_dir: str, *, study: Study = Study()) -> DataFrame:

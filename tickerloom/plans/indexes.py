@@ -6,11 +6,10 @@ from tickerloom.concurrency import side_by_side
 from tickerloom.operators import indexes
 from tickerloom.plans.market import Market
 from tickerloom.settings import Study
-from tickerloom.sources.layouts import Layout
 from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import INDEX_BARS, INVESTOR_FLOWS, PRICE_BARS
 
-_BY_INDEX = Layout("index_code", ("index_code", "date"))
+_BY_INDEX = {"buckets": 8, "series": "index_code"}
 
 
 def ingest_index_bars(
@@ -24,7 +23,7 @@ def ingest_index_bars(
     rejected = indexes.misdated_index_bars(market.read(INDEX_BARS), study.index_codes)
     stored, _ = side_by_side(
         spark,
-        lambda: output.save_series("index_bars", market.index_bars.repartition("index_code"), _BY_INDEX),
+        lambda: output.save_series("index_bars", market.index_bars.repartition("index_code"), **_BY_INDEX),
         lambda: output.save("rejected_index_bars", rejected),
     )
     return stored
@@ -35,7 +34,7 @@ def index_features(
 ) -> DataFrame:
     """Write each index's rates, scaled volume, moving-average label and next-return label, by index."""
     features = Market(spark, data_dir, study).index_features
-    return OutputFolder(spark, output_dir).save_series("index_features", features, _BY_INDEX)
+    return OutputFolder(spark, output_dir).save_series("index_features", features, **_BY_INDEX)
 
 
 def merge_index_features(
@@ -44,8 +43,8 @@ def merge_index_features(
     """Write the stock history with every index's features beside it, by ticker, on the dates that all indexes have."""
     market = Market(spark, data_dir, study)
     widened = indexes.widen_with_indexes(market.history, market.index_features, study.index_codes)
-    layout = market.ticker_layout(PRICE_BARS, INVESTOR_FLOWS)
-    return OutputFolder(spark, output_dir).save_series("history_with_indexes", widened, layout)
+    buckets = market.buckets(PRICE_BARS, INVESTOR_FLOWS)
+    return OutputFolder(spark, output_dir).save_series("history_with_indexes", widened, buckets)
 
 
 def stack_indexes_with_stocks(spark: SparkSession, data_dir: str, *, study: Study = Study()) -> DataFrame:

@@ -10,16 +10,16 @@ from tickerloom.operators.csv_feeds import CSV_FEEDS, IDS_PER_FILE, as_deliverie
 from tickerloom.operators.csv_lines import BAR_FILE_COLUMNS, IS_CSV, audit_files, parse_lines
 from tickerloom.sources import files
 from tickerloom.sources.csv_folders import lay_out_files, read_files
-from tickerloom.sources.layouts import Layout
+from tickerloom.sources.csv_splits import parse_files
 from tickerloom.sources.outputs import OutputFolder, new_folder
-from tickerloom.sources.partitioned import overwriting
+from tickerloom.sources.parquet import append_to_log, overwriting
 from tickerloom.sources.tables import LANDED_FEEDS, LANDED_FILES
-from tickerloom.sources.versioned import VersionedTable, newest_version
 
 # The top folder under which the ``landed_feeds`` table archives each feed's downloads.
 ARCHIVED_FEEDS = {"investor_flows": "flows", "index_bars": "indexes", "signal_bars": "signals"}
 
 _FILE = ["path", "landed_at"]
+_REGISTER = "path string, landed_at timestamp_ntz, file_no bigint, imported boolean"
 
 STACKED_COLUMNS = ("ticker", *(column.name for column in BAR_FILE_COLUMNS))
 
@@ -32,6 +32,13 @@ def by_outcome(lines: DataFrame) -> DataFrame:
     return derive(lines, outcome="IF(reason IS NULL, 'accepted', 'rejected')", line="IF(reason IS NULL, NULL, line)")
 
 
+def save_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Write parsed lines ``by_outcome``, in place of any earlier ones, and read them back."""
+    marked = by_outcome(lines)
+    overwriting(marked).partitionBy("outcome").parquet(path)
+    return lines.sparkSession.read.schema(marked.schema).parquet(path)
+
+
 def accepted(stored: DataFrame) -> DataFrame:
     """The accepted lines of a table that was written ``by_outcome``."""
     return stored.where("outcome = 'accepted'")
@@ -49,7 +56,7 @@ def stack_landed_files(
         folder = new_folder(spark)
         lay_out_files(LANDED_FILES.read(spark, data_dir), folder)
     path = OutputFolder(spark, output_dir).path("stacked_lines")
-    return accepted(_save_lines(parse_lines(read_files(spark, folder)), path)).select(*STACKED_COLUMNS)
+    return accepted(save_lines(parse_files(read_files(spark, folder)), path)).select(*STACKED_COLUMNS)
 
 
 def import_csv_feed(
@@ -74,21 +81,20 @@ def import_csv_feed(
         raise ValueError(f"choose a feed from {list(CSV_FEEDS)}, got {feed!r}")
     output, layout = OutputFolder(spark, output_dir), CSV_FEEDS[feed]
     log = output.path(f"{feed}.parquet")
-    downloads = (read_files(spark, folder) if folder else _archived(spark, data_dir, feed)).where(IS_CSV)
-    register = output.table(f"{feed}_files", Layout.by_hash(spark, _FILE), newest_version(*_FILE))
+    downloads = (read_files(spark, folder) if folder else archived_downloads(spark, data_dir, feed)).where(IS_CSV)
+    register = output.path(f"{feed}_files")
     due = _register(register, downloads.select(*_FILE), _first_free_file_no(spark, log, layout.recency[1]))
 
-    parsed = parse_lines(downloads.join(due, _FILE), layout.columns, "file_no")
-    lines = _save_lines(parsed, output.path(f"{feed}_last_import"))
+    parsed = (parse_files if folder else parse_lines)(downloads.join(due, _FILE), layout.columns, "file_no")
+    lines = save_lines(parsed, output.path(f"{feed}_last_import"))
     deliveries = as_deliveries(accepted(lines), layout)
     rejected = lines.where("outcome = 'rejected'").select("file_no", "file_name", "line_no", "line", "reason")
     side_by_side(
         spark,
-        lambda: deliveries.write.parquet(log, mode="append"),
+        lambda: append_to_log(deliveries, log, layout.series),
         lambda: rejected.write.parquet(output.path(f"rejected_{feed}_lines"), mode="append"),
     )
-    register.append(derive(due, imported="true"))
-    register.compact()
+    derive(due, imported="true").write.parquet(register, mode="append")
     return spark.read.schema(deliveries.schema).parquet(log)
 
 
@@ -114,10 +120,11 @@ def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(LANDED_FILES.read(spark, data_dir))
 
 
-def _archived(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def archived_downloads(spark: SparkSession, archive_dir: str, feed: str) -> DataFrame:
+    """A feed's files in a data folder's archive, each with the ``path`` that it had and its bare ``file_name``."""
     if feed not in ARCHIVED_FEEDS:
-        return derive(LANDED_FILES.read(spark, data_dir), path="file_name")
-    own = LANDED_FEEDS.read(spark, data_dir).where(f"startswith(file_name, '{ARCHIVED_FEEDS[feed]}/')")
+        return derive(LANDED_FILES.read(spark, archive_dir), path="file_name")
+    own = LANDED_FEEDS.read(spark, archive_dir).where(f"startswith(file_name, '{ARCHIVED_FEEDS[feed]}/')")
     return derive(own, path="file_name", file_name="substring_index(file_name, '/', -1)")
 
 
@@ -129,17 +136,17 @@ def _first_free_file_no(spark: SparkSession, log: str, id_column: str) -> int:
     return max(0, greatest or 0) // IDS_PER_FILE + 1
 
 
-def _register(register: VersionedTable, found: DataFrame, first_free: int) -> DataFrame:
+def _register(register: str, found: DataFrame, first_free: int) -> DataFrame:
     """Number the files that the register does not know yet, and return all found ones that await their import."""
-    new = found
-    if register.exists:
-        new = found.join(register.read(), _FILE, "left_anti")
-        (first_free,) = register.read().selectExpr(f"greatest(max(file_no) + 1, {first_free}L)").first()
-    register.append(derive(number_files(new, first_free), imported="false"))
-    return register.read().where("NOT imported").join(found, _FILE, "left_semi")
+    spark = found.sparkSession
 
+    def known() -> DataFrame:
+        entries = spark.read.schema(_REGISTER).parquet(register)
+        return entries.groupBy(*_FILE).agg(*named(file_no="min(file_no)", imported="any(imported)"))
 
-def _save_lines(lines: DataFrame, path: str) -> DataFrame:
-    marked = by_outcome(lines)
-    overwriting(marked).partitionBy("outcome").parquet(path)
-    return lines.sparkSession.read.schema(marked.schema).parquet(path)
+    new = found
+    if files.exists(spark, register):
+        new = found.join(known(), _FILE, "left_anti")
+        (first_free,) = known().selectExpr(f"greatest(max(file_no) + 1, {first_free}L)").first()
+    derive(number_files(new, first_free), imported="false").write.parquet(register, mode="append")
+    return known().where("NOT imported").join(found, _FILE, "left_semi")

@@ -11,7 +11,7 @@ from tickerloom.operators.calendars import Sessions, between, calendar_days
 from tickerloom.operators.labels import with_meta_label
 from tickerloom.settings import Study
 from tickerloom.sources import files
-from tickerloom.sources.layouts import Layout
+from tickerloom.sources.bucketed import bucket_count
 from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import (
     HOLIDAYS,
@@ -55,9 +55,9 @@ class Market:
         """The stored size of some inputs, by which outputs choose their number of partitions."""
         return sum(files.size_in_bytes(self.spark, table.path(self.data_dir)) for table in tables)
 
-    def ticker_layout(self, *tables: InputTable) -> Layout:
-        """A layout by ticker for a table that is derived from the given inputs."""
-        return Layout.by_hash(self.spark, TICKER_DAY, self.input_bytes(*tables))
+    def buckets(self, *tables: InputTable) -> int:
+        """The number of buckets for a table that is derived from the given inputs."""
+        return bucket_count(self.spark, self.input_bytes(*tables))
 
     # Calendar and lists
 
@@ -91,6 +91,10 @@ class Market:
         """The tickers that belong to any list."""
         return universes.listed_tickers(self.read(UNIVERSES))
 
+    def mostly_listed(self, deliveries: DataFrame) -> DataFrame:
+        """The deliveries of the listed tickers, and as few others as can be told apart without a shuffle."""
+        return universes.skip_other_tickers(deliveries, self.listed)
+
     # Prices
 
     @cached_property
@@ -98,10 +102,14 @@ class Market:
         """All deliveries of bars that are dated on a session."""
         return self.read(PRICE_BARS).where(self.sessions.includes())
 
+    @cached_property
+    def _current_bars(self) -> DataFrame:
+        return bars.current_bars(self.mostly_listed(self.session_deliveries))
+
     @cached_property
     def traded_bars(self) -> DataFrame:
         """The current bars of listed tickers on sessions, before any filling."""
-        return universes.restrict_to(bars.current_bars(self.session_deliveries), self.listed)
+        return universes.restrict_to(self._current_bars, self.listed)
 
     @cached_property
     def aligned_bars(self) -> DataFrame:
@@ -111,12 +119,12 @@ class Market:
     @cached_property
     def labelled_bars(self) -> DataFrame:
         """``stock_features`` without the cost of the smoothed close."""
-        return features.price_features(self.aligned_bars, self.study, smooth=False)
+        return features.price_features(self.aligned_bars, self.study)
 
     @cached_property
     def stock_features(self) -> DataFrame:
         """The aligned bars with rates, scaled volume, smoothed close and label."""
-        return features.price_features(self.aligned_bars, self.study).selectExpr(*STOCK_FEATURE_COLUMNS)
+        return features.with_smooth_close(self.labelled_bars, self.study).selectExpr(*STOCK_FEATURE_COLUMNS)
 
     # Investor flows
 
@@ -130,29 +138,31 @@ class Market:
         """All deliveries of flows that are dated on a session."""
         return flows.dated_flows(self.read(INVESTOR_FLOWS)).where(self.sessions.includes())
 
+    @cached_property
+    def _current_flows(self) -> DataFrame:
+        return flows.current_flows(self.mostly_listed(self.flow_deliveries))
+
     @cached_property
     def flow_features(self) -> DataFrame:
         """Scaled, gap-filled flows per listed ticker and session."""
-        current = universes.restrict_to(flows.current_flows(self.flow_deliveries), self.listed)
-        return flows.align_flows(current, self.sessions)
+        return flows.align_flows(universes.restrict_to(self._current_flows, self.listed), self.sessions)
 
     # Prices and flows together
 
     @cached_property
     def paired_feeds(self) -> DataFrame:
         """The listed tickers' current bars and flows side by side, before any filling."""
-        current = bars.current_bars(self.session_deliveries), flows.current_flows(self.flow_deliveries)
-        return universes.restrict_to(features.pair_feeds(*current), self.listed)
+        return universes.restrict_to(features.pair_feeds(self._current_bars, self._current_flows), self.listed)
 
     @cached_property
     def labelled_history(self) -> DataFrame:
         """``history`` without the cost of the smoothed close."""
-        return features.paired_features(self.paired_feeds, self.sessions, self.study, smooth=False)
+        return features.paired_features(self.paired_feeds, self.sessions, self.study)
 
     @cached_property
     def history(self) -> DataFrame:
         """``stock_features`` and ``flow_features`` of the tickers that have both."""
-        return features.paired_features(self.paired_feeds, self.sessions, self.study).selectExpr(*HISTORY_COLUMNS)
+        return features.with_smooth_close(self.labelled_history, self.study).selectExpr(*HISTORY_COLUMNS)
 
     @cached_property
     def covered_members(self) -> DataFrame:
@@ -169,7 +179,7 @@ class Market:
         on_sessions = (paired.where(self.sessions.includes(day)) for day in ("bar_date", "flow_date"))
         members = output.save("members", panels.balanced_members(panels.with_coverage(self.members, *on_sessions)))
         wanted = universes.restrict_to(paired, members.select("ticker").distinct())
-        return members, features.paired_features(wanted, self.sessions, self.study, smooth=False)
+        return members, features.paired_features(wanted, self.sessions, self.study)
 
     # Indexes
 
@@ -221,7 +231,7 @@ class Market:
 
     def save_scored_sessions(self, output: OutputFolder) -> tuple[DataFrame, DataFrame]:
         """``signal_bars`` and ``meta_labelled`` by way of one table, ``scored_sessions``, so bars are aligned once."""
-        history = features.paired_features(self.paired_feeds, self.sessions, self.study, smooth=False, need_flows=False)
+        history = features.paired_features(self.paired_feeds, self.sessions, self.study, need_flows=False)
         columns = (*SIGNAL_BAR_COLUMNS, *FEATURES, "label", "has_flows")
         rows = output.save("scored_sessions", self.with_signals(history).select(*columns))
         return rows.select(*SIGNAL_BAR_COLUMNS), with_meta_label(rows.where("has_flows").drop("has_flows"))

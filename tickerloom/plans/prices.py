@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.concurrency import side_by_side
 from tickerloom.functions.sql import named
 from tickerloom.operators.bars import undated
+from tickerloom.operators.csv_feeds import CSV_FEEDS
 from tickerloom.operators.series import count_from_end, require_unique_dates
 from tickerloom.plans.market import Market
 from tickerloom.settings import Study
@@ -19,7 +20,7 @@ def save_aligned_bars(market: Market, output: OutputFolder) -> DataFrame:
     aligned, rejected = require_unique_dates(market.aligned_bars), undated(market.read(PRICE_BARS))
     stored, _ = side_by_side(
         market.spark,
-        lambda: output.save_series("aligned_bars", aligned, market.ticker_layout(PRICE_BARS)),
+        lambda: output.save_series("aligned_bars", aligned, market.buckets(PRICE_BARS)),
         lambda: output.save("rejected_price_bars", rejected),
     )
     return stored
@@ -41,7 +42,7 @@ def stock_features(
     """Write price rates, scaled volume, smoothed close and the label of ``study.label_method``, by ticker."""
     market = Market(spark, data_dir, study)
     features = market.stock_features
-    return OutputFolder(spark, output_dir).save_series("stock_features", features, market.ticker_layout(PRICE_BARS))
+    return OutputFolder(spark, output_dir).save_series("stock_features", features, market.buckets(PRICE_BARS))
 
 
 def export_ticker_files(
@@ -52,15 +53,16 @@ def export_ticker_files(
     study: Study = Study(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Export the aligned bars as one CSV file per ticker, and return what the files hold.
+    """Export the aligned bars as ``ticker_files/<ticker>.csv``, and return what the files hold.
 
-    With ``tickers``, only those are exported again, and the files of all others stay.
+    The files have the headers of a download, so ``import_csv_feed`` and ``stack_landed_files`` read them too. With
+    ``tickers``, only those are exported again, and the files of all others stay.
     """
     market = Market(spark, data_dir, study)
     aligned = market.aligned_bars.where(F.col("ticker").isin(*tickers)) if tickers else market.aligned_bars
-    folder = OutputFolder(spark, output_dir).path("ticker_files")
-    write_ticker_files(aligned, folder)
-    return read_ticker_files(spark, folder, aligned.schema)
+    folder, headers = OutputFolder(spark, output_dir).path("ticker_files"), CSV_FEEDS["price_bars"].headers
+    write_ticker_files(aligned, folder, headers)
+    return read_ticker_files(spark, folder, aligned.schema, headers)
 
 
 def ticker_history(

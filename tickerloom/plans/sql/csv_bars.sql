@@ -1,10 +1,10 @@
 -- The lines after each header, with the wanted fields as text and whether the line is accepted.
-WITH headers AS (SELECT file_name, fields AS header FROM csv_lines WHERE line_no = 1),
+WITH headers AS (SELECT file_name, fields AS header FROM lines_of_landed_files WHERE line_no = 1),
 picked AS (
     SELECT file_name, len(fields) = len(header) AS fits,
            [nullif(fields[list_position(header, wanted)], '')
             FOR wanted IN ['Date', 'Open', 'High', 'Low', 'Close', 'Final', 'Volume', 'Name']] AS cells
-    FROM csv_lines JOIN headers USING (file_name)
+    FROM lines_of_landed_files JOIN headers USING (file_name)
     WHERE line_no > 1
 )
 SELECT file_name, cells, coalesce(

@@ -8,7 +8,7 @@ headers AS (
     SELECT file_name,
            [wanted FOR wanted IN ['Date', 'Open', 'High', 'Low', 'Close', 'Final', 'Volume', 'Name']
             IF list_position(fields, wanted) IS NULL] AS missing_columns
-    FROM csv_lines
+    FROM lines_of_landed_files
     WHERE line_no = 1
 )
 SELECT file_name,

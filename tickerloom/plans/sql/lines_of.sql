@@ -1,9 +1,9 @@
--- The non-empty lines of each CSV file, split into unquoted fields, which are null if the quoting is broken.
+-- The non-empty lines of a table's CSV files, split into unquoted fields, which are null if the quoting is broken.
 WITH files AS (
     SELECT file_name,
            list_filter(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'),
                        lambda line: line != '') AS lines
-    FROM landed_files
+    FROM $table
     WHERE ends_with(file_name, '.csv')
 ),
 split AS (SELECT file_name, unnest(lines) || ',' AS line, generate_subscripts(lines, 1) AS line_no FROM files)

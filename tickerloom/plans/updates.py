@@ -1,24 +1,32 @@
 """Jobs that keep stored tables current as late and corrected bars come in."""
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.columns import BAR_RECENCY, PRICES, STOCK_FEATURE_COLUMNS, TICKER_DAY
 from tickerloom.concurrency import side_by_side
 from tickerloom.functions.sql import derive, named
+from tickerloom.functions.windows import BY_TICKER
 from tickerloom.operators.bars import align_bars, current_bars, undated
+from tickerloom.operators.bloom import bloom_semi_join
 from tickerloom.operators.deliveries import without_nan
-from tickerloom.operators.features import price_features
-from tickerloom.operators.universes import restrict_to, skip_other_tickers
+from tickerloom.operators.features import price_features, with_smooth_close
+from tickerloom.operators.universes import restrict_to
 from tickerloom.plans.market import Market
 from tickerloom.settings import Study
-from tickerloom.sources.layouts import Layout
+from tickerloom.sources.changes import ChangeTable
 from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import PRICE_BARS
-from tickerloom.sources.versioned import VersionedTable, newest_version
 
 _STORED = (*BAR_RECENCY, *PRICES, "volume")
+_FIRST_LOAD = "first_load struct<fetched_at: timestamp_ntz, bar_id: bigint>"
+
+
+def bar_table(output: OutputFolder) -> ChangeTable:
+    """The table ``current_bars``. What it currently holds are the ``winning_bars`` of its changes."""
+    return output.table("current_bars", f"{PRICE_BARS.only(*TICKER_DAY, *_STORED).schema}, {_FIRST_LOAD}", TICKER_DAY)
 
 
 def winning_bars(deliveries: DataFrame) -> DataFrame:
@@ -27,14 +35,14 @@ def winning_bars(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy(*TICKER_DAY).agg(*winners).select("*", "bar.*").drop("bar")
 
 
-def merge_bars(table: VersionedTable, deliveries: DataFrame, *, first_load: bool = False) -> None:
-    """Merge dated deliveries into a table of ``winning_bars``. No stored bar is read or written again for this.
+def merge_bars(table: ChangeTable, batch: int, deliveries: DataFrame, *, first_load: bool = False) -> None:
+    """Merge dated deliveries into a ``bar_table``. No stored bar is read or written again for this.
 
     Stored bars keep their delivery time and id and compete with the new ones, so an older delivery never overwrites
     a newer one, and batches can be repeated or come in any order. ``first_load`` remembers that load's winner.
     """
     first_delivery = f"CASE WHEN {first_load} THEN struct({', '.join(BAR_RECENCY)}) END AS first_load"
-    table.append(winning_bars(without_nan(deliveries.selectExpr(*TICKER_DAY, *_STORED, first_delivery))))
+    table.write(batch, winning_bars(without_nan(deliveries.selectExpr(*TICKER_DAY, *_STORED, first_delivery))))
 
 
 def upsert_price_bars(
@@ -47,28 +55,28 @@ def upsert_price_bars(
     """Keep ``current_bars`` up to date: load the early deliveries, then merge in each later month of them.
 
     ``outcome`` tells whether the merges 'inserted' a bar, 'updated' it or 'kept' it. Undated deliveries go to
-    ``rejected_price_bars``.
+    ``rejected_price_bars``. A batch is numbered by a hash of its deliveries, so a later run writes only the batches
+    that are unfinished or have gained rows, and none ever replaces another.
     """
-    market, output = Market(spark, data_dir), OutputFolder(spark, output_dir)
-    log = market.read(PRICE_BARS)
-    layout = Layout.by_period_and_hash(spark, "ticker", market.input_bytes(PRICE_BARS))
-    table = output.table("current_bars", layout, winning_bars)
-    early, late = _split_at(log.where("date IS NOT NULL"), first_load_before)
-    _, _, months = side_by_side(
-        spark,
-        lambda: merge_bars(table, early, first_load=True),
-        lambda: output.save("rejected_price_bars", undated(log)),
-        lambda: late.selectExpr("trunc(date(fetched_at), 'month')").distinct().collect(),
-    )
-    for (month,) in sorted(months):
-        start = f"TIMESTAMP_NTZ '{month}'"
-        merge_bars(table, late.where(f"fetched_at >= {start} AND fetched_at < {start} + INTERVAL 1 MONTH"))
-    table.compact()
+    log, output = PRICE_BARS.read(spark, data_dir), OutputFolder(spark, output_dir)
+    table, (early, late) = bar_table(output), _split_at(log.where("date IS NOT NULL"), first_load_before)
+
+    def merge(month: date | None, batch: int) -> None:
+        if month is None:
+            merge_bars(table, batch, early, first_load=True)
+        else:
+            start = f"TIMESTAMP_NTZ '{month}'"
+            merge_bars(table, batch, late.where(f"fetched_at >= {start} AND fetched_at < {start} + INTERVAL 1 MONTH"))
+
+    by_month = derive(early, month="date(NULL)").union(derive(late, month="trunc(date(fetched_at), 'month')"))
+    batches = by_month.groupBy("month").agg(*named(batch="xxhash64(month, sum(decimal(hash(bar_id))), count(*)) >>> 1"))
+    merges = (partial(merge, month, batch) for month, batch in batches.collect() if not table.has(batch))
+    side_by_side(spark, *merges, lambda: output.save("rejected_price_bars", undated(log)))
     outcome = "IF(first_load IS NULL, 'inserted', IF(first_load.bar_id = bar_id, 'kept', 'updated'))"
-    return table.read().selectExpr(*TICKER_DAY, "bar_id", *PRICES, "volume", f"{outcome} AS outcome")
+    return winning_bars(table.changes()).selectExpr(*TICKER_DAY, "bar_id", *PRICES, "volume", f"{outcome} AS outcome")
 
 
-def refresh_features(table: VersionedTable, market: Market, arrivals: DataFrame, output: OutputFolder) -> None:
+def refresh_features(table: ChangeTable, market: Market, arrivals: DataFrame, output: OutputFolder) -> None:
     """Replace the stored features of the listed tickers that have a bar on a session among ``arrivals``.
 
     Scaling, smoothing and labels reach across dates, so such a ticker's whole series is computed again from the
@@ -76,8 +84,8 @@ def refresh_features(table: VersionedTable, market: Market, arrivals: DataFrame,
     """
     arrived = arrivals.where(market.sessions.includes()).select("ticker").distinct()
     touched = output.save("refreshed_tickers", restrict_to(arrived, market.listed))
-    their_bars = skip_other_tickers(market.read(PRICE_BARS), touched)
-    table.append(derive(_features_of(market, their_bars, touched), refreshed="true"))
+    their_bars = bloom_semi_join(market.read(PRICE_BARS), touched, "ticker")
+    table.write(table.next_batch(), derive(_features_of(market, their_bars, touched), refreshed="true"))
 
 
 def refresh_stock_features(
@@ -95,18 +103,18 @@ def refresh_stock_features(
     """
     market, output = Market(spark, data_dir, study), OutputFolder(spark, output_dir)
     early, late = _split_at(market.read(PRICE_BARS), since)
-    layout = market.ticker_layout(PRICE_BARS)
-    table = output.table("maintained_features", layout, newest_version("ticker"), clustered=True)
-    if not table.exists:
-        table.append(derive(_features_of(market, early, market.listed), refreshed="false"))
+    first = derive(_features_of(market, market.mostly_listed(early), market.listed), refreshed="false")
+    table = output.table("maintained_features", first.schema, BY_TICKER)
+    if not table.has(0):
+        table.write(0, first)
     refresh_features(table, market, late, output)
-    table.compact()
-    return table.read()
+    return table.current()
 
 
 def _features_of(market: Market, log: DataFrame, tickers: DataFrame) -> DataFrame:
     traded = restrict_to(current_bars(log.where(market.sessions.includes())), tickers)
-    return price_features(align_bars(traded, market.sessions), market.study).selectExpr(*STOCK_FEATURE_COLUMNS)
+    features = price_features(align_bars(traded, market.sessions), market.study)
+    return with_smooth_close(features, market.study).selectExpr(*STOCK_FEATURE_COLUMNS)
 
 
 def _split_at(log: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tickerloom.functions.sql import derive, literal
 from tickerloom.sources import files
 from tickerloom.sources.markers import read_marker, write_marker
-from tickerloom.sources.partitioned import overwriting
+from tickerloom.sources.parquet import overwriting
 from tickerloom.sources.tables import InputTable
 
 DEFAULT_BATCHES = 3

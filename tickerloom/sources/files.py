@@ -35,10 +35,10 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def names_in(spark: SparkSession, folder: str) -> set[str]:
-    """The names of a folder's direct children."""
-    system, location = _locate(spark, folder)
-    return {status.getPath().getName() for status in system.listStatus(location)}
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tickerloom.sources.layouts import Layout
-from tickerloom.sources.partitioned import PartitionedTable, overwriting
-from tickerloom.sources.versioned import Resolver, VersionedTable
+from tickerloom.sources.bucketed import save_bucketed
+from tickerloom.sources.changes import ChangeTable
+from tickerloom.sources.parquet import overwriting
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,9 +50,9 @@ class OutputFolder:
         """Where the named output lies."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, layout: Layout, resolve: Resolver, *, clustered: bool = False) -> VersionedTable:
+    def table(self, name: str, schema: StructType | str, key: Sequence[str]) -> ChangeTable:
         """Open the named table for updates."""
-        return VersionedTable(self.spark, self.path(name), layout, resolve, clustered=clustered)
+        return ChangeTable(self.spark, self.path(name), schema, key)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table in place of any earlier one and read it back.
@@ -60,6 +62,6 @@ class OutputFolder:
         overwriting(rows).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def save_series(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
-        """``save`` rows that were last shuffled by series, so that one series can be read or replaced alone."""
-        return PartitionedTable.write(self.path(name), rows, layout, clustered=True).read()
+    def save_series(self, name: str, rows: DataFrame, buckets: int, series: str = "ticker") -> DataFrame:
+        """``save`` rows that were last shuffled by series as a bucketed table; see ``sources.bucketed``."""
+        return save_bucketed(rows, self.path(name), series, buckets)

@@ -1,7 +1,10 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Each run takes what has arrived, in micro-batches, and then stops; run it again with the same ``output_dir`` and it
-goes on from its checkpoint. Corrections come months late and none may be dropped, so there are no watermarks, and
-state that can never expire lives in partitioned tables rather than in executor memory. A micro-batch reads only the
-partitions that it bears on and adds only the rows that it changes. One that is repeated after a stop changes nothing.
+goes on from its checkpoint. The winning delivery of every key is a streaming aggregate in Spark's state store. Tasks
+reduce their deliveries before the shuffle, so a ticker that is polled without end makes no large task.
+
+Corrections come months late and none may be dropped, so there are no watermarks, and the state lives in RocksDB on the
+executors' disks, with its changes logged to the checkpoint. A micro-batch writes only the rows that it changes, to a
+``batch=N`` folder that it overwrites if it is repeated after a stop.
 """

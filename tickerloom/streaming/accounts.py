@@ -1,17 +1,23 @@
 """Paper trading on a stream of signal bars."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerloom.columns import SIGNAL_RECENCY, TICKER_DAY
 from tickerloom.functions.sql import derive, named
 from tickerloom.functions.windows import BY_TICKER, SO_FAR, over
-from tickerloom.operators.accounts import can_resume, current_signal_bars, ledger
-from tickerloom.operators.universes import restrict_to
+from tickerloom.operators.accounts import can_resume, ledger
+from tickerloom.operators.deliveries import latest
+from tickerloom.operators.universes import restrict_to, skip_other_tickers
 from tickerloom.settings import Study, TradingRules
+from tickerloom.sources.changes import ChangeTable
 from tickerloom.sources.feeds import DEFAULT_BATCHES
-from tickerloom.sources.layouts import USUAL_PERIODS, Layout
 from tickerloom.sources.tables import SIGNAL_BARS
-from tickerloom.sources.versioned import newest_version
 from tickerloom.streaming.runs import StreamRun
+from tickerloom.streaming.state import new_winners
+
+# Every so many batches all accounts are written, so that no batch has to look further back for one.
+BATCHES_PER_SNAPSHOT = 16
 
 _BAR = ("date", "open", "close", "signal")
 
@@ -31,40 +37,48 @@ def stream_account_state(
 ) -> DataFrame:
     """Keep each ticker's account, and the order that it has ``pending``, current as signal bars arrive.
 
-    Bars that are later than all of their ticker's earlier ones take its stored account on from where it stood. A late
-    or rewritten bar changes every trade after it, so the bars are stored too, and that ticker alone is traded again
-    from its first. A repeated batch looks late, and so fills no order twice.
+    The state store passes on only new and rewritten bars. Those that are later than all of their ticker's earlier ones
+    take its account on from where the batch before left it, so a repeated batch fills no order twice. A late or
+    rewritten bar changes every trade after it, and that ticker alone is traded again from its first.
     """
     run = StreamRun("account_state", spark, data_dir, Study(), output_dir)
-    stream = run.read(SIGNAL_BARS, batches)
-    bars = run.table("signal_bars", run.market.ticker_layout(SIGNAL_BARS), current_signal_bars)
-    layout = Layout.by_hash(spark, BY_TICKER, run.market.input_bytes(SIGNAL_BARS) // USUAL_PERIODS)
-    accounts = run.table("accounts", layout, newest_version("ticker"))
+    (log,) = run.read(batches, SIGNAL_BARS)
+    run.require_unchanged(rules)
+    bars = run.output.table("signal_bars", log.schema, TICKER_DAY)
+    accounts = run.output.table("accounts", _ACCOUNT, BY_TICKER)
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        arrived = bars.append(current_signal_bars(batch))
-        if accounts.exists:
-            stored = accounts.read(accounts.layout.parts_of(arrived))
-        else:
-            stored = spark.read.schema(_ACCOUNT).parquet()
+    def trade(arrived: DataFrame, batch_id: int) -> None:
+        recent = f"batch >= {(batch_id - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT} AND batch < {batch_id}"
         spans = arrived.groupBy("ticker").agg(*named(earliest="min(date)", latest="max(date)"))
+        before = spans.join(_current_rows_of(spans, accounts, recent), "ticker", "left")
         in_order = f"seen_until IS NULL OR ({can_resume(rules)} AND earliest > seen_until)"
-        touched = run.output.save("touched", derive(spans.join(stored, "ticker", "left"), in_order=in_order))
+        touched = run.output.save("touched", derive(before, in_order=in_order))
 
-        resumed, late = touched.where("in_order"), touched.where("NOT in_order").select("ticker")
+        resumed = touched.where("in_order")
         new_bars = restrict_to(arrived, resumed.select("ticker"))
-        replayed_bars = restrict_to(bars.read(bars.layout.parts_of(late)), late)
+        replayed_bars = _current_rows_of(touched.where("NOT in_order"), bars)
         to_trade = resumed.select("ticker", *_BAR).union(new_bars.unionByName(replayed_bars).select("ticker", *_BAR))
         traded = _accounts_after(ledger(to_trade, BY_TICKER, rules, opening=resumed), resumed)
         seen = touched.selectExpr("ticker", "greatest(seen_until, latest) AS seen_until")
-        accounts.append(seen.join(traded, "ticker", "left"))
+        after = seen.join(traded, "ticker", "left")
+        if batch_id % BATCHES_PER_SNAPSHOT == 0:
+            after = after.unionByName(accounts.current(recent).join(touched, "ticker", "left_anti"))
+        accounts.write(batch_id, after)
 
-    run.drain(stream.where("date IS NOT NULL"), apply_batch)
+    run.drain(new_winners(log.where("date IS NOT NULL"), TICKER_DAY, SIGNAL_RECENCY), bars, trade)
     pending = "IF(shares = 0 AND signal = 1, 'buy', IF(shares > 0 AND signal = 0, 'sell', 'none'))"
-    current = derive(accounts.read().where("date IS NOT NULL"), last_date="date", pending=pending)
+    current = derive(accounts.current().where("date IS NOT NULL"), last_date="date", pending=pending)
     return current.select("ticker", "last_date", "shares", "cash", "equity", "fills", "max_drawdown_pct", "pending")
 
 
+def _current_rows_of(wanted: DataFrame, table: ChangeTable, batches: str = "true") -> DataFrame:
+    """A table's current rows of some distinct tickers. Only their range of each file is read, and without any, none."""
+    tickers = wanted.select("ticker")
+    lowest, highest = tickers.selectExpr("min(ticker)", "max(ticker)").first()
+    in_range = table.changes().where(batches).where(F.col("ticker").between(lowest, highest))
+    return restrict_to(latest(skip_other_tickers(in_range, tickers), table.key, ["batch"]), tickers).drop("batch")
+
+
 def _accounts_after(traded: DataFrame, before: DataFrame) -> DataFrame:
     """Each account at the end of its ledger, counting on from the fills, peak and drawdown that it had ``before``."""
     carried = traded.join(before.select("ticker", "fills", "peak", "max_drawdown_pct"), "ticker", "left")

@@ -2,27 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.columns import BAR_RECENCY, FLOW_RECENCY, PRICES, RATES, TICKER_DAY
-from tickerloom.concurrency import side_by_side
+from tickerloom.columns import BAR_RECENCY, FLOW_RECENCY, PRICES, RATE_PRICES, TICKER_DAY
 from tickerloom.functions.dates import parse_date
-from tickerloom.functions.sql import derive, named
-from tickerloom.functions.windows import BY_TICKER, previous
-from tickerloom.operators.bars import current_bars
+from tickerloom.functions.numbers import rate
+from tickerloom.functions.sql import derive, literal, named
+from tickerloom.operators.bloom import bloom_semi_join
 from tickerloom.operators.deliveries import without_nan
-from tickerloom.operators.features import with_rates
 from tickerloom.operators.panels import look_up
 from tickerloom.operators.skew import hot_key_left_join
 from tickerloom.operators.universes import restrict_to
 from tickerloom.settings import Study
 from tickerloom.sources.feeds import DEFAULT_BATCHES
-from tickerloom.sources.layouts import USUAL_PERIODS, Layout
 from tickerloom.sources.tables import INVESTOR_FLOWS, PRICE_BARS
-from tickerloom.sources.versioned import newest_version
-from tickerloom.streaming.runs import StreamRun
+from tickerloom.streaming.runs import StreamRun, on_dates_of
+from tickerloom.streaming.state import contender, is_new, new_neighbours, new_winners
 
-_PLACE = ("ticker", "stored_in")
 _PAIRED_BAR = ("close", "volume")
 _PAIRED_FLOW = ("individual_buy_vol", "individual_sell_vol", "individual_ownership_change")
+_COVERAGE = """universe_id bigint, date date, members bigint, arrived bigint,
+    is_complete boolean, completed_at timestamp_ntz"""
 
 
 def stream_price_rates(
@@ -35,38 +33,26 @@ def stream_price_rates(
 ) -> DataFrame:
     """Keep each listed ticker's current bars, and their rates against the bar before, as deliveries arrive.
 
-    A bar needs the one before it and revises the one after it, however far away they are. A small index therefore
-    says in which partitions each ticker has bars, and a batch opens only its own and the nearest on either side.
-    Only the new bars, and the successors that come out differently, are written. A missing index is built again.
+    A bar needs the one before it and revises the one after it, however far away they are. The state store knows both,
+    so a batch reads no stored rates, and writes only its new bars and their successors.
     """
     run = StreamRun("price_rates", spark, data_dir, study, output_dir)
-    market = run.market
-    stream = run.read(PRICE_BARS.only(*TICKER_DAY, *BAR_RECENCY, *PRICES), batches)
-    size, listed = market.input_bytes(PRICE_BARS), market.listed
-    table = run.table("rates", Layout.by_period_and_hash(spark, "ticker", size), newest_version(*TICKER_DAY))
-    index = run.table("places", Layout.by_hash(spark, _PLACE, size // USUAL_PERIODS), newest_version(*_PLACE))
-
-    def places_of(bars: DataFrame) -> DataFrame:
-        return bars.selectExpr("ticker", f"{table.layout.partition} AS stored_in").distinct()
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        touched = run.output.save("touched", restrict_to(places_of(batch), listed))
-        bars = derive(batch, rated_against="CAST(NULL AS struct<prev_date: date, prev_price: double>)")
-        if index.exists:
-            stored = table.read(_with_neighbours(touched, index.read(index.layout.parts_of(touched))))
-            bars = bars.union(stored.selectExpr(*batch.columns, "struct(prev_date, prev_price)"))
-        current = restrict_to(current_bars(bars), touched.select("ticker").distinct())
-        is_new = "rated_against IS NULL"
-        # The bar before any other row may lie in a partition that was not opened.
-        rated = with_rates(derive(current, prev_date=previous("date"), affected=f"{is_new} OR {previous(is_new)}"))
-        changed = rated.where("affected AND rated_against IS DISTINCT FROM struct(prev_date, prev_price)")
-        table.append(changed.drop("affected", "rated_against"))
-        index.append(touched)
-
-    if table.exists and not index.exists:
-        index.append(places_of(table.read()))
-    run.drain(stream.where(market.sessions.includes()), apply_batch)
-    return table.read().select(*TICKER_DAY, "bar_id", "prev_date", "prev_price", *RATES)
+    (log,) = run.read(batches, PRICE_BARS.only(*TICKER_DAY, *BAR_RECENCY, *PRICES))
+    run.require_unchanged((study.start, study.end))
+    listed, days = run.market.listed, (study.end - study.start).days + 1
+    bars = bloom_semi_join(without_nan(log.where(run.market.sessions.includes())), listed, "ticker")
+    neighbours = new_neighbours(bars, "ticker", f"datediff(date, {literal(study.start)})", days, BAR_RECENCY)
+    rated = restrict_to(neighbours, listed).selectExpr(
+        "ticker",
+        "later.date",
+        "later.bar_id",
+        "earlier.date AS prev_date",
+        "earlier.final_price AS prev_price",
+        *(f"{rate(f'later.{price}', 'earlier.final_price')} AS {name}" for name, price in RATE_PRICES.items()),
+    )
+    table = run.output.table("rates", rated.schema, TICKER_DAY)
+    run.drain(rated, table)
+    return table.current()
 
 
 def stream_bar_flow_join(
@@ -79,41 +65,30 @@ def stream_bar_flow_join(
 ) -> DataFrame:
     """Pair each session's latest bar with its latest investor flows as the two feeds arrive independently.
 
-    A stream-to-stream join would pair every version of a bar with every version of its flows. Instead a stored row
-    holds the latest ``bar`` and the latest ``flow``, and a side that is still awaited is null.
+    A stream-to-stream join would keep, and pair, every version of a bar and of its flows. Instead the state holds the
+    latest of either side, also while the other is awaited, and a pair is written whenever a side of it changes.
     """
     run = StreamRun("bar_flow_pairs", spark, data_dir, study, output_dir)
-    market = run.market
-    bar_fields, flow_fields = (*BAR_RECENCY, *_PAIRED_BAR), (*FLOW_RECENCY, *_PAIRED_FLOW)
-    bars, flows = side_by_side(
-        spark,
-        lambda: without_nan(run.read(PRICE_BARS.only(*TICKER_DAY, *bar_fields), batches)),
-        lambda: without_nan(run.read(INVESTOR_FLOWS.only(*TICKER_DAY, *flow_fields), batches)),
-    )
-    bar_side = bars.selectExpr(*TICKER_DAY, f"struct({', '.join(bar_fields)}) AS bar")
-    flow_side = flows.selectExpr(
-        "ticker", f"{parse_date('date')} AS date", "date AS date_text", f"struct({', '.join(flow_fields)}) AS flow"
+    bar_log = PRICE_BARS.only(*TICKER_DAY, *BAR_RECENCY, *_PAIRED_BAR)
+    flow_log = INVESTOR_FLOWS.only(*TICKER_DAY, *FLOW_RECENCY, *_PAIRED_FLOW)
+    bars, flows = map(without_nan, run.read(batches, bar_log, flow_log))
+    dated_flows = derive(flows, date_text="date", date=parse_date("date"))
+    deliveries, listed = bars.unionByName(dated_flows, allowMissingColumns=True), run.market.listed
+
+    sides = derive(
+        bloom_semi_join(deliveries.where(run.market.sessions.includes()), listed, "ticker"),
+        bar=f"IF(bar_id IS NULL, NULL, {contender(BAR_RECENCY, _PAIRED_BAR)})",
+        flow=f"IF(flow_id IS NULL, NULL, {contender(FLOW_RECENCY, _PAIRED_FLOW)})",
     )
-    layout = Layout.by_period_and_hash(spark, "ticker", market.input_bytes(PRICE_BARS))
-    listed, on_session = market.listed, market.sessions.includes()
-
-    def latest_sides(sides: DataFrame) -> DataFrame:
-        return sides.groupBy(*TICKER_DAY).agg(*named(bar="max(bar)", flow="max(flow)"))
-
-    table = run.table("pairs", layout, latest_sides)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        rejected = derive(batch.where("date IS NULL"), reason="IF(date_text IS NULL, 'missing date', 'invalid date')")
-        side_by_side(
-            spark,
-            lambda: table.append(restrict_to(latest_sides(batch.where(on_session)), listed)),
-            lambda: run.quarantine(rejected, batch_id),
-        )
-
-    run.drain(bar_side.unionByName(flow_side, allowMissingColumns=True), apply_batch)
-    pairs = table.read().where("bar IS NOT NULL AND flow IS NOT NULL")
+    latest = sides.groupBy(*TICKER_DAY).agg(*named(bar="max(bar)", flow="max(flow)"))
+    changed = latest.where(f"bar IS NOT NULL AND flow IS NOT NULL AND ({is_new('bar')} OR {is_new('flow')})")
     values = [*(f"bar.{name}" for name in _PAIRED_BAR), *(f"flow.{name}" for name in _PAIRED_FLOW)]
-    return pairs.select(*TICKER_DAY, "bar.bar_id", "flow.flow_id", *values)
+    pairs = restrict_to(changed, listed).select(*TICKER_DAY, "bar.bar_id", "flow.flow_id", *values)
+    rejected = derive(deliveries.where("date IS NULL"), reason="IF(date_text IS NULL, 'missing date', 'invalid date')")
+
+    table = run.output.table("pairs", pairs.schema, TICKER_DAY)
+    run.drain(pairs, table, rejected=rejected)
+    return table.current()
 
 
 def stream_universe_coverage(
@@ -126,48 +101,28 @@ def stream_universe_coverage(
 ) -> DataFrame:
     """Track how many of each list's members have a bar on each session, and when the last of them arrived.
 
-    Counts are taken from the stored first arrivals, never added to, so no ticker can be counted twice. A list and
-    session is counted again only if one of its members has a new or earlier first arrival, not for a mere correction.
+    Counts are taken from the first arrivals, never added to, so no ticker can be counted twice. A list and session is
+    counted again only if one of its members has a new or earlier first arrival, not for a mere correction.
     """
     run = StreamRun("universe_coverage", spark, data_dir, study, output_dir)
-    market = run.market
-    stream = run.read(PRICE_BARS.only(*TICKER_DAY, "fetched_at"), batches)
-    size, members, sessions = market.input_bytes(PRICE_BARS), market.members, market.sessions
-
-    def earliest(deliveries: DataFrame) -> DataFrame:
-        first = deliveries.groupBy(*TICKER_DAY).agg(*named(arrival="min(struct(fetched_at, batch_id))"))
-        return first.select(*TICKER_DAY, "arrival.*")
-
-    arrivals = run.table("first_arrivals", Layout.by_period_and_hash(spark, "ticker", size), earliest)
-    coverage = run.table("coverage", Layout.by_period("universe_id", size), newest_version("universe_id", "date"))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # An arrival remembers its batch, so a batch that is repeated after a stop still finds what it changed.
-        rivals = derive(batch, batch_id=f"{batch_id}L")
-        if arrivals.exists:
-            rivals = rivals.unionByName(arrivals.read(arrivals.layout.parts_of(batch)))
-        first = arrivals.append(earliest(rivals).where(f"batch_id = {batch_id}"))
-        periods = set(map(Layout.period_of, arrivals.layout.parts_of(first)))
-        stored = arrivals.read({part for part in arrivals.parts if Layout.period_of(part) in periods})
-        present = look_up(_cells_to_count(members, derive(first, day_pos=sessions.number_of())), stored, sessions)
+    (log,) = run.read(batches, PRICE_BARS.only(*TICKER_DAY, "fetched_at"))
+    members, sessions = run.market.members, run.market.sessions
+    arrivals = run.output.table("first_arrivals", log.schema, ("date", "ticker"))
+    coverage = run.output.table("coverage", _COVERAGE, ("universe_id", "date"))
+
+    def count_again(first: DataFrame, batch_id: int) -> None:
+        cells = _cells_to_count(members, derive(first, day_pos=sessions.number_of()))
+        present = look_up(cells, on_dates_of(first, arrivals), sessions)
         measures = named(
             arrived="count(*)",
             is_complete="count(*) = members",
             completed_at="CASE WHEN count(*) = members THEN max(fetched_at) END",
         )
-        coverage.append(present.groupBy("universe_id", "date", "members").agg(*measures))
-
-    run.drain(stream.where(sessions.includes()), apply_batch)
-    return coverage.read()
-
+        coverage.write(batch_id, present.groupBy("universe_id", "date", "members").agg(*measures))
 
-def _with_neighbours(touched: DataFrame, known: DataFrame) -> set[str]:
-    """The partitions of the touched places, and the nearest before and after each in which its ticker has bars."""
-    places = derive(touched, is_touched="true").unionByName(derive(known, is_touched="false"))
-    distinct = places.groupBy(*_PLACE).agg(*named(is_touched="bool_or(is_touched)"))
-    nearest = "OVER (PARTITION BY ticker ORDER BY stored_in ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
-    around = derive(distinct, parts=f"collect_list(stored_in) {nearest}").where("is_touched")
-    return {part for (part,) in around.selectExpr("explode(parts)").distinct().collect()}
+    earliness = "timestampdiff(MICROSECOND, fetched_at, TIMESTAMP_NTZ '1970-01-01') AS earliness"
+    run.drain(new_winners(log.where(sessions.includes()), TICKER_DAY, [earliness]), arrivals, count_again)
+    return coverage.current()
 
 
 def _cells_to_count(members: DataFrame, arrivals: DataFrame) -> DataFrame:

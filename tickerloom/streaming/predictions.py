@@ -1,24 +1,25 @@
 """Streams of the primary model's predictions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.columns import FEATURES, MEMBER, PREDICTION_RECENCY, TICKER_DAY
 from tickerloom.concurrency import side_by_side
-from tickerloom.functions.sql import derive, named
+from tickerloom.functions.sql import named
 from tickerloom.models.meta import ForestSettings, MetaModel
 from tickerloom.operators import classification
-from tickerloom.operators.deliveries import latest
 from tickerloom.operators.labels import with_meta_label
-from tickerloom.operators.predictions import LIST_DAY, current_predictions, invalid_predictions, unpivot
+from tickerloom.operators.predictions import LIST_DAY, unpivot, validate
 from tickerloom.plans.meta import MODEL_NAME, fit_meta_model
 from tickerloom.settings import Study
 from tickerloom.sources.feeds import DEFAULT_BATCHES
-from tickerloom.sources.layouts import Layout
 from tickerloom.sources.tables import PREDICTIONS
-from tickerloom.sources.versioned import newest_version
-from tickerloom.streaming.runs import StreamRun
+from tickerloom.streaming.runs import StreamRun, on_dates_of
+from tickerloom.streaming.state import new_winners
 
-_COUNTS = ("lists", *classification.OUTCOMES)
+_OUTCOMES = ", ".join(f"{name} bigint" for name in classification.OUTCOMES)
+_CALLS = "universe_id bigint, date date, prediction_id bigint, buys array<struct<ticker: string, probability: double>>"
 
 
 def stream_prediction_accuracy(
@@ -31,39 +32,27 @@ def stream_prediction_accuracy(
 ) -> DataFrame:
     """Keep the primary model's daily accuracy over all lists as predictions arrive and are re-scored.
 
-    Each delivery is scored once, on arrival. The counts of the latest one per list and day are stored, and a day's
-    totals move by the difference to the counts that it replaces. The totals remember the last batch that moved them
-    and are written first, so a batch that is repeated after a stop does not move them twice.
+    A delivery is scored once, if and when it becomes the latest of its list and day. The totals of the days that a
+    batch changes are then summed again from their lists' stored counts, so nothing can be counted twice.
     """
     run = StreamRun("prediction_accuracy", spark, data_dir, study, output_dir)
     market = run.market
-    sizes, members, days = market.list_sizes, market.members, market.scored_days
-    stream, labels = side_by_side(
+    members, days = market.members, market.scored_days
+    (log,), labels = side_by_side(
         spark,
-        lambda: run.read(PREDICTIONS, batches),
+        lambda: run.read(batches, PREDICTIONS),
         lambda: run.output.save("labels", market.on_scored_days(market.labelled_bars).select(*TICKER_DAY, "label")),
     )
-    by_list = run.table("list_scores", _by_list(run), _latest_per_day)
-    by_date = run.table("daily_scores", Layout("0", ("date",)), newest_version("date"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        signals = unpivot(current_predictions(batch, sizes, days), members, days)
-        compared = signals.join(labels, list(TICKER_DAY), "left")
-        counts = classification.confusion(compared, "label", "signal", (*LIST_DAY, "date", *PREDICTION_RECENCY))
-        arrived = run.output.save("arrived_scores", derive(counts, lists="1L"))
-        stored = by_list.read(by_list.layout.parts_of(arrived)) if by_list.exists else arrived.limit(0)
-        replaced = stored.join(arrived, list(LIST_DAY), "left_semi")
-        winners = _latest_per_day(replaced.unionByName(arrived))
-        totals = by_date.read() if by_date.exists else None
-        by_date.append(_moved_totals(totals, winners, replaced, batch_id))
-        by_list.append(arrived)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        rejected = invalid_predictions(batch, sizes, days)
-        side_by_side(spark, lambda: merge(batch, batch_id), lambda: run.quarantine(rejected, batch_id))
-
-    run.drain(stream, apply_batch)
-    return by_date.read().selectExpr(
+    by_list = run.output.table("list_scores", f"date date, universe_id bigint, {_OUTCOMES}", ("date", "universe_id"))
+    by_date = run.output.table("daily_scores", f"date date, lists bigint, {_OUTCOMES}", ("date",))
+
+    def score(matrices: DataFrame, batch_id: int) -> None:
+        compared = unpivot(matrices, members, days).join(labels, list(TICKER_DAY), "left")
+        scored = by_list.write(batch_id, classification.confusion(compared, "label", "signal", by_list.key))
+        by_date.write(batch_id, classification.add_up(on_dates_of(scored, by_list), by_date.key))
+
+    _follow_matrices(run, log, score)
+    return by_date.current().selectExpr(
         "date",
         "lists",
         f"{classification.SCORED} AS scored",
@@ -91,34 +80,29 @@ def stream_meta_scoring(
     call that a re-scored row withdraws disappears.
     """
     run = StreamRun("meta_scoring", spark, data_dir, study, output_dir)
-    market = run.market
-    sizes, members, days = market.list_sizes, market.members, market.scored_days
-    stream, scores = side_by_side(
-        spark, lambda: run.read(PREDICTIONS, batches), lambda: _score_ticker_days(run, model_dir, forest)
+    members, days = run.market.members, run.market.scored_days
+    (log,), scores = side_by_side(
+        spark, lambda: run.read(batches, PREDICTIONS), lambda: _score_ticker_days(run, model_dir, forest)
     )
-    calls = run.table("calls", _by_list(run), _latest_per_day)
+    calls = run.output.table("calls", _CALLS, ("universe_id", "date"))
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def score(matrices: DataFrame, batch_id: int) -> None:
         # The first element of each row is kept too, so that a row without any call still replaces the one before.
-        elements = unpivot(current_predictions(batch, sizes, days), members, days, "signal = 1 OR axis_position = 0")
+        elements = unpivot(matrices, members, days, "signal = 1 OR axis_position = 0")
         buys = "collect_list(struct(ticker, probability)) FILTER (WHERE signal = 1 AND probability IS NOT NULL)"
         scored = elements.join(scores, list(TICKER_DAY), "left")
-        calls.append(scored.groupBy(*LIST_DAY, "date", *PREDICTION_RECENCY).agg(*named(buys=buys)))
+        calls.write(batch_id, scored.groupBy(*calls.key, "prediction_id").agg(*named(buys=buys)))
 
-    run.drain(stream, apply_batch)
-    buys = calls.read().selectExpr("*", "inline(buys)")
+    _follow_matrices(run, log, score)
+    buys = calls.current().selectExpr("*", "inline(buys)")
     return buys.selectExpr(*MEMBER, "date", "prediction_id", "probability", "probability > 0.5D AS confirmed")
 
 
-def _moved_totals(totals: DataFrame | None, added: DataFrame, removed: DataFrame, batch_id: int) -> DataFrame:
-    """The new totals of the days that a batch touches, unless they already include that batch."""
-    moves = added.select("date", *_COUNTS).union(removed.selectExpr("date", *(f"-{name}" for name in _COUNTS)))
-    terms = derive(moves, batch_id="bigint(NULL)")
-    if totals is not None:
-        terms = terms.unionByName(totals)
-    is_due = f"any(batch_id IS NULL) AND every(batch_id IS DISTINCT FROM {batch_id})"
-    sums = terms.groupBy("date").agg(*named(is_due=is_due, **{name: f"sum({name})" for name in _COUNTS}))
-    return derive(sums.where("is_due").drop("is_due"), batch_id=f"{batch_id}L")
+def _follow_matrices(run: StreamRun, log: DataFrame, score: Callable[[DataFrame, int], None]) -> None:
+    """Hand over each valid delivery that becomes the latest of its list and day, and set the invalid ones aside."""
+    checked = validate(log, run.market.list_sizes, run.market.scored_days)
+    latest = new_winners(checked.where("reason IS NULL").drop("reason"), LIST_DAY, PREDICTION_RECENCY)
+    run.drain(latest, run.output.table("matrices", log.schema, LIST_DAY), score, checked.where("reason IS NOT NULL"))
 
 
 def _score_ticker_days(run: StreamRun, model_dir: str | None, forest: ForestSettings) -> DataFrame:
@@ -132,11 +116,3 @@ def _score_ticker_days(run: StreamRun, model_dir: str | None, forest: ForestSett
             fit_meta_model(with_meta_label(market.with_signals(features)), output, forest)
     scored = MetaModel.load(spark, own_copy).score(features.selectExpr(*TICKER_DAY, *FEATURES))
     return output.save("scores", scored.select(*TICKER_DAY, "probability"))
-
-
-def _by_list(run: StreamRun) -> Layout:
-    return Layout.by_hash(run.market.spark, LIST_DAY, run.market.input_bytes(PREDICTIONS))
-
-
-def _latest_per_day(deliveries: DataFrame) -> DataFrame:
-    return latest(deliveries, LIST_DAY, PREDICTION_RECENCY)

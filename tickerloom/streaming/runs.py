@@ -1,27 +1,43 @@
 """What all streaming jobs do alike."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from tickerloom.concurrency import side_by_side
 from tickerloom.plans.market import Market
+from tickerloom.session import session_with
 from tickerloom.settings import Study
+from tickerloom.sources.bucketed import bucket_count
+from tickerloom.sources.changes import ChangeTable
 from tickerloom.sources.feeds import stream_log
-from tickerloom.sources.layouts import Layout
+from tickerloom.sources.markers import read_marker, write_marker
 from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import InputTable
-from tickerloom.sources.versioned import Resolver, VersionedTable
 
+_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def run_until_caught_up(writer: DataStreamWriter, output: OutputFolder) -> StreamingQuery:
+
+def run_until_caught_up(writer: DataStreamWriter, output: OutputFolder, checkpoint: str = "checkpoint") -> None:
     """Run a stream from its checkpoint in the output folder until it has taken all that has arrived."""
-    query = writer.trigger(availableNow=True).option("checkpointLocation", output.path("checkpoint")).start()
+    query = writer.trigger(availableNow=True).option("checkpointLocation", output.path(checkpoint)).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return query
+
+
+def on_dates_of(changed: DataFrame, table: ChangeTable) -> DataFrame:
+    """A table's current rows on the dates of the changed ones, which are no more than the calendar has."""
+    return table.current(F.col("date").isin([day for (day,) in changed.select("date").distinct().collect()]))
 
 
 class StreamRun:
@@ -30,30 +46,45 @@ class StreamRun:
     def __init__(self, name: str, spark: SparkSession, data_dir: str, study: Study, output_dir: str | None):
         self.market = Market(spark, data_dir, study)
         self.output = OutputFolder(spark, OutputFolder(spark, output_dir).path(name))
-        self._tables: list[VersionedTable] = []
 
-    def table(self, name: str, layout: Layout, resolve: Resolver) -> VersionedTable:
-        """Open a table that the micro-batches add to. It is compacted between them, once that is due."""
-        self._tables.append(self.output.table(name, layout, resolve))
-        return self._tables[-1]
+    def read(self, batches: int, *logs: InputTable) -> list[DataFrame]:
+        """Landing logs as streams. Their size in the first run decides for good how finely the state is divided."""
+        spark, data_dir, inbox = self.market.spark, self.market.data_dir, self.output.path("inbox")
+        for log in logs:
+            log.locate(spark, data_dir)
+        partitions = bucket_count(spark, self.market.input_bytes(*logs))
+        session = session_with(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)})
+        return side_by_side(session, *(partial(stream_log, session, data_dir, log, inbox, batches) for log in logs))
 
-    def read(self, log: InputTable, batches: int) -> DataFrame:
-        """A landing log as a stream."""
-        return stream_log(self.market.spark, self.market.data_dir, log, self.output.path("inbox"), batches)
+    def require_unchanged(self, settings: object) -> None:
+        """Refuse to go on from state that was built under other settings."""
+        spark, path, given = self.market.spark, self.output.path("_settings.json"), {"settings": repr(settings)}
+        if not (stored := read_marker(spark, path)):
+            write_marker(spark, path, given)
+        elif stored != given:
+            raise ValueError(f"{self.output.root} began with {stored['settings']}; use another output_dir")
 
-    def quarantine(self, rejected: DataFrame, batch_id: int) -> None:
-        """Set aside a micro-batch's bad rows. A repeated batch replaces its own earlier ones."""
-        rejected.write.mode("overwrite").parquet(self.output.path(f"rejected/batch={batch_id}"))
+    def drain(
+        self,
+        changes: DataFrame,
+        table: ChangeTable,
+        then: Callable[[DataFrame, int], None] | None = None,
+        rejected: DataFrame | None = None,
+    ) -> None:
+        """Write each micro-batch of a streaming aggregate to the table, and wait for the last.
 
-    def drain(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
-        """Apply every micro-batch that the checkpoint does not record as done, and wait for the last."""
+        ``then`` gets the stored rows and the batch's number, so it can read them often without touching the state. A
+        stream of ``rejected`` rows is appended to the folder of that name at the same time, each row once.
+        """
 
-        def apply_and_compact(batch: DataFrame, batch_id: int) -> None:
-            apply_batch(batch, batch_id)
-            for table in self._tables:
-                table.compact()
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            stored = table.write(batch_id, batch)
+            if then:
+                then(stored, batch_id)
 
-        query = run_until_caught_up(stream.writeStream.foreachBatch(apply_and_compact), self.output)
-        if not any(progress["numInputRows"] for progress in query.recentProgress):
-            # Nothing new has arrived. An empty batch changes no table, but creates any that does not exist yet.
-            apply_batch(self.market.spark.createDataFrame([], stream.schema), -1)
+        writers = {"checkpoint": changes.writeStream.outputMode("update").foreachBatch(apply_batch)}
+        if rejected is not None:
+            quarantine = rejected.writeStream.format("parquet").option("path", self.output.path("rejected"))
+            writers["rejected_checkpoint"] = quarantine
+        runs = (partial(run_until_caught_up, writer, self.output, checkpoint) for checkpoint, writer in writers.items())
+        side_by_side(changes.sparkSession, *runs)
