@@ -1,12 +1,13 @@
 """Whole studies, each one call from the raw tables to its trades."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import MEMBER, OHLC
+from tickerloom.columns import FEATURES, MEMBER, OHLC
 from tickerloom.concurrency import side_by_side
 from tickerloom.functions.sql import named
 from tickerloom.models.meta import ForestSettings, split_in_half
@@ -14,10 +15,12 @@ from tickerloom.models.per_series import score_each_series
 from tickerloom.models.primary import DirectionModel
 from tickerloom.operators import accounts, performance
 from tickerloom.operators.classification import classification_report
+from tickerloom.operators.csv_feeds import CSV_FEEDS
 from tickerloom.plans.market import Market
 from tickerloom.plans.meta import ACCOUNT, TRAINING_COLUMNS, meta_signals, meta_strategies
 from tickerloom.plans.predictions import score_primary_model
 from tickerloom.settings import Study, TradingRules
+from tickerloom.sources.csv_folders import read_ticker_files, write_ticker_files
 from tickerloom.sources.outputs import OutputFolder
 
 _KEYS = (*MEMBER, "date")
@@ -130,6 +133,46 @@ def ticker_study(
     return bars.selectExpr(*_KEYS, *described).join(equities, list(_KEYS), "left")
 
 
+def export_study_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ticker: str | None = None,
+    forest: ForestSettings = ForestSettings(),
+    study: Study = Study(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Meta-label every series, fit its own meta-model, and hand over the three steps as CSV files.
+
+    They lie at ``study_files/<kind>/universe_id=<list>/<ticker>.csv``. The kind ``primary`` holds the bars with the
+    primary model's signal, ``training`` the features with the meta-label, and ``meta`` the bars with the meta-model's
+    signal. ``import_csv_feed`` and ``backtest_signal_files`` read a list's folder of either kind of bars.
+
+    With a ``ticker`` only its series are fitted and exported, and the files of all others stay. Returns what all the
+    files hold, side by side.
+    """
+    market, output = Market(spark, data_dir, study), OutputFolder(spark, output_dir)
+    labelled = (market if ticker is None else market.of_tickers(ticker)).meta_labelled
+    bar, headers = (*_KEYS, *OHLC, "volume"), CSV_FEEDS["signal_bars"].headers
+    needed = labelled.select(*bar, "signal", *FEATURES, "meta_label")
+    rows = output.save("exported_series", split_in_half(needed, forest.seed))
+    predicted = score_each_series(rows, forest).selectExpr(*_KEYS, "prediction AS signal")
+
+    def export(kind: str, table: DataFrame) -> DataFrame:
+        folder = output.path(f"study_files/{kind}")
+        write_ticker_files(table, folder, headers, by=["universe_id"])
+        return read_ticker_files(spark, folder, table.schema, headers)
+
+    kinds = {
+        "primary": rows.select(*bar, "signal"),
+        "training": rows.select(*_KEYS, *FEATURES, "meta_label"),
+        "meta": rows.select(*bar).join(predicted, list(_KEYS)),
+    }
+    primary, training, meta = side_by_side(spark, *(partial(export, *kind) for kind in kinds.items()))
+    both = primary.withColumnRenamed("signal", "primary_signal").join(training, list(_KEYS))
+    return both.join(meta.selectExpr(*_KEYS, "signal AS meta_signal"), list(_KEYS))
+
+
 def _trade_and_record(bars: DataFrame, strategies: Mapping[str, TradingRules], output: OutputFolder) -> DataFrame:
     """Write each strategy's ``accounts``, and their ``fills`` and ``closed_trades``. Returns the accounts' ledger."""
     ledger = output.save("accounts", accounts.ledgers(bars, MEMBER, ("strategy",), strategies))
