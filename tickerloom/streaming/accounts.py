@@ -41,9 +41,8 @@ def stream_account_state(
     take its account on from where the batch before left it, so a repeated batch fills no order twice. A late or
     rewritten bar changes every trade after it, and that ticker alone is traded again from its first.
     """
-    run = StreamRun("account_state", spark, data_dir, Study(), output_dir)
+    run = StreamRun("account_state", spark, data_dir, Study(), output_dir, rules)
     (log,) = run.read(batches, SIGNAL_BARS)
-    run.require_unchanged(rules)
     bars = run.output.table("signal_bars", log.schema, TICKER_DAY)
     accounts = run.output.table("accounts", _ACCOUNT, BY_TICKER)
 

@@ -38,7 +38,6 @@ def stream_price_rates(
     """
     run = StreamRun("price_rates", spark, data_dir, study, output_dir)
     (log,) = run.read(batches, PRICE_BARS.only(*TICKER_DAY, *BAR_RECENCY, *PRICES))
-    run.require_unchanged((study.start, study.end))
     listed, days = run.market.listed, (study.end - study.start).days + 1
     bars = bloom_semi_join(without_nan(log.where(run.market.sessions.includes())), listed, "ticker")
     neighbours = new_neighbours(bars, "ticker", f"datediff(date, {literal(study.start)})", days, BAR_RECENCY)

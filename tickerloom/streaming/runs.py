@@ -41,10 +41,13 @@ def on_dates_of(changed: DataFrame, table: ChangeTable) -> DataFrame:
 
 
 class StreamRun:
-    """One run of a streaming job. Its tables, checkpoint and quarantine lie under ``<output_dir>/<name>``."""
+    """One run of a streaming job. Its tables, checkpoint and quarantine lie under ``<output_dir>/<name>``.
 
-    def __init__(self, name: str, spark: SparkSession, data_dir: str, study: Study, output_dir: str | None):
-        self.market = Market(spark, data_dir, study)
+    The state holds only what the ``study`` and any other ``settings`` let in, so a later run must have the same.
+    """
+
+    def __init__(self, name: str, spark: SparkSession, data_dir: str, study: Study, output_dir: str | None, *settings):
+        self.market, self._settings = Market(spark, data_dir, study), {"settings": repr((study, *settings))}
         self.output = OutputFolder(spark, OutputFolder(spark, output_dir).path(name))
 
     def read(self, batches: int, *logs: InputTable) -> list[DataFrame]:
@@ -52,18 +55,11 @@ class StreamRun:
         spark, data_dir, inbox = self.market.spark, self.market.data_dir, self.output.path("inbox")
         for log in logs:
             log.locate(spark, data_dir)
+        self._require_same_settings()
         partitions = bucket_count(spark, self.market.input_bytes(*logs))
         session = session_with(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)})
         return side_by_side(session, *(partial(stream_log, session, data_dir, log, inbox, batches) for log in logs))
 
-    def require_unchanged(self, settings: object) -> None:
-        """Refuse to go on from state that was built under other settings."""
-        spark, path, given = self.market.spark, self.output.path("_settings.json"), {"settings": repr(settings)}
-        if not (stored := read_marker(spark, path)):
-            write_marker(spark, path, given)
-        elif stored != given:
-            raise ValueError(f"{self.output.root} began with {stored['settings']}; use another output_dir")
-
     def drain(
         self,
         changes: DataFrame,
@@ -88,3 +84,10 @@ class StreamRun:
             writers["rejected_checkpoint"] = quarantine
         runs = (partial(run_until_caught_up, writer, self.output, checkpoint) for checkpoint, writer in writers.items())
         side_by_side(changes.sparkSession, *runs)
+
+    def _require_same_settings(self) -> None:
+        spark, path = self.market.spark, self.output.path("_settings.json")
+        if not (stored := read_marker(spark, path)):
+            write_marker(spark, path, self._settings)
+        elif stored != self._settings:
+            raise ValueError(f"{self.output.root} began with {stored['settings']}; use another output_dir")
