@@ -4,9 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from tickerloom.session import session_with
 from tickerloom.sources.bucketed import save_bucketed
 from tickerloom.sources.changes import ChangeTable
 from tickerloom.sources.parquet import overwriting
@@ -62,6 +63,20 @@ class OutputFolder:
         overwriting(rows).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def save_observed(self, name: str, rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
+        """``save``, and the values of some aggregates over the rows, which are taken on their way to the files.
+
+        The write runs in a session of its own. In Spark 4.1 a session that has observed anything can no longer be
+        serialised, and so neither can the MLlib models that are fitted in it.
+        """
+        view, observation = f"tickerloom_{uuid.uuid4().hex}", Observation()
+        rows.createGlobalTempView(view)
+        try:
+            apart = session_with(self.spark, {}).table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+            return self.save(name, apart.observe(observation, *metrics)), observation.get
+        finally:
+            self.spark.catalog.dropGlobalTempView(view)
+
     def save_series(self, name: str, rows: DataFrame, buckets: int, series: str = "ticker") -> DataFrame:
         """``save`` rows that were last shuffled by series as a bucketed table; see ``sources.bucketed``."""
         return save_bucketed(rows, self.path(name), series, buckets)
