@@ -1,7 +1,9 @@
 """A Spark session tuned for these jobs. Any other session gives the same results."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -48,6 +50,10 @@ def limit_arrow_batches(spark: SparkSession) -> None:
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster and catalog that differs in some settings. The given one stays as it is."""
     session = spark.newSession()
-    for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder can leave values in a running session that have no effect there, and that no session may set.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
