@@ -1,8 +1,8 @@
 """Laying the tokens of a byte-level and of a SentencePiece tokenizer side by side, for a batch of texts at a time."""
 
 import os
-import sys
-from itertools import chain, count
+from collections.abc import Callable
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,9 @@ _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _SEPARATORS = ",;|"
 _LAST_WHITE_SPACE = 0x3000
 _PIECES_AT_ONCE = 2**13
+_PIECES_PER_CALL = 24
+# What Python needs for an entry of a dictionary, besides the key's own bytes.
+_BYTES_PER_KEY = 120
 
 
 class Aligner:
@@ -67,30 +70,35 @@ class Aligner:
 
     def _forget(self) -> None:
         self._numbers: dict[str, int] = {}
-        self._known, self._key_bytes = self._align_pieces([]), 0
+        self._known, self._key_bytes = self._align_pieces(pa.array([], pa.binary())), 0
 
     def _numbers_of(self, pieces: pa.Array) -> np.ndarray:
         """The row of each piece among the known alignments, to which the missing ones are added."""
-        if self._known.nbytes + self._key_bytes + sys.getsizeof(self._numbers) > self._limit:
+        if self._known.nbytes + self._key_bytes > self._limit:
             self._forget()
         encoded = pieces.dictionary_encode()
-        distinct = encoded.dictionary.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        new = [piece for piece in distinct if piece not in self._numbers]
-        self._numbers.update(zip(new, count(len(self._numbers))))
-        self._key_bytes += sum(map(sys.getsizeof, new)) + len(new) * sys.getsizeof(len(self._numbers))
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.get, distinct, repeat(-1)), np.int32)
+        missing = np.flatnonzero(numbers < 0)
+        numbers[missing], new = len(self._numbers) + np.arange(len(missing)), encoded.dictionary.take(missing)
+        self._numbers.update(zip(distinct[missing], count(len(self._numbers))))
         added = (self._align_pieces(new[at : at + _PIECES_AT_ONCE]) for at in range(0, len(new), _PIECES_AT_ONCE))
         self._known = pa.concat_batches([self._known, *added])
-        return np.fromiter(map(self._numbers.get, distinct), np.int32)[encoded.indices.to_numpy()]
+        self._key_bytes += new.nbytes + len(new) * _BYTES_PER_KEY
+        return numbers[encoded.indices.to_numpy()]
 
-    def _align_pieces(self, pieces: list[str]) -> pa.RecordBatch:
+    def _encode_a(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._a.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_b(self, texts: list[str]) -> list[list[int]]:
+        return self._b.encode([text[1:] for text in texts], num_threads=1) if texts else []
+
+    def _align_pieces(self, pieces: pa.Array) -> pa.RecordBatch:
         """All pieces' tokens are laid end to end. Every stretch between two ends of either side is one link."""
-        by_a = [encoding.ids for encoding in self._a.encode_batch_fast(pieces, add_special_tokens=False)]
-        by_b = self._b.encode([piece[1:] for piece in pieces], num_threads=1) if pieces else []
-        a, b = _Tokens(by_a, self._spellings[0]), _Tokens(by_b, self._spellings[1])
-        expected = pa.array(pieces, pa.binary())
-        is_sound = a.spell(expected) & b.spell(expected)
-        a.keep(is_sound)
-        b.keep(is_sound)
+        runs = _runs_of(pieces, _PIECES_PER_CALL if self._by_word else 1)
+        a, b = (_Tokens(pieces, runs, *side) for side in zip((self._encode_a, self._encode_b), self._spellings))
+        a.keep(a.is_sound & b.is_sound)
+        b.keep(a.is_sound & b.is_sound)
 
         sides_ending = np.bincount(np.append(a.ends, b.ends))
         ends, shared_ends = np.flatnonzero(sides_ending), np.flatnonzero(sides_ending == 2)
@@ -112,22 +120,32 @@ class Aligner:
 
 
 class _Tokens:
-    """One tokenizer's ``ids`` of several pieces, end to end, and their ``counts`` per piece."""
+    """One tokenizer's ``ids`` of several pieces, end to end, their ``counts`` per piece, and whether that ``is_sound``.
+
+    A call costs about as much as a word, so whole runs of pieces are encoded at once. Only if a run's tokens do not add
+    up to its bytes are the pieces encoded one by one, to tell which are to blame.
+    """
 
-    def __init__(self, encoded: list[list[int]], spellings: pa.Array):
-        self.ids = np.fromiter(chain.from_iterable(encoded), np.int64)
-        self.counts = np.fromiter(map(len, encoded), np.int64)
-        self._bytes = spellings.take(self.ids)
+    def __init__(self, pieces: pa.Array, runs: np.ndarray, encode: Callable, spellings: pa.Array):
+        for borders in (runs, np.arange(len(pieces) + 1)):
+            texts = _joined(pieces, borders)
+            encoded = encode(texts.view(pa.string()).to_pylist())
+            self.ids = np.fromiter(chain.from_iterable(encoded), np.int64)
+            self.counts = np.fromiter(map(len, encoded), np.int64)
+            self._bytes = spellings.take(self.ids)
+            self.is_sound = np.asarray(pc.equal(_joined(self._bytes, offsets_of(self.counts)), texts))
+            if len(texts) == len(pieces):
+                break
+            if self.is_sound.all():
+                self.counts = np.diff(np.searchsorted(self.ends, bytes_of(pieces)[1], "right"))
+                self.is_sound = np.ones(len(pieces), bool)
+                break
 
     @property
     def ends(self) -> np.ndarray:
         """The byte at which each token ends."""
         return np.cumsum(pc.binary_length(self._bytes).to_numpy(), dtype=np.int64)
 
-    def spell(self, pieces: pa.Array) -> np.ndarray:
-        """Whether each piece is what its tokens' bytes add up to."""
-        return pc.equal(_joined(self._bytes, offsets_of(self.counts)), pieces).to_numpy(zero_copy_only=False)
-
     def keep(self, pieces: np.ndarray) -> None:
         """Leave all other pieces without tokens."""
         tokens = np.repeat(pieces, self.counts)
@@ -163,6 +181,13 @@ def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, np.insert(cuts, before, borders)), before + np.arange(len(borders))
 
 
+def _runs_of(pieces: pa.Array, longest: int) -> np.ndarray:
+    """The borders of runs that ``_words_of`` would cut into the same pieces. White space ends a run."""
+    data, borders = bytes_of(pieces)
+    is_border = (np.arange(len(borders)) % longest == 0) | _BLANK_ENDINGS[data[borders - 2], data[borders - 1]]
+    return np.union1d(np.flatnonzero(is_border), [len(pieces)])
+
+
 def _byte_level_spellings(tokenizer: Tokenizer) -> pa.Array:
     hidden = sorted(set(range(256)).difference(_VISIBLE_BYTES))
     as_latin = dict(zip(count(256), hidden))
