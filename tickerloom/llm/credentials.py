@@ -152,12 +152,13 @@ def learn_formats(
 
 def _sampled(values: DataFrame, max_examples: int, max_chars: int) -> dict[str | None, list[str]]:
     """Each kind's values are counted and then thinned out where they lie, to about twice as many as are wanted."""
-    lots = derive(values, lot="pmod(xxhash64(value), 4294967296) / 4294967296")
-    wanted = f"least({max_examples}, {max_chars} / avg(length(value)))"
-    shares = lots.groupBy(F.col("kind").alias("counted")).agg(*named(share=f"(2 * {wanted} + 50) / count(*)"))
-    thinned = lots.join(F.broadcast(shares), F.expr("kind <=> counted AND lot < share"), "left_semi")
+    lots = derive(values, lot="shiftrightunsigned(xxhash64(value), 32)")
+    share = f"(2 * least({max_examples}, {max_chars} / avg(length(value))) + 50) / count(*)"
+    limits = lots.groupBy(F.col("kind").alias("counted")).agg(*named(limit=f"{share} * {2**32}"))
+    # Spark would push a semi-join below the values' shuffle, and then scan the texts once for either side.
+    thinned = lots.join(F.broadcast(limits), F.expr("kind <=> counted AND lot < limit")).select("lot", "value", "kind")
     examples, chars = defaultdict(list), Counter()
-    for kind, value, _ in sorted(thinned.collect(), key=itemgetter("lot", "value")):
+    for _, value, kind in sorted(thinned.collect(), key=itemgetter(0, 1)):
         if len(examples[kind]) < max_examples and chars[kind] < max_chars:
             examples[kind].append(value)
             chars[kind] += len(value)
