@@ -11,7 +11,6 @@ ordinary words, so they must also beat an automaton of such words.
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 from math import log2
 from operator import itemgetter
 from typing import NamedTuple
@@ -33,6 +32,7 @@ _ASSIGNMENT = re.compile(
 _MIN_ASSIGNED_CHARS = 6
 # Chance picks a value's length from this many, or from as many as it has characters.
 _LENGTHS = 128
+_REMEMBERED_VALUES = 2**17
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 _WORD = re.compile(r"\b[A-Za-z]{4,}")
 _WORD_KIND = "\0word"
@@ -57,6 +57,7 @@ class Formats:
         letters = re.escape("".join(sorted(set().union(*known))))
         self.least = min(map(len, known), default=1)
         self.runs = [re.compile(f"[A-Za-z0-9+/_\\-{more}]{{{self.least},}}") for more in (letters, "") if known]
+        self._margins: dict[str, float | None] = {}
 
     def best(self, value: str, rival: Automaton | None = None) -> tuple[float | None, str | None]:
         """By how many bits the likeliest format beats chance and a rival, by default the background; and its kind.
@@ -71,14 +72,14 @@ class Formats:
         by_chance = -len(value) * log2(alphabet or len(set(value))) - log2(max(len(value), _LENGTHS))
         return bits - max(by_chance, (rival or self.background).log_likelihood(value)), kind
 
-
-@lru_cache(maxsize=2**17)
-def _stands_out(formats: Formats, value: str, min_bits: float) -> bool:
-    """Whether a format explains a value that much better than background, chance and ordinary words."""
-    bits, kind = formats.best(value) if len(value) >= formats.least else (None, None)
-    if kind is None or bits < min_bits:
-        return False
-    return formats.automata[kind].log_likelihood(value) - formats.words.log_likelihood(value) >= min_bits
+    def stands_out(self, value: str, min_bits: float) -> bool:
+        """Whether a format explains a value that much better than background, chance and ordinary words."""
+        if value not in self._margins:
+            if len(self._margins) >= _REMEMBERED_VALUES:
+                self._margins.clear()
+            self._margins[value] = self.best(value)[0] if len(value) >= self.least else None
+        bits = self._margins[value]
+        return bits is not None and bits >= min_bits and self.best(value, self.words)[0] >= min_bits
 
 
 def find_secrets(docs: DataFrame, formats: Formats | None = None, *, min_bits: float = 8.0) -> DataFrame:
@@ -109,7 +110,7 @@ def find_secrets(docs: DataFrame, formats: Formats | None = None, *, min_bits: f
                 reported[start:end] = b"\1" * (end - start)
                 yield kind or f"like_{likeliest}", start, end, bits
         for runs in formats.runs:
-            likely = {run for run in set(runs.findall(text)) if _stands_out(formats, run.rstrip("."), min_bits)}
+            likely = {run for run in set(runs.findall(text)) if formats.stands_out(run.rstrip("."), min_bits)}
             for run in runs.finditer(text) if likely else ():
                 start, value = run.start(), run[0].rstrip(".")
                 if run[0] in likely and not any(reported[start : run.end()]):
