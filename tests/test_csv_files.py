@@ -3,6 +3,7 @@
 import math
 import random
 import struct
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,11 +12,12 @@ from pyspark.errors import PythonException
 
 from tests import markets
 from tests.compare import assert_same_rows, by_sql
+from tickerloom.concurrency import side_by_side
 from tickerloom.functions.csv_text import parse_decimal, plain_decimal
 from tickerloom.operators.csv_lines import parse_lines
 from tickerloom.plans import landed, panels, prices
 from tickerloom.session import session_with
-from tickerloom.sources import csv_splits
+from tickerloom.sources import csv_splits, named_files
 from tickerloom.sources.csv_folders import read_files, read_ticker_files, write_ticker_files
 from tickerloom.sources.named_files import NamedFilesWriter, write_named_files
 
@@ -56,6 +58,15 @@ def test_a_failed_job_leaves_the_folder_as_it_was(spark, tmp_path, paths):
     assert [path.name for path in tmp_path.iterdir()] == ["a"] and contents(tmp_path) == {"a": "old"}
 
 
+def test_several_threads_of_a_new_session_can_begin_to_write_at_once(spark):
+    def register(session) -> None:
+        with named_files._registered(session):
+            pass
+
+    for _ in range(10):
+        side_by_side(spark, *[partial(register, spark.newSession())] * 8)
+
+
 def test_any_double_is_written_without_an_exponent_and_read_back_unchanged(spark):
     dice = random.Random(0)
     numbers = [*filter(math.isfinite, (struct.unpack("d", dice.randbytes(8))[0] for _ in range(2000)))]
