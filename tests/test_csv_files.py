@@ -5,13 +5,15 @@ import random
 import struct
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, StreamingQueryException
 
 from tests import markets
 from tests.compare import assert_same_rows, by_sql
+from tests.stops import Stopped
 from tickerloom.concurrency import side_by_side
 from tickerloom.functions.csv_text import parse_decimal, plain_decimal
 from tickerloom.operators.csv_lines import parse_lines
@@ -20,6 +22,8 @@ from tickerloom.session import session_with
 from tickerloom.sources import csv_splits, named_files
 from tickerloom.sources.csv_folders import read_files, read_ticker_files, write_ticker_files
 from tickerloom.sources.named_files import NamedFilesWriter, write_named_files
+from tickerloom.sources.outputs import OutputFolder
+from tickerloom.streaming import landed as file_streams
 
 
 def contents(folder: Path) -> dict[str, str]:
@@ -135,3 +139,26 @@ def test_a_large_file_is_imported_once_with_the_ids_that_it_would_get_whole(spar
     strict = session_with(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"})
     for _ in range(2):
         assert_same_rows(landed.import_csv_feed(strict, "unused", folder=downloads, output_dir=str(tmp_path)), whole)
+
+
+def test_large_files_in_a_watched_folder_are_read_in_splits_and_once(spark, downloads, tmp_path, monkeypatch):
+    def save_half(lines, path):
+        landed.save_lines(lines.where("line_no % 2 = 0"), path)
+        raise Stopped("stopped while writing")
+
+    whole = landed.by_outcome(parse_lines(read_files(spark, downloads)))
+    monkeypatch.setattr(csv_splits, "WHOLE_FILE_BYTES", 1000)
+    strict = session_with(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"})
+    output = OutputFolder(strict, tmp_path / "output")
+    with mock.patch.object(file_streams, "save_lines", save_half):
+        with pytest.raises(StreamingQueryException, match="stopped while writing"):
+            file_streams.append_new_files(strict, downloads, output)
+    for _ in range(2):
+        file_streams.append_new_files(strict, downloads, output)
+        assert_same_rows(spark.read.parquet(output.path("stacked_lines")).select(whole.columns), whole)
+
+
+def test_a_watched_folder_is_not_stacked_where_a_file_sink_would_hide_the_rows(spark, downloads, tmp_path):
+    (tmp_path / "stacked_lines" / "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="another output_dir"):
+        file_streams.append_new_files(spark, downloads, OutputFolder(spark, tmp_path))

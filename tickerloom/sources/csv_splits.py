@@ -4,13 +4,13 @@ A task that reads one split knows neither its file's header nor how many lines c
 small summary per split, which is joined back to the lines.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tickerloom.functions.sql import derive, named
 from tickerloom.operators.csv_lines import BAR_FILE_COLUMNS, CsvColumn, parse_lines, parse_numbered, with_places
+from tickerloom.sources.csv_folders import without_wildcards
 from tickerloom.sources.outputs import OutputFolder
 
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -31,8 +31,7 @@ def parse_files(found: DataFrame, columns: Sequence[CsvColumn] = BAR_FILE_COLUMN
 
 def _numbered_lines(large: DataFrame, paths: list[str], columns: Sequence[CsvColumn]) -> DataFrame:
     spark = large.sparkSession
-    without_wildcards = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    read = spark.read.text(without_wildcards, lineSep="\n").selectExpr(
+    read = spark.read.text(without_wildcards(paths), lineSep="\n").selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS position",

@@ -4,24 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.sql import named
 from tickerloom.operators.csv_lines import parse_lines
-from tickerloom.plans.landed import STACKED_COLUMNS, accepted, by_outcome
+from tickerloom.plans.landed import STACKED_COLUMNS, accepted, by_outcome, save_lines
 from tickerloom.sources import files
-from tickerloom.sources.csv_folders import lay_out_files, watch_files
+from tickerloom.sources.csv_folders import lay_out_files, read_paths, watch_files
+from tickerloom.sources.csv_splits import parse_files
 from tickerloom.sources.feeds import DEFAULT_BATCHES, file_stream, in_waves
 from tickerloom.sources.outputs import OutputFolder
 from tickerloom.sources.tables import LANDED_FILES
 from tickerloom.streaming.runs import run_until_caught_up
 
+_TABLE = "stacked_lines"
 
-def append_new_files(spark: SparkSession, folder: str, output: OutputFolder) -> DataFrame:
-    """Append the lines of the folder's new CSV files to ``stacked_lines``, and return all bars stacked so far.
 
-    Spark's file sink logs which files each micro-batch wrote, so a stop neither loses a file nor appends it twice.
+def append_new_files(spark: SparkSession, folder: str, output: OutputFolder) -> None:
+    """Append the lines of the folder's new CSV files, whatever their size, to ``stacked_lines``.
+
+    The stream's checkpoint decides which files make up a micro-batch. They are then read like any others, large ones
+    in splits. A batch that is repeated after a stop overwrites its own folder, so no file is lost or appended twice.
     """
     files.require(spark, folder, "the watched folder")
-    lines, path = by_outcome(parse_lines(watch_files(file_stream(spark), folder))), output.path("stacked_lines")
-    run_until_caught_up(lines.writeStream.format("parquet").partitionBy("outcome").option("path", path), output)
-    return accepted(spark.read.schema(lines.schema).parquet(path)).select(*STACKED_COLUMNS)
+    table = output.path(_TABLE)
+    if files.exists(spark, f"{table}/_spark_metadata"):
+        raise ValueError(f"{table} belongs to a file sink, whose log would hide new batches; use another output_dir")
+    files.make_folder(spark, table)
+
+    def append(new: DataFrame, batch_id: int) -> None:
+        # These are the paths that the stream itself keeps on the driver for this batch.
+        paths = [path for (path,) in new.collect()]
+        save_lines(parse_files(read_paths(spark, paths)), f"{table}/batch={batch_id}")
+
+    run_until_caught_up(watch_files(file_stream(spark), folder).writeStream.foreachBatch(append), output)
+
+
+def stacked_bars(output: OutputFolder) -> DataFrame:
+    """All the bars that ``append_new_files`` has stacked so far."""
+    schema = by_outcome(parse_lines(output.spark.createDataFrame([], LANDED_FILES.schema))).schema
+    return accepted(output.spark.read.schema(schema).parquet(output.path(_TABLE))).select(*STACKED_COLUMNS)
 
 
 def stream_landed_files(
@@ -35,15 +53,15 @@ def stream_landed_files(
     """Append each new CSV file's bars to the stacked history exactly once, and summarise that history by date.
 
     Without ``folder``, the files archived in the ``landed_files`` table land again, in the order of their first
-    landing. Damaged lines go to ``stacked_lines/outcome=rejected`` with file name and reason.
+    landing. Damaged lines go to ``stacked_lines/batch=N/outcome=rejected`` with file name and reason.
     """
     output = OutputFolder(spark, OutputFolder(spark, output_dir).path("landed_files"))
     if folder is None:
         archive = in_waves(LANDED_FILES.read(spark, data_dir), LANDED_FILES.delivered_at, batches)
         for wave in range(batches):
             lay_out_files(archive.where(f"wave = {wave}"), output.path("inbox"))
-            bars = append_new_files(spark, output.path("inbox"), output)
+            append_new_files(spark, output.path("inbox"), output)
     else:
-        bars = append_new_files(spark, folder, output)
+        append_new_files(spark, folder, output)
     counts = named(bars="count(*)", tickers="count(DISTINCT ticker)", priced_bars="count(close)")
-    return bars.groupBy("date").agg(*counts)
+    return stacked_bars(output).groupBy("date").agg(*counts)
