@@ -12,6 +12,7 @@ from tests import markets
 from tests.compare import assert_same_rows, by_sql
 from tests.plans import plan_of, rows_scanned
 from tests.stops import Stopped, stop_while_writing
+from tickerloom.operators import universes
 from tickerloom.plans import landed, panels, updates
 from tickerloom.session import session_with
 from tickerloom.sources.bucketed import (
@@ -23,6 +24,7 @@ from tickerloom.sources.bucketed import (
     save_bucketed,
 )
 from tickerloom.sources.outputs import OutputFolder
+from tickerloom.sources.parquet import append_to_log
 from tickerloom.sources.tables import PRICE_BARS
 
 PRICES = "ticker string, date date, close double"
@@ -111,6 +113,27 @@ def test_reading_one_ticker_of_an_imported_log_skips_the_row_groups_without_it(s
     assert rows_scanned(log.where("ticker = 'T201'")) == 0
 
 
+@pytest.mark.parametrize("arrangement", ["log", "changes"])
+def test_seeking_the_first_and_the_last_ticker_skips_most_of_those_between(spark, tmp_path, arrangement):
+    rows = spark.range(32_000).selectExpr("printf('T%04d', id % 3200) AS ticker", "id").repartition(32, "ticker")
+    if arrangement == "log":
+        append_to_log(rows, str(tmp_path / "stored"), "ticker")
+    else:
+        OutputFolder(spark, tmp_path).table("stored", rows.schema, ["ticker"]).write(0, rows)
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    names = ["T0000", "T3199", "it's ${env:HOME}", None, *(f"T1000 and {number}" for number in range(12))]
+    wanted = spark.createDataFrame([(name,) for name in names], "ticker string")
+
+    assert_same_rows(universes.seek_tickers(stored, wanted), stored.where("ticker IN ('T0000', 'T3199')"))
+    assert rows_scanned(universes.seek_tickers(stored, wanted)) < 32_000 / 4
+    assert rows_scanned(universes.seek_tickers(stored, wanted.limit(0))) == 0
+
+
+def test_a_refresh_of_too_many_tickers_to_name_gives_the_same_features(spark, odd_market, monkeypatch):
+    monkeypatch.setattr(universes, "MAX_SOUGHT_TICKERS", 0)
+    assert_same_rows(updates.refresh_stock_features(spark, odd_market), by_sql("refresh_stock_features", odd_market))
+
+
 def test_replacing_one_ticker_writes_its_row_once_and_no_other(spark, table):
     before = data_files(table.path)
     table.write(table.next_batch(), prices(spark, c=2))

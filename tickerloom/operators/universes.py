@@ -1,12 +1,14 @@
 """Ticker lists ("universes") and their members."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions.sql import struct
 from tickerloom.operators.bloom import bloom_semi_join
 from tickerloom.operators.skew import input_bytes
 
 MIN_FILTERED_BYTES = 32 * 2**20
+MAX_SOUGHT_TICKERS = 1000
 
 # A list's distinct entries in file order. Only outer blanks are trimmed; tickers otherwise compare exactly.
 _ENTRIES = r"array_distinct(array_remove(transform(split(content, ','), entry -> btrim(entry, ' \t\r\n')), ''))"
@@ -52,6 +54,19 @@ def skip_other_tickers(log: DataFrame, tickers: DataFrame) -> DataFrame:
     return bloom_semi_join(log, tickers, "ticker") if input_bytes(log) >= MIN_FILTERED_BYTES else log
 
 
+def seek_tickers(stored: DataFrame, tickers: DataFrame) -> DataFrame:
+    """``skip_other_tickers`` for an update, which mostly concerns a few tickers of a large stored table.
+
+    Up to ``MAX_SOUGHT_TICKERS`` go into the scan by name. Parquet's Bloom filters, dictionaries and page indexes then
+    leave the other tickers' data unread, and without any ticker nothing is read. More take the Bloom semi-join.
+    """
+    # A null would match nothing, and yet keep Parquet from skipping anything.
+    names = [ticker for (ticker,) in tickers.select("ticker").dropna().take(MAX_SOUGHT_TICKERS + 1)]
+    if len(names) > MAX_SOUGHT_TICKERS:
+        return bloom_semi_join(stored, tickers, "ticker")
+    return stored.where(F.col("ticker").isin(names))
+
+
 def sample_members(members: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw up to ``size`` members of each list, numbered by ``draw_no``. The draw depends on the seed alone."""
     if size < 1:

@@ -10,10 +10,9 @@ from tickerloom.concurrency import side_by_side
 from tickerloom.functions.sql import derive, named
 from tickerloom.functions.windows import BY_TICKER
 from tickerloom.operators.bars import align_bars, current_bars, undated
-from tickerloom.operators.bloom import bloom_semi_join
 from tickerloom.operators.deliveries import without_nan
 from tickerloom.operators.features import price_features, with_smooth_close
-from tickerloom.operators.universes import restrict_to
+from tickerloom.operators.universes import restrict_to, seek_tickers
 from tickerloom.plans.market import Market
 from tickerloom.settings import Study
 from tickerloom.sources.changes import ChangeTable
@@ -84,7 +83,7 @@ def refresh_features(table: ChangeTable, market: Market, arrivals: DataFrame, ou
     """
     arrived = arrivals.where(market.sessions.includes()).select("ticker").distinct()
     touched = output.save("refreshed_tickers", restrict_to(arrived, market.listed))
-    their_bars = bloom_semi_join(market.read(PRICE_BARS), touched, "ticker")
+    their_bars = seek_tickers(market.read(PRICE_BARS), touched)
     table.write(table.next_batch(), derive(_features_of(market, their_bars, touched), refreshed="true"))
 
 

@@ -1,14 +1,13 @@
 """Paper trading on a stream of signal bars."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.columns import SIGNAL_RECENCY, TICKER_DAY
 from tickerloom.functions.sql import derive, named
 from tickerloom.functions.windows import BY_TICKER, SO_FAR, over
 from tickerloom.operators.accounts import can_resume, ledger
 from tickerloom.operators.deliveries import latest
-from tickerloom.operators.universes import restrict_to, skip_other_tickers
+from tickerloom.operators.universes import restrict_to, seek_tickers
 from tickerloom.settings import Study, TradingRules
 from tickerloom.sources.changes import ChangeTable
 from tickerloom.sources.feeds import DEFAULT_BATCHES
@@ -71,11 +70,10 @@ def stream_account_state(
 
 
 def _current_rows_of(wanted: DataFrame, table: ChangeTable, batches: str = "true") -> DataFrame:
-    """A table's current rows of some distinct tickers. Only their range of each file is read, and without any, none."""
+    """A table's current rows of some distinct tickers."""
     tickers = wanted.select("ticker")
-    lowest, highest = tickers.selectExpr("min(ticker)", "max(ticker)").first()
-    in_range = table.changes().where(batches).where(F.col("ticker").between(lowest, highest))
-    return restrict_to(latest(skip_other_tickers(in_range, tickers), table.key, ["batch"]), tickers).drop("batch")
+    theirs = seek_tickers(table.changes().where(batches), tickers)
+    return restrict_to(latest(theirs, table.key, ["batch"]), tickers).drop("batch")
 
 
 def _accounts_after(traded: DataFrame, before: DataFrame) -> DataFrame:
