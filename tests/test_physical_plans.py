@@ -42,6 +42,11 @@ def test_a_sweep_shuffles_the_bars_no_more_often_than_one_run(large, sample_mark
     assert shuffle_keys(trading.barrier_sweep(large, sample_market)) == ["ticker", "ticker, date"]
 
 
+def test_the_smoothing_sweep_adds_no_shuffle_to_those_that_align_the_bars(large, sample_market):
+    aligned = Market(large, sample_market).aligned_bars
+    assert shuffle_keys(labels.label_smoothing_sweep(large, sample_market)) == shuffle_keys(aligned)
+
+
 def test_each_account_is_folded_once_without_unpacking_its_bars_at_every_step(large, sample_market):
     plan = plan_of(trading.trade_statistics(large, sample_market))
     assert plan.count("aggregate(sequence(") == 1

@@ -40,6 +40,13 @@ def smoothed(series: Column | str, terms: int) -> Column:
     return fourier_low_pass(series)
 
 
+def smoothed_series(rows: DataFrame, cutoffs: Mapping[str, int]) -> DataFrame:
+    """One row per ticker: its rows in date order as ``days``, and under each name its closes at that cut-off."""
+    others = [column for column in rows.columns if column not in TICKER_DAY]
+    series = rows.groupBy("ticker").agg(*named(days=f"sort_array(collect_list(struct(date, {', '.join(others)})))"))
+    return series.withColumns({name: smoothed("days.close", terms) for name, terms in cutoffs.items()})
+
+
 def smooth_closes(rows: DataFrame, cutoffs: Mapping[str, int]) -> DataFrame:
     """For each name and cut-off, add the smoothed ``close`` as ``<name>`` and its next move as ``<name>_change``.
 
@@ -47,10 +54,7 @@ def smooth_closes(rows: DataFrame, cutoffs: Mapping[str, int]) -> DataFrame:
     no shuffle. Only the closes go to Python, and not even they for a cut-off whose columns nothing reads. Make this the
     last step that works ticker by ticker, since Spark forgets at a Python function how rows are partitioned.
     """
-    others = [column for column in rows.columns if column not in TICKER_DAY]
-    series = rows.groupBy("ticker").agg(*named(days=f"sort_array(collect_list(struct(date, {', '.join(others)})))"))
-    curves = series.withColumns({name: smoothed("days.close", terms) for name, terms in cutoffs.items()})
-    by_day = curves.selectExpr("ticker", *cutoffs, "posexplode(days) AS (place, day)")
+    by_day = smoothed_series(rows, cutoffs).selectExpr("ticker", *cutoffs, "posexplode(days) AS (place, day)")
     levels = (f"{name}[place] AS {name}" for name in cutoffs)
     changes = (f"get({name}, place + 1) - {name}[place] AS {name}_change" for name in cutoffs)
     return by_day.selectExpr("ticker", "day.*", *levels, *changes)

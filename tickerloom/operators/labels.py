@@ -8,17 +8,8 @@ from pyspark.sql import DataFrame
 from tickerloom.columns import TICKER_DAY
 from tickerloom.functions.numbers import direction, snap_to_zero
 from tickerloom.functions.sql import derive, literal, named, struct
-from tickerloom.functions.windows import (
-    BY_TICKER,
-    SO_FAR,
-    centered_average,
-    following,
-    forward_difference,
-    forward_sum,
-    over,
-    previous,
-)
-from tickerloom.operators.fourier import smooth_closes
+from tickerloom.functions.windows import BY_TICKER, centered_average, following, forward_difference, forward_sum
+from tickerloom.operators.fourier import smooth_closes, smoothed_series
 from tickerloom.settings import LabelMethod
 
 STOCK_AVERAGE_WIDTH = 7
@@ -92,30 +83,30 @@ def method_agreement(labelled: DataFrame) -> DataFrame:
 def smoothing_sweep(bars: DataFrame, widths: Sequence[int], cutoffs: Sequence[int]) -> DataFrame:
     """Per ticker and smoother setting, the number of up labels, of label changes, and the longest unchanged run.
 
-    The settings are columns until the last step, so they share one sort and one aggregation.
+    All of that is read off one array of labels per setting, so bars that are partitioned by ticker are not shuffled.
     """
-    averages = {f"average_{width}": width for width in widths}
-    fouriers = {f"fourier_{terms}": terms for terms in cutoffs}
-    settings = {name: ("moving_average", width) for name, width in averages.items()}
-    settings |= {name: ("fourier", terms) for name, terms in fouriers.items()}
-
     labelled = bars.select(*TICKER_DAY, "close")
-    for name, width in averages.items():
-        labelled = by_moving_average(labelled, name, width)
-    flips = {f"{name}_flip": f"{name} != {previous(name)}" for name in settings}
-    marked = derive(by_fourier(labelled, fouriers), row_no=f"row_number() {over()}", **flips)
-    run_starts = {name: f"max(IF({name}_flip, row_no, 1)) {over(frame=SO_FAR)}" for name in settings}
-    measured = derive(marked, **{f"{name}_run": f"row_no - {start} + 1L" for name, start in run_starts.items()})
-
-    summaries = (
-        struct(
-            smoother=literal(smoother),
-            setting=literal(setting),
-            ups=f"sum({name})",
-            flips=f"count_if({name}_flip)",
-            longest_run=f"max({name}_run)",
-        )
-        for name, (smoother, setting) in settings.items()
+    for width in widths:
+        labelled = by_moving_average(labelled, f"average_{width}", width)
+    series = smoothed_series(labelled, {f"fourier_{terms}": terms for terms in cutoffs})
+
+    labels = {("moving_average", width): f"days.average_{width}" for width in widths}
+    labels |= {("fourier", terms): _next_moves(f"fourier_{terms}") for terms in cutoffs}
+    settings = (
+        struct(smoother=literal(smoother), setting=literal(setting), digits=f"array_join({of_days}, '')")
+        for (smoother, setting), of_days in labels.items()
+    )
+    spelled = series.selectExpr("ticker", f"inline(array({', '.join(settings)}))")
+    measures = named(
+        ups="bigint(length(replace(digits, '0')))",
+        flips="size(runs) - 1L",
+        longest_run="bigint(array_max(transform(runs, run -> length(run))))",
     )
-    by_ticker = measured.groupBy("ticker").agg(*named(settings=f"array({', '.join(summaries)})"))
-    return by_ticker.selectExpr("ticker", "inline(settings)")
+    in_runs = derive(spelled, runs="regexp_extract_all(digits, '0+|1+', 0)")
+    return in_runs.select("ticker", "smoother", "setting", *measures)
+
+
+def _next_moves(prices: str) -> str:
+    """SQL for the direction from each element of an array to the next."""
+    rises = direction("later - now", PRICE_TOLERANCE)
+    return f"zip_with({prices}, slice({prices}, 2, size({prices})), (now, later) -> {rises})"
