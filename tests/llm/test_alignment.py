@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import documents, odd_rows, prose, rows_of, table_of
 from tickerloom.llm.aligner import Aligner
 from tickerloom.llm.alignment import align_tokenizers
-from tickerloom.llm.jobs import ALIGNED_TOKENIZERS
+from tickerloom.llm.jobs import ALIGNED_TOKENIZERS, align_tokens
 from tickerloom.llm.pair_counts import merge_runs
 from tickerloom.llm.token_files import tokenizer_file
 
@@ -43,6 +43,7 @@ def forgetful_aligner() -> Aligner:
     return Aligner(Path(paths()[0]).read_text(encoding="utf-8"), Path(paths()[1]).read_bytes(), True, 20_000)
 
 
+@cache
 def align_whole(text: str | None) -> tuple[int, int, list[str], list[tuple[int, int]]]:
     """The numbers of tokens, the groups and the links, found by noting for every byte which tokens cover it."""
     a, b = tokenizers()
@@ -74,6 +75,18 @@ def by_whole_texts(texts: list[str | None]) -> list[tuple]:
     return [summary(*alignment) for alignment in aligned]
 
 
+def id_pairs_of(texts: list[str | None]) -> list[tuple]:
+    partners = defaultdict(Counter)
+    for text in texts:
+        for a, b in align_whole(text)[3]:
+            partners[b][a] += 1
+    return sorted(
+        (b, a, count, count / counts.total(), count == max(counts.values()))
+        for b, counts in partners.items()
+        for a, count in counts.items()
+    )
+
+
 @pytest.mark.parametrize("options", [{}, {"by_word": True, "buffer_links": 1, "fan_in": 2}])
 def test_every_number_and_group_is_that_of_whole_texts_and_one_dictionary(spark, options):
     dice = random.Random(0)
@@ -82,7 +95,8 @@ def test_every_number_and_group_is_that_of_whole_texts_and_one_dictionary(spark,
     table = table_of(rows).to_pydict()
     expected = [(doc_id, *found) for doc_id, found in zip(table["doc_id"], by_whole_texts(table["text"]))]
     found = align_tokenizers(documents(spark, rows).repartition(7), *paths(), **options)
-    assert Counter(tuple(row.values()) for row in rows_of(found)) == Counter(expected)
+    assert Counter(tuple(row.values()) for row in rows_of(found.documents)) == Counter(expected)
+    assert sorted(tuple(row.values()) for row in rows_of(found.id_pairs)) == id_pairs_of(table["text"])
     assert expected[300] == (300, 0, 0, 0, 0, 0, 0, "")
 
 
@@ -94,9 +108,12 @@ def test_aligning_by_word_changes_nothing_even_if_words_are_forgotten(texts):
         assert tuple(row.values()) == (n_a, n_b, len(groups), ";".join(groups), [b << 20 | a for a, b in links])
 
 
-def test_links_that_tie_for_the_highest_count_are_all_best(spark):
+def test_links_that_tie_for_the_highest_count_are_all_best(spark, tmp_path):
     # B has one token for this word, and A two.
-    (row,) = rows_of(align_tokenizers(documents(spark, ["für"]), *paths()))
+    documents(spark, ["für"]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = rows_of(align_tokens(spark, str(tmp_path), output_dir=str(tmp_path / "output")))
+    written = spark.read.parquet(str(tmp_path / "output" / "id_pairs")).select("count", "share", "is_best")
+    assert written.collect() == [(1, 1 / row["n_a"], True)] * row["n_a"]
     assert (row["n_b"], row["n_groups"]) == (1, 1) and row["n_a"] == row["n_best"] == row["count_sum"] > 1
 
 
@@ -111,8 +128,9 @@ def test_merging_runs_adds_up_equal_pairs_in_order(runs, frame_size):
 
 @pytest.mark.parametrize("rows", [[], [None, ""]])
 def test_a_table_without_tokens_keeps_its_rows(spark, rows):
-    found = rows_of(align_tokenizers(documents(spark, rows), *paths(), by_word=True).drop("doc_id"))
-    assert [tuple(row.values()) for row in found] == [(0, 0, 0, 0, 0, 0, "")] * len(rows)
+    found, id_pairs = align_tokenizers(documents(spark, rows), *paths(), by_word=True)
+    assert [tuple(row.values()) for row in rows_of(found.drop("doc_id"))] == [(0, 0, 0, 0, 0, 0, "")] * len(rows)
+    assert id_pairs.isEmpty()
 
 
 def test_a_vocabulary_with_a_token_of_two_words_is_not_run_by_word():

@@ -6,6 +6,7 @@ texts are tokenized once and never shuffled. Their links are counted as compress
 
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.functions.sql import derive
 from tickerloom.llm.aligner import Aligner
-from tickerloom.llm.pair_counts import ROW_BITS, RUN, contributions, spill
+from tickerloom.llm.pair_counts import ROW_BITS, RUN, PairCounts, spill
 from tickerloom.llm.tables import texts_of
 from tickerloom.llm.words import text_chunks
 from tickerloom.sources.outputs import OutputFolder
@@ -28,6 +29,21 @@ _ROWS_PER_TASK = 2**36
 _CHUNK_BYTES = 2**21
 
 
+class Alignment(NamedTuple):
+    """What ``align_tokenizers`` finds. Both tables come from the same pass over the texts.
+
+    Attributes:
+        documents: Per input row: ``doc_id``, the tokens ``n_a`` and ``n_b``, ``n_groups``, ``n_links``, the ``n_best``
+            links whose count is the highest of their B id, ties included, the ``count_sum`` over all its links, and
+            the ids of the ``groups`` as ``a1,a2|b1;a3|b2,b3``.
+        id_pairs: Each linked ``b_id`` and ``a_id`` with their ``count``, its ``share`` of that B id's links, and
+            whether it ``is_best`` among those. The shares are a sparse matrix that takes B's vocabulary to A's.
+    """
+
+    documents: DataFrame
+    id_pairs: DataFrame
+
+
 def align_tokenizers(
     docs: DataFrame,
     byte_level_path: str,
@@ -37,7 +53,7 @@ def align_tokenizers(
     by_word: bool = False,
     buffer_links: int = 2**22,
     fan_in: int = 64,
-) -> DataFrame:
+) -> Alignment:
     """Encode every text with tokenizers A and B, and relate their tokens by the bytes that they cover.
 
     Wherever tokens of both end at the same byte, a *group* ends. Every A token and B token that overlap are a *link*,
@@ -56,11 +72,6 @@ def align_tokenizers(
             after a word makes both tokenizers start anew. Vocabularies with a token across such a space are refused.
         buffer_links: How many links a task collects before it spills them. It changes no result.
         fan_in: About how many runs are merged at a time. It changes no result either.
-
-    Returns:
-        Per input row: ``doc_id``, the tokens ``n_a`` and ``n_b``, ``n_groups``, ``n_links``, the ``n_best`` links
-        whose count is the highest of their B id, ties included, the ``count_sum`` over all its links, and the ids of
-        the ``groups`` as ``a1,a2|b1;a3|b2,b3``.
     """
     if buffer_links < 1 or fan_in < 2:
         raise ValueError("buffer_links must be at least 1 and fan_in at least 2")
@@ -76,9 +87,10 @@ def align_tokenizers(
 
     spilled = derive(texts_of(docs).mapInArrow(align, from_arrow_schema(_SPILLED)), groups=keep)
     stored = OutputFolder(spark).save("alignments", spilled)
-    sums = contributions(stored.where("radix IS NOT NULL").select(RUN.names), fan_in)
-    counted = stored.where("row IS NOT NULL").join(sums, "row", "left").fillna(0, ["n_best", "count_sum"])
-    return counted.select("doc_id", *_COUNTS, "n_best", "count_sum", "groups")
+    counts = PairCounts(stored.where("radix IS NOT NULL").select(RUN.names), fan_in)
+    counted = stored.where("row IS NOT NULL").join(counts.by_row(), "row", "left").fillna(0, ["n_best", "count_sum"])
+    id_pairs = counts.by_pair().withColumnsRenamed({"major": "b_id", "minor": "a_id"})
+    return Alignment(counted.select("doc_id", *_COUNTS, "n_best", "count_sum", "groups"), id_pairs)
 
 
 def _align_and_spill(

@@ -119,12 +119,17 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(_documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", *digest)
 
 
-def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Align each document's tokens under the two ``ALIGNED_TOKENIZERS``, and say how usual its links are."""
+def align_tokens(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Align each document's tokens under the two ``ALIGNED_TOKENIZERS``, and say how usual its links are.
+
+    With ``output_dir``, the map between the two vocabularies is written there as ``id_pairs``.
+    """
     digest = "IF(groups = '', '', sha2(groups, 256))"
     paths = map(tokenizer_file, ALIGNED_TOKENIZERS)
     aligned = align_tokenizers(_documents(spark, data_dir), *paths, keep=digest, by_word=True)
-    return aligned.withColumnRenamed("groups", "groups_sha256")
+    if output_dir:
+        OutputFolder(spark, output_dir).save("id_pairs", aligned.id_pairs)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

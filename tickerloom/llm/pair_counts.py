@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.functions.sql import derive, named
 from tickerloom.llm.spread import shuffle_tasks
@@ -34,6 +35,7 @@ RUN = pa.schema(
     {"radix": pa.int32(), "first_row": pa.int64(), "counts": pa.list_(pa.binary()), "records": pa.list_(pa.binary())}
 )
 
+_PAIRS = pa.schema({"major": "int32", "minor": "int32", "count": "int64", "share": "double", "is_best": "bool"})
 _PAIRS_PER_FRAME = 2**14
 
 Frame = tuple[np.ndarray, np.ndarray]
@@ -64,21 +66,28 @@ def spill(occurrences: np.ndarray, first_row: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(list(map(run_of, np.unique(radixes).tolist())), RUN)
 
 
-def contributions(runs: DataFrame, fan_in: int) -> DataFrame:
-    """Per ``row`` with a pair: ``count_sum`` over its occurrences, and the ``n_best`` of their major's highest count.
+class PairCounts:
+    """The counts of all pairs in a stored table of runs. They are merged once, about ``fan_in`` runs in one task."""
 
-    ``runs`` must be a stored table. About ``fan_in`` runs meet in one task.
-    """
-    (spills,) = runs.groupBy("radix").count().selectExpr("coalesce(max(count), 1)").first()
-    lanes = -(-spills // fan_in)
-    laned = derive(runs, lane=f"int(pmod(xxhash64(first_row), {lanes}))")
-    merged, left = _merge_lanes(laned), lanes
-    while left > 1:
-        merged, left = _merge_lanes(derive(merged, lane=f"int(lane DIV {fan_in})")), -(-left // fan_in)
-    totals = saved(merged, "pair_counts").selectExpr("radix", f"explode(sequence(0, {lanes - 1})) AS lane", "counts")
-    shares = _by_lane(laned).cogroup(_by_lane(totals))
-    sent = shares.applyInArrow(_send_back, "row bigint, n_best bigint, count_sum bigint")
-    return sent.groupBy("row").agg(*named(n_best="sum(n_best)", count_sum="sum(count_sum)"))
+    def __init__(self, runs: DataFrame, fan_in: int):
+        (spills,) = runs.groupBy("radix").count().selectExpr("coalesce(max(count), 1)").first()
+        self._lanes = -(-spills // fan_in)
+        self._runs = derive(runs, lane=f"int(pmod(xxhash64(first_row), {self._lanes}))")
+        merged, left = _merge_lanes(self._runs), self._lanes
+        while left > 1:
+            merged, left = _merge_lanes(derive(merged, lane=f"int(lane DIV {fan_in})")), -(-left // fan_in)
+        self._totals = saved(merged, "pair_counts")
+
+    def by_row(self) -> DataFrame:
+        """Per ``row`` with a pair: ``count_sum`` over its occurrences, and the ``n_best`` that lead their major id."""
+        totals = self._totals.selectExpr("radix", f"explode(sequence(0, {self._lanes - 1})) AS lane", "counts")
+        shares = _by_lane(self._runs).cogroup(_by_lane(totals))
+        sent = shares.applyInArrow(_send_back, "row bigint, n_best bigint, count_sum bigint")
+        return sent.groupBy("row").agg(*named(n_best="sum(n_best)", count_sum="sum(count_sum)"))
+
+    def by_pair(self) -> DataFrame:
+        """``major``, ``minor``, their ``count``, its ``share`` of the major's, and whether it ``is_best`` of those."""
+        return self._totals.select("counts").mapInArrow(_list_pairs, from_arrow_schema(_PAIRS))
 
 
 def merge_runs(runs: Iterable[Iterable[Frame]]) -> Iterator[Frame]:
@@ -114,8 +123,7 @@ def _merge_lanes(runs: DataFrame) -> DataFrame:
 def _send_back(runs: pa.Table, totals: pa.Table) -> pa.Table:
     sent = [np.zeros((3, 0), np.int64)]
     pairs, counts = _whole(totals["counts"][0].as_py())
-    majors = run_starts(pairs >> ID_BITS)
-    is_best = counts == np.repeat(np.maximum.reduceat(counts, majors), np.diff(majors, append=len(pairs)))
+    is_best = counts == _over_major(np.maximum, pairs, counts)
     for first_row, frames, records in zip(runs["first_row"].to_pylist(), runs["counts"], runs["records"]):
         at = np.searchsorted(pairs, _whole(frames.as_py())[0])
         holders, steps, times = map(_unpack, records.as_py())
@@ -128,6 +136,19 @@ def _send_back(runs: pa.Table, totals: pa.Table) -> pa.Table:
     return pa.table(list(np.hstack(sent)), names=["row", "n_best", "count_sum"])
 
 
+def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for pairs, counts in map(_whole, batch["counts"].to_pylist()):
+            total, highest = (_over_major(fold, pairs, counts) for fold in (np.add, np.maximum))
+            yield pa.record_batch([*np.divmod(pairs, 2**ID_BITS), counts, counts / total, counts == highest], _PAIRS)
+
+
+def _over_major(fold: np.ufunc, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each of the sorted pairs, the fold of the counts of all those with its major id."""
+    majors = run_starts(pairs >> ID_BITS)
+    return np.repeat(fold.reduceat(counts, majors), np.diff(majors, append=len(pairs)))
+
+
 def _packed_frames(frames: Iterable[Frame]) -> Iterator[bytes]:
     for pairs, counts in frames:
         for start in range(0, len(pairs), _PAIRS_PER_FRAME):
