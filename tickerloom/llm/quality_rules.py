@@ -30,6 +30,8 @@ RULES = {
 
 # Cut-offs are whole thousandths, so a stratum of any size is summed up in that many rows per rule.
 _STEPS = 1000
+# A text with more distinct repeated windows than this finds their places by sorting. It changes no result.
+_SCANNED_REPEATS = 64
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -155,17 +157,33 @@ def _level(share: str) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the windows by their 64-bit hashes makes equal ones neighbours, so long texts take ``n log n`` steps."""
+    """Sorting the windows' 64-bit hashes makes equal ones neighbours, so long texts take ``n log n`` steps.
 
-    def window(word: Column, at: Column) -> Column:
-        return F.struct(F.xxhash64(word, words[at + 1], words[at + 2]).alias("hash"), at.alias("at"))
+    Most texts repeat no window or a few, so places are looked for only once the repeated hashes are known.
+    """
 
-    def covered(windows: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return entry["hash"].isin(F.get(windows, index - 1)["hash"], F.get(windows, index + 1)["hash"])
+    def repeated(ordered: Column) -> Column:
+        return F.array_distinct(F.filter(ordered, lambda value, index: value == F.get(ordered, index + 1)))
 
-        places = F.transform(F.filter(windows, has_twin), lambda entry: F.sequence(entry["at"], entry["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def starts(hashes: Column) -> Column:
+        return let(let(F.sort_array(hashes), repeated), lambda twins: _places_of_twins(hashes, twins))
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window)), covered)
+    windows = F.transform(first_words, lambda word, at: F.xxhash64(word, words[at + 1], words[at + 2]))
+    covered = F.transform(let(windows, starts), lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _places_of_twins(hashes: Column, twins: Column) -> Column:
+    """The places of the ``twins``, which are those of the hashes that occur more than once."""
+
+    def beside_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            return entry["hash"].isin(F.get(ordered, index - 1)["hash"], F.get(ordered, index + 1)["hash"])
+
+        return F.filter(ordered, has_twin)["at"]
+
+    by_scan = F.array_compact(F.transform(hashes, lambda value, at: F.when(F.array_contains(twins, value), at)))
+    placed = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("at")))
+    by_sorting = let(F.sort_array(placed), beside_twin)
+    return F.when(F.size(twins) == 0, F.array()).when(F.size(twins) <= _SCANNED_REPEATS, by_scan).otherwise(by_sorting)
