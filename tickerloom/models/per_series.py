@@ -50,6 +50,8 @@ def forest_probabilities(
     weights = random.multinomial(len(y), np.full(len(y), 1 / len(y)), size=trees).astype(float)
     reached = np.ones((trees, len(scored)), dtype=bool)
     ranks = (x[:, None] > x).sum(axis=1).astype(float)
+    order, values = np.argsort(x.T), np.sort(x.T)
+    by_feature = order, values, y[order].astype(np.int32), np.diff(values, append=np.inf) > 0
     for depth in range(max_depth + 1):
         size, ups = weights.sum(axis=1), weights @ y
         varies = size[:, None] * (weights @ ranks**2) > (weights @ ranks) ** 2
@@ -59,23 +61,27 @@ def forest_probabilities(
             break
         weights, reached, varies = weights[is_open], reached[is_open], varies[is_open]
         candidates = np.argsort(random.random(varies.shape) - varies, axis=1)[:, :tried]
-        feature, threshold = _best_splits(x, y, weights, candidates)
+        feature, threshold = _best_splits(weights.astype(np.int32), candidates, *by_feature)
         goes_left, falls_left = x.T[feature] <= threshold[:, None], scored.T[feature] <= threshold[:, None]
         weights = np.concatenate([weights * goes_left, weights * ~goes_left])
         reached = np.concatenate([reached & falls_left, reached & ~falls_left])
     return votes / trees
 
 
-def _best_splits(x: np.ndarray, y: np.ndarray, weights: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each node, the candidate feature and the threshold that leave the least Gini impurity."""
-    nodes = np.arange(len(weights))
-    order, values = np.argsort(x.T)[candidates], np.sort(x.T)[candidates]
-    counts = weights[nodes[:, None, None], order]
-    left, left_ups = counts.cumsum(axis=2), (counts * y[order]).cumsum(axis=2)
+def _best_splits(weights: np.ndarray, candidates: np.ndarray, *by_feature: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each node, the candidate feature and the threshold that leave the least Gini impurity.
+
+    ``by_feature`` holds the rows in each feature's order: number, value, target, and whether the next value is greater.
+    """
+    nodes, (order, values, targets, rises) = np.arange(len(weights)), by_feature
+    counts = weights.take(order[candidates] + nodes[:, None, None] * order.shape[1])
+    left, left_ups = counts.cumsum(axis=2, dtype=np.int32), (counts * targets[candidates]).cumsum(2, dtype=np.int32)
     right, right_ups = left[..., -1:] - left, left_ups[..., -1:] - left_ups
     purity = left_ups**2 / np.maximum(left, 1) + right_ups**2 / np.maximum(right, 1)
-    separates = (left > 0) & (right > 0) & (np.diff(values, append=np.inf) > 0)
-    choice, cut = np.divmod(np.where(separates, purity, -1).reshape(len(nodes), -1).argmax(axis=1), len(y))
-    below, ordered = values[nodes, choice, cut], values[nodes, choice]
+    # Only mixed nodes are split, so every real cut has a positive purity.
+    purity *= (left > 0) & (right > 0) & rises[candidates]
+    choice, cut = np.divmod(purity.reshape(len(nodes), -1).argmax(axis=1), order.shape[1])
+    ordered = values[candidates[nodes, choice]]
+    below = ordered[nodes, cut]
     above = np.where((counts[nodes, choice] > 0) & (ordered > below[:, None]), ordered, np.inf).min(axis=1)
     return candidates[nodes, choice], np.minimum((below + above) / 2, np.nextafter(above, below))
