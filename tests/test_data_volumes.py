@@ -2,11 +2,17 @@
 
 import uuid
 from collections.abc import Callable
+from unittest import mock
 
 from pyspark.sql.types import StructType
 
+from tests.compare import assert_same_rows, by_sql
+from tests.plans import shuffle_keys
+from tickerloom.operators import tensors
+from tickerloom.plans import panels
 from tickerloom.session import session_with
 from tickerloom.sources.csv_folders import read_ticker_files
+from tickerloom.sources.outputs import OutputFolder
 
 TASK_PER_PATH = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "10000"}
 
@@ -38,3 +44,17 @@ def test_many_exported_files_are_listed_and_read_in_few_tasks(spark, tmp_path):
         assert sorted(rows) == [(number, "A", "x " * 100 * number + "y") for number in range(200)]
 
     assert most_tasks(spark, read) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def with_saved(job: Callable, *arguments, **options) -> tuple:
+    """A job's result, and the rows that it saved, by name."""
+    with mock.patch.object(OutputFolder, "save", autospec=True, side_effect=OutputFolder.save) as save:
+        return job(*arguments, **options), {call.args[1]: call.args[2] for call in save.call_args_list}
+
+
+def test_tensors_are_packed_in_the_shuffle_that_brings_the_features(spark, odd_market, monkeypatch):
+    monkeypatch.setattr(tensors, "MEMBERS_PER_SHELF", 3)
+    packed, saved = with_saved(panels.export_model_inputs, spark, odd_market)
+    assert [keys for keys in shuffle_keys(saved["feature_tensor"]) if "day_pos" in keys] == ["shelf, day_pos"]
+    assert "ticker, date" not in shuffle_keys(saved["feature_tensor"])
+    assert_same_rows(packed, by_sql("export_model_inputs", odd_market))

@@ -3,20 +3,52 @@
 from pyspark.sql import DataFrame
 
 from tickerloom.columns import FEATURES, MEMBER
-from tickerloom.functions.sql import named, struct
+from tickerloom.functions.sql import derive, named, struct
 from tickerloom.operators.calendars import Sessions
 from tickerloom.operators.panels import look_up
 from tickerloom.operators.skew import over_all_cores
 
+MEMBERS_PER_SHELF = 500_000
+NUMBERS_PER_TASK = 10_000_000
 
-def pack_tensors(panel: DataFrame, features: str = f"array({', '.join(FEATURES)})") -> DataFrame:
+_ALL_FEATURES = f"array({', '.join(FEATURES)})"
+
+
+def member_tensors(
+    members: DataFrame, series: DataFrame, sessions: Sessions, features: str = _ALL_FEATURES, lookback: int = 1
+) -> DataFrame:
+    """``pack_tensors`` of the members' rows of a table by ticker and session, without shuffling a row for each list.
+
+    Lists are dealt onto shelves of about ``MEMBERS_PER_SHELF`` members, and a task packs whole days of a shelf. A
+    ticker's features, which span ``lookback`` sessions, travel there once and are copied to its lists only on arrival.
+    """
+    count = members.count()
+    shelved = derive(members, shelf=f"pmod(xxhash64(universe_id), {1 + count // MEMBERS_PER_SHELF})")
+    spread = over_all_cores(shelved, *MEMBER, growth=len(sessions))
+    place = struct(universe_id="universe_id", axis_position="axis_position", members="members")
+    places = spread.selectExpr("shelf", "ticker", f"explode({sessions.numbers()}) AS day_pos", f"{place} AS place")
+    wanted = series.join(shelved.select("ticker", "shelf").distinct().hint("shuffle_hash"), "ticker")
+    values = wanted.where(sessions.includes()).selectExpr(
+        "shelf", "ticker", f"{sessions.number_of('date')} AS day_pos", f"{struct(x=features, label='label')} AS value"
+    )
+    by_size = count * len(sessions) * lookback * len(FEATURES) // NUMBERS_PER_TASK
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, by_size)
+    # A join would shuffle by all its keys, ticker included, and so tear the lists apart again.
+    together = values.unionByName(places, allowMissingColumns=True).repartition(tasks, "shelf", "day_pos")
+    copied = derive(together, found="collect_list(value) OVER (PARTITION BY shelf, day_pos, ticker)")
+    cells = copied.where("place IS NOT NULL").selectExpr("shelf", "ticker", "day_pos", "place.*", "inline(found)")
+    return pack_tensors(derive(cells, date=sessions.date_of("day_pos")), "x", "shelf")
+
+
+def pack_tensors(panel: DataFrame, features: str = _ALL_FEATURES, *within: str) -> DataFrame:
     """Pack ``member_rows`` into ``tickers``, features ``x`` and labels ``y``, all in axis order.
 
     Models match array elements to tickers by position alone. So this fails unless each of a list's dates holds each
-    member exactly once, that is, unless its rows equal its dates times its tickers.
+    member exactly once, that is, unless its rows equal its dates times its tickers. ``within`` names columns that
+    follow from the list and that the rows are partitioned by.
     """
     cell = struct(axis_position="axis_position", ticker="ticker", x=features, y="label")
-    days = panel.groupBy("universe_id", "date", "day_pos", "members").agg(
+    days = panel.groupBy(*within, "day_pos", "date", "universe_id", "members").agg(
         *named(cells=f"sort_array(collect_list({cell}))")
     )
     complaint = "concat('the panel of list ', universe_id, ' is not balanced on ', date)"
