@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows, by_sql
 from tests.plans import shuffle_keys
+from tickerloom.models.primary import LogisticModel
 from tickerloom.operators import tensors
-from tickerloom.plans import panels
+from tickerloom.plans import panels, predictions
 from tickerloom.session import session_with
 from tickerloom.sources.csv_folders import read_ticker_files
 from tickerloom.sources.outputs import OutputFolder
@@ -58,3 +59,11 @@ def test_tensors_are_packed_in_the_shuffle_that_brings_the_features(spark, odd_m
     assert [keys for keys in shuffle_keys(saved["feature_tensor"]) if "day_pos" in keys] == ["shelf, day_pos"]
     assert "ticker, date" not in shuffle_keys(saved["feature_tensor"])
     assert_same_rows(packed, by_sql("export_model_inputs", odd_market))
+
+
+def test_the_direction_model_reads_a_bounded_number_of_examples_per_task(spark, sample_market, monkeypatch):
+    monkeypatch.setattr(predictions, "EXAMPLE_BYTES_PER_TASK", 500 * 3 * 21 * 8)
+    with mock.patch.object(LogisticModel, "fit", wraps=LogisticModel.fit) as fit:
+        scored = predictions.train_direction_model(spark, sample_market, lookbacks=(3,), penalties=(0.1,))
+    by_task = dict(fit.call_args.args[0].selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+    assert max(by_task.values()) <= 500 and sum(by_task.values()) == scored.where("split = 'train'").count()
