@@ -67,3 +67,10 @@ def test_the_direction_model_reads_a_bounded_number_of_examples_per_task(spark,
         scored = predictions.train_direction_model(spark, sample_market, lookbacks=(3,), penalties=(0.1,))
     by_task = dict(fit.call_args.args[0].selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
     assert max(by_task.values()) <= 500 and sum(by_task.values()) == scored.where("split = 'train'").count()
+
+
+def test_the_index_panel_leaves_the_history_in_its_buckets(spark, odd_market):
+    large = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    panel, saved = with_saved(panels.build_index_panel, large, odd_market)
+    assert shuffle_keys(saved["panel"]) == ["ticker", "universe_id"]
+    assert_same_rows(panel, by_sql("build_index_panel", odd_market))
