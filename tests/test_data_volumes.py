@@ -7,7 +7,7 @@ from unittest import mock
 from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows, by_sql
-from tests.plans import shuffle_keys
+from tests.plans import plan_of, shuffle_keys
 from tickerloom.models.primary import LogisticModel
 from tickerloom.operators import tensors
 from tickerloom.plans import panels, predictions
@@ -74,3 +74,11 @@ def test_the_index_panel_leaves_the_history_in_its_buckets(spark, odd_market):
     panel, saved = with_saved(panels.build_index_panel, large, odd_market)
     assert shuffle_keys(saved["panel"]) == ["ticker", "universe_id"]
     assert_same_rows(panel, by_sql("build_index_panel", odd_market))
+
+
+def test_only_the_popular_tickers_of_a_panel_are_spread_by_date(spark, sample_market, monkeypatch):
+    monkeypatch.setattr("tickerloom.operators.panels.POPULAR_FROM_LISTS", 3)
+    large = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    panel, saved = with_saved(panels.build_panel, large, sample_market)
+    assert "Bucketed: true" in plan_of(saved["panel"]) and "ticker, date" in shuffle_keys(saved["panel"])
+    assert_same_rows(panel, by_sql("build_panel", sample_market))
