@@ -1,9 +1,11 @@
 """What the exports, panels and models may cost in tasks, shuffles and bytes."""
 
+import math
 import uuid
 from collections.abc import Callable
 from unittest import mock
 
+import pyarrow as pa
 from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows, by_sql
@@ -12,6 +14,7 @@ from tickerloom.models.primary import LogisticModel
 from tickerloom.operators import tensors
 from tickerloom.plans import panels, predictions
 from tickerloom.session import session_with
+from tickerloom.sources import csv_folders
 from tickerloom.sources.csv_folders import read_ticker_files
 from tickerloom.sources.outputs import OutputFolder
 
@@ -82,3 +85,26 @@ def test_only_the_popular_tickers_of_a_panel_are_spread_by_date(spark, sample_ma
     panel, saved = with_saved(panels.build_panel, large, sample_market)
     assert "Bucketed: true" in plan_of(saved["panel"]) and "ticker, date" in shuffle_keys(saved["panel"])
     assert_same_rows(panel, by_sql("build_panel", sample_market))
+
+
+def test_exports_are_formatted_in_bulk_with_all_digits_and_no_exponent(spark, tmp_path):
+    numbers = [digits * 10.0**power for digits in (1, -1.25, 1 / 3) for power in (-300, *range(-9, 25), 300)]
+    special = {"": None, "NaN": math.nan, "-Infinity": -math.inf, "-0.0": -0.0, "5.0": 5.0, "10000000000.0": 1e10}
+    values = [*numbers, *special.values()]
+    rows = spark.createDataFrame(pa.table({"ticker": ["A"] * len(values), "date": range(len(values)), "x": values}))
+    with mock.patch.object(csv_folders, "write_named_files", wraps=csv_folders.write_named_files) as write:
+        csv_folders.write_ticker_files(rows, str(tmp_path))
+    texts = [line.split(",")[1] for line in (tmp_path / "A.csv").read_text().splitlines()[1:]]
+    assert [*map(float, texts[: len(numbers)])] == numbers and texts[len(numbers) :] == list(special)
+    assert "e" not in "".join(texts).lower()
+    assert dict(write.call_args.args[0].dtypes)["text"] == "struct<date:string,x:double>"
+
+
+def test_a_bucketed_table_is_exported_whole_without_a_shuffle(spark, tmp_path):
+    in_splits = {"parquet.block.size": "1024", "spark.sql.files.maxPartitionBytes": "8k"}
+    rows = session_with(spark, in_splits).range(6000).selectExpr("string(id % 2) AS ticker", "id AS date", "id / 7 x")
+    stored = OutputFolder(spark, tmp_path).save_series("stored", rows, spark.sparkContext.defaultParallelism)
+    with mock.patch.object(csv_folders, "write_named_files", wraps=csv_folders.write_named_files) as write:
+        csv_folders.write_ticker_files(stored, str(tmp_path / "files"), bucketed=True)
+    assert not shuffle_keys(write.call_args.args[0])
+    assert_same_rows(read_ticker_files(spark, str(tmp_path / "files"), rows.schema), rows)
