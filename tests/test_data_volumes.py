@@ -17,6 +17,7 @@ from tickerloom.session import session_with
 from tickerloom.sources import csv_folders
 from tickerloom.sources.csv_folders import read_ticker_files
 from tickerloom.sources.outputs import OutputFolder
+from tickerloom.streaming.landed import append_new_files, stacked_bars
 
 TASK_PER_PATH = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "10000"}
 
@@ -108,3 +109,12 @@ def test_a_bucketed_table_is_exported_whole_without_a_shuffle(spark, tmp_path):
         csv_folders.write_ticker_files(stored, str(tmp_path / "files"), bucketed=True)
     assert not shuffle_keys(write.call_args.args[0])
     assert_same_rows(read_ticker_files(spark, str(tmp_path / "files"), rows.schema), rows)
+
+
+def test_a_watched_folder_starts_no_task_for_each_file(spark, tmp_path):
+    (tmp_path / "watched").mkdir()
+    for number in range(200):
+        (tmp_path / "watched" / f"{number}.csv").write_text("Date,Close\n2023-01-02,5\n")
+    session, output = session_with(spark, TASK_PER_PATH), OutputFolder(spark, tmp_path / "output")
+    tasks = most_tasks(spark, lambda: append_new_files(session, str(tmp_path / "watched"), output))
+    assert tasks <= 2 * spark.sparkContext.defaultParallelism and stacked_bars(output).count() == 200

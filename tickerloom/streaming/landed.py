@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.functions.sql import named
 from tickerloom.operators.csv_lines import parse_lines
 from tickerloom.plans.landed import STACKED_COLUMNS, accepted, by_outcome, save_lines
+from tickerloom.session import for_small_files
 from tickerloom.sources import files
 from tickerloom.sources.csv_folders import lay_out_files, read_paths, watch_files
 from tickerloom.sources.csv_splits import parse_files
@@ -27,13 +28,14 @@ def append_new_files(spark: SparkSession, folder: str, output: OutputFolder) ->
     if files.exists(spark, f"{table}/_spark_metadata"):
         raise ValueError(f"{table} belongs to a file sink, whose log would hide new batches; use another output_dir")
     files.make_folder(spark, table)
+    session = for_small_files(spark)
 
     def append(new: DataFrame, batch_id: int) -> None:
         # These are the paths that the stream itself keeps on the driver for this batch.
         paths = [path for (path,) in new.collect()]
-        save_lines(parse_files(read_paths(spark, paths)), f"{table}/batch={batch_id}")
+        save_lines(parse_files(read_paths(session, paths)), f"{table}/batch={batch_id}")
 
-    run_until_caught_up(watch_files(file_stream(spark), folder).writeStream.foreachBatch(append), output)
+    run_until_caught_up(watch_files(file_stream(session), folder).writeStream.foreachBatch(append), output)
 
 
 def stacked_bars(output: OutputFolder) -> DataFrame:
