@@ -118,3 +118,8 @@ def test_a_watched_folder_starts_no_task_for_each_file(spark, tmp_path):
     session, output = session_with(spark, TASK_PER_PATH), OutputFolder(spark, tmp_path / "output")
     tasks = most_tasks(spark, lambda: append_new_files(session, str(tmp_path / "watched"), output))
     assert tasks <= 2 * spark.sparkContext.defaultParallelism and stacked_bars(output).count() == 200
+
+
+def test_the_inputs_of_a_stored_model_are_not_shuffled_for_each_list(spark, odd_market):
+    _, saved = with_saved(predictions.score_primary_model, spark, odd_market)
+    assert [keys for keys in shuffle_keys(saved["predictions.parquet"]) if "day_pos" in keys] == ["shelf, day_pos"]
