@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows, by_sql
 from tests.plans import plan_of, shuffle_keys
+from tickerloom.models.meta import ForestSettings
 from tickerloom.models.primary import LogisticModel
 from tickerloom.operators import tensors
-from tickerloom.plans import panels, predictions
+from tickerloom.plans import panels, predictions, studies
 from tickerloom.session import session_with
 from tickerloom.sources import csv_folders
 from tickerloom.sources.csv_folders import read_ticker_files
@@ -123,3 +124,10 @@ def test_a_watched_folder_starts_no_task_for_each_file(spark, tmp_path):
 def test_the_inputs_of_a_stored_model_are_not_shuffled_for_each_list(spark, odd_market):
     _, saved = with_saved(predictions.score_primary_model, spark, odd_market)
     assert [keys for keys in shuffle_keys(saved["predictions.parquet"]) if "day_pos" in keys] == ["shelf, day_pos"]
+
+
+def test_a_ledger_meets_its_bars_and_its_other_account_in_one_shuffle(spark, odd_market):
+    ledger, saved = with_saved(studies.model_trade_ledger, spark, odd_market, forest=ForestSettings(1, max_depth=2))
+    assert shuffle_keys(saved["model_trade_ledger"]) == ["universe_id, ticker"]
+    bars = saved["meta_signal_bars"].where("open > 0 AND close > 0").withColumnRenamed("signal", "meta_signal")
+    assert_same_rows(ledger.select(bars.columns), bars)

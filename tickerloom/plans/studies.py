@@ -92,8 +92,13 @@ def model_trade_ledger(
     if ticker is not None:
         bars = bars.where(F.col("ticker") == ticker)
     ledger = _trade_and_record(bars, meta_strategies(rules, ("primary", "meta")), output)
-    both = _side_by_side_accounts(performance.with_net_pnl(ledger, ACCOUNT), ("primary", "meta"), _ACCOUNT_COLUMNS)
-    return output.save("model_trade_ledger", bars.select(*_KEYS, *OHLC, "volume", "split").join(both, list(_KEYS)))
+    # One shuffle by series serves the window over each account, and brings each bar together with both accounts.
+    of_bars = (*OHLC, "volume", "split")
+    traded = bars.where(accounts.TRADABLE).select(*_KEYS, *of_bars)
+    stacked = ledger.unionByName(traded, allowMissingColumns=True).repartition(*MEMBER)
+    with_profits = performance.with_net_pnl(stacked, ACCOUNT)
+    both = _side_by_side_accounts(with_profits, ("primary", "meta"), _ACCOUNT_COLUMNS, of_bars)
+    return output.save("model_trade_ledger", both)
 
 
 def ticker_study(
@@ -184,8 +189,11 @@ def _trade_and_record(bars: DataFrame, strategies: Mapping[str, TradingRules], o
     return ledger
 
 
-def _side_by_side_accounts(ledger: DataFrame, strategies: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    cells = {
+def _side_by_side_accounts(
+    ledger: DataFrame, strategies: Sequence[str], columns: Mapping[str, str], shared: Sequence[str] = ()
+) -> DataFrame:
+    """One row per bar with each strategy's ``columns``. The ``shared`` ones come from a row without a strategy."""
+    cells = {name: f"max({name}) FILTER (WHERE strategy IS NULL)" for name in shared} | {
         f"{strategy}_{name}": performance.of_strategy(strategy, column)
         for strategy in strategies
         for name, column in columns.items()
