@@ -6,17 +6,20 @@ from collections.abc import Callable
 from unittest import mock
 
 import pyarrow as pa
+import pytest
 from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows, by_sql
 from tests.plans import plan_of, shuffle_keys
 from tickerloom.models.meta import ForestSettings
 from tickerloom.models.primary import LogisticModel
-from tickerloom.operators import tensors
+from tickerloom.operators import deliveries, tensors
 from tickerloom.plans import panels, predictions, studies
+from tickerloom.plans.market import Market
 from tickerloom.session import session_with
 from tickerloom.sources import csv_folders
 from tickerloom.sources.csv_folders import read_ticker_files
+from tickerloom.sources.markers import read_marker
 from tickerloom.sources.outputs import OutputFolder
 from tickerloom.streaming.landed import append_new_files, stacked_bars
 
@@ -131,3 +134,27 @@ def test_a_ledger_meets_its_bars_and_its_other_account_in_one_shuffle(spark, odd
     assert shuffle_keys(saved["model_trade_ledger"]) == ["universe_id, ticker"]
     bars = saved["meta_signal_bars"].where("open > 0 AND close > 0").withColumnRenamed("signal", "meta_signal")
     assert_same_rows(ledger.select(bars.columns), bars)
+
+
+def test_a_panel_shuffles_each_log_once(spark, odd_market):
+    large = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with mock.patch.object(OutputFolder, "save_series", autospec=True, side_effect=OutputFolder.save_series) as save:
+        assert_same_rows(panels.build_panel(large, odd_market), by_sql("build_panel", odd_market))
+    shuffles = {call.args[1]: shuffle_keys(call.args[2]) for call in save.call_args_list}
+    # The second shuffle is that of the listed tickers.
+    assert shuffles["aligned_bars"] == shuffles["flow_features"] == ["ticker", "ticker"]
+
+
+@pytest.mark.parametrize(("nameable", "others"), [(1000, 20), (0, 5)])
+def test_a_busy_ticker_is_reduced_to_its_latest_deliveries_before_it_is_gathered(spark, monkeypatch, nameable, others):
+    monkeypatch.setattr(deliveries, "MAX_SOUGHT_TICKERS", nameable)
+    log = spark.range(30_000).selectExpr("id", "IF(id < 20, 'quiet', 'busy') AS ticker", "id % 5 AS date")
+    gathered = deliveries.gather_by_ticker(log, ["id"])
+    assert sorted(row.id for row in gathered.collect()) == [*range(20 - others, 20), *range(29_995, 30_000)]
+
+
+def test_a_bucket_of_a_panels_history_stands_for_64_mb_of_logs(spark, odd_market, tmp_path):
+    with mock.patch.object(Market, "input_bytes", return_value=2**30):
+        panel = panels.build_panel(spark, odd_market, output_dir=str(tmp_path))
+    assert read_marker(spark, f"{tmp_path}/history/_table.json")["buckets"] == 16
+    assert_same_rows(panel, by_sql("build_panel", odd_market))
